@@ -1,0 +1,204 @@
+"""Run the news service and its queries from the command line."""
+
+import argparse
+import inspect
+import logging
+import os
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidings import schemas, settings
+from tidings.functions.valence import Thresholds
+from tidings.jobs.archive import CleanArchive
+from tidings.learning.classifiers import LearnedScorer, LearnedSelection, TextClassifier
+from tidings.operators.articles import Selection
+from tidings.operators.custom_scoring import CustomScorer
+from tidings.operators.scoring import RuleScorer, Scorer
+from tidings.plans import collection, history, markets, models, sentiment, streams, topic
+from tidings.sources import lists
+from tidings.sources.datasets import Dataset
+from tidings.sources.fetch import FetchPolicy
+from tidings.sources.topics import EARLIEST, LATEST, open_topic
+from tidings.streaming.job import supervise
+from tidings.streaming.scorer import Monitor, WindowWriter
+from tidings.streaming.service import Collecting, Scoring
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+# For a run on one machine. Under spark-submit the deployment's settings are left alone.
+_LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+
+
+def named_queries() -> dict[str, Query]:
+    """The ready-made queries of ``tidings.plans`` by name."""
+    return {
+        name: function
+        for module in (collection, topic, sentiment, history, markets, models, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ or SparkSession.getActiveSession() is not None
+    chosen = dict(setting.split("=", 1) for setting in options.conf)
+    defaults = {} if is_submitted else _LOCAL_SETTINGS
+    return SparkSession.builder.appName("tidings").config(map=defaults | chosen).getOrCreate()
+
+
+def _scorer(spark: SparkSession, options: argparse.Namespace) -> Scorer:
+    thresholds = Thresholds(options.threshold, -options.threshold)
+    if options.lexicon:
+        return RuleScorer(lists.read_lexicon(spark, options.lexicon), thresholds)
+    if options.scorer:
+        return CustomScorer(pkgutil.resolve_name(options.scorer), thresholds)
+    return LearnedScorer(TextClassifier.load(options.sentiment_model))
+
+
+def _collecting(spark: SparkSession, options: argparse.Namespace) -> Collecting:
+    selection = Selection(options.keywords, options.summary_length)
+    if options.relevance_model:
+        classifier = TextClassifier.load(options.relevance_model)
+        selection = LearnedSelection(options.keywords, options.summary_length, classifier=classifier)
+    schemes = (*FetchPolicy.schemes, "file") if options.allow_files else FetchPolicy.schemes
+    policy = FetchPolicy(timeout_seconds=options.timeout, schemes=schemes)
+    if options.snapshots:
+        source = Dataset(spark, options.snapshots, schemas.SNAPSHOTS)
+    else:
+        source = lists.read_feed_list(spark, options.feeds) if options.feeds else lists.feed_list(spark, options.feed)
+    return Collecting(spark, options.root, source, open_topic(spark, options.topic), selection, policy)
+
+
+def _scoring(spark: SparkSession, options: argparse.Namespace) -> Scoring:
+    return Scoring(
+        spark,
+        options.root,
+        open_topic(spark, options.topic),
+        _scorer(spark, options),
+        options.start,
+        monitor=None if options.no_monitor else Monitor(spark, options.root),
+        windows=None if options.no_windows else WindowWriter(spark, options.root, options.window, options.lateness),
+        strict=options.strict,
+    )
+
+
+def _serve(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    collecting = _collecting(spark, options) if options.command != "score" else None
+    scoring = _scoring(spark, options) if options.command != "collect" else None
+    if options.once:
+        for half in filter(None, (collecting, scoring)):
+            half.once()
+        return
+    starters = scoring.starters(options.write_every, options.monitor_every) if scoring else []
+    supervise(*starters, *(collecting.starters(options.poll_every) if collecting else []))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    CleanArchive(spark, options.root).compact(Dataset(spark, options.archive, schemas.ARCHIVE).read())
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    merged = CleanArchive(spark, options.root).backfill(open_topic(spark, options.topic).read(), _scorer(spark, options))
+    merged.groupBy("action").count().show()
+
+
+def _query(options: argparse.Namespace) -> None:
+    result = named_queries()[options.name](_session(options), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _list(options: argparse.Namespace) -> None:
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _add_duration(parser: argparse.ArgumentParser, flag: str, default: timedelta, purpose: str) -> None:
+    text = f"{purpose} (default: {default.total_seconds():g})"
+    parser.add_argument(flag, type=_seconds, default=default, metavar="SECONDS", help=text)
+
+
+def _option_groups() -> dict[str, argparse.ArgumentParser]:
+    names = ("spark", "root", "topic", "service", "collector", "scorer", "outputs")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+
+    groups["spark"].add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    groups["root"].add_argument("--root", required=True, help="folder or URI for outputs and checkpoints")
+    groups["topic"].add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
+    groups["service"].add_argument("--once", action="store_true", help="do what is due now, then stop")
+
+    collector = groups["collector"]
+    source = collector.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", action="append", metavar="URL", help="a feed to poll; may be repeated")
+    source.add_argument("--feeds", metavar="PATH", help="a feed list: Parquet, or .txt with one URL a line")
+    source.add_argument("--snapshots", metavar="PATH", help="already fetched documents, instead of polling")
+    collector.add_argument("--keywords", nargs="+", default=settings.KEYWORDS, metavar="WORD")
+    collector.add_argument("--relevance-model", metavar="PATH", help="a learnt filter in place of the keywords")
+    collector.add_argument("--summary-length", type=int, default=settings.SUMMARY_LENGTH, metavar="N")
+    collector.add_argument("--timeout", type=float, default=FetchPolicy.timeout_seconds, metavar="SECONDS")
+    collector.add_argument("--allow-files", action="store_true", help="let feeds have file:// addresses")
+    _add_duration(collector, "--poll-every", settings.POLL_EVERY, "time between polls")
+
+    scorer = groups["scorer"].add_mutually_exclusive_group(required=True)
+    scorer.add_argument("--lexicon", metavar="PATH", help="a word list: Parquet, or .tsv of token and valence")
+    scorer.add_argument("--scorer", metavar="MODULE:SETUP", help="Python code that returns a text scorer")
+    scorer.add_argument("--sentiment-model", metavar="PATH", help="a learnt classifier")
+    groups["scorer"].add_argument("--threshold", type=float, default=settings.BULLISH_FROM, help="edge of NEUTRAL")
+
+    outputs = groups["outputs"]
+    outputs.add_argument("--no-monitor", action="store_true", help="print nothing to the console")
+    outputs.add_argument("--no-windows", action="store_true", help="write no time series")
+    outputs.add_argument("--strict", action="store_true", help="fail on an unreadable collection time")
+    _add_duration(outputs, "--write-every", settings.WRITE_EVERY, "time between writes")
+    _add_duration(outputs, "--monitor-every", settings.MONITOR_EVERY, "time between console updates")
+    _add_duration(outputs, "--window", settings.WINDOW, "length of a window")
+    _add_duration(outputs, "--lateness", settings.LATENESS, "how long a window waits for late messages")
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="tidings", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    groups = _option_groups()
+
+    def command(name: str, purpose: str, act: Callable, uses: str = "") -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=[groups[g] for g in uses.split()])
+        added.set_defaults(act=act)
+        return added
+
+    command("collect", "poll feeds and publish new relevant articles", _serve, "spark root topic service collector")
+    score = command("score", "score the topic into archive, monitor and time series", _serve, "spark root topic service scorer outputs")
+    score.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new scorer begins")
+    both = command("run", "collect and score together", _serve, "spark root topic service collector scorer outputs")
+    both.set_defaults(start=EARLIEST)
+    compact = command("compact", "rewrite an archive with one row per article", _compact, "spark root")
+    compact.add_argument("--archive", required=True, metavar="PATH")
+    command("backfill", "rescore the topic and merge it into a compacted archive", _backfill, "spark root topic scorer")
+    query = command("query", "run a ready-made query over a data folder", _query, "spark")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    query.add_argument("--data", required=True, metavar="FOLDER")
+    query.add_argument("--output", metavar="PATH", help="a new Parquet folder for the result")
+    query.add_argument("--rows", type=int, default=20, help="rows to print if there is no output")
+    command("list", "name the ready-made queries", _list)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tidings").setLevel(logging.INFO)
+    options.act(options)

@@ -66,8 +66,9 @@ def frequent_terms(occurrences: DataFrame, share: float = 0.001) -> DataFrame:
         occurrences.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # A constant key, because without one Spark would try to merge even zero sketches.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("n").alias("n"))
-        .filter(F.col("n") > 0)
         .select("n", F.inline(top))
         .filter(F.col("count") >= 0.75 * share * F.col("n"))
         .select(F.col("item").alias("term"), F.col("count").alias("approx_count"))

@@ -1,13 +1,12 @@
 """The queries restated in DuckDB SQL, as an independent check on the Spark code.
 
-Each file is named for what it computes and reads the tables of a data folder as views. A first
-line such as ``-- uses: decoded_messages, coin_mentions`` names other files that it reads as tables.
+Each file is named for what it computes and reads the tables of a data folder as views.
+``{{name}}`` stands for another file as a subquery. Times come out as UTC without a zone.
 """
 
+import re
 from importlib import resources
 
-_USES = "-- uses:"
-
 
 def is_stated(name: str) -> bool:
     """Whether there is SQL of that name."""
@@ -16,20 +15,9 @@ def is_stated(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The SQL of that name as one self-contained statement."""
-    return standalone(_text(name))
-
-
-def standalone(query: str) -> str:
-    """A query with everything that it uses put in front of it."""
-    parts = ",\n".join(f"{name} AS (\n{_text(name)})" for name in dict.fromkeys(_needs(query)))
-    return f"WITH {parts}\nSELECT * FROM (\n{query})" if parts else query
-
-
-def _text(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return expand(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def _needs(query: str) -> list[str]:
-    first_line = query.partition("\n")[0]
-    direct = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    return [need for name in map(str.strip, direct) for need in (*_needs(_text(name)), name)]
+def expand(query: str) -> str:
+    """The query with its ``{{name}}`` subqueries written out."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", query)

@@ -12,6 +12,7 @@ from tidings import settings
 from tidings.operators import scoring
 from tidings.operators.articles import Selection
 from tidings.operators.scoring import Scorer
+from tidings.sources.datasets import Dataset
 from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import LATEST, Topic
 from tidings.streaming.collector import Collector, Poller
@@ -20,38 +21,46 @@ from tidings.streaming.scorer import ArchiveWriter, Monitor, WindowWriter
 
 Starter = Callable[[], StreamingQuery]
 
+# How often the collector looks for a newly stored poll.
+_HANDOVER = timedelta(seconds=2)
+
 
 @dataclass(frozen=True)
 class Collecting:
-    """Poller and collector under one root, feeding ``topic``."""
+    """Everything that feeds ``topic``: a collector and, for a feed list, the poller in front of it.
+
+    ``source`` is the feed list, or a dataset of documents that something else fetches.
+    """
 
     spark: SparkSession
     root: str
+    source: DataFrame | Dataset
     topic: Topic
     selection: Selection = Selection()
     policy: FetchPolicy = FetchPolicy()
 
-    @property
-    def poller(self) -> Poller:
-        """The job that fetches."""
-        return Poller(self.spark, self.root, self.policy)
-
     @property
     def collector(self) -> Collector:
         """The job that publishes."""
         return Collector(self.spark, self.root, self.topic, self.selection)
 
-    def starters(self, feed_list: DataFrame, every: timedelta = settings.POLL_EVERY) -> list[Starter]:
-        """Both jobs, for :func:`supervise`. The collector takes each poll as soon as it is stored."""
-        return [
-            lambda: self.poller.start(feed_list, every),
-            lambda: self.collector.start(self.poller.stream(), min(every, timedelta(seconds=1))),
-        ]
-
-    def once(self, feed_list: DataFrame) -> None:
-        """Poll once and publish what is new."""
-        self.poller.poll(feed_list)
-        finish(self.collector.start(self.poller.stream(), CATCH_UP))
+    def starters(self, every: timedelta = settings.POLL_EVERY) -> list[Starter]:
+        """The jobs, for :func:`supervise`. A poll is collected as soon as it is stored."""
+        if isinstance(self.source, Dataset):
+            return [partial(self.collector.start, self.source.stream(), every)]
+        poller = Poller(self.spark, self.root, self.policy)
+        collect = partial(self.collector.start, poller.stream(), min(every, _HANDOVER))
+        return [partial(poller.start, self.source, every), collect]
+
+    def once(self) -> None:
+        """Poll once, if there are feeds to poll, and publish what is new."""
+        if isinstance(self.source, Dataset):
+            documents = self.source.stream()
+        else:
+            poller = Poller(self.spark, self.root, self.policy)
+            poller.poll(self.source)
+            documents = poller.stream()
+        finish(self.collector.start(documents, CATCH_UP))
 
 
 @dataclass(frozen=True)
