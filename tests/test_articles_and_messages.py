@@ -17,7 +17,10 @@ def md5(content):
 
 def sightings(spark, *rows):
     """Entries from (poll, feed, title, summary, link), each in a place of its own."""
-    entries = [(poll, feed, n, f"feed{feed}", *fields, None, at(poll)) for n, (poll, feed, *fields) in enumerate(rows)]
+    entries = [
+        (poll, feed, n, f"feed{feed}", *fields, None, at(poll))
+        for n, (poll, feed, *fields) in enumerate(rows)
+    ]
     return frame(spark, entries, schemas.ENTRIES)
 
 
@@ -27,15 +30,30 @@ def published(entries, selection=Selection()):
 
 def test_keywords_match_inside_words_but_not_across_fields(spark):
     entries = sightings(
-        spark, (0, 0, "BITCOIN", None, "a"), (0, 0, "New method", "Ethereum", "b"), (0, 0, "bit", "coin", "c"), (0, 0, None, None, "d")
+        spark,
+        (0, 0, "BITCOIN", None, "a"),
+        (0, 0, "New method", "Ethereum", "b"),
+        (0, 0, "bit", "coin", "c"),
+        (0, 0, None, None, "d"),
     )
-    assert rows_of(articles.matched_keywords(entries), "title", "keywords") == [("BITCOIN", "bitcoin"), ("New method", "eth,ethereum")]
+    assert rows_of(articles.matched_keywords(entries), "title", "keywords") == [
+        ("BITCOIN", "bitcoin"),
+        ("New method", "eth,ethereum"),
+    ]
 
 
 def test_keywords_are_plain_text_and_parameters(spark):
-    entries = sightings(spark, (0, 0, "C++ rises", "abcdef", "a"), (0, 0, "cxx", None, "b"), (0, 0, "abc++", None, "c"))
-    assert rows_of(published(entries, Selection(["C++"], 2)), "title", "summary") == [("C++ rises", "ab"), ("abc++", "")]
-    assert rows_of(collector_reports.keyword_hits(entries, ["C++", "zzz"])) == [("c++", 2, 2, 1), ("zzz", 0, 0, 0)]
+    entries = sightings(
+        spark, (0, 0, "C++ rises", "abcdef", "a"), (0, 0, "cxx", None, "b"), (0, 0, "abc++", None, "c")
+    )
+    assert rows_of(published(entries, Selection(["C++"], 2)), "title", "summary") == [
+        ("C++ rises", "ab"),
+        ("abc++", ""),
+    ]
+    assert rows_of(collector_reports.keyword_hits(entries, ["C++", "zzz"])) == [
+        ("c++", 2, 2, 1),
+        ("zzz", 0, 0, 0),
+    ]
     assert published(entries, Selection([])).isEmpty()
 
 
@@ -58,7 +76,12 @@ def test_the_first_relevant_sighting_claims_the_id(spark):
         (md5("abc"), "a", "btc first", "bc", "feed1", "", "2025-03-16T00:01:00.000000+00:00"),
         (md5(""), "", "btc", "", "feed0", "", "2025-03-16T00:03:00.000000+00:00"),
     ]
-    assert rows_of(collector_reports.poll_counts(entries), "poll_id", "n_published") == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert rows_of(collector_reports.poll_counts(entries), "poll_id", "n_published") == [
+        (0, 0),
+        (1, 1),
+        (2, 0),
+        (3, 1),
+    ]
 
 
 def test_messages_are_unkeyed_unescaped_json_of_seven_strings(spark):
@@ -78,13 +101,29 @@ def test_articles_survive_a_trip_through_json(spark):
 
 def test_unreadable_messages_keep_their_rows(spark):
     # Values corrupted on purpose.
-    values = [None, b"", b" ", b"{bad", b'{"id": "a", "title": "cut', b'[{"id": "a"}]', b"null", b"7", b"\x1f\x8b\xff"]
+    values = [
+        None,
+        b"",
+        b" ",
+        b"{bad",
+        b'{"id": "a", "title": "cut',
+        b'[{"id": "a"}]',
+        b"null",
+        b"7",
+        b"\x1f\x8b\xff",
+    ]
     raw = frame(spark, [message(n, value) for n, value in enumerate(values)], schemas.MESSAGES)
-    assert rows_of(messages.with_status(raw), "status", *schemas.ARTICLE_FIELDS) == [("unreadable", *[None] * 7)] * len(values)
+    assert rows_of(messages.with_status(raw), "status", *schemas.ARTICLE_FIELDS) == [
+        ("unreadable", *[None] * 7)
+    ] * len(values)
 
 
 def test_keys_are_exact_and_scalars_become_text(spark):
-    raw = frame(spark, [message(0, {"ID": "x", "title": 12, "summary": True, "link": None, "tags": [1]})], schemas.MESSAGES)
+    raw = frame(
+        spark,
+        [message(0, {"ID": "x", "title": 12, "summary": True, "link": None, "tags": [1]})],
+        schemas.MESSAGES,
+    )
     assert rows_of(messages.decode(raw), "id", "title", "summary", "link") == [(None, "12", "true", None)]
 
 
@@ -100,8 +139,12 @@ def test_collection_times(spark):
         "now": None,
         "": None,
     }
-    raw = frame(spark, [message(n, {"collected_at": text}) for n, text in enumerate(stated)], schemas.MESSAGES)
-    assert [instant for _, instant in rows_of(messages.decode(raw), "msg_offset", "collected_at")] == list(stated.values())
+    raw = frame(
+        spark, [message(n, {"collected_at": text}) for n, text in enumerate(stated)], schemas.MESSAGES
+    )
+    assert [
+        instant for _, instant in rows_of(messages.decode(raw), "msg_offset", "collected_at")
+    ] == list(stated.values())
     with pytest.raises(Exception, match="unreadable collected_at"):
         messages.decode(raw, strict=True).collect()
     assert messages.decode(raw.filter("msg_offset < 4"), strict=True).count() == 4
@@ -118,12 +161,22 @@ def test_publication_dates(spark):
         "2025-03-16T00:00:00": None,
         "yesterday": None,
     }
-    dates = frame(spark, [(text,) for text in stated], "text string").withColumn("at", times.parse_feed_date(F.col("text")))
+    dates = frame(spark, [(text,) for text in stated], "text string").withColumn(
+        "at", times.parse_feed_date(F.col("text"))
+    )
     assert dict(rows_of(dates)) == stated
 
 
 def test_the_first_fault_decides_the_status(spark):
-    good = {"id": md5("tl"), "title": "t", "summary": "", "link": "l", "source": "", "published_at": "", "collected_at": START}
+    good = {
+        "id": md5("tl"),
+        "title": "t",
+        "summary": "",
+        "link": "l",
+        "source": "",
+        "published_at": "",
+        "collected_at": START,
+    }
     cases = [
         ("ok", good | {"extra": 1}),
         ("missing_field", {}),
@@ -133,7 +186,9 @@ def test_the_first_fault_decides_the_status(spark):
         ("long_summary", good | {"summary": "x" * 501}),
     ]
     raw = frame(spark, [message(n, value) for n, (_, value) in enumerate(cases)], schemas.MESSAGES)
-    assert [status for _, status in rows_of(messages.with_status(raw), "msg_offset", "status")] == [s for s, _ in cases]
+    assert [
+        status for _, status in rows_of(messages.with_status(raw), "msg_offset", "status")
+    ] == [s for s, _ in cases]
 
 
 def test_a_filter_does_not_make_spark_parse_twice(spark):

@@ -1,15 +1,21 @@
 import pytest
 
-from tests.support import data_dir, rows_of
+from tests.support import ALIASES, LEXICON, at, data_dir, deliver, message, rows_of
 from tidings import cli, schemas
 from tidings.jobs.archive import CleanArchive
+from tidings.sources.topics import FolderTopic
+from tidings.streaming import dashboards, signals
+from tidings.streaming.scorer import UniqueArticles
+from tidings.streaming.watching import WATCHERS
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
 
 def test_the_service_from_feed_to_clean_archive(spark, tmp_path, capsys):
     # A made-up feed and word list.
-    (tmp_path / "feed.xml").write_text("<rss><item><title>Bitcoin soars</title></item><item><title>Rain</title></item></rss>")
+    (tmp_path / "feed.xml").write_text(
+        "<rss><item><title>Bitcoin soars</title></item><item><title>Rain</title></item></rss>"
+    )
     (tmp_path / "words.tsv").write_text("soars\t2.0\n")
     (tmp_path / "other.tsv").write_text("soars\t-2.0\n")
     root, clean, topic = str(tmp_path / "out"), str(tmp_path / "clean"), ["--topic", str(tmp_path / "topic")]
@@ -21,17 +27,69 @@ def test_the_service_from_feed_to_clean_archive(spark, tmp_path, capsys):
     assert rows_of(archived, "title", "sentiment") == [("Bitcoin soars", "BULLISH")]
     cli.main(["compact", "--root", clean, "--archive", f"{root}/sentiment"])
     cli.main(["backfill", "--root", clean, *topic, "--lexicon", str(tmp_path / "other.tsv")])
-    assert rows_of(CleanArchive(spark, clean).table.read(), "title", "sentiment") == [("Bitcoin soars", "BEARISH")]
+    assert rows_of(CleanArchive(spark, clean).table.read(), "title", "sentiment") == [
+        ("Bitcoin soars", "BEARISH")
+    ]
+
+
+@pytest.fixture
+def scored_topic(tmp_path):
+    """Options for a topic with made-up bad news on one coin from three feeds, and one retry."""
+    news = [
+        {"id": name, "title": "Bitcoin crash", "source": name, "collected_at": at(minute)}
+        for minute, name in enumerate("abcc")
+    ]
+    deliver(tmp_path / "topic", [message(n, article) for n, article in enumerate(news)], schemas.MESSAGES)
+    deliver(tmp_path / "words", LEXICON, schemas.LEXICON)
+    return ["--topic", str(tmp_path / "topic"), "--lexicon", str(tmp_path / "words"), "--start", "earliest"]
+
+
+def test_all_watchers_run_on_one_topic(spark, tmp_path, scored_topic):
+    deliver(tmp_path / "aliases", ALIASES, schemas.ALIASES)
+    deliver(tmp_path / "ticks", [(1, "BTC", 9.0, at(1))], schemas.TICKS)
+    root, alerts = str(tmp_path / "out"), str(tmp_path / "alerts")
+    coins = ["--aliases", str(tmp_path / "aliases"), "--ticks", str(tmp_path / "ticks")]
+    cli.main(["watch", *WATCHERS, "--once", "--root", root, *scored_topic, *coins, "--alert-topic", alerts])
+    assert rows_of(UniqueArticles(spark, root).table.read(), "id") == [("a",), ("b",), ("c",)]
+    assert rows_of(dashboards.LiveWindows(spark, root).table.read(), "n_articles") == [(4,)]
+    assert rows_of(dashboards.PriceBars(spark, root).table.read(), "n_articles", "n_ticks") == [(4, 1)]
+    assert rows_of(signals.SentimentFlips(spark, root).table.read(), "signal", "id") == [("BEARISH", "c")]
+    standing = signals.BearishAlerts(spark, root, FolderTopic(spark, alerts)).read()
+    assert rows_of(standing, "symbol", "n_sources") == [("BTC", 3)]
+
+
+def test_no_watcher_starts_if_one_lacks_an_input(spark, tmp_path, scored_topic):
+    with pytest.raises(ValueError, match="flips needs aliases"):
+        cli.main(["watch", "live_windows", "flips", "--root", str(tmp_path / "out"), *scored_topic])
+    assert not spark.streams.active
+
+
+def test_a_trained_model_scores_the_topic(spark, tmp_path, scored_topic):
+    topic, model, root = scored_topic[:2], str(tmp_path / "model"), str(tmp_path / "out")
+    ratings = f"{data_dir('sf0.01')}/rated_articles.parquet"
+    cli.main(["train", "sentiment", "--ratings", ratings, "--root", model])
+    quietly = ["--once", "--start", "earliest", "--no-monitor", "--no-windows"]
+    cli.main(["score", *quietly, "--root", root, *topic, "--sentiment-model", model])
+    assert spark.read.parquet(f"{root}/sentiment").dropna().count() == 4
+
+
+def test_the_topic_can_be_validated(spark, tmp_path, scored_topic, caplog):
+    cli.main(["validate", "--root", str(tmp_path / "out"), *scored_topic[:2]])
+    assert "{'missing_field': 4}" in caplog.text
 
 
 def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     cli.main(["list"])
     assert "window_sentiment: The five-minute" in capsys.readouterr().out
-    cli.main(["query", "window_sentiment", "--data", data_dir("sf0.001"), "--output", str(tmp_path / "result")])
+    cli.main(
+        ["query", "window_sentiment", "--data", data_dir("sf0.001"), "--output", str(tmp_path / "result")]
+    )
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
-@pytest.mark.parametrize("arguments", [["score", "--topic", "t", "--lexicon", "l"], ["score", "--topic", "t", "--root", "r"]])
+@pytest.mark.parametrize(
+    "arguments", [["score", "--topic", "t", "--lexicon", "l"], ["score", "--topic", "t", "--root", "r"]]
+)
 def test_scoring_does_not_start_without_root_and_lexicon(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)

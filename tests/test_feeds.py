@@ -26,7 +26,9 @@ def atom(entries):
 
 
 def read_all(spark, reader, bodies, columns=feeds.TEXT_FIELDS):
-    snapshots = frame(spark, [(n, 0, SOURCE, body, None, START) for n, body in enumerate(bodies)], schemas.SNAPSHOTS)
+    snapshots = frame(
+        spark, [(n, 0, SOURCE, body, None, START) for n, body in enumerate(bodies)], schemas.SNAPSHOTS
+    )
     found = rows_of(reader(snapshots), "poll_id", "entry_pos", *columns)
     return [[row[2:] for row in found if row[0] == n] for n in range(len(bodies))]
 
@@ -35,6 +37,7 @@ def only_title(title):
     return (title, None, None, None)
 
 
+# Made-up feed documents, some of them damaged on purpose, with the entries that they must give.
 PARSED = {
     "all RSS fields": (
         rss("<item><title>A &amp; B</title><link>l</link><description><![CDATA[<p>&amp;</p>]]></description>"
@@ -42,13 +45,21 @@ PARSED = {
         [("A & B", "<p>&amp;</p>", "l", "d")],
     ),
     "entities are decoded once": (
-        rss("<item><title>&amp;lt; &#38;lt; &amp;#65; &#x1F680;&#8217; Q&A &nbsp; &#0; &#xD800; &#;</title></item>"),
+        rss(
+            "<item><title>&amp;lt; &#38;lt; &amp;#65; &#x1F680;&#8217; "
+            "Q&A &nbsp; &#0; &#xD800; &#;</title></item>"
+        ),
         [only_title("&lt; &lt; &#65; 🚀’ Q&A &nbsp; &#0; &#xD800; &#;")],
     ),
-    "text mixed with CDATA": (rss("<item><title> a <![CDATA[]]]]><![CDATA[>]]>&lt; </title></item>"), [only_title("a ]]><")]),
+    "text mixed with CDATA": (
+        rss("<item><title> a <![CDATA[]]]]><![CDATA[>]]>&lt; </title></item>"), [only_title("a ]]><")]
+    ),
     "only ASCII space is trimmed": (rss("<item><title>\n\t\xa0x&#32;</title></item>"), [only_title("\xa0x")]),
     "empty fields and items": (
-        rss("<item><title/><link></link><description> </description></item><item/><item a='>'><title>t</title></item>"),
+        rss(
+            "<item><title/><link></link><description> </description></item>"
+            "<item/><item a='>'><title>t</title></item>"
+        ),
         [only_title(None), only_title(None), only_title("t")],
     ),
     "prefixed and nested elements": (
@@ -62,15 +73,23 @@ PARSED = {
         [("yes", "</item><title>no</title>", None, None)],
     ),
     "cut off": (rss("<item><title>a</title></item><item><title>b</title></item>")[:-22], [only_title("a")]),
-    "cut off inside CDATA": ("<rss><item><title>a</title></item><item><title><![CDATA[</title></item>", [only_title("a")]),
+    "cut off inside CDATA": (
+        "<rss><item><title>a</title></item><item><title><![CDATA[</title></item>", [only_title("a")]
+    ),
     "Atom links": (
-        atom("""<entry><link rel="replies" href="no"/><link href='a?x&amp;y' rel='alternate'/><link href="no"/></entry>"""
-             """<entry><link title=' rel="x"' hreflang="no" href="b"></link><published>d</published></entry>"""
-             """<entry><link rel="self" href="no"/><updated>no</updated></entry>"""),
+        atom(
+            """<entry><link rel="replies" href="no"/><link href='a?x&amp;y' rel='alternate'/>"""
+            """<link href="no"/></entry>"""
+            """<entry><link title=' rel="x"' hreflang="no" href="b"></link><published>d</published></entry>"""
+            """<entry><link rel="self" href="no"/><updated>no</updated></entry>"""
+        ),
         [(None, None, "a?x&y", None), (None, None, "b", "d"), only_title(None)],
     ),
     "Atom content stands in for the summary": (
-        atom("<entry><content>no</content><summary>s</summary></entry><entry><summary/><content>c</content></entry>"),
+        atom(
+            "<entry><content>no</content><summary>s</summary></entry>"
+            "<entry><summary/><content>c</content></entry>"
+        ),
         [(None, "s", None, None), (None, "c", None, None)],
     ),
     "a long field": (rss(f"<item><title>{'x&amp;]' * 50_000}</title></item>"), [only_title("x&]" * 50_000)]),
@@ -88,21 +107,34 @@ SALVAGED = {
     "cut inside the link": ("<rss><item><title>a</title><link>https://news.exa", [("a", None, None, False)]),
     "cut before any field": ("<rss><item><category>News</category><tit", []),
     "unclosed items and fields": (
-        rss("<ITEM><Title>a<link>../a</link><item><title><![CDATA[b</title></item><item><title><![CDATA[c]]></title></item>"),
+        rss(
+            "<ITEM><Title>a<link>../a</link><item><title><![CDATA[b</title></item>"
+            "<item><title><![CDATA[c]]></title></item>"
+        ),
         [("a", None, "https://news.example/a", False), ("b", None, None, True), ("c", None, None, True)],
     ),
-    "markup and entities in titles": (rss("<item><title>&lt;b&gt;Q&A&nbsp;&eacute;&lt;/b&gt;</title></item>"), [("Q&A é", None, None, True)]),
+    "markup and entities in titles": (
+        rss("<item><title>&lt;b&gt;Q&A&nbsp;&eacute;&lt;/b&gt;</title></item>"), [("Q&A é", None, None, True)]
+    ),
     "unescaped, unsafe HTML": (
-        rss('<item><description><p onclick="x()">hi<script>x()</script> <a href="b.html">b</a></p></description></item>'),
+        rss(
+            '<item><description><p onclick="x()">hi<script>x()</script> '
+            '<a href="b.html">b</a></p></description></item>'
+        ),
         [(None, '<p>hi <a href="https://news.example/feeds/b.html">b</a></p>', None, True)],
     ),
     "links elsewhere": (
         rss("<item><title>ahttps://x.example/a</title></item><item><guid>https://x.example/b</guid></item>"
             "<item><title>c</title><link>javascript:x()</link></item>"),
-        [("a", None, "https://x.example/a", True), (None, None, "https://x.example/b", True), ("c", None, None, True)],
+        [
+            ("a", None, "https://x.example/a", True),
+            (None, None, "https://x.example/b", True),
+            ("c", None, None, True),
+        ],
     ),
     "a declared base": (
-        '<feed xml:base="https://b.example/x/"><entry xml:base="y/"><link rel="self" href="s"/><link href="z"/></entry></feed>',
+        '<feed xml:base="https://b.example/x/"><entry xml:base="y/">'
+        '<link rel="self" href="s"/><link href="z"/></entry></feed>',
         [(None, None, "https://b.example/x/y/z", True)],
     ),
     "no feed": ("<html><body>Not found</body></html>", []),
@@ -118,7 +150,12 @@ def parsed(spark):
 @pytest.fixture(scope="module")
 def salvaged(spark):
     bodies = [body for body, _ in SALVAGED.values()]
-    return dict(zip(SALVAGED, read_all(spark, salvage.salvage_entries, bodies, ("title", "summary", "link", "is_complete"))))
+    return dict(
+        zip(
+            SALVAGED,
+            read_all(spark, salvage.salvage_entries, bodies, ("title", "summary", "link", "is_complete")),
+        )
+    )
 
 
 @pytest.mark.parametrize("case", PARSED)
@@ -143,7 +180,11 @@ def test_entries_survive_a_trip_through_xml(spark):
     as_atom = "<entry><title>{}</title><summary>{}</summary><link href={}/><published>{}</published></entry>"
     bodies = [
         rss("".join(as_rss.format(*map(written, entry)) for entry in entries)),
-        atom("".join(as_atom.format(written(t), written(s), quoteattr(k), written(p)) for t, s, k, p in entries)),
+        atom(
+            "".join(
+                as_atom.format(written(t), written(s), quoteattr(k), written(p)) for t, s, k, p in entries
+            )
+        ),
     ]
     assert read_all(spark, feeds.parse_entries, bodies) == [entries, entries]
 
@@ -156,8 +197,10 @@ def test_parsing_needs_neither_python_nor_a_shuffle(spark):
 
 def test_addresses_resolve_as_in_a_browser(spark):
     bases = ["https://a.example/b/c/d;p?q#f", "https://a.example", "https://a.example/b/"]
-    addresses = ["g", "./g", "g/", "/g", "//g.example/x", "?y", "g?y#s", "#s", ".", "./", "..", "../g", "../../../g",
-                 "/./g", "g.", "..g", "./../g", "g/./h", "g/../h", "g?y/../x", "http://x.example/"]
+    addresses = (
+        "g ./g g/ /g //g.example/x ?y g?y#s #s . ./ .. ../g ../../../g "
+        "/./g g. ..g ./../g g/./h g/../h g?y/../x http://x.example/"
+    ).split()
     pairs = [(base, address) for base in bases for address in addresses]
     resolved = frame(spark, pairs, "base string, address string").withColumn(
         "resolved", urls.resolve(F.col("base"), F.col("address"))
@@ -172,7 +215,9 @@ def test_sanitised_html_cannot_run_anything(spark):
         "<STYLE>p{}</style><P style='x'>t": "<p>t",
         "<a href=' JaVa\tScript:x()'>t</a>": "<a>t</a>",
         '<a href="&#106;avascript:x()">t</a>': "<a>t</a>",
-        "<img src=x onerror=x() alt='\"><b>'>": '<img src="https://news.example/feeds/x" alt="&quot;&gt;&lt;b&gt;">',
+        "<img src=x onerror=x() alt='\"><b>'>": (
+            '<img src="https://news.example/feeds/x" alt="&quot;&gt;&lt;b&gt;">'
+        ),
         '<img\xa0src="data:text/html,x">': None,
         "<iframe src=x>t": None,
         "<!-- <b> -->1 < 2 <form><input>": "1 &lt; 2",
@@ -196,8 +241,20 @@ def test_a_failing_feed_affects_no_other(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     addresses = [(tmp_path / name).as_uri() for name in (*contents, "missing")] + ["not an address"]
     policy = fetch.FetchPolicy(max_bytes=100, schemes=("file",))
-    fetched = rows_of(fetch.fetch_feeds(lists.feed_list(spark, addresses), policy), "feed_pos", "body", "error", "fetched_at")
-    assert [body for _, body, _, _ in fetched] == ["é\r\n", "", contents["latin"].decode("latin-1"), "unpacked", *[None] * 4]
+    fetched = rows_of(
+        fetch.fetch_feeds(lists.feed_list(spark, addresses), policy),
+        "feed_pos",
+        "body",
+        "error",
+        "fetched_at",
+    )
+    assert [body for _, body, _, _ in fetched] == [
+        "é\r\n",
+        "",
+        contents["latin"].decode("latin-1"),
+        "unpacked",
+        *[None] * 4,
+    ]
     assert all((body is None) != (error is None) and fetched_at for _, body, error, fetched_at in fetched)
 
 
@@ -216,4 +273,7 @@ def test_a_fetch_that_overruns_its_time_fails(tmp_path):
 def test_a_feed_list_can_be_a_text_file(spark, tmp_path):
     path = tmp_path / "feeds.txt"
     path.write_text("# wires\nhttps://b.example/rss\n\n  https://a.example/rss  # slow\n")
-    assert rows_of(lists.read_feed_list(spark, str(path))) == [(0, "https://b.example/rss"), (1, "https://a.example/rss")]
+    assert rows_of(lists.read_feed_list(spark, str(path))) == [
+        (0, "https://b.example/rss"),
+        (1, "https://a.example/rss"),
+    ]

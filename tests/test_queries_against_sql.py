@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, data_dir
-from tidings.cli import named_queries
+from tests.support import assert_matches_sql, data_dir, plan_of
 from tidings.plans import sql
+from tidings.plans.registry import named_queries
 
 STATED = {name: query for name, query in named_queries().items() if sql.is_stated(name)}
 
@@ -12,4 +12,7 @@ STATED = {name: query for name, query in named_queries().items() if sql.is_state
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, name):
     folder = data_dir("sf0.01")
-    assert_matches_sql(STATED[name](spark, folder), sql.statement(name), folder)
+    result = STATED[name](spark, folder)
+    assert_matches_sql(result, sql.statement(name), folder)
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan_of(result)

@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, at, data_dir, frame, message, plan_of, rows_of, run_sql
 from tidings import schemas
-from tidings.operators import archive, coins, collector_reports, evaluation, feed_reports, prices, propagation, sketches, timeseries, topic_reports
+from tidings.operators import (
+    archive,
+    articles,
+    coins,
+    evaluation,
+    feed_reports,
+    prices,
+    propagation,
+    sketches,
+    stories,
+    timeseries,
+    topic_reports,
+)
 from tidings.plans import collection, history, sql
 from tidings.sources import tables
 
@@ -19,14 +31,19 @@ HOURLY = "symbol string, hour_start timestamp, n_articles bigint, avg_score doub
 
 def listed(spark, *rows):
     """Entries from (poll, source, title, link)."""
-    entries = [(poll, 0, n, source, title, None, link, None, at(poll)) for n, (poll, source, title, link) in enumerate(rows)]
+    entries = [
+        (poll, 0, n, source, title, None, link, None, at(poll))
+        for n, (poll, source, title, link) in enumerate(rows)
+    ]
     return frame(spark, entries, schemas.ENTRIES)
 
 
 @pytest.mark.parametrize("inline_limit", [100, 1], ids=["inlined aliases", "joined aliases"])
 def test_coins_are_whole_terms_and_count_once(spark, aliases, inline_limit):
     titles = {"$BTC: Bitcoin and XRP/ETH": ["BTC", "XRP", "ETH"], "method ébtc btc2": [], "": [], None: []}
-    tagged = coins.with_symbols(frame(spark, [(title,) for title in titles], "title string"), aliases, inline_limit)
+    tagged = coins.with_symbols(
+        frame(spark, [(title,) for title in titles], "title string"), aliases, inline_limit
+    )
     assert dict(tagged.collect()) == titles
 
 
@@ -36,58 +53,178 @@ def test_decay_is_exact_across_decades(spark, half_life_hours):
     rows = [("BTC", at(hours=hour), 1 + hour % 3, math.sin(hour)) for hour in hours]
     expected = []
     for hour in hours:
-        weights = [(n * 0.5 ** ((hour - then) / half_life_hours), score) for then, (_, _, n, score) in zip(hours, rows) if then <= hour]
+        weights = [
+            (n * 0.5 ** ((hour - then) / half_life_hours), score)
+            for then, (_, _, n, score) in zip(hours, rows)
+            if then <= hour
+        ]
         total = sum(weight for weight, _ in weights)
-        expected.append(("BTC", at(hours=hour), total, sum(weight * score for weight, score in weights) / total))
-    assert_same_rows(rows_of(coins.decayed_sentiment(frame(spark, rows, HOURLY), timedelta(hours=half_life_hours))), expected)
+        expected.append(
+            ("BTC", at(hours=hour), total, sum(weight * score for weight, score in weights) / total)
+        )
+    assert_same_rows(
+        rows_of(coins.decayed_sentiment(frame(spark, rows, HOURLY), timedelta(hours=half_life_hours))),
+        expected,
+    )
 
 
 def test_prices_around_an_article(spark, aliases, many_blocks):
-    articles = [(name, "btc", "s", "BULLISH", 0.5, at(minutes)) for name, minutes in {"a": -61, "b": -60, "c": 0, "d": 60, "e": 9000}.items()]
-    ticks = [(1, "BTC", 10.0, START), (2, "BTC", 20.0, START), (3, "BTC", 30.0, at(60)), (4, "BTC", math.inf, at(61)), (5, "ETH", 1.0, at(-999))]
-    reactions = prices.price_reaction(frame(spark, articles, schemas.ARCHIVE), aliases, frame(spark, ticks, schemas.TICKS))
+    articles = [
+        (name, "btc", "s", "BULLISH", 0.5, at(minutes))
+        for name, minutes in {"a": -61, "b": -60, "c": 0, "d": 60, "e": 9000}.items()
+    ]
+    ticks = [
+        (1, "BTC", 10.0, START),
+        (2, "BTC", 20.0, START),
+        (3, "BTC", 30.0, at(60)),
+        (4, "BTC", math.inf, at(61)),
+        (5, "ETH", 1.0, at(-999)),
+    ]
+    reactions = prices.price_reaction(
+        frame(spark, articles, schemas.ARCHIVE), aliases, frame(spark, ticks, schemas.TICKS)
+    )
     assert rows_of(reactions, "id", "price_before", "price_after", "price_return") == [
-        ("a", None, None, None), ("b", None, 20.0, None), ("c", 20.0, 30.0, 0.5), ("d", 30.0, None, None), ("e", 30.0, None, None),
+        ("a", None, None, None),
+        ("b", None, 20.0, None),
+        ("c", 20.0, 30.0, 0.5),
+        ("d", 30.0, None, None),
+        ("e", 30.0, None, None),
     ]
 
 
 def test_a_constant_series_has_no_correlation(spark):
     hourly = frame(spark, [("BTC", at(hours=hour), 1, 0.1) for hour in range(4)], HOURLY)
-    ticks = frame(spark, [(hour, "BTC", 1.0 + hour * hour, at(hours=hour)) for hour in range(4)], schemas.TICKS)
+    ticks = frame(
+        spark, [(hour, "BTC", 1.0 + hour * hour, at(hours=hour)) for hour in range(4)], schemas.TICKS
+    )
     assert rows_of(prices.lead_lag(hourly, prices.hourly_returns(ticks), 0)) == [("BTC", 0, 3, None)]
 
 
 def test_the_index_covers_whole_days_and_looks_back_across_midnight(spark):
-    rows = [(None, None, None, label, 0.0, instant) for label, instant in [("BULLISH", at(-1)), ("BEARISH", at(50)), ("BEARISH", None)]]
+    rows = [
+        (None, None, None, label, 0.0, instant)
+        for label, instant in [("BULLISH", at(-1)), ("BEARISH", at(50)), ("BEARISH", None)]
+    ]
     index = rows_of(timeseries.sentiment_index(frame(spark, rows, schemas.ARCHIVE)))
     assert len(index) == 2 * 288
-    assert {(START, 0, 1, 1.0), (at(50), 1, 2, 0.0), (at(55), 0, 1, -1.0), (at(110), 0, 0, None)} <= set(index)
+    assert {
+        (START, 0, 1, 1.0), (at(50), 1, 2, 0.0), (at(55), 0, 1, -1.0), (at(110), 0, 0, None)
+    } <= set(index)
 
 
 def test_lateness_is_judged_to_the_microsecond_and_across_partitions(spark, many_blocks):
-    stated = [(at(20), START), (at(10), START), (at(10, microseconds=-1), START), (at(15), at(1)), (at(26), at(1)), (at(14), at(-1))]
-    raw = frame(spark, [message(n, {"collected_at": c}, arrived, n) for n, (c, arrived) in enumerate(stated)], schemas.MESSAGES)
-    assert rows_of(topic_reports.late_messages(raw), "msg_offset", "high_water", "droppable") == [(2, at(20), True), (3, at(26), False)]
+    stated = [
+        (at(20), START),
+        (at(10), START),
+        (at(10, microseconds=-1), START),
+        (at(15), at(1)),
+        (at(26), at(1)),
+        (at(14), at(-1)),
+    ]
+    raw = frame(
+        spark,
+        [message(n, {"collected_at": c}, arrived, n) for n, (c, arrived) in enumerate(stated)],
+        schemas.MESSAGES,
+    )
+    assert rows_of(topic_reports.late_messages(raw), "msg_offset", "high_water", "droppable") == [
+        (2, at(20), True),
+        (3, at(26), False),
+    ]
 
 
 def test_a_title_that_comes_back_is_a_new_version(spark, many_blocks):
-    entries = listed(spark, (0, "s", "a", "l"), (1, "s", "a", "l"), (2, "s", None, "l"), (3, "s", "a", "l"), (4, "s", "x", ""))
-    assert rows_of(collector_reports.headline_history(entries.union(entries))) == [
-        ("s", "l", 1, "a", START, at(2), 2), ("s", "l", 2, "", at(2), at(3), 1), ("s", "l", 3, "a", at(3), None, 1),
+    entries = listed(
+        spark,
+        (0, "s", "a", "l"),
+        (1, "s", "a", "l"),
+        (2, "s", None, "l"),
+        (3, "s", "a", "l"),
+        (4, "s", "x", ""),
+    )
+    assert rows_of(stories.headline_history(entries.union(entries))) == [
+        ("s", "l", 1, "a", START, at(2), 2),
+        ("s", "l", 2, "", at(2), at(3), 1),
+        ("s", "l", 3, "a", at(3), None, 1),
     ]
 
 
 def test_stories_chain_through_titles_and_links_but_not_through_blanks(spark):
     chain = [(0, "s", f"t{(n + 1) // 2}", f"l{n // 2}") for n in range(30)]
     apart = [(0, "s", None, "x"), (0, "s", "", "y"), (0, "s", "y!", None), (0, "s", "l0", "t0")]
-    stories = rows_of(collector_reports.story_clusters(listed(spark, *chain, *apart)))
-    assert Counter(size for _, _, size in stories) == {30: 30, 1: 4}
-    assert {story for _, story, size in stories if size == 30} == {min(article for article, _, size in stories if size == 30)}
+    found = rows_of(stories.story_clusters(listed(spark, *chain, *apart)))
+    assert Counter(size for _, _, size in found) == {30: 30, 1: 4}
+    chained = [row for row in found if row[2] == 30]
+    assert {story for _, story, _ in chained} == {min(article for article, _, _ in chained)}
+
+
+def test_a_story_counts_at_its_first_relevant_article(spark):
+    told = [
+        (0, "s", "off topic", "1"),
+        (1, "s", "btc up", "1"),
+        (2, "t", "btc up", "2"),
+        (3, "s", "eth", "3"),
+    ]
+    entries = listed(spark, *told)
+    firsts = stories.first_per_story(articles.first_sightings(entries), stories.story_clusters(entries))
+    assert rows_of(firsts, "poll_id", "title") == [(1, "btc up"), (3, "eth")]
+
+
+def test_waiting_longer_loses_fewer_messages(spark, many_blocks):
+    stated = [at(20), at(14), at(9), at(4), None]
+    sent = [message(n, {"collected_at": collected}, at(21)) for n, collected in enumerate(stated)]
+    sweep = topic_reports.lateness_sweep(frame(spark, sent, schemas.MESSAGES), [0, 5, 10, 16])
+    assert rows_of(sweep) == [(0, 4, 3, 0.75), (5, 4, 3, 0.75), (10, 4, 2, 0.5), (16, 4, 0, 0.0)]
+
+
+def test_partitions_show_their_gaps_and_their_bad_and_slow_messages(spark):
+    sent = [
+        message(3, {"collected_at": START}, at(10)),
+        message(7, {"collected_at": START}, at(11)),
+        message(8, None),
+        message(0, {}, partition=1),
+    ]
+    health = topic_reports.partition_health(frame(spark, sent, schemas.MESSAGES))
+    assert rows_of(health) == [(0, 3, 3, 1, 1, at(11), 0.75), (1, 1, 0, 0, 0, START, 0.25)]
+
+
+def test_readers_are_compared_with_the_other_readers_of_their_article(spark):
+    given = [
+        ("a", "BULLISH"),
+        ("a", "BULLISH"),
+        ("a", "BEARISH"),
+        ("a", None),
+        ("b", "BULLISH"),
+        ("c", "NEUTRAL"),
+    ]
+    ratings = frame(spark, [{"id": article, "rating": rating} for article, rating in given], schemas.RATINGS)
+    expected = [("BEARISH", 1, 1, 0.0), ("BULLISH", 3, 2, 0.5), ("NEUTRAL", 1, 0, None)]
+    assert rows_of(evaluation.reader_agreement(ratings)) == expected
+
+
+def test_dropping_a_keyword_loses_only_what_it_alone_matches(spark):
+    given = [("BTC and ETH", True), ("a method", False), ("eth", True), ("btc", None), (None, True)]
+    ratings = frame(
+        spark, [{"title": title, "relevant": verdict} for title, verdict in given], schemas.RATINGS
+    )
+    expected = [("btc", 1, 1.0, 0, 0), ("eth", 3, 2 / 3, 1, 1), ("xrp", 0, None, 0, 0)]
+    assert rows_of(evaluation.keyword_precision(ratings, ["btc", "eth", "xrp"])) == expected
 
 
 def test_feeds_that_tie_are_neither_first(spark):
-    entries = listed(spark, (0, "b", "t", "1"), (0, "a", "t", "1"), (1, "c", "t", "1"), (5, "a", "t", "2"), (0, "c", None, None), (0, "a", "", ""))
-    assert rows_of(feed_reports.feed_overlap(entries)) == [("a", "b", 1, 0.5, 0, 0), ("a", "c", 1, 0.5, 1, 0), ("b", "c", 1, 1.0, 1, 0)]
+    entries = listed(
+        spark,
+        (0, "b", "t", "1"),
+        (0, "a", "t", "1"),
+        (1, "c", "t", "1"),
+        (5, "a", "t", "2"),
+        (0, "c", None, None),
+        (0, "a", "", ""),
+    )
+    assert rows_of(feed_reports.feed_overlap(entries)) == [
+        ("a", "b", 1, 0.5, 0, 0),
+        ("a", "c", 1, 0.5, 1, 0),
+        ("b", "c", 1, 1.0, 1, 0),
+    ]
 
 
 def test_evaluations_without_ratings_keep_their_shape(spark, scorer):
@@ -108,12 +245,17 @@ def test_valences_spread_through_titles(spark, lexicon, broadcast_terms):
 def test_top_lists_are_trimmed_before_the_shuffle(spark):
     rows = spark.read.parquet(f"{data_dir('sf0.001')}/sentiment_archive.parquet")
     for report in (archive.top_headlines, archive.trending_terms):
-        assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(report(rows)).splitlines())
+        assert any(
+            "WindowGroupLimit" in line and "Partial" in line for line in plan_of(report(rows)).splitlines()
+        )
 
 
 def test_distinct_article_estimates_are_close(spark):
     folder = data_dir("sf0.01")
-    counted = "SELECT fetched_at::DATE AS day, source, count(*), count(DISTINCT id) FROM {{sightings}} GROUP BY CUBE (day, source)"
+    counted = """
+        SELECT fetched_at::DATE AS day, source, count(*), count(DISTINCT id)
+        FROM {{sightings}} GROUP BY CUBE (day, source)
+    """
     truth = {(day, source): rest for day, source, *rest in rows_of(run_sql(sql.expand(counted), folder))}
     estimates = rows_of(collection.approx_distinct_articles(spark, folder))
     assert {(day, source) for _, day, source, _, _ in estimates} == set(truth)
@@ -125,7 +267,9 @@ def test_distinct_article_estimates_are_close(spark):
 
 def test_quantiles_are_close_in_rank(spark):
     folder, scores = data_dir("sf0.1"), defaultdict(list)
-    for source, score in rows_of(run_sql("SELECT coalesce(source, ''), sentiment_score FROM sentiment_archive", folder)):
+    for source, score in rows_of(
+        run_sql("SELECT coalesce(source, ''), sentiment_score FROM sentiment_archive", folder)
+    ):
         scores[source].append(score)
     estimates = rows_of(history.approx_score_quantiles(spark, folder))
     assert {source: n for source, n, *_ in estimates} == {source: len(own) for source, own in scores.items()}
@@ -138,8 +282,15 @@ def test_quantiles_are_close_in_rank(spark):
 
 def test_frequent_terms_are_found_among_far_more_than_the_sketch_holds(spark):
     n = F.col("id")
-    term = F.when(n % 3 == 0, "hot").when(n % 999 == 1, "just enough").when(n % 2100 == 2, "too rare").otherwise(n.cast("string"))
-    found = dict(sketches.frequent_terms(spark.range(0, 1_000_000, 1, 8).select(term.alias("term"))).collect())
+    term = (
+        F.when(n % 3 == 0, "hot")
+        .when(n % 999 == 1, "just enough")
+        .when(n % 2100 == 2, "too rare")
+        .otherwise(n.cast("string"))
+    )
+    found = dict(
+        sketches.frequent_terms(spark.range(0, 1_000_000, 1, 8).select(term.alias("term"))).collect()
+    )
     assert set(found) == {"hot", "just enough"}
     assert abs(found["hot"] - 333_334) <= 500 and abs(found["just enough"] - 1001) <= 500
     assert sketches.frequent_terms(frame(spark, [], "term string")).isEmpty()
@@ -147,7 +298,9 @@ def test_frequent_terms_are_found_among_far_more_than_the_sketch_holds(spark):
 
 def test_rejected_terms_are_counted_within_the_error(spark):
     folder = data_dir("sf0.01")
-    terms = r"SELECT unnest(regexp_extract_all(searched, '[\p{L}\p{N}]+')) FROM {{sightings}} WHERE NOT is_relevant"
+    terms = r"""
+        SELECT unnest(regexp_extract_all(searched, '[\p{L}\p{N}]+')) FROM {{sightings}} WHERE NOT is_relevant
+    """
     truth = Counter(term for (term,) in rows_of(run_sql(sql.expand(terms), folder)))
     found, error = dict(collection.approx_top_terms(spark, folder).collect()), 0.0005 * truth.total()
     assert {term for term, count in truth.items() if count >= 2 * error} <= set(found)

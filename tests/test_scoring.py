@@ -80,7 +80,9 @@ def plain_score(content):
     if abs(total) <= 1e-9:
         return 0.0
     questions = content.count("?")
-    boost = 0.292 * min(content.count("!"), 4) + (0.96 if questions > 3 else 0.18 * questions * (questions > 1))
+    boost = 0.292 * min(content.count("!"), 4) + (
+        0.96 if questions > 3 else 0.18 * questions * (questions > 1)
+    )
     total += math.copysign(boost, total)
     return round(total / math.sqrt(total * total + 15), 4)
 
@@ -94,7 +96,9 @@ def word_salad():
         word = rng.choice([str, str, str.upper, str.title])(rng.choice(words))
         return rng.choice(["", "", "", '"', "("]) + word + rng.choice(["", "", "", "!", "?", "..."])
 
-    return ["".join(token() + rng.choice(" \t\n\xa0 ") for _ in range(rng.randrange(14))) for _ in range(1500)]
+    return [
+        "".join(token() + rng.choice(" \t\n\xa0 ") for _ in range(rng.randrange(14))) for _ in range(1500)
+    ]
 
 
 def test_worked_examples(spark, scorer):
@@ -110,13 +114,17 @@ def test_rules_match_a_plain_loop(spark, lexicon, word_salad, inline_limit):
     valences = scorer.with_valences(articles).select("n", F.inline("valences"))
     expected = [(n, *word) for n, content in enumerate(word_salad) for word in plain_valences(content)]
     assert_same_rows(rows_of(valences, "n", "pos", "token", "valence"), expected)
-    assert_same_rows(rows_of(scorer.with_score(articles), "n", "score"), enumerate(map(plain_score, word_salad)))
+    assert_same_rows(
+        rows_of(scorer.with_score(articles), "n", "score"), enumerate(map(plain_score, word_salad))
+    )
 
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.text("ab_.'!:) \t\xa0É🚀", max_size=12), min_size=30, max_size=60))
 def test_tokens_match_split_and_strip(spark, contents):
-    tokenised = frame(spark, enumerate(contents), "n int, content string").select("n", text.tokens(F.col("content")))
+    tokenised = frame(spark, enumerate(contents), "n int, content string").select(
+        "n", text.tokens(F.col("content"))
+    )
     assert [tokens for _, tokens in sorted(tokenised.collect())] == list(map(plain_tokens, contents))
 
 
@@ -156,8 +164,15 @@ def test_a_text_lexicon_gains_function_words(spark, tmp_path):
 
 def test_a_custom_scorer_fails_only_its_own_rows(spark):
     titles = ["0.5", "oops", "-0.05", "nan", None]
-    judged = CustomScorer(lambda: float).judge(frame(spark, [(n, t, None) for n, t in enumerate(titles)], ARTICLES))
-    assert [(round(score, 4), *rest) for _, score, *rest in rows_of(judged.drop("title", "summary"), "n", "sentiment_score", "sentiment", "failed")] == [
+    judged = CustomScorer(lambda: float).judge(
+        frame(spark, [(n, t, None) for n, t in enumerate(titles)], ARTICLES)
+    )
+    assert [
+        (round(score, 4), *rest)
+        for _, score, *rest in rows_of(
+            judged.drop("title", "summary"), "n", "sentiment_score", "sentiment", "failed"
+        )
+    ] == [
         (0.5, "BULLISH", False),
         (0.0, "NEUTRAL", True),
         (-0.05, "BEARISH", False),

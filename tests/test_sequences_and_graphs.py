@@ -19,7 +19,9 @@ ROWS = "key string, pos int, value int"
 def rows():
     """One key with most rows, among them a run and a gap that each span several blocks."""
     rng = random.Random(5)
-    hot = [rng.choice([1, 2, None]) for _ in range(150)] + [7] * 260 + [None] * 260 + [rng.randrange(3) for _ in range(90)]
+    hot = [rng.choice([1, 2, None]) for _ in range(150)] + [7] * 260 + [None] * 260 + [
+        rng.randrange(3) for _ in range(90)
+    ]
     rest = [(key, pos, rng.choice([1, 2, None])) for key in "abyz" for pos in range(rng.randrange(1, 30))]
     return sorted([("hot", pos, value) for pos, value in enumerate(hot)] + rest, key=lambda row: row[:2])
 
@@ -40,14 +42,20 @@ def runs_of(rows):
 
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_max(spark, rows, include_current):
-    result = sequences.with_running_max(shuffled(spark, rows), ["key"], ["pos"], "most", F.col("value"), include_current)
-    expected = [(key, pos, so_far(rows, key, pos if include_current else pos - 1, max)) for key, pos, _ in rows]
+    result = sequences.with_running_max(
+        shuffled(spark, rows), ["key"], ["pos"], "most", F.col("value"), include_current
+    )
+    expected = [
+        (key, pos, so_far(rows, key, pos if include_current else pos - 1, max)) for key, pos, _ in rows
+    ]
     assert rows_of(result, "key", "pos", "most") == expected
 
 
 def test_running_sum(spark, rows):
     result = sequences.with_running_sum(shuffled(spark, rows), ["key"], ["pos"], "total", F.col("value"))
-    assert rows_of(result, "key", "pos", "total") == [(key, pos, so_far(rows, key, pos, sum)) for key, pos, _ in rows]
+    assert rows_of(result, "key", "pos", "total") == [
+        (key, pos, so_far(rows, key, pos, sum)) for key, pos, _ in rows
+    ]
 
 
 def test_runs_are_numbered_across_blocks(spark, rows):
@@ -67,7 +75,9 @@ def test_runs_are_summarised_across_blocks(spark, rows):
         for key, runs in runs_of(rows)
         for number, (run, following) in enumerate(zip(runs, [*runs[1:], None]), 1)
     ]
-    assert rows_of(sequences.summarise_runs(shuffled(spark, rows), ["key"], ["pos"], "value", "pos")) == expected
+    assert rows_of(
+        sequences.summarise_runs(shuffled(spark, rows), ["key"], ["pos"], "value", "pos")
+    ) == expected
 
 
 def test_a_hot_key_is_spread_over_the_blocks(spark, rows):
@@ -78,15 +88,23 @@ def test_a_hot_key_is_spread_over_the_blocks(spark, rows):
 def test_components_of_chains_stars_and_cycles(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     chain, star, cycle = range(100, 400), range(1000, 1500), range(10, 15)
-    edges = [*itertools.pairwise(chain), *((1250, leaf) for leaf in star), *itertools.pairwise([*cycle, 10]), (1, 1), (10, 11)]
+    edges = [
+        *itertools.pairwise(chain),
+        *((1250, leaf) for leaf in star),
+        *itertools.pairwise([*cycle, 10]),
+        (1, 1),
+        (10, 11),
+    ]
     found = rows_of(graphs.connected_components(frame(spark, edges, "a int, b int")), "component", "node")
-    groups = [[node for _, node in members] for _, members in itertools.groupby(found, key=lambda row: row[0])]
+    groups = [
+        [node for _, node in members] for _, members in itertools.groupby(found, key=lambda row: row[0])
+    ]
     assert groups == [list(cycle), list(chain), list(star)]
 
 
-@pytest.mark.parametrize("small_graph_links", [100, 0], ids=["in memory", "by joins"])
-def test_pagerank_solves_its_equation(spark, small_graph_links):
-    links, damping = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 5), (3, 2, 1), (3, 4, 2)], 0.1
+@pytest.mark.parametrize("damping", [0.1, 0.85])
+def test_pagerank_solves_its_equation(spark, damping):
+    links = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 5), (3, 2, 1), (3, 4, 2)]
     follows = np.zeros((6, 6))
     for origin, target, weight in links:
         follows[origin, target] = weight
@@ -98,6 +116,5 @@ def test_pagerank_solves_its_equation(spark, small_graph_links):
         frame(spark, links, "origin int, target int, weight int"),
         damping,
         tolerance=1e-10,
-        small_graph_links=small_graph_links,
     )
     assert_same_rows(rows_of(ranks), enumerate(expected.tolist()))

@@ -17,7 +17,7 @@ from tidings.plans.collection import published_articles
 from tidings.sources import lists
 from tidings.sources.datasets import Catalog, Dataset
 from tidings.sources.fetch import FetchPolicy
-from tidings.sources.replay import replay_in_order
+from tidings.streaming.replay import replay_in_order
 from tidings.sources.topics import EARLIEST, LATEST, FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.collector import Collector, FirstSightings, Poller
@@ -54,7 +54,9 @@ def forget_last_commit(job):
 
 
 def feed(*titles):
-    return "<rss><channel>" + "".join(f"<item><title>{title}</title></item>" for title in titles) + "</channel></rss>"
+    return "<rss><channel>" + "".join(
+        f"<item><title>{title}</title></item>" for title in titles
+    ) + "</channel></rss>"
 
 
 def fetched(poll_id, feed_pos, body):
@@ -72,7 +74,12 @@ def test_the_collector_publishes_each_article_once(spark, tmp_path, monkeypatch)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     job = Collector(spark, str(tmp_path), topic)
     inbox = Inbox(spark, tmp_path / "in", schemas.SNAPSHOTS, job.start)
-    inbox.process(fetched(1, 2, feed("btc a")), fetched(1, 1, feed("rain", "btc a")), fetched(1, 0, "<html>"), fetched(2, 0, None))
+    inbox.process(
+        fetched(1, 2, feed("btc a")),
+        fetched(1, 1, feed("rain", "btc a")),
+        fetched(1, 0, "<html>"),
+        fetched(2, 0, None),
+    )
     with monkeypatch.context() as patch, pytest.raises(Exception, match="broker down"):
         patch.setattr(FolderTopic, "publish", lambda *arguments: int("broker down"))
         inbox.process(fetched(3, 0, feed("btc a", "btc b")), fetched(3, 0, feed("btc a", "btc b")))
@@ -102,7 +109,11 @@ def test_the_scorer_starts_at_the_latest_message_and_resumes_exactly(spark, tmp_
     job = Scoring(spark, root, FolderTopic(spark, str(tmp_path / "topic")), scorer, monitor=monitor)
     assert job.start == LATEST
     job.once()
-    deliver(tmp_path / "topic", [message(1, {"title": long_title}), message(0, None, partition=1)], schemas.MESSAGES)
+    deliver(
+        tmp_path / "topic",
+        [message(1, {"title": long_title}), message(0, None, partition=1)],
+        schemas.MESSAGES,
+    )
     job.once()
     job.once()
     assert rows_of(job.archive.read(), "title", "sentiment") == [(None, "NEUTRAL"), (long_title, "BULLISH")]
@@ -120,7 +131,14 @@ def test_a_scorer_needs_a_root_and_a_way_to_score(spark, tmp_path, scorer):
 def test_one_failing_output_stops_the_others(spark, tmp_path, scorer, monkeypatch):
     deliver(tmp_path / "topic", [message(0, {})], schemas.MESSAGES)
     monkeypatch.setattr(Monitor, "_show", lambda *arguments: int("console gone"))
-    job = Scoring(spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "topic")), scorer, EARLIEST, Monitor(spark, str(tmp_path)))
+    job = Scoring(
+        spark,
+        str(tmp_path),
+        FolderTopic(spark, str(tmp_path / "topic")),
+        scorer,
+        EARLIEST,
+        Monitor(spark, str(tmp_path)),
+    )
     with pytest.raises(Exception, match="console gone"):
         supervise(*job.starters())
     assert spark.streams.active == []
@@ -128,8 +146,12 @@ def test_one_failing_output_stops_the_others(spark, tmp_path, scorer, monkeypatc
 
 def test_the_whole_service_runs_live_until_interrupted(spark, tmp_path, scorer):
     (tmp_path / "feed").write_text(feed("btc is good"))
-    root, topic, pace = str(tmp_path / "out"), FolderTopic(spark, str(tmp_path / "topic")), timedelta(seconds=2)
-    collecting = Collecting(spark, root, lists.feed_list(spark, [(tmp_path / "feed").as_uri()]), topic, policy=FILES_ONLY)
+    root, topic, pace = str(tmp_path / "out"), FolderTopic(
+        spark, str(tmp_path / "topic")
+    ), timedelta(seconds=2)
+    collecting = Collecting(
+        spark, root, lists.feed_list(spark, [(tmp_path / "feed").as_uri()]), topic, policy=FILES_ONLY
+    )
     scoring_half = Scoring(spark, root, topic, scorer, EARLIEST)
 
     def watch_then_interrupt():
@@ -140,12 +162,20 @@ def test_the_whole_service_runs_live_until_interrupted(spark, tmp_path, scorer):
 
     supervise(*scoring_half.starters(pace), *collecting.starters(pace), watch_then_interrupt)
     assert spark.streams.active == []
-    assert rows_of(scoring_half.archive.read(), "title", "sentiment") == [("btc is good", "BULLISH"), ("eth is bad", "BEARISH")]
+    assert rows_of(scoring_half.archive.read(), "title", "sentiment") == [
+        ("btc is good", "BULLISH"),
+        ("eth is bad", "BEARISH"),
+    ]
 
 
 def test_windows_close_once_and_late_messages_are_counted(spark, tmp_path, scorer):
     job = WindowWriter(spark, str(tmp_path))
-    inbox = Inbox(spark, tmp_path / "in", schemas.MESSAGES, lambda raw, every: job.start(scoring.score_messages(raw, scorer), every))
+    inbox = Inbox(
+        spark,
+        tmp_path / "in",
+        schemas.MESSAGES,
+        lambda raw, every: job.start(scoring.score_messages(raw, scorer), every),
+    )
 
     def arrive(*instants):
         return inbox.process(*(message(0, {"collected_at": instant}) for instant in instants))
@@ -161,9 +191,16 @@ def test_windows_close_once_and_late_messages_are_counted(spark, tmp_path, score
 def test_unique_articles_never_forget_and_set_aside_the_rest(spark, tmp_path):
     job = UniqueArticles(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path / "in", schemas.MESSAGES, job.start)
-    inbox.process(message(0, {"id": "a"}, at(2), partition=1), message(5, {"id": "a"}, at(2)), message(6, b"{", at(2)), message(7, b"{", at(2)))
+    inbox.process(
+        message(0, {"id": "a"}, at(2), partition=1),
+        message(5, {"id": "a"}, at(2)),
+        message(6, b"{", at(2)),
+        message(7, b"{", at(2)),
+    )
     forget_last_commit(job)
-    inbox.process(message(8, {"id": "a"}, at(days=9)), message(9, {"id": "b", "collected_at": at(days=-99)}, at(days=9)))
+    inbox.process(
+        message(8, {"id": "a"}, at(days=9)), message(9, {"id": "b", "collected_at": at(days=-99)}, at(days=9))
+    )
     assert rows_of(job.table.read(), "id", "msg_offset") == [("a", 5), ("b", 9)]
     assert rows_of(job.set_aside.read(), "msg_offset", "msg_value") == [(6, b"{"), (7, b"{")]
 
@@ -173,7 +210,12 @@ def mention(minutes, sentiment="BULLISH", article=None):
 
 
 def mention_inbox(spark, tmp_path, job, aliases):
-    return Inbox(spark, tmp_path / "in", schemas.ARCHIVE, lambda rows, every: job.start(coins.mentions(rows, aliases), every=every))
+    return Inbox(
+        spark,
+        tmp_path / "in",
+        schemas.ARCHIVE,
+        lambda rows, every: job.start(coins.mentions(rows, aliases), every=every),
+    )
 
 
 def test_a_late_mention_joins_two_bursts(spark, tmp_path, aliases):
@@ -188,14 +230,18 @@ def test_a_late_mention_joins_two_bursts(spark, tmp_path, aliases):
 
 def test_flips_match_a_plain_state_machine(spark, tmp_path, aliases):
     rng = random.Random(2)
-    labels = [label for _ in range(60) for label in [rng.choice(["BULLISH", "BEARISH"])] * rng.randrange(1, 4)]
+    labels = [
+        label for _ in range(60) for label in [rng.choice(["BULLISH", "BEARISH"])] * rng.randrange(1, 4)
+    ]
     expected, signal = [], None
     for n in range(2, len(labels)):
         if labels[n - 2] == labels[n - 1] == labels[n] != signal:
             signal = labels[n]
             expected.append(("BTC", len(expected) + 1, signal, at(n), None))
     job = signals.SentimentFlips(spark, str(tmp_path))
-    inbox, rows = mention_inbox(spark, tmp_path, job, aliases), [mention(n, label) for n, label in enumerate(labels)]
+    inbox, rows = mention_inbox(spark, tmp_path, job, aliases), [
+        mention(n, label) for n, label in enumerate(labels)
+    ]
     # The batches end on the first and on the second mention of a streak that flips the signal.
     flip = next(n for n in range(len(labels)) if at(n) == expected[3][3])
     inbox.process(*rows[: flip - 1])
@@ -208,7 +254,9 @@ def test_flips_match_a_plain_state_machine(spark, tmp_path, aliases):
 def test_a_silence_is_reported_while_it_lasts(spark, tmp_path):
     job = signals.SilentSources(spark, str(tmp_path))
     inbox = Inbox(spark, tmp_path / "in", schemas.MESSAGES, job.start)
-    inbox.process(message(0, {"source": "a"}, START), message(1, {"source": "b"}, at(1)), message(2, None, at(16)))
+    inbox.process(
+        message(0, {"source": "a"}, START), message(1, {"source": "b"}, at(1)), message(2, None, at(16))
+    )
     assert rows_of(job.table.read()) == [("a", START, None)]
     forget_last_commit(job)
     inbox.process(message(3, {"source": "b"}, at(16)), message(4, {"source": "a"}, at(20)))
@@ -233,10 +281,23 @@ def test_a_later_alert_supersedes_the_earlier(spark, tmp_path, aliases):
 def test_bars_do_not_care_which_stream_runs_ahead(spark, tmp_path, aliases):
     job = dashboards.PriceBars(spark, str(tmp_path))
     ticks = Dataset(spark, str(tmp_path / "ticks"), schemas.TICKS)
-    inbox = Inbox(spark, tmp_path / "in", schemas.ARCHIVE, lambda rows, every: job.start(coins.mentions(rows, aliases), ticks.stream(), every))
-    deliver(Path(ticks.path), [(2, "BTC", 11.0, at(1)), (9, "ZZZ", 5.0, at(1)), (3, "BTC", float("nan"), at(4))], schemas.TICKS)
+    inbox = Inbox(
+        spark,
+        tmp_path / "in",
+        schemas.ARCHIVE,
+        lambda rows, every: job.start(coins.mentions(rows, aliases), ticks.stream(), every),
+    )
+    deliver(
+        Path(ticks.path),
+        [(2, "BTC", 11.0, at(1)), (9, "ZZZ", 5.0, at(1)), (3, "BTC", float("nan"), at(4))],
+        schemas.TICKS,
+    )
     inbox.process(mention(7))
-    deliver(Path(ticks.path), [(2, "BTC", 11.0, at(1)), (1, "BTC", 10.0, at(1)), (4, "BTC", 0.0, at(4))], schemas.TICKS)
+    deliver(
+        Path(ticks.path),
+        [(2, "BTC", 11.0, at(1)), (1, "BTC", 10.0, at(1)), (4, "BTC", 0.0, at(4))],
+        schemas.TICKS,
+    )
     inbox.process(mention(2))
     assert rows_of(job.table.read()) == [
         ("BTC", START, 1, 0.5, 2, 10.0, 11.0),
@@ -245,7 +306,10 @@ def test_bars_do_not_care_which_stream_runs_ahead(spark, tmp_path, aliases):
     ]
 
 
-@pytest.mark.parametrize("name", ["stream_first_sightings", "stream_live_windows", "stream_source_board", "stream_sliding_sentiment"])
+@pytest.mark.parametrize(
+    "name",
+    ["stream_first_sightings", "stream_live_windows", "stream_source_board", "stream_sliding_sentiment"],
+)
 def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
     folder, root = data_dir("sf0.001"), str(tmp_path)
     catalog = Catalog(spark, folder)
@@ -253,10 +317,17 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
     # The last three jobs take rows in any order, so theirs are delivered out of time order.
     job, table, order_by, inputs = {
         "stream_first_sightings": (
-            FirstSightings(spark, root), "feed_entries", "poll_id", lambda rows: (rows, catalog.stream("published_ids"))
+            FirstSightings(spark, root),
+            "feed_entries",
+            "poll_id",
+            lambda rows: (rows, catalog.stream("published_ids")),
+        ),
+        "stream_live_windows": (
+            dashboards.LiveWindows(spark, root), "news_messages", "msg_offset", lambda rows: (score(rows),)
+        ),
+        "stream_source_board": (
+            dashboards.SourceBoard(spark, root), "news_messages", "msg_offset", lambda rows: (score(rows),)
         ),
-        "stream_live_windows": (dashboards.LiveWindows(spark, root), "news_messages", "msg_offset", lambda rows: (score(rows),)),
-        "stream_source_board": (dashboards.SourceBoard(spark, root), "news_messages", "msg_offset", lambda rows: (score(rows),)),
         "stream_sliding_sentiment": (
             dashboards.SlidingSentiment(spark, root),
             "sentiment_archive",
@@ -265,6 +336,8 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
         ),
     }[name]
     dataset = catalog.dataset(table)
-    runs = replay_in_order(dataset, order_by, lambda rows: job.start(*inputs(rows), CATCH_UP), dataset.size() // 3 + 1)
+    runs = replay_in_order(
+        dataset, order_by, lambda rows: job.start(*inputs(rows), CATCH_UP), dataset.size() // 3 + 1
+    )
     assert len(runs) >= 2
     assert_matches_sql(job.table.read(), sql.statement(name), folder)

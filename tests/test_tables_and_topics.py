@@ -49,9 +49,15 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS)
     table.replace(frame(spark, [("kept", 1)], PAIRS))
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(spark.range(1).select(F.raise_error("lost executor").cast("string").alias("name"), F.lit(1).alias("n")))
+        table.replace(
+            spark.range(1).select(
+                F.raise_error("lost executor").cast("string").alias("name"), F.lit(1).alias("n")
+            )
+        )
     # Files that were moved into place by a writer that stopped before its marker.
-    unmarked = frame(spark, [("torn", 2)], PAIRS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = frame(spark, [("torn", 2)], PAIRS).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(str(tmp_path / "0000000001-full-abc"))
     assert rows_of(table.read()) == [("kept", 1)]
 

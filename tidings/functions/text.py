@@ -30,6 +30,11 @@ def article_id(title: str = "title", link: str = "link") -> Column:
     return F.md5(F.concat_ws("", title, link))
 
 
+def digest(content: Column | str) -> Column:
+    """32 bytes that stand for a text in comparisons, so that the text itself is not shuffled."""
+    return F.unhex(F.sha2(content, 256))
+
+
 def article_text(title: Column | str = "title", summary: Column | str = "summary") -> Column:
     """The text that is scored: title and summary joined by a space, skipping nulls."""
     return F.concat_ws(" ", title, summary)
@@ -52,6 +57,12 @@ def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.contains(word) for word in needed), F.lit(False))
 
 
+def keyword_matches(text: Column, keywords: Iterable[str]) -> Column:
+    """An array with a place for each keyword from A to Z: the keyword if ``text`` has it, else null."""
+    places = (F.when(text.contains(word), word) for word in sorted(normal_keywords(keywords)))
+    return F.array(*places).cast("array<string>")
+
+
 def contains_word(text: Column, word: str) -> Column:
     """Whether ``word`` occurs in ``text`` with no letter a to z directly beside it."""
     literal = r"\Q" + word.replace(r"\E", r"\E\\E\Q") + r"\E"
@@ -67,9 +78,14 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
 
-def lower_each(words: Column) -> Column:
+def lower_each(strings: Column) -> Column:
     """Lower-case every string of an array."""
-    return F.transform(words, lambda word: F.lower(word))
+    return F.transform(strings, lambda string: F.lower(string))
+
+
+def words(text: Column) -> Column:
+    """The text's tokens in lower case, as they are looked up in a lexicon."""
+    return lower_each(tokens(text))
 
 
 def terms(text: Column | str) -> Column:

@@ -44,27 +44,30 @@ class CleanArchive:
         messages the earliest counts. Only changed rows are written, in a single commit. Messages
         without id or time go to ``set_aside_messages``.
         """
+        scored = self._score_usable(raw, scorer)
+        incoming = articles.first_per_id(scored, ["collected_at", *schemas.ADDRESS])
+        changes = storage.materialize(self._changes(incoming))
+        self.table.append(changes.drop("action"))
+        merged = self.table.read().join(changes.select("id", "action"), "id", "left")
+        return merged.select(*schemas.ARCHIVE_COLUMNS, "action").fillna("kept", "action")
+
+    def _score_usable(self, raw: DataFrame, scorer: Scorer) -> DataFrame:
+        """Score the messages once; return those with id and time, and store the others' bytes."""
         rejected_value = F.when(~archive.is_placeable(), F.col("msg_value")).alias("msg_value")
+        judged = scoring.score_messages(raw, scorer)
         scored = storage.materialize(
-            scoring.score_messages(raw, scorer).select(*schemas.ADDRESS, *schemas.ARCHIVE_COLUMNS, rejected_value)
+            judged.select(*schemas.ADDRESS, *schemas.ARCHIVE_COLUMNS, rejected_value)
         )
         set_aside = scored.filter(~archive.is_placeable()).select(*schemas.ADDRESS, "msg_value")
         tables.save(set_aside, storage.under(self.root, "set_aside_messages"))
-        usable = scored.filter(archive.is_placeable()).drop("msg_value")
-        changes = storage.materialize(self._changes(articles.first_per_id(usable, ["collected_at", *schemas.ADDRESS])))
-        self.table.append(changes.drop("action"))
-        merged = self.table.read().join(changes.select("id", "action"), "id", "left")
-        return merged.select(*schemas.ARCHIVE_COLUMNS, "action").fillna("kept", "action")
+        return scored.filter(archive.is_placeable()).drop("msg_value")
 
     def _changes(self, incoming: DataFrame) -> DataFrame:
+        """The rows to write: each article's new verdict, with its stored origin if it has one."""
         origin = F.struct("title", "source", "collected_at", "n_copies")
         known = self.table.read().select("id", origin.alias("known"))
         matched = incoming.withColumn("n_copies", F.lit(1).cast("long")).join(known, "id", "left")
         action = F.when(F.col("known").isNull(), "inserted").otherwise("updated")
-        return (
-            matched.select(
-                "id", "sentiment", "sentiment_score", action.alias("action"), F.coalesce("known", origin).alias("origin")
-            )
-            .select("*", "origin.*")
-            .select(*schemas.ARCHIVE_COLUMNS, times.utc_day("collected_at").alias("day"), "n_copies", "action")
-        )
+        settled = matched.withColumns({"origin": F.coalesce("known", origin), "action": action})
+        rows = settled.select("id", "sentiment", "sentiment_score", "origin.*", "action")
+        return rows.withColumn("day", times.utc_day("collected_at")).select(*self.table.columns, "action")

@@ -61,7 +61,9 @@ class TextClassifier:
         # One featureless example per class smooths the prior and keeps unseen classes possible.
         prior = examples.sparkSession.range(len(classes), numPartitions=1).select(F.array(F.lit("")), "id")
         stages = [
-            CountVectorizer(inputCol="_terms", outputCol="_features", minDF=2, binary=True, vocabSize=MAX_FEATURES),
+            CountVectorizer(
+                inputCol="_terms", outputCol="_features", minDF=2, binary=True, vocabSize=MAX_FEATURES
+            ),
             NaiveBayes(
                 featuresCol="_features", labelCol="_label", probabilityCol="_probabilities",
                 rawPredictionCol="", predictionCol="",
@@ -128,8 +130,12 @@ def learn_sentiment(ratings: DataFrame, root: str) -> DataFrame:
     classifier = TextClassifier.fit(ratings.filter(~holdout.is_held_out()), "rating", settings.LABELS)
     classifier.save(root)
     judged = LearnedScorer(classifier).judge(ratings.filter(holdout.is_held_out()))
-    answers = storage.materialize(judged.select("rating_id", "rating", F.col("sentiment").alias("predicted"), "confidence"))
-    quality = answers.agg(F.count("rating").alias("n_rated"), _agreement("predicted", "rating").alias("accuracy"))
+    answers = storage.materialize(
+        judged.select("rating_id", "rating", F.col("sentiment").alias("predicted"), "confidence")
+    )
+    quality = answers.agg(
+        F.count("rating").alias("n_rated"), _agreement("predicted", "rating").alias("accuracy")
+    )
     holdout.report(ratings.sparkSession, root, quality.first().asDict())
     return answers
 
@@ -141,7 +147,9 @@ def learn_relevance(ratings: DataFrame, root: str, keywords: Sequence[str] = set
     held_out = articles.with_search_text(ratings.filter(holdout.is_held_out()))
     keyword_match = text.contains_any(F.col("searched"), keywords).alias("keyword_match")
     judged = LearnedSelection(classifier=classifier).with_probability(held_out)
-    answers = storage.materialize(judged.select("rating_id", "relevant", keyword_match, "p_relevant", "predicted"))
+    answers = storage.materialize(
+        judged.select("rating_id", "relevant", keyword_match, "p_relevant", "predicted")
+    )
     quality = answers.agg(
         F.count("relevant").alias("n_judged"),
         _agreement("predicted", "relevant").alias("accuracy"),

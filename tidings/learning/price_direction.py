@@ -1,6 +1,6 @@
 """Test whether an hour's news tells which way a coin's price moves in the next."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Matrices
@@ -18,42 +18,56 @@ def _evidence() -> list[Column]:
     return [score, score * n / (n + 1)]
 
 
-def predict_price_direction(hourly: DataFrame, returns: DataFrame, root: str, held_out_days: int = 3) -> DataFrame:
+def predict_price_direction(
+    hourly: DataFrame, returns: DataFrame, root: str, held_out_days: int = 3
+) -> DataFrame:
     """For each coin and hour of the latest days, the probability that the next hour closes higher.
 
     A logistic regression is trained on the earlier days only. Its weights may not be negative:
     with little data it should shrug, not learn that good news is bad. The model is saved under
     ``root`` with its area under the ROC curve and that of the plain hourly score.
     """
-    spark = hourly.sparkSession
-    followed = hourly.withColumn("hour", times.slot_of("hour_start", times.HOUR) + 1).join(returns, ["symbol", "hour"])
-    examples = storage.materialize(
-        followed.select(
-            "symbol", "hour_start", "avg_score",
-            (F.col("price_return") > 0).alias("went_up"),
-            F.array(*_evidence()).alias("evidence"),
-            times.utc_day("hour_start").alias("day"),
-        )
-    )
+    examples = storage.materialize(_examples(hourly, returns))
     latest_days = examples.select("day").distinct().orderBy(F.desc("day")).limit(held_out_days)
     is_held_out = F.col("day") >= F.lit(latest_days.agg(F.min("day")).first()[0]).cast("date")
-    n_features = len(_evidence())
-    # One example of each outcome, agreeing with the news, makes the fit defined on any data.
-    prior = spark.range(2, numPartitions=1).select(F.array_repeat(F.col("id") - 0.5, n_features), F.col("id") == 1)
-    training = examples.filter(~is_held_out).select("evidence", "went_up").union(prior)
-    regression = LogisticRegression(
-        regParam=0.01, maxIter=20, tol=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, n_features, [0.0] * n_features)
-    )
-    model = regression.fit(_for_mllib(training))
+    model = _fit(examples.filter(~is_held_out))
     model.save(storage.under(root, "model"))
     predicted = model.transform(_for_mllib(examples.filter(is_held_out)))
-    answers = predicted.select("symbol", "hour_start", "avg_score", "went_up", vector_to_array("probability")[1].alias("p_up"))
-    holdout.report(spark, root, {"auc": area_under_roc(answers, "p_up"), "auc_of_score": area_under_roc(answers, "avg_score")})
+    p_up = vector_to_array("probability")[1].alias("p_up")
+    answers = predicted.select("symbol", "hour_start", "avg_score", "went_up", p_up)
+    quality = {"auc": area_under_roc(answers, "p_up"), "auc_of_score": area_under_roc(answers, "avg_score")}
+    holdout.report(hourly.sparkSession, root, quality)
     return answers
 
 
+def _examples(hourly: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each coin's hours with news for which the next hour's return is known."""
+    next_hour = times.slot_of("hour_start", times.HOUR) + 1
+    followed = hourly.withColumn("hour", next_hour).join(returns, ["symbol", "hour"])
+    return followed.select(
+        "symbol",
+        "hour_start",
+        "avg_score",
+        (F.col("price_return") > 0).alias("went_up"),
+        F.array(*_evidence()).alias("evidence"),
+        times.utc_day("hour_start").alias("day"),
+    )
+
+
+def _fit(training: DataFrame) -> LogisticRegressionModel:
+    n_features = len(_evidence())
+    # One example of each outcome, agreeing with the news, makes the fit defined on any data.
+    outcomes = training.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.select(F.array_repeat(F.col("id") - 0.5, n_features), F.col("id") == 1)
+    zeros = Matrices.dense(1, n_features, [0.0] * n_features)
+    regression = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4, lowerBoundsOnCoefficients=zeros)
+    return regression.fit(_for_mllib(training.select("evidence", "went_up").union(prior)))
+
+
 def _for_mllib(examples: DataFrame) -> DataFrame:
-    return examples.withColumns({"features": array_to_vector("evidence"), "label": F.col("went_up").cast("double")})
+    return examples.withColumns(
+        {"features": array_to_vector("evidence"), "label": F.col("went_up").cast("double")}
+    )
 
 
 def area_under_roc(answers: DataFrame, score: str) -> float | None:

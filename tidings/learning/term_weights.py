@@ -42,18 +42,22 @@ def fit_term_weights(archive: DataFrame, root: str, min_articles: int = 5) -> Da
         .agg(F.count("*").alias("n_articles"))
         .filter(F.col("n_articles") >= min_articles)
     )
-    terms, weights, intercept = [], [], mean_score
-    predicted = rows.withColumn("prediction", F.lit(mean_score))
-    if not counts.isEmpty():
+    if counts.isEmpty():
+        weighted, intercept = counts.withColumn("weight", F.lit(0.0)), mean_score
+        predicted = rows.withColumn("prediction", F.lit(mean_score))
+    else:
         model = _fit(training, counts, n_training)
-        vectorizer, regression = model.stages
-        terms, weights, intercept = vectorizer.vocabulary, regression.coefficients.toArray(), regression.intercept
+        weighted, intercept = _with_weights(counts, model), model.stages[-1].intercept
         predicted = model.transform(rows)
     _report(predicted.filter("is_held_out"), root)
-    spark = archive.sparkSession
-    fitted = spark.createDataFrame(pa.table({"term": pa.array(terms, pa.string()), "weight": pa.array(weights, pa.float64())}))
-    constant = spark.range(1).select(F.lit(INTERCEPT), F.lit(n_training), F.lit(intercept))
-    return counts.join(fitted, "term", "left").fillna(0.0, "weight").union(constant)
+    constant = archive.sparkSession.range(1).select(F.lit(INTERCEPT), F.lit(n_training), F.lit(intercept))
+    return weighted.union(constant)
+
+
+def _with_weights(counts: DataFrame, model: PipelineModel) -> DataFrame:
+    vectorizer, regression = model.stages
+    fitted = pa.table({"term": vectorizer.vocabulary, "weight": regression.coefficients.toArray()})
+    return counts.join(counts.sparkSession.createDataFrame(fitted), "term", "left").fillna(0.0, "weight")
 
 
 def _fit(training: DataFrame, counts: DataFrame, n_training: int) -> PipelineModel:

@@ -47,7 +47,6 @@ def keep_relevant(entries: DataFrame, keywords: Sequence[str] = settings.KEYWORD
 def matched_keywords(entries: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """The relevant entries with the keywords that let each through, comma-separated, A to Z."""
     searched = F.col("searched")
-    hits = [F.when(searched.contains(word), word) for word in sorted(text.normal_keywords(keywords))]
     return (
         with_search_text(entries)
         .filter(text.contains_any(searched, keywords))
@@ -56,11 +55,16 @@ def matched_keywords(entries: DataFrame, keywords: Sequence[str] = settings.KEYW
             "source",
             text.article_id().alias("id"),
             text.or_empty("title").alias("title"),
-            F.concat_ws(",", *hits).alias("keywords"),
+            F.array_join(text.keyword_matches(searched, keywords), ",").alias("keywords"),
         )
     )
 
 
+def once_each(entries: DataFrame, *facts: Column | str) -> DataFrame:
+    """Facts about each sighting, once even where its row is repeated. The text stays behind."""
+    return entries.select(*schemas.POSITION, *facts).distinct()
+
+
 def first_per_id(rows: DataFrame, order: Sequence[Column | str] = schemas.POSITION) -> DataFrame:
     """Each id's first row in that order.
 

@@ -52,7 +52,9 @@ def decayed_sentiment(hourly: DataFrame, half_life: timedelta = timedelta(hours=
     own_era = F.floor(halvings / _HALF_LIVES_PER_ERA)
     in_eras = hourly.withColumn("era", F.explode(F.sequence(own_era, own_era + _ERAS_IN_REACH)))
     scale = F.pow(2.0, halvings - F.col("era") * _HALF_LIVES_PER_ERA)
-    so_far = Window.partitionBy("symbol", "era").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy("symbol", "era").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    )
     weight = F.col("n_articles") * scale
     totals = in_eras.withColumns(
         {"weight": F.sum(weight).over(so_far), "weighted": F.sum(weight * F.col("avg_score")).over(so_far)}
@@ -68,7 +70,9 @@ def decayed_sentiment(hourly: DataFrame, half_life: timedelta = timedelta(hours=
 def sentiment_regimes(hourly: DataFrame) -> DataFrame:
     """Stretches in which a coin's hourly majority stays the same. Silent hours do not end one."""
     balance = F.col("n_bullish") - F.col("n_bearish")
-    mood = F.when(balance > 0, settings.BULLISH).when(balance < 0, settings.BEARISH).otherwise(settings.NEUTRAL)
+    mood = (
+        F.when(balance > 0, settings.BULLISH).when(balance < 0, settings.BEARISH).otherwise(settings.NEUTRAL)
+    )
     in_time = Window.partitionBy("symbol").orderBy("hour_start")
     turns = ~F.col("mood").eqNullSafe(F.col("previous_mood"))
     return (

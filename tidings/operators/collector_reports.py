@@ -1,23 +1,18 @@
-"""Reports on what the collector lets through: polls, keywords and the life of articles."""
+"""Reports on what the collector lets through: by poll, by feed and by keyword."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings import schemas, settings
+from tidings import settings
 from tidings.functions import text
 from tidings.functions.measures import total_where
-from tidings.operators import articles, graphs, sequences
+from tidings.operators import articles
 from tidings.operators.articles import Selection
 from tidings.sources.storage import materialize
 
 
-def _once_each(entries: DataFrame, *facts: Column | str) -> DataFrame:
-    """Facts about each sighting, once even where its row is repeated. The text stays behind."""
-    return entries.select(*schemas.POSITION, *facts).distinct()
-
-
 def _id_if_relevant() -> Column:
     return F.when(F.col("is_relevant"), F.col("id")).alias("id")
 
@@ -25,7 +20,7 @@ def _id_if_relevant() -> Column:
 def poll_counts(entries: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
     """Per poll, its feeds and entries and how many articles it was the first to bring."""
     marked = articles.with_relevance(entries, keywords)
-    sightings = materialize(_once_each(marked, "fetched_at", _id_if_relevant()))
+    sightings = materialize(articles.once_each(marked, "fetched_at", _id_if_relevant()))
     polls = sightings.groupBy("poll_id").agg(
         F.min("fetched_at").alias("started_at"),
         F.count_distinct("feed_pos").alias("n_feeds"),
@@ -43,7 +38,7 @@ def ingest_funnel(entries: DataFrame, selection: Selection = Selection()) -> Dat
     remainder = F.when(is_cut, text.search_text(summary=selection.cut("summary")))
     marked = articles.with_relevance(entries, selection.keywords).withColumn("kept", remainder)
     is_lost = ~text.contains_any(F.col("kept"), selection.keywords)
-    sightings = materialize(_once_each(marked, "source", _id_if_relevant(), is_lost.alias("is_lost")))
+    sightings = materialize(articles.once_each(marked, "source", _id_if_relevant(), is_lost.alias("is_lost")))
     seen = sightings.groupBy("source").agg(
         F.count("*").alias("n_entries"), F.count("id").alias("n_relevant")
     )
@@ -69,7 +64,7 @@ def keyword_hits(entries: DataFrame, keywords: Sequence[str] = settings.KEYWORDS
         for word in words
     ]
     patterns = (
-        _once_each(articles.with_search_text(entries), F.concat(*marks).alias("marks"))
+        articles.once_each(articles.with_search_text(entries), F.concat(*marks).alias("marks"))
         .groupBy("marks")
         .agg(F.count("*").alias("n"))
     )
@@ -88,80 +83,3 @@ def keyword_hits(entries: DataFrame, keywords: Sequence[str] = settings.KEYWORDS
             total_where(mark == "i").alias("n_inside_only"),
         )
     )
-
-
-def article_lifetimes(entries: DataFrame) -> DataFrame:
-    """Per article id, when and where it was listed, and the variants that hide behind the id."""
-    sightings = _once_each(
-        entries,
-        "source",
-        "fetched_at",
-        text.article_id().alias("id"),
-        F.unhex(F.sha2(text.or_empty("summary"), 256)).alias("summary"),
-        F.xxhash64(text.or_empty("title"), text.or_empty("link")).alias("parts"),
-    )
-    variants = sightings.groupBy("id", "source", "summary", "parts").agg(
-        F.count("*").alias("n"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.min(F.struct(*schemas.POSITION)).alias("position"),
-    )
-    return variants.groupBy("id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min_by("source", "position").alias("first_source"),
-        F.sum("n").alias("n_sightings"),
-        F.count_distinct("source").alias("n_sources"),
-        F.count_distinct("summary").alias("n_summaries"),
-        (F.min("parts") != F.max("parts")).alias("collides"),
-    )
-
-
-def headline_history(entries: DataFrame) -> DataFrame:
-    """The successive titles under which each source listed each link, and when each was valid."""
-    linked = entries.filter(F.col("link") != "")
-    sightings = _once_each(linked, "source", "link", text.or_empty("title").alias("title"), "fetched_at")
-    runs = sequences.summarise_runs(sightings, ["source", "link"], schemas.POSITION, "title", "fetched_at")
-    return runs.select(
-        "source",
-        "link",
-        F.col("run_no").alias("version"),
-        "title",
-        F.col("first_at").alias("valid_from"),
-        F.col("next_at").alias("valid_to"),
-        F.col("n_rows").alias("n_sightings"),
-    )
-
-
-def story_clusters(entries: DataFrame) -> DataFrame:
-    """Group article ids into stories: chains of ids that share a title or a link.
-
-    Each id is tied only to the least id with the same title or link, so a headline that a million
-    articles share costs a million edges, not all their pairs.
-    """
-
-    def handle(field: str) -> Column:
-        digest = F.unhex(F.sha2(F.concat(F.lit(field), field), 256))
-        return F.when(F.col(field) != "", digest)
-
-    variants = entries.select("title", "link").distinct()
-    tagged = variants.select(text.article_id().alias("id"), F.array(*map(handle, ("title", "link"))).alias("handles"))
-    tagged = materialize(tagged)
-    handles = tagged.select("id", F.explode("handles").alias("handle")).dropna()
-    shared = handles.groupBy("handle").agg(F.min("id").alias("a"), F.max("id").alias("last"))
-    hubs = materialize(shared.filter(F.col("a") != F.col("last")).drop("last"))
-    edges = handles.join(hubs, "handle").select("a", F.col("id").alias("b"))
-    members = materialize(graphs.connected_components(edges).withColumnRenamed("node", "id"))
-    stories = materialize(
-        members.groupBy("component").agg(F.min("id").alias("story_id"), F.count("*").alias("story_size"))
-    )
-    return (
-        tagged.select("id")
-        .distinct()
-        .join(members.join(stories, "component"), "id", "left")
-        .select(
-            "id",
-            F.coalesce("story_id", "id").alias("story_id"),
-            F.coalesce("story_size", F.lit(1)).alias("story_size"),
-        )
-    )

@@ -1,6 +1,8 @@
-"""Measure the rule scorer: against readers, across thresholds and across choices of text."""
+"""Measure scorer and keywords: against readers, across thresholds and across choices of text."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings import schemas, settings
@@ -34,6 +36,60 @@ def confusion(ratings: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
+def reader_agreement(ratings: DataFrame) -> DataFrame:
+    """Per label, how often another reader of the same article gave the same rating.
+
+    This is the yardstick for :func:`confusion`. Every rating of an article that was rated more than
+    once contributes the share of the other ratings that agree with it. Those shares come from the
+    article's three counts, so readers are never paired.
+    """
+    tallies = (
+        F.struct(F.lit(label).alias("rating"), F.count_if(F.col("rating") == label).alias("n"))
+        for label in settings.LABELS
+    )
+    by_article = ratings.dropna(subset="rating").groupBy("id").agg(
+        (F.count("*") - 1).alias("n_others"), F.array(*tallies).alias("tallies")
+    )
+    n, n_compared = F.col("n"), total_where(F.col("n_others") > 0)
+    agreeing = F.sum(n * F.try_divide(n - 1, "n_others"))
+    return (
+        by_article.select("n_others", F.inline("tallies"))
+        .filter(n > 0)
+        .groupBy("rating")
+        .agg(
+            F.sum(n).alias("n_ratings"),
+            n_compared.alias("n_compared"),
+            F.try_divide(agreeing, n_compared).alias("agreement"),
+        )
+    )
+
+
+def keyword_precision(ratings: DataFrame, keywords: Sequence[str] = settings.KEYWORDS) -> DataFrame:
+    """Per keyword, how often readers found its matches relevant, and what dropping it would do.
+
+    ``n_relevant_lost`` and ``n_irrelevant_saved`` count the judged rows that no other keyword matches.
+    """
+    judged = articles.with_search_text(ratings.dropna(subset="relevant"))
+    matches = text.keyword_matches(F.col("searched"), keywords).alias("matches")
+    patterns = judged.groupBy(matches, "relevant").agg(F.count("*").alias("n"))
+    # An empty pattern of all keywords gives each a row, even if it never matches.
+    everything = F.lit(text.normal_keywords(keywords)).cast("array<string>")
+    unmatched = ratings.sparkSession.range(1).select(everything, F.lit(False), F.lit(0))
+    found = F.array_compact("matches")
+    relevant, is_sole = F.col("relevant"), F.col("is_sole")
+    return (
+        patterns.union(unmatched)
+        .select("relevant", "n", (F.size(found) == 1).alias("is_sole"), F.explode(found).alias("keyword"))
+        .groupBy("keyword")
+        .agg(
+            F.sum("n").alias("n_judged"),
+            F.try_divide(total_where(relevant), F.sum("n")).alias("share_relevant"),
+            total_where(is_sole & relevant).alias("n_relevant_lost"),
+            total_where(is_sole & ~relevant).alias("n_irrelevant_saved"),
+        )
+    )
+
+
 def threshold_sweep(ratings: DataFrame, scorer: RuleScorer) -> DataFrame:
     """Label counts and agreement with readers for each threshold from 0.01 to 0.99.
 
@@ -51,7 +107,6 @@ def threshold_sweep(ratings: DataFrame, scorer: RuleScorer) -> DataFrame:
         .when(F.col("hundredths") <= -threshold, settings.BEARISH)
         .otherwise(settings.NEUTRAL)
     )
-
     sweep = (
         histogram.union(empty_cell)
         .withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
@@ -65,7 +120,9 @@ def threshold_sweep(ratings: DataFrame, scorer: RuleScorer) -> DataFrame:
     return sweep.withColumn("is_best", standing == 1)
 
 
-def text_choice_effect(entries: DataFrame, scorer: RuleScorer, selection: Selection = Selection()) -> DataFrame:
+def text_choice_effect(
+    entries: DataFrame, scorer: RuleScorer, selection: Selection = Selection()
+) -> DataFrame:
     """How labels move if the scorer sees only titles, whole summaries, or summaries without tags.
 
     A variant is scored only where its text differs from the published one.

@@ -78,7 +78,9 @@ def publication_delay(entries: DataFrame, selection: Selection = Selection()) ->
     distinct delays, so no source's articles have to meet in one task.
     """
     relevant = selection.relevant(entries)
-    firsts = articles.first_per_id(relevant.select("id", *schemas.POSITION, "source", "published", "fetched_at"))
+    firsts = articles.first_per_id(
+        relevant.select("id", *schemas.POSITION, "source", "published", "fetched_at")
+    )
     stated = times.parse_feed_date(F.col("published"))
     delay = F.unix_seconds("fetched_at") - F.unix_seconds(stated)
     histogram = materialize(firsts.groupBy("source", delay.alias("delay")).agg(F.count("*").alias("n")))
@@ -145,7 +147,9 @@ def feed_overlap(entries: DataFrame) -> DataFrame:
         sizes.toDF("source_b", "size_b"), "source_b"
     )
     jaccard = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    return sized.select("source_a", "source_b", "n_shared", jaccard.alias("jaccard"), "n_a_first", "n_b_first")
+    return sized.select(
+        "source_a", "source_b", "n_shared", jaccard.alias("jaccard"), "n_a_first", "n_b_first"
+    )
 
 
 def feed_influence(entries: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -1,17 +1,14 @@
-"""Graph algorithms as iterated joins. Each pass is written to shared storage."""
+"""Graph algorithms as iterated joins, with their lineage cut by writes to shared storage."""
 
 import itertools
-import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidings.sources.storage import materialize
 
-# The most links for which PageRank is solved in memory instead of by one Spark job per pass.
-SMALL_GRAPH_LINKS = 1_000_000
+# PageRank chains this many passes into one job before it stores and tests the ranks.
+_PASSES_PER_JOB = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,7 +40,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
-    def rank(end: str):
+    def rank(end: str) -> Column:
         order = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
         return F.struct(order.alias("order"), F.col(end).alias("name"))
 
@@ -57,47 +54,59 @@ def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
 
 
-def pagerank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_links: int = SMALL_GRAPH_LINKS,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank of every ``node``, for links ``(origin, target, weight)``.
 
-    A node without outgoing links spreads its rank evenly. That has the same solution, up to
-    scale, as ``mass = 1 + damping * inflow``, which needs no sum over all nodes in each pass.
+    The rank that follows no link, which is all of it for a node without outgoing links, is spread
+    evenly. That amount only scales the solution, so it is measured once per job and not in every
+    pass. Passes go on until one moves no more than ``tolerance`` of all rank.
     """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("origin"))
-    shares = materialize(links.select("origin", "target", (damping * share).alias("share")))
-    passes = math.ceil(math.log(tolerance) / math.log(damping))
-    is_small = shares.count() <= small_graph_links
-    inflow = _inflow_in_memory(shares, passes) if is_small else _inflow_by_joins(shares, passes)
-    mass = 1 + F.coalesce("inflow", F.lit(0.0))
-    masses = nodes.join(inflow, "node", "left").select("node", mass.alias("mass"))
-    total = masses.agg(F.sum("mass")).scalar()
-    return masses.select("node", (F.col("mass") / total).alias("rank"))
-
-
-def _inflow_in_memory(shares: DataFrame, passes: int) -> DataFrame:
-    links = shares.toArrow()
-    ends = np.concatenate([links["origin"].to_numpy(), links["target"].to_numpy()])
-    names, numbers = np.unique(ends, return_inverse=True)
-    origin, target = np.split(numbers, 2)
-    share, inflow = links["share"].to_numpy(), np.zeros(len(names))
-    for _ in range(passes):
-        inflow = np.bincount(target, share * (1 + inflow[origin]), len(names))
-    layout = shares.select(F.col("target").alias("node"), F.col("share").alias("inflow")).schema
-    solved = pa.table({"node": names.tolist(), "inflow": inflow})
-    return shares.sparkSession.createDataFrame(solved, layout)
-
-
-def _inflow_by_joins(shares: DataFrame, passes: int) -> DataFrame:
-    inflow = shares.select(F.col("target").alias("node"), F.lit(0.0).alias("inflow")).limit(0)
-    for _ in range(passes):
-        known = shares.join(inflow.withColumnRenamed("node", "origin"), "origin", "left")
-        passed_on = F.col("share") * (1 + F.coalesce("inflow", F.lit(0.0)))
-        totals = known.groupBy(F.col("target").alias("node")).agg(F.sum(passed_on).alias("inflow"))
-        inflow = materialize(totals)
-    return inflow
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    shares = materialize(_shares(nodes, links, damping))
+    loops = shares.dropna(subset="unlinked")
+    ranks = loops.select(F.col("origin").alias("node"), F.lit(1.0).alias("rank"))
+    even_part = loops.agg(F.avg("unlinked")).first()[0]
+    if even_part is None:
+        return ranks
+    rank = F.col("rank")
+    totals = (
+        F.sum(rank).alias("rank"),
+        F.sum(F.abs(rank - F.col("before"))).alias("moved"),
+        F.avg(rank * F.col("unlinked")).alias("even_part"),
+    )
+    while True:
+        for _ in range(_PASSES_PER_JOB):
+            ranks = _next_ranks(ranks, shares, even_part)
+        observed = Observation()
+        ranks = materialize(ranks.observe(observed, *totals).select("node", "rank"))
+        total, moved, even_part = (observed.get[name] for name in ("rank", "moved", "even_part"))
+        if not moved > tolerance * total:
+            return ranks.withColumn("rank", rank / total)
+
+
+def _shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The share of its origin's rank that each link carries.
+
+    Every node also gets an empty link to itself. That keeps the node in each pass, and holds
+    ``unlinked``, the share of its rank that follows no link.
+    """
+    totals = links.groupBy("origin").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    unlinked = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("unlinked")
+    loops = (
+        nodes.select(F.col("node").alias("origin"))
+        .join(totals, "origin", "left")
+        .select("origin", F.col("origin").alias("target"), F.lit(0.0).alias("share"), unlinked)
+    )
+    proper = links.join(totals, "origin").select("origin", "target", share)
+    return loops.unionByName(proper, allowMissingColumns=True)
+
+
+def _next_ranks(ranks: DataFrame, shares: DataFrame, even_part: float) -> DataFrame:
+    flows = shares.join(ranks.select(F.col("node").alias("origin"), "rank"), "origin")
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        (even_part + F.sum(F.col("share") * F.col("rank"))).alias("rank"),
+        F.max(F.when(F.col("unlinked").isNotNull(), F.col("rank"))).alias("before"),
+        F.max("unlinked").alias("unlinked"),
+    )

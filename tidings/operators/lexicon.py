@@ -1,14 +1,15 @@
 """Maintain the scorer's word list and see what it does."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas, settings
 from tidings.functions import text
-from tidings.functions.valence import WORD
+from tidings.functions.binding import let
+from tidings.functions.valence import WORD, Thresholds
+from tidings.functions.wordlist import WordList, lookup
 from tidings.operators import messages
 from tidings.operators.scoring import RuleScorer
-from tidings.sources.storage import materialize
 
 
 def apply_edits(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
@@ -26,11 +27,17 @@ def apply_edits(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
     ).dropna(subset=["kind", "value"])
 
 
-def changed_scores(raw: DataFrame, old: RuleScorer, new: RuleScorer) -> DataFrame:
-    """The messages that two scorers score differently, and whether the label changes too."""
+def changed_scores(
+    raw: DataFrame, old: DataFrame, new: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The messages that two lexicons score differently, and whether the label changes too.
+
+    Only the messages that hold a token on which the lexicons differ are scored.
+    """
     decoded = messages.decode(raw, ["id", "title", "summary"])
-    scored = new.with_score(old.with_score(decoded, "old"), "new")
-    old_label, new_label = old.thresholds.label(F.col("old")), new.thresholds.label(F.col("new"))
+    touched = _holding_any(decoded, _differing_tokens(old, new))
+    scored = RuleScorer(new).with_score(RuleScorer(old).with_score(touched, "old"), "new")
+    old_label, new_label = thresholds.label(F.col("old")), thresholds.label(F.col("new"))
     return scored.filter(F.col("old") != F.col("new")).select(
         *schemas.ADDRESS,
         "id",
@@ -42,6 +49,19 @@ def changed_scores(raw: DataFrame, old: RuleScorer, new: RuleScorer) -> DataFram
     )
 
 
+def _differing_tokens(old: DataFrame, new: DataFrame) -> DataFrame:
+    entry = ["token", "kind", "value"]
+    sides = old.select(*entry).union(new.select(*entry)).groupBy(*entry).count()
+    return sides.filter(F.col("count") == 1).select("token").distinct()
+
+
+def _holding_any(articles: DataFrame, tokens: DataFrame) -> DataFrame:
+    words = text.words(text.article_text())
+    reached, buckets = WordList(tokens, "token", F.lit(True)).reach(articles, words)
+    holds_one = let(buckets, lambda known: F.exists(words, lambda word: lookup(known, word)))
+    return reached.filter(holds_one).select(*articles.columns)
+
+
 def word_impact(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per sentiment word, its uses in the articles, their weight, and how often context reverses it."""
     weighed = RuleScorer(lexicon).with_valences(articles)
@@ -63,7 +83,7 @@ def word_impact(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def lexicon_gaps(ratings: DataFrame, lexicon: DataFrame, min_rows: int = 3) -> DataFrame:
     """Tokens that the lexicon lacks, and how the rated articles that hold them lean."""
-    words = F.array_distinct(text.lower_each(text.tokens(text.article_text())))
+    words = F.array_distinct(text.words(text.article_text()))
     return (
         ratings.dropna(subset="rating")
         .select("rating", F.explode(words).alias("token"))

@@ -1,8 +1,5 @@
 """Propose valences for unlisted words by spreading known ones through shared headlines."""
 
-from collections.abc import Iterator
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,23 +21,56 @@ def expand_lexicon(
     broadcast, a pass reads the titles where they lie and shuffles only sums per term. Beyond that
     the values are joined by a shuffle.
     """
-    distinct_terms = F.array_distinct(text.terms("title"))
-    titles = archive.select("title").dropna().distinct()
-    numbered = materialize(titles.select(F.unhex(F.sha2("title", 256)).alias("title"), distinct_terms.alias("terms")))
-    uses = numbered.select("title", F.explode("terms").alias("term"))
-    listed = lexicon.select(F.col("token").alias("term"), "kind", F.when(F.col("kind") == WORD, F.col("value")).alias("fixed"))
-    vocabulary = materialize(uses.groupBy("term").agg(F.count("*").alias("n_titles")).join(listed, "term", "left"))
+    uses = _uses(archive)
+    vocabulary = _vocabulary(uses, lexicon)
     is_small = vocabulary.count() <= broadcast_terms
-    uses = uses.join(F.broadcast(vocabulary.select("term", "fixed")) if is_small else vocabulary.select("term", "fixed"), "term")
-    uses = uses.repartition("title").sortWithinPartitions("title").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def per_term(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if is_small else rows
+
+    free_uses = _free_uses(uses.join(per_term(vocabulary), "term")).persist()
+    values = vocabulary.select("term_no", F.lit(0.0).alias("valence"))
     try:
-        values = vocabulary.select("term", F.lit(0.0).alias("valence")).limit(0)
         for _ in range(passes):
-            known = uses.join(F.broadcast(values) if is_small else values, "term", "left")
-            tone = F.avg(F.coalesce("fixed", "valence", F.lit(0.0))).over(Window.partitionBy("title"))
-            spread = known.select("term", "fixed", tone.alias("tone")).filter(F.col("fixed").isNull())
-            values = materialize(spread.groupBy("term").agg(F.avg("tone").alias("valence")))
+            values = materialize(_one_pass(free_uses, per_term(values)))
     finally:
-        uses.unpersist()
-    unlisted = vocabulary.filter(F.col("kind").isNull()).join(values, "term", "left")
-    return unlisted.select("term", "n_titles", F.coalesce("valence", F.lit(0.0)).alias("valence"))
+        free_uses.unpersist()
+    unlisted = vocabulary.filter(F.col("kind").isNull())
+    return unlisted.join(values, "term_no").select("term", "n_titles", "valence")
+
+
+def _uses(archive: DataFrame) -> DataFrame:
+    """One row per distinct title and term. Titles are numbered once, and stored with their number."""
+    titles = archive.select("title").dropna().distinct()
+    terms = F.array_distinct(text.terms("title")).alias("terms")
+    numbered = materialize(titles.select(F.monotonically_increasing_id().alias("title_no"), terms))
+    return numbered.select("title_no", F.explode("terms").alias("term"))
+
+
+def _vocabulary(uses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The terms, numbered, with their ``kind`` in the lexicon and a sentiment word's ``fixed`` value."""
+    fixed = F.when(F.col("kind") == WORD, F.col("value")).alias("fixed")
+    listed = lexicon.select(F.col("token").alias("term"), "kind", fixed)
+    counted = uses.groupBy("term").agg(F.count("*").alias("n_titles")).join(listed, "term", "left")
+    return materialize(counted.withColumn("term_no", F.monotonically_increasing_id()))
+
+
+def _free_uses(uses: DataFrame) -> DataFrame:
+    """The uses of terms whose value may change, each with what never changes about its title."""
+    same_title = Window.partitionBy("title_no")
+    sized = uses.select(
+        "title_no",
+        "term_no",
+        "fixed",
+        F.count("*").over(same_title).alias("n_terms"),
+        F.coalesce(F.sum("fixed").over(same_title), F.lit(0.0)).alias("fixed_sum"),
+    )
+    return sized.filter(F.col("fixed").isNull()).drop("fixed")
+
+
+def _one_pass(free_uses: DataFrame, values: DataFrame) -> DataFrame:
+    tone = (F.max("fixed_sum") + F.sum("valence")) / F.max("n_terms")
+    tones = free_uses.join(values, "term_no").groupBy("title_no").agg(tone.alias("tone"))
+    # Both sides are already partitioned by title, so this join moves nothing.
+    toned = free_uses.join(tones.hint("merge"), "title_no")
+    return toned.groupBy("term_no").agg(F.avg("tone").alias("valence"))

@@ -29,6 +29,9 @@ _ENTRY = (
 _CUT_MARKUP = r"(?:<[^<>]*+|&#?\w*+)\z"
 _STRAY_CDATA = rf"({_CLOSED_CDATA})|<!\[CDATA\["
 _LINK_IN_TITLE = r"https?://\S+\z"
+_ROOT_TAG = r"(?i)<(?:rss|feed|rdf:RDF)\s[^>]*>"
+_ATOM_LINK = rf"(?i)<{feed_xml.ATOM_ALTERNATE}[^>]*\shref[^>]*>"
+_PERMANENT_ID = r"""(?i)<guid(?![^>]*=\s*["']false)[^>]*>\s*(https?://[^<]+)</"""
 
 
 def _content(entry: Column, *names: str) -> Column:
@@ -59,51 +62,69 @@ def salvage_entries(snapshots: DataFrame) -> DataFrame:
     safe HTML, and links absolute. A link or date that the cut ran through is dropped, since half of
     one would mislead. ``is_complete`` tells whether the entry was properly closed.
     """
+    decoded = _with_fields(_elements(snapshots))
+    return (
+        with_computed(decoded, "clean", _cleaned())
+        .select(*schemas.POSITION, "source", "clean.*", "published", "fetched_at", "is_complete")
+        .dropna(how="all", subset=["title", "summary", "link"])
+    )
+
+
+def _without_cut_markup(content: str) -> Column:
+    """The content without the half of a tag or entity that a cut may have left at its end."""
+    return F.when(F.col("is_complete"), F.col(content)).otherwise(F.regexp_replace(content, _CUT_MARKUP, ""))
+
+
+def _elements(snapshots: DataFrame) -> DataFrame:
+    """One row per ``entry`` element, whole or not, with the ``base`` for its relative addresses."""
     origin = ("poll_id", "feed_pos", "source", "fetched_at")
-    entry, base = F.col("entry"), F.col("base")
     found = F.array_remove(F.regexp_extract_all("body", F.lit(_ENTRY), 1), "")
-    root_tag = F.regexp_extract("body", r"(?i)<(?:rss|feed|rdf:RDF)\s[^>]*>", 0)
-    feed_base = urls.resolve(F.col("source"), F.coalesce(html.attribute(root_tag, "xml:base"), F.lit("")))
-    is_complete = _is_closed(F.col("found"), "item", "entry")
+    stated_base = html.attribute(F.regexp_extract("body", _ROOT_TAG, 0), "xml:base")
+    feed_base = urls.resolve(F.col("source"), F.coalesce(stated_base, F.lit("")))
     entry_base = html.attribute(F.regexp_extract("found", r"^<[^>]*>", 0), "xml:base")
-    elements = (
+    return (
         snapshots.select(*origin, "body", feed_base.alias("feed_base"))
         .select(*origin, "feed_base", F.posexplode(found).alias("entry_pos", "found"))
+        .withColumn("is_complete", _is_closed(F.col("found"), "item", "entry"))
         .select(
             *origin,
             F.col("entry_pos").cast("long"),
-            is_complete.alias("is_complete"),
-            F.when(is_complete, F.col("found")).otherwise(F.regexp_replace("found", _CUT_MARKUP, "")).alias("entry"),
+            "is_complete",
+            _without_cut_markup("found").alias("entry"),
             F.coalesce(urls.resolve(F.col("feed_base"), entry_base), "feed_base").alias("base"),
         )
     )
-    atom_link = F.regexp_extract(entry, rf"(?i)<{feed_xml.ATOM_ALTERNATE}[^>]*\shref[^>]*>", 0)
-    permanent_id = F.regexp_extract(entry, r"""(?i)<guid(?![^>]*=\s*["']false)[^>]*>\s*(https?://[^<]+)</""", 1)
-
-    def whole(*names: str) -> Column:
-        return F.when(F.col("is_complete") | _is_closed(entry, *names), _content(entry, *names))
-
-    raw = elements.withColumns(
-        {
-            "title": _content(entry, *TITLE_TAGS),
-            "summary": _content(entry, *SUMMARY_TAGS),
-            "link": F.coalesce(html.attribute(atom_link, "href"), whole("link"), permanent_id),
-            "published": whole(*DATE_TAGS),
-            "has_whole_title": F.col("is_complete") | _is_closed(entry, *TITLE_TAGS),
-        }
+
+
+def _with_fields(elements: DataFrame) -> DataFrame:
+    """Add each entry's fields as decoded text, and whether the cut spared its title."""
+    entry = F.col("entry")
+
+    def is_whole(*names: str) -> Column:
+        return F.col("is_complete") | _is_closed(entry, *names)
+
+    link = F.coalesce(
+        html.attribute(F.regexp_extract(entry, _ATOM_LINK, 0), "href"),
+        F.when(is_whole("link"), _content(entry, "link")),
+        F.regexp_extract(entry, _PERMANENT_ID, 1),
     )
-    decoded = raw.withColumns({name: _decoded(F.col(name)) for name in ("title", "summary", "link", "published")})
+    fields = {
+        "title": _content(entry, *TITLE_TAGS),
+        "summary": _content(entry, *SUMMARY_TAGS),
+        "link": link,
+        "published": F.when(is_whole(*DATE_TAGS), _content(entry, *DATE_TAGS)),
+    }
+    raw = elements.withColumns({**fields, "has_whole_title": is_whole(*TITLE_TAGS)})
+    return raw.withColumns({name: _decoded(F.col(name)) for name in fields})
+
+
+def _cleaned() -> Column:
+    """Title, summary and link fit for display, with a link that was glued to the title split off."""
     is_glued = F.col("link").isNull() & F.col("title").rlike(_LINK_IN_TITLE)
     glued_link = F.when(is_glued & F.col("has_whole_title"), F.regexp_extract("title", _LINK_IN_TITLE, 0))
     title = F.when(is_glued, F.regexp_replace("title", _LINK_IN_TITLE, "")).otherwise(F.col("title"))
-    summary = F.when(F.col("is_complete"), F.col("summary")).otherwise(F.regexp_replace("summary", _CUT_MARKUP, ""))
-    fields = F.struct(
+    return F.struct(
         html.plain_text(title).alias("title"),
-        html.sanitised(summary, base).alias("summary"),
-        urls.web_address(base, F.coalesce("link", glued_link)).alias("link"),
-    )
-    return (
-        with_computed(decoded, "clean", fields)
-        .select(*schemas.POSITION, "source", "clean.*", "published", "fetched_at", "is_complete")
-        .dropna(how="all", subset=["title", "summary", "link"])
+        html.sanitised(_without_cut_markup("summary"), F.col("base")).alias("summary"),
+        urls.web_address(F.col("base"), F.coalesce("link", glued_link)).alias("link"),
     )

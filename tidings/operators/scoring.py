@@ -39,7 +39,7 @@ class RuleScorer:
             raise ValueError("the lexicon is empty, so every article would come out neutral")
 
     def _reach(self, rows: DataFrame, content: Column) -> tuple[DataFrame, Column]:
-        return self._words.reach(rows, text.lower_each(text.tokens(content)))
+        return self._words.reach(rows, text.words(content))
 
     def with_score(
         self, rows: DataFrame, name: str = "score", content: Column | None = None

@@ -11,19 +11,23 @@ Keys must not be null. Rows that tie in ``order`` stay in one block, so callers
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidings.sources.storage import materialize
 
 _BLOCK = "_block"
+_RUN_COLUMNS = (_BLOCK, "_row", "run_no", "run_pos")
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    """Number the blocks and give each a task of its own; hashing would stack some on others."""
+    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n_blocks, *keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    return ranged.repartitionById(n_blocks, F.col(_BLOCK))
 
 
-def _up_to(window: Window, offset: int) -> Window:
+def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
@@ -82,24 +86,35 @@ def with_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
     Adds ``run_no``, counted from 1 within each key, and ``run_pos``, from 1 within each run.
     """
+    numbered = _runs_within_blocks(rows, keys, order, value)
+    return _runs_across_blocks(numbered.select(*rows.columns, *_RUN_COLUMNS), keys, value)
+
+
+def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Number rows and runs as if each block stood alone, and mark the last row of each run."""
     within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    row = F.col("_row")
-    starts = (row == 1) | ~F.col(value).eqNullSafe(F.col("_previous"))
-    staged = materialize(
-        _in_blocks(rows, keys, order)
-        .withColumns({"_row": F.row_number().over(within), "_previous": F.lag(value).over(within)})
-        .select(
-            *rows.columns,
-            _BLOCK,
-            "_row",
-            F.count_if(starts).over(_up_to(within, 0)).alias("run_no"),
-            (row + 1 - F.max(F.when(starts, row)).over(_up_to(within, 0))).alias("run_pos"),
-        )
-    )
+    # Wrapped in a struct, a null value is told apart from the edge of the block.
+    own = F.struct(value)
+    neighbours = {
+        "_row": F.row_number().over(within),
+        "_is_first": ~own.eqNullSafe(F.lag(own).over(within)),
+        "_is_last": ~own.eqNullSafe(F.lead(own).over(within)),
+    }
+    start = F.max(F.when(F.col("_is_first"), F.col("_row"))).over(_up_to(within, 0))
+    numbers = {
+        "run_no": F.count_if("_is_first").over(_up_to(within, 0)),
+        "run_pos": F.col("_row") + 1 - start,
+    }
+    return _in_blocks(rows, keys, order).withColumns(neighbours).withColumns(numbers)
+
+
+def _runs_across_blocks(numbered: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Continue each block's numbering from the blocks before it."""
+    staged = materialize(numbered)
     carried = staged.join(F.broadcast(_run_carries(staged, keys, value)), [*keys, _BLOCK], "left")
     rows_before = F.when(F.col("run_no") == 1, F.col("_open_rows"))
     return carried.select(
-        *rows.columns,
+        *staged.drop(*_RUN_COLUMNS).columns,
         (F.col("run_no") + F.coalesce("_closed_runs", F.lit(0))).alias("run_no"),
         (F.col("run_pos") + F.coalesce(rows_before, F.lit(0))).cast("long").alias("run_pos"),
     )
@@ -108,7 +123,7 @@ def with_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 def _run_carries(staged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each block that continues a key: the runs closed before it, and the open run's rows."""
     blocks = staged.groupBy(*keys, _BLOCK).agg(
-        F.count("*").alias("n_rows"),
+        F.max("_row").alias("n_rows"),
         F.max("run_no").alias("n_runs"),
         F.max_by("run_pos", "_row").alias("n_tail"),
         F.min_by(value, "_row").alias("head"),
@@ -140,7 +155,9 @@ def summarise_runs(
     ``first_at`` and ``last_at`` are the ``instant`` of the run's first and last row; ``next_at`` is
     the following run's ``first_at``, null for the last run.
     """
-    numbered = with_runs(rows, keys, order, value)
+    # Only the two ends of a run say anything about it, so the rows between them are not stored.
+    ends = _runs_within_blocks(rows, keys, order, value).filter((F.col("run_pos") == 1) | F.col("_is_last"))
+    numbered = _runs_across_blocks(ends.select(*keys, value, instant, *_RUN_COLUMNS), keys, value)
     is_first = F.col("run_pos") == 1
     # A run's first row also reports to the run before, which saves joining runs to their successors.
     steps_back = F.when(is_first & (F.col("run_no") > 1), F.lit([0, 1])).otherwise(F.lit([0]))
@@ -151,7 +168,7 @@ def summarise_runs(
         .groupBy(*keys, (F.col("run_no") - F.col("_back")).alias("run_no"))
         .agg(
             F.min_by(value, own_pos).alias(value),
-            F.count(own_pos).alias("n_rows"),
+            F.max(own_pos).alias("n_rows"),
             F.min_by(instant, own_pos).alias("first_at"),
             F.max_by(instant, own_pos).alias("last_at"),
             F.max(F.when(~is_own, F.col(instant))).alias("next_at"),

@@ -48,7 +48,9 @@ def score_quantiles(scored: DataFrame, rank_error: float = 0.001) -> DataFrame:
     return (
         scored.groupBy(text.or_empty("source").alias("source"))
         .agg(measures.n_articles(), estimates.alias("estimates"))
-        .select("source", "n_articles", *(F.col("estimates")[at].alias(name) for at, name in enumerate(QUANTILES)))
+        .select(
+            "source", "n_articles", *(F.col("estimates")[at].alias(name) for at, name in enumerate(QUANTILES))
+        )
     )
 
 

@@ -1,15 +1,20 @@
 """Reports on the article topic: lateness, repeats and what got lost between the stages."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas, settings
-from tidings.functions import times
+from tidings.functions import text, times
+from tidings.functions.measures import total_where
 from tidings.operators import messages, sequences
 from tidings.sources.storage import materialize
 
+# The watermark delays, in minutes, that are compared by default.
+LATENESS_CHOICES = (0, 1, 2, 5, 10, 15, 30, 60, 120, 360)
+
 
 def late_messages(
     raw: DataFrame, window: timedelta = settings.WINDOW, lateness: timedelta = settings.LATENESS
@@ -40,9 +45,57 @@ def late_messages(
     )
 
 
+def lateness_sweep(
+    raw: DataFrame, minutes: Sequence[int] = LATENESS_CHOICES, window: timedelta = settings.WINDOW
+) -> DataFrame:
+    """For each choice of lateness, how many timed messages the windowed stream might lose.
+
+    Waiting longer loses fewer messages but delays every window. The topic is read once for all
+    choices; a message counts as in :func:`late_messages`, when its window may have closed.
+    """
+    decoded = messages.decode(raw, ["collected_at"]).dropna(subset="collected_at")
+    window_end = times.shift(times.floor_to("collected_at", window), window).alias("window_end")
+    arrivals = decoded.groupBy("msg_time", window_end).agg(
+        F.count("*").alias("n"), F.unix_micros(F.max("collected_at")).alias("newest")
+    )
+    # Within one instant the newest article comes first, so that all the others see it.
+    ordered = arrivals.withColumn("newest_first", -F.col("newest"))
+    levels = sequences.with_running_max(ordered, [], ["msg_time", "newest_first"], "level", F.col("newest"))
+    overdue = F.col("level") - F.unix_micros("window_end")
+
+    def loss(choice: int) -> Column:
+        is_droppable = overdue >= times.micros(timedelta(minutes=choice))
+        return F.struct(
+            F.lit(choice).alias("lateness_minutes"),
+            F.sum("n").alias("n_messages"),
+            total_where(is_droppable).alias("n_droppable"),
+        )
+
+    sweep = levels.agg(F.array(*map(loss, minutes)).alias("losses")).select(F.inline("losses")).fillna(0)
+    return sweep.withColumn("share_droppable", F.try_divide("n_droppable", "n_messages"))
+
+
+def partition_health(raw: DataFrame, lateness: timedelta = settings.LATENESS) -> DataFrame:
+    """Per topic partition, its share of the load, gaps in its offsets, and bad or slow messages.
+
+    A message is slow if it reached the broker more than ``lateness`` after it was collected.
+    """
+    fields = messages.read_fields(raw, ["collected_at"])
+    is_slow = times.exceeds(times.parse_iso(F.col("collected_at")), "msg_time", lateness)
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    health = fields.groupBy("msg_partition").agg(
+        F.count("*").alias("n_messages"),
+        (span - F.count("*")).alias("n_missing_offsets"),
+        F.count_if(~F.col("is_readable")).alias("n_unreadable"),
+        F.count_if(is_slow).alias("n_slow"),
+        F.max("msg_time").alias("last_arrival"),
+    )
+    return health.withColumn("share_of_topic", F.col("n_messages") / raw.agg(F.count("*")).scalar())
+
+
 def republished_articles(raw: DataFrame) -> DataFrame:
     """Articles on the topic more than once: byte-identical retries, and messages sent anew."""
-    content = F.unhex(F.sha2("msg_value", 256)).alias("content")
+    content = text.digest("msg_value").alias("content")
     versions = (
         messages.read_fields(raw, ["id", "source"])
         .dropna(subset="id")

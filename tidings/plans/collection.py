@@ -5,7 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings import schemas
 from tidings.functions import text
 from tidings.jobs import publishing
-from tidings.operators import articles, collector_reports, feed_reports, feeds, messages, salvage, sketches
+from tidings.operators import (
+    articles,
+    collector_reports,
+    evaluation,
+    feed_reports,
+    feeds,
+    messages,
+    salvage,
+    sketches,
+    stories,
+)
 from tidings.sources import storage, tables
 from tidings.sources.datasets import Catalog
 from tidings.sources.tables import Table
@@ -73,20 +83,25 @@ def keyword_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector_reports.keyword_hits(Catalog(spark, data_dir).texts("feed_entries"))
 
 
+def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often readers found each keyword's matches relevant, and what dropping it would do."""
+    return evaluation.keyword_precision(Catalog(spark, data_dir).texts("rated_articles"))
+
+
 def article_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how widely each article was listed, and what its id hides."""
-    return collector_reports.article_lifetimes(Catalog(spark, data_dir).table("feed_entries"))
+    return stories.article_lifetimes(Catalog(spark, data_dir).table("feed_entries"))
 
 
 def headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the versions of each link's headline."""
-    history = collector_reports.headline_history(Catalog(spark, data_dir).table("feed_entries"))
+    history = stories.headline_history(Catalog(spark, data_dir).table("feed_entries"))
     return tables.save(history, storage.new_folder(spark, "headlines"))
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article ids grouped into stories by shared titles and links."""
-    return collector_reports.story_clusters(Catalog(spark, data_dir).table("feed_entries"))
+    return stories.story_clusters(Catalog(spark, data_dir).table("feed_entries"))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

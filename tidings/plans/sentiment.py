@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings import schemas
-from tidings.operators import articles, custom_scoring, evaluation, lexicon, messages, propagation, timeseries
+from tidings.operators import (
+    articles,
+    custom_scoring,
+    evaluation,
+    lexicon,
+    messages,
+    propagation,
+    stories,
+    timeseries,
+)
 from tidings.operators.scoring import RuleScorer
 from tidings.sources import storage, tables
 from tidings.sources.datasets import Catalog
@@ -15,15 +24,29 @@ def rule_scorer(catalog: Catalog) -> RuleScorer:
     return RuleScorer(catalog.table("lexicon"))
 
 
+def _published(catalog: Catalog) -> DataFrame:
+    """Each article's first relevant sighting, with no more columns than a time series needs."""
+    sightings = articles.candidates(catalog.texts("feed_entries"))
+    collected_at = F.col("fetched_at").alias("collected_at")
+    return articles.first_per_id(sightings.select("id", *schemas.POSITION, "title", "summary", collected_at))
+
+
 def feeds_to_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """From sightings to the stored time series: articles and mean score per five minutes and label."""
     catalog = Catalog(spark, data_dir)
-    sightings = articles.candidates(catalog.texts("feed_entries"))
-    needed = sightings.select("id", *schemas.POSITION, "title", "summary", F.col("fetched_at").alias("collected_at"))
-    series = timeseries.window_sentiment(rule_scorer(catalog).judge(articles.first_per_id(needed)))
+    series = timeseries.window_sentiment(rule_scorer(catalog).judge(_published(catalog)))
     return tables.save(series, storage.new_folder(spark, "windows"))
 
 
+def story_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time series without echoes: a story counts once, however often it is retitled or reprinted."""
+    catalog = Catalog(spark, data_dir)
+    clusters = stories.story_clusters(catalog.table("feed_entries"))
+    firsts = stories.first_per_story(_published(catalog), clusters)
+    series = timeseries.window_sentiment(rule_scorer(catalog).judge(firsts))
+    return series.withColumnRenamed("n_articles", "n_stories")
+
+
 def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and label of every rated article."""
     catalog = Catalog(spark, data_dir)
@@ -56,8 +79,9 @@ def apply_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose score the pending lexicon edits would change."""
     catalog = Catalog(spark, data_dir)
-    edited = lexicon.apply_edits(catalog.table("lexicon"), catalog.table("lexicon_edits"))
-    return lexicon.changed_scores(catalog.texts("news_messages"), rule_scorer(catalog), RuleScorer(edited))
+    current = catalog.table("lexicon")
+    edited = lexicon.apply_edits(current, catalog.table("lexicon_edits"))
+    return lexicon.changed_scores(catalog.texts("news_messages"), current, edited)
 
 
 def lexicon_word_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +115,11 @@ def scorer_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion(catalog.texts("rated_articles"), rule_scorer(catalog))
 
 
+def reader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often readers of one article agree with each other, as a yardstick for any scorer."""
+    return evaluation.reader_agreement(Catalog(spark, data_dir).table("rated_articles"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and agreement with readers for every width of the neutral band."""
     catalog = Catalog(spark, data_dir)

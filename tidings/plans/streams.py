@@ -10,11 +10,11 @@ from tidings.plans.collection import published_articles
 from tidings.plans.sentiment import rule_scorer
 from tidings.sources import storage
 from tidings.sources.datasets import Catalog, backlog_batch_bytes
-from tidings.sources.replay import replay_in_order
 from tidings.sources.topics import EARLIEST, FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.collector import Collector, FirstSightings
 from tidings.streaming.job import CATCH_UP, finish
+from tidings.streaming.replay import replay_in_order
 from tidings.streaming.scorer import Monitor, UniqueArticles, WindowWriter
 from tidings.streaming.service import Scoring
 
@@ -47,8 +47,8 @@ def collect_feeds_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the scorer and return the archive that it wrote."""
-    catalog = Catalog(spark, data_dir)
-    job = Scoring(spark, storage.new_folder(spark, "scorer"), _stored_topic(catalog), rule_scorer(catalog), EARLIEST)
+    catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "scorer")
+    job = Scoring(spark, root, _stored_topic(catalog), rule_scorer(catalog), EARLIEST)
     job.once()
     return job.archive.read()
 
@@ -73,9 +73,11 @@ def feeds_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows that close while the topic streams by with ten minutes of grace."""
     catalog = Catalog(spark, data_dir)
-    job, scorer = WindowWriter(spark, storage.new_folder(spark, "windows")), rule_scorer(catalog)
-    stored = catalog.dataset("news_messages")
-    runs = replay_in_order(stored, "msg_time", lambda raw: job.start(scoring.score_messages(raw, scorer), CATCH_UP))
+    job = WindowWriter(spark, storage.new_folder(spark, "windows"))
+    stored, scorer = catalog.dataset("news_messages"), rule_scorer(catalog)
+    runs = replay_in_order(
+        stored, "msg_time", lambda raw: job.start(scoring.score_messages(raw, scorer), CATCH_UP)
+    )
     log.info("messages dropped as late: %d", job.count_dropped(runs, stored.read()))
     return job.read()
 
@@ -84,15 +86,16 @@ def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sighting of each relevant article that earlier collector runs have not sent."""
     catalog = Catalog(spark, data_dir)
     job = FirstSightings(spark, storage.new_folder(spark, "sightings"))
-    sent_ids = catalog.dataset("published_ids").stream()
-    replay_in_order(catalog.dataset("feed_entries"), "poll_id", lambda entries: job.start(entries, sent_ids, CATCH_UP))
+    start = partial(job.start, sent_ids=catalog.dataset("published_ids").stream(), every=CATCH_UP)
+    replay_in_order(catalog.dataset("feed_entries"), "poll_id", start)
     return job.table.read()
 
 
 def stream_unique_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without retries and resent articles."""
     job = UniqueArticles(spark, storage.new_folder(spark, "unique"))
-    replay_in_order(Catalog(spark, data_dir).dataset("news_messages"), "msg_time", partial(job.start, every=CATCH_UP))
+    stored = Catalog(spark, data_dir).dataset("news_messages")
+    replay_in_order(stored, "msg_time", partial(job.start, every=CATCH_UP))
     return job.table.read()
 
 
@@ -136,7 +139,8 @@ def stream_sentiment_price_bars(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_bearish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for coins on which several feeds were bearish within a quarter of an hour."""
     catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "alerts")
-    job = signals.BearishAlerts(spark, root, FolderTopic(spark, storage.under(root, "topic"), "news-sentiment"))
+    alert_topic = FolderTopic(spark, storage.under(root, "topic"), "news-sentiment")
+    job = signals.BearishAlerts(spark, root, alert_topic)
     named = coins.mentions(messages.decode(catalog.stream("news_messages")), catalog.table("coin_aliases"))
     finish(job.start(rule_scorer(catalog).judge(named), CATCH_UP))
     return job.read()
@@ -145,15 +149,15 @@ def stream_bearish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a feed sent nothing to the topic for over fifteen minutes."""
     job = signals.SilentSources(spark, storage.new_folder(spark, "silences"))
-    replay_in_order(Catalog(spark, data_dir).dataset("news_messages"), "msg_time", partial(job.start, every=CATCH_UP))
+    stored = Catalog(spark, data_dir).dataset("news_messages")
+    replay_in_order(stored, "msg_time", partial(job.start, every=CATCH_UP))
     return job.table.read()
 
 
 def stream_sentiment_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when three articles in a row turned a coin's signal."""
     catalog = Catalog(spark, data_dir)
-    job, aliases = signals.SentimentFlips(spark, storage.new_folder(spark, "flips")), catalog.table("coin_aliases")
-    replay_in_order(
-        catalog.dataset("sentiment_archive"), "collected_at", lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP)
-    )
+    job = signals.SentimentFlips(spark, storage.new_folder(spark, "flips"))
+    stored, aliases = catalog.dataset("sentiment_archive"), catalog.table("coin_aliases")
+    replay_in_order(stored, "collected_at", lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP))
     return job.table.read()

@@ -26,6 +26,16 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_reports.late_messages(Catalog(spark, data_dir).texts("news_messages"))
 
 
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages the windowed stream might lose for each choice of how long it waits."""
+    return topic_reports.lateness_sweep(Catalog(spark, data_dir).texts("news_messages"))
+
+
+def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's share of the load, missing offsets, and unreadable or slow messages."""
+    return topic_reports.partition_health(Catalog(spark, data_dir).texts("news_messages"))
+
+
 def republished_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that reached the topic more than once, as retries or sent anew."""
     return topic_reports.republished_articles(Catalog(spark, data_dir).texts("news_messages"))

@@ -28,6 +28,9 @@ LAYOUTS = {
 _SMALLEST_SPLIT = 4 << 20
 _TEXT_PER_TASK = 128 << 10
 
+# A Parquet row group cannot be split either. With this much data per core there are enough of them.
+_LARGEST_ROW_GROUP = 128 << 20
+
 # A stream that is behind takes on this much stored data per core and micro-batch.
 _BACKLOG_PER_CORE = 512 << 20
 
@@ -63,13 +66,21 @@ class Dataset:
         return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Share rows of this dataset among the cores if it is too small to be split by the scan.
+        """Share rows of this dataset among the cores if its scan would leave half of them idle.
 
         Meant for heavy work on text. Large datasets are left as they are and never shuffled.
         """
         size, cores = self.size(), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, math.ceil(size / _TEXT_PER_TASK))
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT // 2 else rows
+        if tasks <= 1 or size >= cores * _LARGEST_ROW_GROUP:
+            return rows
+        is_narrow = 2 * size <= tasks * _SMALLEST_SPLIT or 2 * self._splits_with_rows() <= tasks
+        return rows.repartition(tasks) if is_narrow else rows
+
+    def _splits_with_rows(self) -> int:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        splits = reader.parquet(self.path).select("_metadata.file_path", "_metadata.file_block_start")
+        return splits.distinct().count()
 
 
 @dataclass(frozen=True)

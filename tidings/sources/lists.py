@@ -28,7 +28,9 @@ _TEXT_SUFFIXES = (".txt", ".tsv")
 def feed_list(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     """A feed list from addresses in polling order."""
     listed = F.posexplode(F.lit(list(urls)).cast("array<string>")).alias("feed_pos", "source")
-    return spark.range(1, numPartitions=1).select(listed).withColumn("feed_pos", F.col("feed_pos").cast("long"))
+    return (
+        spark.range(1, numPartitions=1).select(listed).withColumn("feed_pos", F.col("feed_pos").cast("long"))
+    )
 
 
 def read_feed_list(spark: SparkSession, path: str) -> DataFrame:

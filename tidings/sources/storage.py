@@ -20,11 +20,16 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def under(root: str | None, *names: str) -> str:
-    """A path below ``root``, which must be given: outputs never land in a guessed place."""
+def require_root(root: str | None) -> str:
+    """The root folder, which must be given: outputs never land in a guessed place."""
     if not root or not str(root).strip():
         raise ValueError("a root folder is required")
-    return posixpath.join(str(root), *names)
+    return str(root)
+
+
+def under(root: str | None, *names: str) -> str:
+    """A path below ``root``."""
+    return posixpath.join(require_root(root), *names)
 
 
 def escape_glob(path: str) -> str:

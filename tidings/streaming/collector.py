@@ -129,7 +129,8 @@ class FirstSightings(StreamJob):
     def table(self) -> Table:
         """The sightings passed on so far."""
         return self._table(
-            "id string, poll_id bigint, feed_pos bigint, entry_pos bigint, source string, fetched_at timestamp"
+            "id string, poll_id bigint, feed_pos bigint, entry_pos bigint, source string, "
+            "fetched_at timestamp"
         )
 
     def start(

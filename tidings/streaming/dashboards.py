@@ -115,12 +115,13 @@ class CoinBursts(StreamJob):
 
     gap: timedelta = timedelta(minutes=5)
 
-    name = "burst_panes"
+    name = "coin_bursts"
 
     @property
     def _panes(self) -> Table:
         return self._table(
-            "symbol string, pane bigint, first_at timestamp, last_at timestamp, n_articles bigint, score_sum double",
+            "symbol string, pane bigint, first_at timestamp, last_at timestamp, n_articles bigint, "
+            "score_sum double",
             ["symbol", "pane"],
         )
 
@@ -173,7 +174,9 @@ class PriceBars(StreamJob):
             ["symbol", "window_start"],
         )
 
-    def start(self, mentions: DataFrame, ticks: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
+    def start(
+        self, mentions: DataFrame, ticks: DataFrame, every: Cadence = settings.WRITE_EVERY
+    ) -> StreamingQuery:
         """Start on a stream of coin mentions and one of price ticks."""
         news = mentions.select("symbol", "collected_at", "sentiment_score")
         quotes = dedup.distinct_rows(prices.valid_ticks(ticks), ["tick_id"])

@@ -22,6 +22,7 @@ CATCH_UP = None
 
 Cadence = timedelta | None
 BatchHandler = Callable[[DataFrame, int], None]
+Starter = Callable[[], StreamingQuery]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -43,7 +44,7 @@ class StreamJob:
     name: ClassVar[str]
 
     def __post_init__(self) -> None:
-        storage.under(self.root)
+        storage.require_root(self.root)
 
     @property
     def output(self) -> str:
@@ -117,7 +118,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def supervise(*starters: Callable[[], StreamingQuery], until_all_end: bool = False) -> list[StreamingQuery]:
+def supervise(*starters: Starter, until_all_end: bool = False) -> list[StreamingQuery]:
     """Start queries and run them together until one ends or fails, or the user interrupts.
 
     All of them are then stopped, and a failure is raised. Queries that are only catching up are

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings.sources import storage
 from tidings.sources.datasets import Dataset, backlog_batch_bytes
+from tidings.streaming.job import finish
 
 
 def replay_in_order(
@@ -41,12 +42,7 @@ def replay_in_order(
 
 
 def _catch_up(dataset: Dataset, start: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
-    query = start(dataset.spread(dataset.stream()))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+    return finish(start(dataset.spread(dataset.stream())))
 
 
 def _sliced(rows: DataFrame, order_by: str, n_slices: int) -> DataFrame:

@@ -1,26 +1,23 @@
 """The whole service: polling, collecting and scoring, started and stopped as one."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tidings import settings
 from tidings.operators import scoring
 from tidings.operators.articles import Selection
 from tidings.operators.scoring import Scorer
+from tidings.sources import storage
 from tidings.sources.datasets import Dataset
 from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import LATEST, Topic
 from tidings.streaming.collector import Collector, Poller
-from tidings.streaming.job import CATCH_UP, Cadence, finish, supervise
+from tidings.streaming.job import CATCH_UP, Cadence, Starter, finish, supervise
 from tidings.streaming.scorer import ArchiveWriter, Monitor, WindowWriter
 
-Starter = Callable[[], StreamingQuery]
-
 # How often the collector looks for a newly stored poll.
 _HANDOVER = timedelta(seconds=2)
 
@@ -82,7 +79,7 @@ class Scoring:
     def __post_init__(self) -> None:
         if self.scorer is None:
             raise ValueError("a scorer is required")
-        ArchiveWriter(self.spark, self.root)
+        storage.require_root(self.root)
 
     @property
     def archive(self) -> ArchiveWriter:

@@ -91,7 +91,9 @@ class SilentSources(StreamJob):
     @property
     def table(self) -> Table:
         """One row per silence; ``resumed_at`` is null while it lasts."""
-        return self._table("source string, silent_since timestamp, resumed_at timestamp", ["source", "silent_since"])
+        return self._table(
+            "source string, silent_since timestamp, resumed_at timestamp", ["source", "silent_since"]
+        )
 
     @property
     def _memory(self) -> Table:
@@ -113,7 +115,11 @@ class SilentSources(StreamJob):
             in_time = Window.partitionBy("source").orderBy("first_at", "last_at")
             silences = (
                 spans.dropna(subset="source")
-                .select("source", F.col("last_at").alias("silent_since"), F.lead("first_at").over(in_time).alias("resumed_at"))
+                .select(
+                    "source",
+                    F.col("last_at").alias("silent_since"),
+                    F.lead("first_at").over(in_time).alias("resumed_at"),
+                )
                 .filter(times.exceeds("silent_since", F.coalesce("resumed_at", clock), self.patience))
             )
             self.table.append(silences, batch_id)
@@ -147,18 +153,16 @@ class SentimentFlips(StreamJob):
 
     def start(self, mentions: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
         """Start on coin mentions that arrive in order of ``collected_at``, id and label."""
-        opinions = mentions.filter(F.col("sentiment") != settings.NEUTRAL)
-        return self._start_batches(opinions.select("symbol", "collected_at", "id", "sentiment"), self._advance, every)
+        narrow = mentions.select("symbol", "collected_at", "id", "sentiment")
+        opinions = narrow.filter(F.col("sentiment") != settings.NEUTRAL)
+        return self._start_batches(opinions, self._advance, every)
 
     def _advance(self, opinions: DataFrame, batch_id: int) -> None:
         memory = self._memory.read(before=batch_id)
         streaks = self._streaks(opinions, memory)
         self.table.append(self._flips(streaks, memory), batch_id)
-        flips = self.table.read_commit(batch_id).unionByName(memory, allowMissingColumns=True)
-        signals = flips.groupBy("symbol").agg(F.max_by("signal", "flip_no").alias("signal"), F.max("flip_no").alias("flip_no"))
-        last = F.max(F.struct("run_no", "run_pos", "sentiment")).alias("last")
-        under_way = streaks.groupBy("symbol").agg(last).select("symbol", "last.sentiment", "last.run_pos")
-        self._memory.replace(under_way.join(signals, "symbol", "left").select(*self._memory.columns), batch_id)
+        flips = self.table.read_commit(batch_id)
+        self._memory.replace(self._to_remember(streaks, flips, memory), batch_id)
 
     def _streaks(self, opinions: DataFrame, memory: DataFrame) -> DataFrame:
         """The batch's mentions numbered by streak, behind undated stand-ins for the remembered one."""
@@ -174,14 +178,31 @@ class SentimentFlips(StreamJob):
 
     def _flips(self, streaks: DataFrame, memory: DataFrame) -> DataFrame:
         """The mentions that complete a streak and differ from the completed streak before."""
-        completed = streaks.filter((F.col("run_pos") == self.streak) & F.col("collected_at").isNotNull()).select(
-            "symbol", F.col("run_no").alias("streak_no"), F.col("sentiment").alias("signal"), F.col("collected_at").alias("flipped_at"), "id"
+        completes = (F.col("run_pos") == self.streak) & F.col("collected_at").isNotNull()
+        completed = streaks.filter(completes).select(
+            "symbol",
+            F.col("run_no").alias("streak_no"),
+            F.col("sentiment").alias("signal"),
+            F.col("collected_at").alias("flipped_at"),
+            "id",
         )
         signalled = memory.dropna(subset="signal")
         standing = signalled.select("symbol", F.lit(0).alias("streak_no"), "signal")
-        turns = sequences.with_runs(completed.unionByName(standing, allowMissingColumns=True), ["symbol"], ["streak_no"], "signal")
+        history = completed.unionByName(standing, allowMissingColumns=True)
+        turns = sequences.with_runs(history, ["symbol"], ["streak_no"], "signal")
         new = turns.filter((F.col("run_pos") == 1) & (F.col("streak_no") > 0))
         # Where a signal was standing, run 1 is that signal and has been counted already.
         flip_no = F.col("run_no") + F.coalesce(F.col("flip_no") - 1, F.lit(0))
         counted = new.join(signalled.select("symbol", "flip_no"), "symbol", "left")
         return counted.withColumn("flip_no", flip_no).select(*self.table.columns)
+
+    def _to_remember(self, streaks: DataFrame, flips: DataFrame, memory: DataFrame) -> DataFrame:
+        """Each coin's latest flip, of this batch or an earlier one, and its streak under way."""
+        signals = (
+            flips.unionByName(memory, allowMissingColumns=True)
+            .groupBy("symbol")
+            .agg(F.max_by("signal", "flip_no").alias("signal"), F.max("flip_no").alias("flip_no"))
+        )
+        last = F.max(F.struct("run_no", "run_pos", "sentiment")).alias("last")
+        under_way = streaks.groupBy("symbol").agg(last).select("symbol", "last.sentiment", "last.run_pos")
+        return under_way.join(signals, "symbol", "left").select(*self._memory.columns)
