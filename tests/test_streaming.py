@@ -1,6 +1,9 @@
 """Streaming jobs across batches, restarts and replays. All feeds and messages are made up."""
 
+import os
 import random
+import signal
+import threading
 import time
 from datetime import timedelta
 from functools import partial
@@ -17,11 +20,11 @@ from tidings.plans.collection import published_articles
 from tidings.sources import lists
 from tidings.sources.datasets import Catalog, Dataset
 from tidings.sources.fetch import FetchPolicy
-from tidings.streaming.replay import replay_in_order
 from tidings.sources.topics import EARLIEST, LATEST, FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.collector import Collector, FirstSightings, Poller
 from tidings.streaming.job import CATCH_UP, finish, supervise
+from tidings.streaming.replay import replay_in_order
 from tidings.streaming.scorer import Monitor, UniqueArticles, WindowWriter
 from tidings.streaming.service import Collecting, Scoring
 
@@ -144,24 +147,30 @@ def test_one_failing_output_stops_the_others(spark, tmp_path, scorer, monkeypatc
     assert spark.streams.active == []
 
 
-def test_the_whole_service_runs_live_until_interrupted(spark, tmp_path, scorer):
+@pytest.mark.parametrize("stop", [signal.SIGINT, signal.SIGTERM])
+def test_the_whole_service_runs_live_until_interrupted(spark, tmp_path, scorer, stop):
     (tmp_path / "feed").write_text(feed("btc is good"))
-    root, topic, pace = str(tmp_path / "out"), FolderTopic(
-        spark, str(tmp_path / "topic")
-    ), timedelta(seconds=2)
-    collecting = Collecting(
-        spark, root, lists.feed_list(spark, [(tmp_path / "feed").as_uri()]), topic, policy=FILES_ONLY
-    )
+    root, pace = str(tmp_path / "out"), timedelta(seconds=2)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    feed_list = lists.feed_list(spark, [(tmp_path / "feed").as_uri()])
+    collecting = Collecting(spark, root, feed_list, topic, policy=FILES_ONLY)
     scoring_half = Scoring(spark, root, topic, scorer, EARLIEST)
 
     def watch_then_interrupt():
-        wait_for(lambda: scoring_half.archive.read().count() == 1)
-        (tmp_path / "feed").write_text(feed("eth is bad", "btc is good"))
-        wait_for(lambda: scoring_half.archive.read().count() >= 2)
-        raise KeyboardInterrupt
-
-    supervise(*scoring_half.starters(pace), *collecting.starters(pace), watch_then_interrupt)
+        try:
+            wait_for(lambda: len(spark.streams.active) == 3)
+            wait_for(lambda: scoring_half.archive.read().count() == 1)
+            (tmp_path / "feed").write_text(feed("eth is bad", "btc is good"))
+            wait_for(lambda: scoring_half.archive.read().count() >= 2)
+        finally:
+            os.kill(os.getpid(), stop)
+
+    handler_before = signal.getsignal(stop)
+    starters = [*scoring_half.starters(pace), *collecting.starters(pace)]
+    threading.Thread(target=watch_then_interrupt, daemon=True).start()
+    supervise(*starters)
     assert spark.streams.active == []
+    assert signal.getsignal(stop) is handler_before
     assert rows_of(scoring_half.archive.read(), "title", "sentiment") == [
         ("btc is good", "BULLISH"),
         ("eth is bad", "BEARISH"),

@@ -109,6 +109,8 @@ def test_kafka_options(spark):
         "kafka.retries": "9",
         "kafka.max.block.ms": "5000",
     }
+    limited = topics.open_topic(spark, "kafka://one:9092/news?maxOffsetsPerTrigger=5")
+    assert (limited.name, limited.reader_options("latest")["maxOffsetsPerTrigger"]) == ("news", "5")
     with pytest.raises(ValueError):
         topics.open_topic(spark, "kafka://one:9092")
     with pytest.raises(ValueError):

@@ -4,6 +4,8 @@ import inspect
 import os
 import pkgutil
 from argparse import Namespace
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from tidings.operators.articles import Selection
 from tidings.operators.custom_scoring import CustomScorer
 from tidings.operators.scoring import RuleScorer, Scorer
 from tidings.plans.registry import named_queries
-from tidings.sources import lists
+from tidings.sources import lists, storage
 from tidings.sources.datasets import Dataset
 from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import EARLIEST, open_topic
@@ -79,35 +81,39 @@ def watch(given: Namespace) -> None:
 
 def validate(given: Namespace) -> None:
     """Sort the topic into well-formed articles and a quarantine."""
-    validate_messages(open_topic(_session(given), given.topic).read(), given.root)
+    with _batch_session(given) as spark:
+        validate_messages(open_topic(spark, given.topic).read(), given.root)
 
 
 def compact(given: Namespace) -> None:
     """Rewrite an archive with one row per article."""
-    spark = _session(given)
-    CleanArchive(spark, given.root).compact(Dataset(spark, given.archive, schemas.ARCHIVE).read())
+    with _batch_session(given) as spark:
+        CleanArchive(spark, given.root).compact(Dataset(spark, given.archive, schemas.ARCHIVE).read())
 
 
 def backfill(given: Namespace) -> None:
     """Rescore the topic and merge it into a compacted archive."""
-    spark = _session(given)
-    raw = open_topic(spark, given.topic).read()
-    CleanArchive(spark, given.root).backfill(raw, _scorer(spark, given)).groupBy("action").count().show()
+    with _batch_session(given) as spark:
+        raw = open_topic(spark, given.topic).read()
+        merged = CleanArchive(spark, given.root).backfill(raw, _scorer(spark, given))
+        merged.groupBy("action").count().show()
 
 
 def train(given: Namespace) -> None:
     """Learn a scorer or a relevance filter from readers' ratings."""
     learn = classifiers.learn_sentiment if given.model == "sentiment" else classifiers.learn_relevance
-    learn(Dataset(_session(given), given.ratings, schemas.RATINGS).read(), given.root)
+    with _batch_session(given) as spark:
+        learn(Dataset(spark, given.ratings, schemas.RATINGS).read(), given.root)
 
 
 def query(given: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = named_queries()[given.name](_session(given), given.data)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(given.rows, truncate=False)
+    with _batch_session(given) as spark:
+        result = named_queries()[given.name](spark, given.data)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(given.rows, truncate=False)
 
 
 def list_queries(given: Namespace) -> None:
@@ -123,6 +129,14 @@ def _session(given: Namespace) -> SparkSession:
     return SparkSession.builder.appName("tidings").config(map=defaults | chosen).getOrCreate()
 
 
+@contextmanager
+def _batch_session(given: Namespace) -> Iterator[SparkSession]:
+    """A session whose intermediate results are removed once the command is done."""
+    spark = _session(given)
+    with storage.temporary_stages(spark):
+        yield spark
+
+
 def _scorer(spark: SparkSession, given: Namespace) -> Scorer:
     thresholds = Thresholds(given.threshold, -given.threshold)
     if given.lexicon:

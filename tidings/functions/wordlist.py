@@ -5,10 +5,12 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.functions import text
+
 # The most entries that travel to the executors inside the query plan.
 INLINE_LIMIT = 100_000
 
-_WORDS_PER_BUCKET = 4
+_WORDS_PER_BUCKET = 2
 
 
 def lookup(buckets: Column, word: Column) -> Column:
@@ -48,7 +50,7 @@ class WordList:
             return rows, self._literal
         if rows.isStreaming:
             raise ValueError("the word list is too long for a stream; apply it in foreachBatch")
-        keyed = rows.withColumn("_words", F.sha2(F.array_join(words, " "), 256))
+        keyed = rows.withColumn("_words", text.digest(F.array_join(words, " ")))
         found = (
             keyed.select("_words", F.explode(words).alias("word"))
             .distinct()

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,8 +140,11 @@ class FolderTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
-    if address.startswith("kafka://"):
-        brokers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, brokers, name)
-    return FolderTopic(spark, storage.under(address))
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``.
+
+    Connector options may follow a Kafka address, as in ``?maxOffsetsPerTrigger=1000000``.
+    """
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, storage.require_root(address))
+    parts = urlsplit(address)
+    return KafkaTopic(spark, parts.netloc, parts.path.removeprefix("/"), dict(parse_qsl(parts.query)))

@@ -114,7 +114,10 @@ class Collector(StreamJob):
             new = articles.as_articles(arrivals.dropna(subset="id"))
             self.topic.publish(messages.encode(new), batch_id)
             counts = arrivals.groupBy("poll_id").agg(F.count("id").alias("n_published"))
+            # There is one short row per poll of the batch, which is worth no more than one file.
             self._report.append(counts.repartition(1), batch_id)
+        totals = self._report.read_commit(batch_id).agg(F.sum("n_published"), F.count("*")).first()
+        log.info("published %d articles from %d polls", totals[0] or 0, totals[1])
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
 """What all streaming jobs share: their folders, their cadence and how they are watched."""
 
 import logging
+import signal
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -118,28 +120,48 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def _stop_requests() -> Iterator[list[int]]:
+    """Note SIGINT and SIGTERM during the block instead of acting on them.
+
+    PySpark's own handler calls into the JVM, which breaks a call that is waiting for a query.
+    """
+    received: list[int] = []
+    on_main_thread = threading.current_thread() is threading.main_thread()
+    taken_over = (signal.SIGINT, signal.SIGTERM) if on_main_thread else ()
+    before = {number: signal.signal(number, lambda got, frame: received.append(got)) for number in taken_over}
+    try:
+        yield received
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler or signal.SIG_DFL)
+
+
 def supervise(*starters: Starter, until_all_end: bool = False) -> list[StreamingQuery]:
-    """Start queries and run them together until one ends or fails, or the user interrupts.
+    """Start queries and run them together until one ends or fails, or the process is told to stop.
 
     All of them are then stopped, and a failure is raised. Queries that are only catching up are
-    meant to end; ``until_all_end`` waits for the last of them.
+    meant to end; ``until_all_end`` waits for the last of them, and raises if it is interrupted.
     """
     queries: list[StreamingQuery] = []
     keeps_running = any if until_all_end else all
-    try:
-        for start in starters:
-            queries.append(start())
-        while keeps_running(query.isActive for query in queries):
+    with _stop_requests() as interrupts:
+        try:
+            for start in starters:
+                queries.append(start())
+            while not interrupts and keeps_running(query.isActive for query in queries):
+                for query in queries:
+                    query.awaitTermination(0.05)
             for query in queries:
-                query.awaitTermination(0.05)
-        for query in queries:
-            if (failure := query.exception()) is not None:
-                raise failure
-    except KeyboardInterrupt:
-        log.info("interrupted; stopping %d streaming queries", len(queries))
-    finally:
-        for query in queries:
-            query.stop()
+                if (failure := query.exception()) is not None:
+                    raise failure
+        finally:
+            for query in queries:
+                query.stop()
+    if interrupts:
+        log.info("interrupted; stopped %d streaming queries", len(queries))
+        if until_all_end:
+            raise KeyboardInterrupt
     return queries
 
 
