@@ -114,9 +114,8 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
     actual, expected = result.toArrow(), run_sql(query, folder)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
-        assert got.type == wanted.type or pa.types.is_timestamp(got.type) and pa.types.is_timestamp(
-            wanted.type
-        ), got
+        are_times = pa.types.is_timestamp(got.type) and pa.types.is_timestamp(wanted.type)
+        assert got.type == wanted.type or are_times, got
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

@@ -75,9 +75,8 @@ def test_runs_are_summarised_across_blocks(spark, rows):
         for key, runs in runs_of(rows)
         for number, (run, following) in enumerate(zip(runs, [*runs[1:], None]), 1)
     ]
-    assert rows_of(
-        sequences.summarise_runs(shuffled(spark, rows), ["key"], ["pos"], "value", "pos")
-    ) == expected
+    summary = sequences.summarise_runs(shuffled(spark, rows), ["key"], ["pos"], "value", "pos")
+    assert rows_of(summary) == expected
 
 
 def test_a_hot_key_is_spread_over_the_blocks(spark, rows):

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,8 @@ def predict_price_direction(
     is_held_out = F.col("day") >= F.lit(latest_days.agg(F.min("day")).first()[0]).cast("date")
     model = _fit(examples.filter(~is_held_out))
     model.save(storage.under(root, "model"))
-    predicted = model.transform(_for_mllib(examples.filter(is_held_out)))
-    p_up = vector_to_array("probability")[1].alias("p_up")
-    answers = predicted.select("symbol", "hour_start", "avg_score", "went_up", p_up)
+    held_out = examples.filter(is_held_out)
+    answers = held_out.select("symbol", "hour_start", "avg_score", "went_up", _chance(model).alias("p_up"))
     quality = {"auc": area_under_roc(answers, "p_up"), "auc_of_score": area_under_roc(answers, "avg_score")}
     holdout.report(hourly.sparkSession, root, quality)
     return answers
@@ -61,13 +60,19 @@ def _fit(training: DataFrame) -> LogisticRegressionModel:
     prior = outcomes.select(F.array_repeat(F.col("id") - 0.5, n_features), F.col("id") == 1)
     zeros = Matrices.dense(1, n_features, [0.0] * n_features)
     regression = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4, lowerBoundsOnCoefficients=zeros)
-    return regression.fit(_for_mllib(training.select("evidence", "went_up").union(prior)))
+    examples = training.select("evidence", "went_up").union(prior)
+    label = F.col("went_up").cast("double").alias("label")
+    return regression.fit(examples.select(array_to_vector("evidence").alias("features"), label))
 
 
-def _for_mllib(examples: DataFrame) -> DataFrame:
-    return examples.withColumns(
-        {"features": array_to_vector("evidence"), "label": F.col("went_up").cast("double")}
-    )
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability as a plain expression.
+
+    Its ``transform`` would send the training summary, and with it the session, to the executors.
+    That fails in a session in which ``observe`` has been used.
+    """
+    weighted = (F.col("evidence")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 
 def area_under_roc(answers: DataFrame, score: str) -> float | None:

@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.sources.storage import materialize
@@ -70,19 +70,14 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     if even_part is None:
         return ranks
     rank = F.col("rank")
-    totals = (
-        F.sum(rank).alias("rank"),
-        F.sum(F.abs(rank - F.col("before"))).alias("moved"),
-        F.avg(rank * F.col("unlinked")).alias("even_part"),
-    )
+    totals = (F.sum(rank), F.sum(F.abs(rank - F.col("before"))), F.avg(rank * F.col("unlinked")))
     while True:
         for _ in range(_PASSES_PER_JOB):
             ranks = _next_ranks(ranks, shares, even_part)
-        observed = Observation()
-        ranks = materialize(ranks.observe(observed, *totals).select("node", "rank"))
-        total, moved, even_part = (observed.get[name] for name in ("rank", "moved", "even_part"))
+        ranks = materialize(ranks)
+        total, moved, even_part = ranks.agg(*totals).first()
         if not moved > tolerance * total:
-            return ranks.withColumn("rank", rank / total)
+            return ranks.select("node", (rank / total).alias("rank"))
 
 
 def _shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
