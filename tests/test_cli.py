@@ -3,6 +3,7 @@ import pytest
 from tests.support import ALIASES, LEXICON, at, data_dir, deliver, message, rows_of
 from tidings import cli, schemas
 from tidings.jobs.archive import CleanArchive
+from tidings.jobs.totals import WindowTotals
 from tidings.sources.topics import FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.scorer import UniqueArticles
@@ -78,6 +79,19 @@ def test_the_topic_can_be_validated(spark, tmp_path, scored_topic, caplog):
     assert "{'missing_field': 4}" in caplog.text
 
 
+def test_a_second_batch_run_publishes_and_adds_nothing(spark, tmp_path, capsys):
+    deliver(tmp_path / "entries", [(0, 0, 0, "s", "btc good", None, "l", None, at(1))], schemas.ENTRIES)
+    deliver(tmp_path / "archive", [("old", "t", "s", "BULLISH", 0.5, at(2))], schemas.ARCHIVE)
+    deliver(tmp_path / "words", LEXICON, schemas.LEXICON)
+    shared = ["--root", str(tmp_path / "out"), "--topic", str(tmp_path / "topic")]
+    scoring = ["--archive", str(tmp_path / "archive"), "--lexicon", str(tmp_path / "words")]
+    for _ in range(2):
+        cli.main(["publish", *shared, "--entries", str(tmp_path / "entries")])
+        cli.main(["totals", *shared, *scoring])
+    assert capsys.readouterr().out.splitlines() == ["published 1 articles", "published 0 articles"]
+    assert rows_of(WindowTotals(spark, str(tmp_path / "out")).read(), "n_articles", "n_added") == [(2, 1)]
+
+
 def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     cli.main(["list"])
     assert "window_sentiment: The five-minute" in capsys.readouterr().out

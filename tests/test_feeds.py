@@ -8,10 +8,11 @@ from xml.sax.saxutils import escape, quoteattr
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, frame, plan_of, rows_of
+from tests.support import START, data_dir, frame, plan_of, rows_of
 from tidings import schemas
 from tidings.functions import html, urls
 from tidings.operators import feeds, salvage
+from tidings.plans import collection
 from tidings.sources import fetch, lists
 
 SOURCE = "https://news.example/feeds/all.xml"
@@ -277,3 +278,13 @@ def test_a_feed_list_can_be_a_text_file(spark, tmp_path):
         (0, "https://b.example/rss"),
         (1, "https://a.example/rss"),
     ]
+
+
+def test_salvaging_recovers_more_of_the_shared_documents_and_nothing_unsafe(spark):
+    folder = data_dir("sf0.01")
+    parsed = collection.parse_feed_documents(spark, folder).dropna(subset="title")
+    salvaged = collection.salvage_and_sanitise_feeds(spark, folder)
+    recovered = set(rows_of(salvaged, *schemas.POSITION))
+    assert set(rows_of(parsed, *schemas.POSITION)) < recovered
+    assert salvaged.filter(F.col("summary").rlike(r"(?i)<script|<[^>]*\son\w+=|javascript:")).isEmpty()
+    assert salvaged.filter(~F.col("link").rlike("(?i)^https?://")).isEmpty()

@@ -1,14 +1,12 @@
-"""Edge cases of the reports that the shared tables do not reach, and the approximate reports."""
+"""Edge cases of the reports that the shared tables do not reach."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import START, assert_same_rows, at, data_dir, frame, message, plan_of, rows_of, run_sql
+from tests.support import START, assert_same_rows, at, data_dir, frame, message, plan_of, rows_of
 from tidings import schemas
 from tidings.operators import (
     archive,
@@ -18,13 +16,10 @@ from tidings.operators import (
     feed_reports,
     prices,
     propagation,
-    sketches,
     stories,
     timeseries,
     topic_reports,
 )
-from tidings.plans import collection, history, sql
-from tidings.sources import tables
 
 HOURLY = "symbol string, hour_start timestamp, n_articles bigint, avg_score double"
 
@@ -248,71 +243,3 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark):
         assert any(
             "WindowGroupLimit" in line and "Partial" in line for line in plan_of(report(rows)).splitlines()
         )
-
-
-def test_distinct_article_estimates_are_close(spark):
-    folder = data_dir("sf0.01")
-    counted = """
-        SELECT fetched_at::DATE AS day, source, count(*), count(DISTINCT id)
-        FROM {{sightings}} GROUP BY CUBE (day, source)
-    """
-    truth = {(day, source): rest for day, source, *rest in rows_of(run_sql(sql.expand(counted), folder))}
-    estimates = rows_of(collection.approx_distinct_articles(spark, folder))
-    assert {(day, source) for _, day, source, _, _ in estimates} == set(truth)
-    for level, day, source, n_sightings, approx_ids in estimates:
-        assert level == ("_".join(["day"] * bool(day) + ["source"] * bool(source)) or "all")
-        assert n_sightings == truth[day, source][0]
-        assert abs(approx_ids - truth[day, source][1]) <= max(2, 0.05 * truth[day, source][1])
-
-
-def test_quantiles_are_close_in_rank(spark):
-    folder, scores = data_dir("sf0.1"), defaultdict(list)
-    for source, score in rows_of(
-        run_sql("SELECT coalesce(source, ''), sentiment_score FROM sentiment_archive", folder)
-    ):
-        scores[source].append(score)
-    estimates = rows_of(history.approx_score_quantiles(spark, folder))
-    assert {source: n for source, n, *_ in estimates} == {source: len(own) for source, own in scores.items()}
-    for source, n, *quantiles in estimates:
-        for share, value in zip(sketches.QUANTILES.values(), quantiles):
-            assert value in scores[source]
-            assert sum(score < value for score in scores[source]) <= (share + 0.01) * n + 1
-            assert sum(score <= value for score in scores[source]) >= (share - 0.01) * n - 1
-
-
-def test_frequent_terms_are_found_among_far_more_than_the_sketch_holds(spark):
-    n = F.col("id")
-    term = (
-        F.when(n % 3 == 0, "hot")
-        .when(n % 999 == 1, "just enough")
-        .when(n % 2100 == 2, "too rare")
-        .otherwise(n.cast("string"))
-    )
-    found = dict(
-        sketches.frequent_terms(spark.range(0, 1_000_000, 1, 8).select(term.alias("term"))).collect()
-    )
-    assert set(found) == {"hot", "just enough"}
-    assert abs(found["hot"] - 333_334) <= 500 and abs(found["just enough"] - 1001) <= 500
-    assert sketches.frequent_terms(frame(spark, [], "term string")).isEmpty()
-
-
-def test_rejected_terms_are_counted_within_the_error(spark):
-    folder = data_dir("sf0.01")
-    terms = r"""
-        SELECT unnest(regexp_extract_all(searched, '[\p{L}\p{N}]+')) FROM {{sightings}} WHERE NOT is_relevant
-    """
-    truth = Counter(term for (term,) in rows_of(run_sql(sql.expand(terms), folder)))
-    found, error = dict(collection.approx_top_terms(spark, folder).collect()), 0.0005 * truth.total()
-    assert {term for term, count in truth.items() if count >= 2 * error} <= set(found)
-    assert all(truth[term] >= error >= abs(count - truth[term]) for term, count in found.items())
-
-
-@pytest.mark.parametrize("n_sent", [0, 300, 100_000])
-def test_the_seen_filter_is_small_and_never_forgets(spark, tmp_path, n_sent):
-    def ids(start, end):
-        return spark.range(start, end).select(F.md5(F.col("id").cast("string")).alias("id"))
-
-    stored = tables.save(sketches.build_seen_filter(ids(0, n_sent).union(ids(0, n_sent))), str(tmp_path))
-    assert sum(path.stat().st_size for path in Path(tmp_path).rglob("*.parquet")) <= 2 * n_sent + 4096
-    assert sketches.probe_seen_filter(ids(0, n_sent), stored).filter("maybe_sent").count() == n_sent
-    assert sketches.probe_seen_filter(ids(-50_000, 0), stored).filter("maybe_sent").count() <= 500

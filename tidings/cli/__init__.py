@@ -12,9 +12,11 @@ _COMMANDS = {
     "score": (commands.score, [options.job, options.service, options.start, options.scorer, options.outputs]),
     "run": (commands.run, [options.job, options.service, options.collector, options.scorer, options.outputs]),
     "watch": (commands.watch, [options.job, options.service, options.start, options.scorer, options.watched]),
+    "publish": (commands.publish, [options.job, options.topic, options.entries]),
     "validate": (commands.validate, [options.job, options.topic]),
     "compact": (commands.compact, [options.job, options.archive]),
     "backfill": (commands.backfill, [options.job, options.topic, options.scorer]),
+    "totals": (commands.totals, [options.job, options.topic, options.archive, options.scorer]),
     "train": (commands.train, [options.job, options.training]),
     "query": (commands.query, [options.spark, options.query]),
     "list": (commands.list_queries, []),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings import schemas
 from tidings.functions.valence import Thresholds
 from tidings.jobs.archive import CleanArchive
+from tidings.jobs.publishing import publish_unsent
+from tidings.jobs.totals import WindowTotals
 from tidings.jobs.validation import validate_messages
 from tidings.learning import classifiers
 from tidings.learning.classifiers import LearnedScorer, LearnedSelection, TextClassifier
@@ -22,6 +24,7 @@ from tidings.plans.registry import named_queries
 from tidings.sources import lists, storage
 from tidings.sources.datasets import Dataset
 from tidings.sources.fetch import FetchPolicy
+from tidings.sources.tables import Table
 from tidings.sources.topics import EARLIEST, open_topic
 from tidings.streaming.job import CATCH_UP, supervise
 from tidings.streaming.scorer import Monitor, WindowWriter
@@ -79,6 +82,15 @@ def watch(given: Namespace) -> None:
     supervise(*watching.starters(given.watchers, every), until_all_end=given.once)
 
 
+def publish(given: Namespace) -> None:
+    """Publish, as a batch, the relevant entries that no earlier run has sent."""
+    with _batch_session(given) as spark:
+        entries = Dataset(spark, given.entries, schemas.ENTRIES).read()
+        sent_log = Table(spark, storage.under(given.root, "sent"), schemas.SENT_IDS)
+        sent = publish_unsent(entries, open_topic(spark, given.topic), sent_log, _selection(given))
+        print(f"published {sent.count()} articles")
+
+
 def validate(given: Namespace) -> None:
     """Sort the topic into well-formed articles and a quarantine."""
     with _batch_session(given) as spark:
@@ -99,6 +111,13 @@ def backfill(given: Namespace) -> None:
         merged.groupBy("action").count().show()
 
 
+def totals(given: Namespace) -> None:
+    """Add the topic's new messages to a stored time series that starts from an archive."""
+    with _batch_session(given) as spark:
+        raw, archive = open_topic(spark, given.topic).read(), Dataset(spark, given.archive, schemas.ARCHIVE)
+        WindowTotals(spark, given.root).merge(raw, archive.read(), _scorer(spark, given))
+
+
 def train(given: Namespace) -> None:
     """Learn a scorer or a relevance filter from readers' ratings."""
     learn = classifiers.learn_sentiment if given.model == "sentiment" else classifiers.learn_relevance

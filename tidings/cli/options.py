@@ -46,15 +46,26 @@ def start(parser: ArgumentParser) -> None:
     parser.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a new job begins")
 
 
+def selection(parser: ArgumentParser) -> None:
+    """What to publish."""
+    parser.add_argument("--keywords", nargs="+", default=settings.KEYWORDS, metavar="WORD")
+    parser.add_argument("--relevance-model", metavar="PATH", help="a learnt filter in place of the keywords")
+    parser.add_argument("--summary-length", type=int, default=settings.SUMMARY_LENGTH, metavar="N")
+
+
+def entries(parser: ArgumentParser) -> None:
+    """Sightings that are already parsed, and which of them to publish."""
+    parser.add_argument("--entries", required=True, metavar="PATH", help="parsed feed entries, as Parquet")
+    selection(parser)
+
+
 def collector(parser: ArgumentParser) -> None:
     """What to poll and what to publish."""
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", action="append", metavar="URL", help="a feed to poll; may be repeated")
     source.add_argument("--feeds", metavar="PATH", help="a feed list: Parquet, or .txt with one URL a line")
     source.add_argument("--snapshots", metavar="PATH", help="already fetched documents, instead of polling")
-    parser.add_argument("--keywords", nargs="+", default=settings.KEYWORDS, metavar="WORD")
-    parser.add_argument("--relevance-model", metavar="PATH", help="a learnt filter in place of the keywords")
-    parser.add_argument("--summary-length", type=int, default=settings.SUMMARY_LENGTH, metavar="N")
+    selection(parser)
     parser.add_argument("--timeout", type=float, default=FetchPolicy.timeout_seconds, metavar="SECONDS")
     parser.add_argument("--allow-files", action="store_true", help="let feeds have file:// addresses")
     _add_duration(parser, "--poll-every", settings.POLL_EVERY, "time between polls")
