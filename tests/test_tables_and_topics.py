@@ -122,3 +122,15 @@ def test_kafka_records_take_the_layout_of_stored_messages(spark):
     converted = topics.from_kafka_rows(frame(spark, [(None, b"{}", "news", 3, 7, START)], layout))
     assert converted.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
     assert rows_of(converted) == [(3, 7, "news", None, b"{}", START)]
+
+
+def test_a_long_history_is_not_searched_for_the_next_commit(spark, tmp_path, monkeypatch):
+    for number in (*range(40), 41):
+        folder = tmp_path / f"{number:010d}-part-0a"
+        folder.mkdir()
+        if number < 40:
+            (folder / "_SUCCESS").touch()
+    checked, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda *place: checked.append(place) or exists(*place))
+    assert Table(spark, str(tmp_path), PAIRS).next_number() == 40
+    assert len(checked) == 2

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings import schemas, settings
 from tidings.functions import measures, times
+from tidings.functions.nulls import present
 from tidings.operators import messages
 from tidings.operators.scoring import Scorer
 from tidings.sources import storage
@@ -44,8 +45,8 @@ class WindowTotals:
 
     def create(self, archive: DataFrame) -> None:
         """Start the series from the archive, unless it has been started already."""
-        if not self._totals.commits():
-            timed = archive.dropna(subset="collected_at")
+        if self._totals.next_number() == 0:
+            timed = archive.filter(present("collected_at"))
             totals = timed.groupBy(*self._groups()).agg(measures.n_articles(), measures.score_sum())
             self._totals.replace(totals.withColumn("n_added", F.lit(0).cast("long")))
 
@@ -71,16 +72,17 @@ class WindowTotals:
             "n_added",
         )
 
-    def _groups(self) -> list:
+    def _groups(self) -> list[Column | str]:
         return [times.floor_to("collected_at", self.window).alias("window_start"), "sentiment"]
 
     def _apply(self, number: int, archive: DataFrame) -> None:
         identity = ["id", "collected_at"]
+        archived = archive.filter(present(*identity)).select(*identity).distinct()
         added = (
             self._ledger.read_commit(number)
             .groupBy(*identity, "sentiment")
             .agg(measures.n_articles(), measures.score_sum())
-            .join(archive.select(*identity).dropna().distinct(), identity, "left_anti")
+            .join(archived, identity, "left_anti")
             .select(*self._groups(), "n_articles", "score_sum", F.col("n_articles").alias("n_added"))
             .withColumn("is_touched", F.lit(True))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import text
+from tidings.functions.nulls import present
 from tidings.learning import holdout
 from tidings.sources import storage
 
@@ -28,7 +29,7 @@ def fit_term_weights(archive: DataFrame, root: str, min_articles: int = 5) -> Da
     ridge regression. The error on held-out articles is stored under ``root``.
     """
     rows = storage.materialize(
-        archive.dropna(subset=["id", "title"]).select(
+        archive.filter(present("id", "title")).select(
             holdout.is_held_out().alias("is_held_out"),
             F.array_distinct(text.terms("title")).alias("terms"),
             F.col("sentiment_score").cast("double").alias("label"),

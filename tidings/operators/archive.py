@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidings import schemas, settings
 from tidings.functions import measures, text, times
+from tidings.functions.nulls import present
 
 # Added to both days' counts, so that rare terms do not lead the trends.
 TREND_SMOOTHING = 5
@@ -12,7 +13,7 @@ TREND_SMOOTHING = 5
 
 def is_placeable() -> Column:
     """Whether a row has the id and the time that a clean archive needs."""
-    return F.col("id").isNotNull() & F.col("collected_at").isNotNull()
+    return present("id", "collected_at")
 
 
 def one_row_per_article(archive: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def one_row_per_article(archive: DataFrame) -> DataFrame:
 
 def sentiment_rollup(archive: DataFrame) -> DataFrame:
     """Counts and mean score by day and source, with totals by day, by source and overall."""
-    dated = archive.dropna(subset="collected_at").withColumns(
+    dated = archive.filter(present("collected_at")).withColumns(
         {"day": times.utc_day("collected_at"), "source": text.or_empty("source")}
     )
     totals = dated.cube("day", "source").agg(
@@ -73,7 +74,7 @@ def top_headlines(archive: DataFrame, places: int = 10) -> DataFrame:
 def source_bias(archive: DataFrame) -> DataFrame:
     """Per source, how far its scores lie above those of the other sources in the same hour."""
     hourly = (
-        archive.dropna(subset=["source", "collected_at"])
+        archive.filter(present("source", "collected_at"))
         .groupBy("source", times.slot_of("collected_at", times.HOUR).alias("hour"))
         .agg(F.count("*").alias("n"), measures.score_sum())
     )
@@ -96,7 +97,7 @@ def source_bias(archive: DataFrame) -> DataFrame:
 def trending_terms(archive: DataFrame, places: int = 20) -> DataFrame:
     """The headline terms whose use grew most against the day before, for each day."""
     daily = (
-        archive.dropna(subset=["title", "collected_at"])
+        archive.filter(present("title", "collected_at"))
         .select(
             times.utc_day("collected_at").alias("day"),
             "sentiment_score",

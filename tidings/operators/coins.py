@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidings import settings
 from tidings.functions import measures, text, times
 from tidings.functions.binding import with_computed
+from tidings.functions.nulls import present
 from tidings.functions.wordlist import INLINE_LIMIT, WordList, lookup
 from tidings.sources.storage import materialize
 
@@ -31,7 +32,7 @@ def with_symbols(rows: DataFrame, aliases: DataFrame, inline_limit: int = INLINE
 
 def mentions(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per timed article and ``symbol`` that its title names. Works on streams too."""
-    tagged = with_symbols(rows.dropna(subset="collected_at"), aliases)
+    tagged = with_symbols(rows.filter(present("collected_at")), aliases)
     return tagged.select(*rows.columns, F.explode("symbols").alias("symbol"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings import schemas, settings
 from tidings.functions import text
 from tidings.functions.measures import total_where
+from tidings.functions.nulls import present
 from tidings.operators import articles
 from tidings.operators.articles import Selection
 from tidings.operators.scoring import RuleScorer, Scorer
@@ -20,7 +21,8 @@ def confusion(ratings: DataFrame, scorer: Scorer) -> DataFrame:
 
     Where the two agree, the shares are the label's recall and precision.
     """
-    judged = scorer.judge(ratings.dropna(subset="rating")).select("rating", "sentiment", F.lit(1).alias("n"))
+    rated = ratings.filter(present("rating"))
+    judged = scorer.judge(rated).select("rating", "sentiment", F.lit(1).alias("n"))
     labels = F.lit(list(settings.LABELS))
     every_pair = (
         ratings.sparkSession.range(1)
@@ -47,7 +49,7 @@ def reader_agreement(ratings: DataFrame) -> DataFrame:
         F.struct(F.lit(label).alias("rating"), F.count_if(F.col("rating") == label).alias("n"))
         for label in settings.LABELS
     )
-    by_article = ratings.dropna(subset="rating").groupBy("id").agg(
+    by_article = ratings.filter(present("rating")).groupBy("id").agg(
         (F.count("*") - 1).alias("n_others"), F.array(*tallies).alias("tallies")
     )
     n, n_compared = F.col("n"), total_where(F.col("n_others") > 0)
@@ -69,7 +71,7 @@ def keyword_precision(ratings: DataFrame, keywords: Sequence[str] = settings.KEY
 
     ``n_relevant_lost`` and ``n_irrelevant_saved`` count the judged rows that no other keyword matches.
     """
-    judged = articles.with_search_text(ratings.dropna(subset="relevant"))
+    judged = articles.with_search_text(ratings.filter(present("relevant")))
     matches = text.keyword_matches(F.col("searched"), keywords).alias("matches")
     patterns = judged.groupBy(matches, "relevant").agg(F.count("*").alias("n"))
     # An empty pattern of all keywords gives each a row, even if it never matches.
@@ -96,7 +98,7 @@ def threshold_sweep(ratings: DataFrame, scorer: RuleScorer) -> DataFrame:
     The articles are scored once and reduced to a histogram of at most 600 cells, from which all
     thresholds are read.
     """
-    scored = scorer.with_score(ratings.dropna(subset="rating"))
+    scored = scorer.with_score(ratings.filter(present("rating")))
     hundredths = F.call_function("div", F.round(F.col("score") * 10_000).cast("long"), F.lit(100))
     histogram = scored.groupBy("rating", hundredths.alias("hundredths")).agg(F.count("*").alias("n"))
     # An empty cell gives every threshold a row, even without ratings.

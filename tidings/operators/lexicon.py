@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidings import schemas, settings
 from tidings.functions import text
 from tidings.functions.binding import let
+from tidings.functions.nulls import present
 from tidings.functions.valence import WORD, Thresholds
 from tidings.functions.wordlist import WordList, lookup
 from tidings.operators import messages
@@ -85,7 +86,7 @@ def lexicon_gaps(ratings: DataFrame, lexicon: DataFrame, min_rows: int = 3) -> D
     """Tokens that the lexicon lacks, and how the rated articles that hold them lean."""
     words = F.array_distinct(text.words(text.article_text()))
     return (
-        ratings.dropna(subset="rating")
+        ratings.filter(present("rating"))
         .select("rating", F.explode(words).alias("token"))
         .groupBy("token")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import text
+from tidings.functions.nulls import present
 from tidings.functions.valence import WORD
 from tidings.sources.storage import materialize
 
@@ -41,7 +42,7 @@ def expand_lexicon(
 
 def _uses(archive: DataFrame) -> DataFrame:
     """One row per distinct title and term. Titles are numbered once, and stored with their number."""
-    titles = archive.select("title").dropna().distinct()
+    titles = archive.filter(present("title")).select("title").distinct()
     terms = F.array_distinct(text.terms("title")).alias("terms")
     numbered = materialize(titles.select(F.monotonically_increasing_id().alias("title_no"), terms))
     return numbered.select("title_no", F.explode("terms").alias("term"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidings import settings
 from tidings.functions import measures, times
+from tidings.functions.nulls import present
 
 
 def window_bounds() -> list[Column]:
@@ -32,7 +33,7 @@ def window_sentiment(scored: DataFrame, window: timedelta = settings.WINDOW) ->
 
 def _per_slot(scored: DataFrame, window: timedelta, *aggregates: Column) -> DataFrame:
     slot = times.slot_of("collected_at", window).alias("slot")
-    return scored.dropna(subset="collected_at").groupBy(slot).agg(F.count("*").alias("n"), *aggregates)
+    return scored.filter(present("collected_at")).groupBy(slot).agg(F.count("*").alias("n"), *aggregates)
 
 
 def _with_later_slots(slots: DataFrame, reach: int) -> DataFrame:

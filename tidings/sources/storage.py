@@ -37,10 +37,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern, sorted."""
+def find(spark: SparkSession, folder: str, pattern: str, reverse: bool = False) -> Iterator[str]:
+    """The paths below ``folder`` that match a glob pattern, in order of name.
+
+    They are taken from the JVM one by one, so a caller that stops early pays little for the rest.
+    """
     files, location = _open(spark, under(escape_glob(folder), pattern))
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+    matches = files.globStatus(location)
+    places = range(0 if matches is None else len(matches))
+    return (matches[at].getPath().toString() for at in (reversed(places) if reverse else places))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    files, location = _open(spark, path)
+    return files.exists(location)
 
 
 def size_of(spark: SparkSession, path: str) -> int:

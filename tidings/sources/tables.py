@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tidings.sources import storage
 # A keyed table is rewritten in full after this many updates, so that reads stay cheap.
 UPDATES_PER_SNAPSHOT = 100
 
-_COMMIT = re.compile(r"(.*/(\d{10})-(full|part)-[0-9a-f]+)/_SUCCESS")
+_COMMIT = re.compile(r".*/(\d{10})-(full|part)-[0-9a-f]+")
 
 
 class Commit(NamedTuple):
@@ -50,12 +51,11 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        matches = map(_COMMIT.fullmatch, storage.find(self.spark, self.path, "*/_SUCCESS"))
-        return sorted(Commit(int(m[2]), m[3] == "full", m[1]) for m in matches if m)
+        return sorted(self._newest_first())
 
     def next_number(self) -> int:
         """The number that the next commit gets by default."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     def has(self, number: int) -> bool:
         """Whether that commit is in place. Only the latest one may be attempted again."""
@@ -101,15 +101,28 @@ class Table:
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows written by one commit."""
-        return self._scan([commit.path for commit in self.commits() if commit.number == number])
+        recent = takewhile(lambda commit: commit.number >= number, self._newest_first())
+        return self._scan([commit.path for commit in recent if commit.number == number])
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
+    def _newest_first(self) -> Iterator[Commit]:
+        """The finished commits, checked one at a time, since a long-running job makes very many."""
+        for path in storage.find(self.spark, self.path, "*", reverse=True):
+            named = _COMMIT.fullmatch(path)
+            if named and storage.exists(self.spark, storage.under(path, "_SUCCESS")):
+                yield Commit(int(named[1]), named[2] == "full", path)
+
     def _live(self, before: int | None = None) -> list[Commit]:
-        commits = [c for c in self.commits() if before is None or c.number < before]
-        start = max((at for at, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
+        """The latest full commit and the partial ones after it, oldest first."""
+        live = []
+        for commit in self._newest_first():
+            if before is None or commit.number < before:
+                live.append(commit)
+                if commit.is_full:
+                    break
+        return live[::-1]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         fields = self._fields()
