@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import chats, decontamination, mixing, url_rules
+from tidings.llm import chats, decontamination, mixing, near_duplicates, quality, token_store, url_rules
 from tidings.llm.tables import read_documents, read_table
+from tidings.sources import storage
 
 # The crawl policy: verdict, host and path.
 CRAWL_RULES = (
@@ -37,3 +38,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.flag_contaminated(read_documents(spark, data_dir), benchmark)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and read back each one's place, length and checksum."""
+    path = storage.new_folder(spark, "tokens")
+    token_store.write_tokens(read_table(spark, data_dir, "documents"), path, token_store.tokenizer_path())
+    return token_store.read_checksums(spark, path)
+
+
+def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and compression ratios, and whether it is fit to train on."""
+    return quality.judge_quality(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is linked to."""
+    return near_duplicates.similarity_classes(read_documents(spark, data_dir))
