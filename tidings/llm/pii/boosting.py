@@ -1,0 +1,98 @@
+"""Gradient-boosted trees on histograms for a yes-or-no label, with calibrated probabilities."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+_N_BINS = 32
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Complete binary trees, a row each. Node ``i`` has the children ``2i`` and ``2i + 1``; the root is 1."""
+
+    features: np.ndarray
+    limits: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def fit(
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
+        penalty: float = 1.0,
+    ) -> "BoostedTrees":
+        """Minimise the logistic loss by Newton steps, growing each tree level by level."""
+        edges = np.quantile(rows, np.arange(1, _N_BINS + 1) / _N_BINS, axis=0, method="lower").T
+        for own, column in zip(edges, rows.T):
+            if len(values := np.unique(column)) <= _N_BINS:
+                own[:] = np.pad(values, (0, _N_BINS - len(values)), mode="edge")
+        bins = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
+        features, limits = np.zeros((n_trees, 1 << depth), np.int64), np.zeros((n_trees, 1 << depth))
+        leaves, margins = np.zeros((n_trees, 1 << depth)), np.zeros(len(rows))
+        for tree in range(n_trees):
+            chance = sigmoid(margins)
+            gradient, curvature = labels - chance, chance * (1 - chance)
+            nodes = np.zeros(len(rows), np.int64)
+            for width in 1 << np.arange(depth):
+                feature, last_bin = _best_splits(bins, nodes, width, gradient, curvature, penalty)
+                features[tree, width : 2 * width] = feature
+                limits[tree, width : 2 * width] = edges[feature, last_bin]
+                nodes = 2 * nodes + (bins[feature[nodes], np.arange(len(rows))] > last_bin[nodes])
+            pull, mass = (np.bincount(nodes, values, 1 << depth) for values in (gradient, curvature))
+            leaves[tree] = rate * pull / (mass + penalty)
+            margins += leaves[tree, nodes]
+        return cls(features, limits, leaves)
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The log-odds of each row."""
+        n_trees, n_leaves = self.leaves.shape
+        trees, places = np.arange(n_trees)[:, None], np.arange(len(rows))
+        nodes = np.ones((n_trees, len(rows)), np.int64)
+        for _ in range(n_leaves.bit_length() - 1):
+            nodes = 2 * nodes + (rows[places, self.features[trees, nodes]] > self.limits[trees, nodes])
+        return self.leaves[trees, nodes - n_leaves].sum(axis=0)
+
+
+def _best_splits(
+    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, gradient: np.ndarray, curvature: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of a level, the feature and the last bin of the left side that gain the most."""
+    cells = nodes * _N_BINS + bins
+
+    def running(values: np.ndarray) -> np.ndarray:
+        sums = np.array([np.bincount(own, values, n_nodes * _N_BINS) for own in cells])
+        return sums.reshape(len(bins), n_nodes, _N_BINS).cumsum(axis=2).swapaxes(0, 1)
+
+    pull, mass = running(gradient), running(curvature)
+    gain = pull**2 / (mass + penalty) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + penalty)
+    return np.divmod(gain.reshape(n_nodes, -1).argmax(axis=1), _N_BINS)
+
+
+def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and intercept that turn held-out margins into true log-odds, with Platt's soft targets."""
+    n_yes, n_no = labels.sum(), len(labels) - labels.sum()
+    targets = np.where(labels, (n_yes + 1) / (n_yes + 2), 1 / (n_no + 2))
+    inputs, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    for _ in range(25):
+        chance = sigmoid(inputs @ weights)
+        curvature = (inputs.T * (chance * (1 - chance))) @ inputs + 1e-3 * np.eye(2)
+        weights += np.linalg.solve(curvature, inputs.T @ (targets - chance))
+    return float(weights[0]), float(weights[1])
+
+
+def threshold_for(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
+    """The least probability, from one half up, at which held-out selections are that precise."""
+    for threshold in np.unique(np.append(chances[chances > 0.5], 0.5)):
+        selected = labels[chances >= threshold]
+        if len(selected) and selected.mean() >= precision:
+            return float(threshold)
+    return float("inf")

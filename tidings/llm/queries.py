@@ -1,9 +1,21 @@
 """The corpus operators applied to the tables of a data folder, as functions of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import chats, decontamination, mixing, near_duplicates, quality, token_store, url_rules
+from tidings.llm import (
+    chats,
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    token_store,
+    toxicity,
+    url_rules,
+)
+from tidings.llm.frames import is_held_out
+from tidings.llm.pii import candidates, examples, redaction
 from tidings.llm.tables import read_documents, read_table
 from tidings.sources import storage
 
@@ -55,3 +67,38 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is linked to."""
     return near_duplicates.similarity_classes(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the well-formed ones."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = redaction.find_personal_data(docs, redaction.train(examples.planted_examples(docs)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, candidates.KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of nine tenths of the corpus, beside a unigram model's."""
+    held_out = is_held_out(folds=10)
+    scored = language_model.train_and_score(read_documents(spark, data_dir), held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labels."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(folds=5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

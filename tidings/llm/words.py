@@ -1,6 +1,7 @@
 """The words and word n-grams of a batch of texts, as arrays."""
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """Each word's 64-bit hash, which is the same in every batch."""
-        digests = map(xxhash.xxh3_64_intdigest, self.distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(digests, np.uint64, len(self.distinct))[self.codes]
+        return hashes_of(self.distinct)[self.codes]
+
+
+def hashes_of(values: pa.Array, seed: int = 0) -> np.ndarray:
+    """The 64-bit hash of each string."""
+    contents = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents, repeat(seed)), np.uint64, len(values))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
