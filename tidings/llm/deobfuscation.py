@@ -26,8 +26,9 @@ LEET = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 
-# The chances of the channel: a sign for a letter, a gap inside a word, and a drawn-out letter.
-_SUBSTITUTION, _GAP, _REPETITION = math.log(0.5), math.log(0.5), math.log(0.3)
+# The chances of the channel: a sign for a letter, a gap inside a word, a drawn-out letter, and a
+# sign that stands for nothing but itself.
+_SUBSTITUTION, _GAP, _REPETITION, _NOISE = map(math.log, (0.5, 0.5, 0.3, 0.001))
 
 # The model reads UTF-8 bytes: 0 is the edge of a word, then come a to z, and other bytes share the rest.
 _N_SYMBOLS = 64
@@ -87,7 +88,7 @@ def lattice(word: str) -> Iterator[list[tuple[str, float]]]:
         readings = [(letter * min(n_times, 3), cost) for letter, cost in letters.items()]
         for kept in range(1, min(n_times, 3)):
             readings += [(letter * kept, cost + _REPETITION) for letter, cost in letters.items()]
-        yield readings if character.isalpha() else [*readings, (" ", _SUBSTITUTION)]
+        yield readings if character.isalpha() else [*readings, (" ", _NOISE)]
 
 
 class Restorer:

@@ -250,7 +250,7 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     columns = "row bigint, doc_id bigint, n_known bigint, log_counts double, open_log_shares double"
     scored = workers.map_batches(encoded.drop("rare"), score, f"{columns}, n_tokens bigint, network double")
-    # The commonest words are not in this join, so none of its keys is hot.
+    # The commonest words are not in this join, which spares it the hot keys of ordinary text.
     rare = (
         encoded.select("row", F.explode("rare").alias("token"))
         .join(vocabulary.counts, "token")

@@ -1,5 +1,5 @@
 """Find and redact personal data: e-mail and IP addresses, card and phone numbers.
 
-``candidates`` proposes overlapping spans and describes them, ``boosting`` has the trees that score
-them, ``examples`` makes labelled texts, and ``redaction`` trains on those and runs over a corpus.
+``candidates`` proposes overlapping spans and describes them, ``examples`` makes labelled texts, and
+``redaction`` trains boosted trees on those and runs them over a corpus.
 """

@@ -50,13 +50,15 @@ def planted_examples(docs: DataFrame, n_texts: int = 4000, seed: int = 0) -> Dat
     sample = openings.orderBy("order", "text").limit(n_texts)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prose = [text for batch in batches for text in batch["text"].to_pylist()] or [""]
+        prose = [text for batch in batches for text in batch["text"].to_pylist()]
         dice = random.Random(seed)
         rows = [_example(prose[at % len(prose)], dice) for at in range(n_texts)]
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         yield pa.RecordBatch.from_pylist(rows, pa.schema({"text": pa.string(), "spans": pa.list_(span)}))
 
-    return workers.map_batches(sample.coalesce(1), plant, EXAMPLES)
+    # A blank row makes sure that there is a task to do the planting, even for an empty corpus.
+    blank = docs.sparkSession.range(0, 1, 1, 1).select("id", F.lit(""))
+    return workers.map_batches(sample.union(blank).coalesce(1), plant, EXAMPLES)
 
 
 def _example(prose: str, dice: random.Random) -> dict:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm import workers
+from tidings.llm.boosting import BoostedTrees, platt_scaling, sigmoid, threshold_for
 from tidings.llm.frames import spare_name, whole_text
 from tidings.llm.pii import candidates
-from tidings.llm.pii.boosting import BoostedTrees, platt_scaling, sigmoid, threshold_for
 from tidings.llm.pii.candidates import KINDS, Span
 
 _SPANS = "array<struct<kind: string, start: int, end: int, probability: double, certain: boolean>>"

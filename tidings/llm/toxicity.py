@@ -3,7 +3,7 @@
 The classifier is a noisy OR: each restored word has a small or large chance of making its text
 toxic, and the text is clean only if none does. So an insult counts as much in a long text as in a
 short one. A word's hazard is the sum of the weights of the word and of its opening letters, which
-carries over to other forms of the same stem. A sparsity penalty leaves nearly all weights at zero.
+carries over to other forms of the same stem. A sparse prior leaves nearly all weights at zero.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm import workers
 from tidings.llm.deobfuscation import Restorer, fit_character_model, tied
+from tidings.llm.boosting import sigmoid
 from tidings.llm.frames import broadcast_within, spare_name, whole_text
 from tidings.llm.words import Words, hashes_of
 from tidings.sources.storage import materialize, temporary_stages
@@ -25,22 +26,31 @@ THRESHOLD = 0.5
 
 _STEM_LETTERS = (4, 6)
 
+# The share of an offensive word's occurrences that are expected in texts labelled toxic.
+_PURITY = 0.98
+
+# A feature that may favour toxic texts by chance is fitted as if this many more clean texts had it.
+_DOUBT = 4
+
+# Smaller weights are noise, and would add up over a long clean text.
+_LEAST_WEIGHT = 0.1
+
 
 @dataclass(frozen=True)
 class Training:
     """``max_examples`` bounds the labelled rows, chosen by a hash of their id, that are learned from.
 
-    A feature must occur in ``min_toxic_texts`` toxic texts, and ``min_lift`` times as often in toxic
-    texts as in clean ones. The ``max_features`` best supported are fitted; ``penalty`` is the number
-    of imagined clean texts that have each of them.
+    A feature must occur in ``min_support`` different toxic texts, and ``min_lift`` times as often in
+    toxic texts as in clean ones. The ``max_features`` best supported are fitted. ``prior_odds`` are
+    those of any feature being offensive.
     """
 
     max_examples: int = 50_000
-    min_toxic_texts: int = 2
+    min_support: int = 2
     min_lift: float = 3.0
     max_features: int = 50_000
-    penalty: float = 0.5
-    n_steps: int = 300
+    prior_odds: float = 1e-4
+    n_steps: int = 500
 
 
 @dataclass(frozen=True)
@@ -152,38 +162,57 @@ def _features(words: pa.Array) -> np.ndarray:
     return np.column_stack(columns).astype(np.int32)
 
 
+def _evidence(examples: DataFrame, toxic_share: float, training: Training) -> pa.Table:
+    """The promising features with their counts and ``support``, once for each toxic text that has them.
+
+    Support is the number of toxic texts, or of different neighbours if that is less, so that the
+    rare words of one text do not look like insults just because the text has many near copies.
+    """
+    stride = 1 + len(_STEM_LETTERS)
+    word_at = F.col("at") - F.col("at") % stride
+    found = (
+        examples.select("key", "toxic", "features", F.posexplode("features").alias("at", "feature"))
+        .withColumns({"before": F.get("features", word_at - stride), "after": F.get("features", word_at + stride)})
+        .drop("features")
+        .fillna(0, ["before", "after"])
+        .filter(F.col("feature") != 0)
+    )
+    totals = found.groupBy("feature").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_all") - F.col("n_toxic")
+    is_lifted = n_toxic * (1 - toxic_share) >= training.min_lift * toxic_share * n_clean
+    lifted = totals.filter(is_lifted & (n_toxic >= training.min_support))
+    in_toxic = materialize(found.filter("toxic").join(lifted, "feature"))
+    support = F.least(*map(F.count_distinct, ("key", "before", "after"))).alias("support")
+    supported = in_toxic.groupBy("feature").agg(support).filter(F.col("support") >= training.min_support)
+    best = supported.orderBy(F.desc("support"), "feature").limit(training.max_features)
+    cells = in_toxic.join(broadcast_within(best, training.max_features), "feature")
+    counted = cells.groupBy("feature", "support", "n_toxic", "n_all", "key").count().toArrow()
+    return counted.sort_by([("feature", "ascending"), ("key", "ascending")])
+
+
 def _fit_noisy_or(examples: DataFrame, training: Training) -> tuple[float, np.ndarray, np.ndarray]:
-    """Maximise the likelihood by expectation and maximisation.
+    """Maximise the posterior by expectation and maximisation.
 
     Clean texts enter only through each feature's total count, so just the toxic texts' counts of
-    the promising features come to the driver.
+    the promising features come to the driver. The likelihood alone is content with one insult per
+    toxic text; the prior lends weight to every feature that is unlikely to favour them by chance.
     """
     n_toxic, n_texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    found = examples.select("key", "toxic", F.explode("features").alias("feature")).filter(F.col("feature") != 0)
-    in_toxic = found.filter("toxic").groupBy("feature", "key").agg(F.count("*").alias("n"))
-    supported = (
-        in_toxic.groupBy("feature")
-        .agg(F.count("*").alias("n_toxic_texts"), F.sum("n").alias("n_toxic"))
-        .filter(F.col("n_toxic_texts") >= training.min_toxic_texts)
-    )
-    totals = found.groupBy("feature").agg(F.count("*").alias("n_all"))
-    odds = training.min_lift * n_toxic / max(n_texts - n_toxic, 1)
-    promising = materialize(
-        supported.join(totals, "feature")
-        .filter(F.col("n_toxic") >= odds * (F.col("n_all") - F.col("n_toxic")))
-        .orderBy(F.desc("n_toxic_texts"), "feature")
-        .limit(training.max_features)
-    )
-    listed = broadcast_within(promising.select("feature", "n_all"), training.max_features)
-    cells = found.filter("toxic").join(listed, "feature").groupBy("feature", "n_all", "key").count().toArrow()
-    cells = cells.sort_by([("feature", "ascending"), ("key", "ascending")])
+    toxic_share = (n_toxic + 1) / (n_texts + 2)
+    cells = _evidence(examples, toxic_share, training)
     features, firsts, columns = np.unique(cells["feature"].to_numpy(), return_index=True, return_inverse=True)
     rows, counts = np.unique(cells["key"].to_numpy(), return_inverse=True)[1], cells["count"].to_numpy()
-    exposure = cells["n_all"].to_numpy()[firsts] + training.penalty
+    support, in_toxic, in_all = (cells[name].to_numpy()[firsts] for name in ("support", "n_toxic", "n_all"))
+    belief = sigmoid(
+        np.log(training.prior_odds)
+        + support * np.log(_PURITY / toxic_share)
+        + (in_all - in_toxic) * np.log((1 - _PURITY) / (1 - toxic_share))
+    )
+    exposure = in_all + belief + _DOUBT * (1 - belief)
     leak, weights = 0.1, np.full(len(features), 0.1)
     for _ in range(training.n_steps):
         blame = -1 / np.expm1(-leak - np.bincount(rows, weights[columns] * counts, n_toxic))
-        weights *= np.bincount(columns, blame[rows] * counts, len(features)) / exposure
+        weights = (weights * np.bincount(columns, blame[rows] * counts, len(features)) + belief) / exposure
         leak = (leak * blame.sum() + 0.01) / (n_texts + 1)
-    kept = weights > 1e-4
+    kept = weights >= _LEAST_WEIGHT
     return float(leak), features[kept].astype(np.int32), weights[kept]
