@@ -1,8 +1,12 @@
 """All documents here are made up, many of them broken on purpose."""
 
+import email
 import gzip
+import io
 import random
+import time
 from urllib.parse import urljoin
+from urllib.response import addinfourl
 from xml.sax.saxutils import escape, quoteattr
 
 import pytest
@@ -288,3 +292,53 @@ def test_salvaging_recovers_more_of_the_shared_documents_and_nothing_unsafe(spar
     assert set(rows_of(parsed, *schemas.POSITION)) < recovered
     assert salvaged.filter(F.col("summary").rlike(r"(?i)<script|<[^>]*\son\w+=|javascript:")).isEmpty()
     assert salvaged.filter(~F.col("link").rlike("(?i)^https?://")).isEmpty()
+
+
+# Made-up entries that are built to exhaust a parser's stack or its time.
+HOSTILE = {
+    "attributes": atom(f"<entry><link {' '.join(f'a{n}="x"' for n in range(50_000))} href='/a'/></entry>"),
+    "unclosed tags": rss(f"<item>{'<br>x' * 160_000}<link>/a</link></item>"),
+    "different unclosed tags": rss(f"<item>{''.join(f'<t{n}>x' for n in range(50_000))}<link>/a</link></item>"),
+    "inline image": rss(
+        f"<item><description><img src=data:image/png;base64,{'A' * 50_000}></description><link>/a</link></item>"
+    ),
+    "unclosed comments": rss(f"<item><link>/a</link></item>{'<!-- x' * 50_000}"),
+    "unfinished tags": rss(f"<item><link>/a</link><description>{'<a b' * 50_000}</description></item>"),
+}
+
+
+@pytest.mark.parametrize(
+    "reader, link", [(feeds.parse_entries, "/a"), (salvage.salvage_entries, "https://news.example/a")]
+)
+def test_hostile_documents_neither_fail_nor_stall(spark, reader, link):
+    bodies, started = [*HOSTILE.values(), rss("<item><link>/a</link></item>")], time.monotonic()
+    assert read_all(spark, reader, bodies, ["link"]) == [[(link,)]] * len(bodies)
+    assert time.monotonic() - started < 60
+
+
+def test_bases_of_feed_channel_and_entry_build_on_each_other(spark):
+    body = '<rss xml:base="/a/"><channel xml:base="b/"><item xml:base="c/"><link>d</link></item></channel></rss>'
+    assert read_all(spark, salvage.salvage_entries, [body], ["link"]) == [[("https://news.example/a/b/c/d",)]]
+
+
+def test_only_the_documents_of_repeated_fetches_are_shuffled(spark, monkeypatch):
+    rows = [(n, 0, SOURCE, f"body {n}", None, START) for n in (1, 2, 2, 2, 3)]
+    distinct = feeds.distinct_fetches(frame(spark, rows, schemas.SNAPSHOTS))
+    assert rows_of(distinct) == sorted(set(rows))
+    untouched, copies = distinct._jdf.queryExecution().optimizedPlan().toString().split("+- Aggregate")
+    assert "LeftAnti" in untouched and "LeftSemi" in copies
+    monkeypatch.setattr(feeds, "BROADCAST_KEYS", 0)
+    assert rows_of(feeds.distinct_fetches(frame(spark, rows, schemas.SNAPSHOTS))) == sorted(set(rows))
+
+
+def test_a_document_comes_whole_or_not_at_all(tmp_path, monkeypatch):
+    policy, path, text = fetch.FetchPolicy(schemes=("file",)), tmp_path / "feed", "news " * 8_000_000
+    path.write_bytes(gzip.compress(text.encode()) + gzip.compress(b"and more"))
+    assert fetch.download(path.as_uri(), policy) == text + "and more"
+    path.write_bytes(path.read_bytes()[:5000])
+    with pytest.raises(EOFError):
+        fetch.download(path.as_uri(), policy)
+    short = addinfourl(io.BytesIO(b"<rss>"), email.message_from_string("Content-Length: 900"), SOURCE)
+    monkeypatch.setattr(fetch, "urlopen", lambda *arguments, **options: short)
+    with pytest.raises(EOFError, match="5 of 900"):
+        fetch.download(SOURCE, fetch.FetchPolicy())

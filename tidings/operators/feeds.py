@@ -9,14 +9,27 @@ from pyspark.sql import functions as F
 from tidings import schemas
 from tidings.functions import feed_xml
 from tidings.functions.text import or_empty
+from tidings.sources.storage import materialize
+
+# The most keys of repeated fetches that are sent to every executor.
+BROADCAST_KEYS = 2_000_000
 
 TEXT_FIELDS = ("title", "summary", "link", "published")
 ENTRY_COLUMNS = (*schemas.POSITION, "source", *TEXT_FIELDS, "fetched_at")
 
 
 def distinct_fetches(snapshots: DataFrame) -> DataFrame:
-    """One row per fetch, where the same one was stored more than once."""
-    return snapshots.dropDuplicates(["poll_id", "feed_pos"])
+    """One row per fetch, where the same one was stored more than once.
+
+    The repeated fetches are found from their keys alone. While they are few enough to broadcast,
+    only their documents are shuffled.
+    """
+    key = ["poll_id", "feed_pos"]
+    repeated = materialize(snapshots.groupBy(*key).count().filter(F.col("count") > 1).drop("count"))
+    if repeated.count() > BROADCAST_KEYS:
+        return snapshots.dropDuplicates(key)
+    copies = snapshots.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key)
+    return snapshots.join(F.broadcast(repeated), key, "left_anti").unionByName(copies)
 
 
 def entry_count(body: Column | str = "body") -> Column:

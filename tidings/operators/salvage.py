@@ -17,21 +17,24 @@ SUMMARY_TAGS = ("description", "summary", "content:encoded", "content")
 DATE_TAGS = ("pubDate", "published", "dc:date", "updated")
 _FIELD_TAGS = "|".join((*TITLE_TAGS, *SUMMARY_TAGS, *DATE_TAGS, "link", "guid", "id", "category", "author"))
 
-# CDATA counts only if it is closed before the next one opens; a stray opening is dropped later.
+# CDATA and comments count only if closed before the next one opens; a stray CDATA is dropped later.
 _CLOSED_CDATA = r"<!\[CDATA\[(?:[^\]<]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
-_TEXT = rf"[^<]++|{_CLOSED_CDATA}|<!--.*?-->"
+_CLOSED_COMMENT = r"<!--(?:[^<-]++|-(?!->)|<(?!!--))*+-->"
+_TEXT = rf"[^<]++|{_CLOSED_CDATA}|{_CLOSED_COMMENT}"
 
 # An entry ends at its closing tag, where the next begins, where the feed ends, or at the cut.
 _ENTRY = (
     rf"(?si)(<(?:item|entry)(?=[\s>])(?:{_TEXT}|<(?!/?(?:item|entry|channel|feed|rss)[\s>]))*+"
-    rf"(?:</(?:item|entry)\s*>)?)|{_CLOSED_CDATA}|<!--.*?-->"
+    rf"(?:</(?:item|entry)\s*>)?)|{_CLOSED_CDATA}|{_CLOSED_COMMENT}"
 )
 _CUT_MARKUP = r"(?:<[^<>]*+|&#?\w*+)\z"
 _STRAY_CDATA = rf"({_CLOSED_CDATA})|<!\[CDATA\["
 _LINK_IN_TITLE = r"https?://\S+\z"
-_ROOT_TAG = r"(?i)<(?:rss|feed|rdf:RDF)\s[^>]*>"
-_ATOM_LINK = rf"(?i)<{feed_xml.ATOM_ALTERNATE}[^>]*\shref[^>]*>"
-_PERMANENT_ID = r"""(?i)<guid(?![^>]*=\s*["']false)[^>]*>\s*(https?://[^<]+)</"""
+_ATOM_LINK = rf"(?i)<{feed_xml.ATOM_ALTERNATE}(?=[^<>]*\shref)[^<>]*+>"
+_PERMANENT_ID = r"""(?i)<guid(?![^<>]*=\s*+["']false)[^<>]*+>\s*+(https?://[^<]++)</"""
+
+# The elements whose ``xml:base`` applies to all entries, outermost first.
+_BASE_TAGS = (r"(?i)<(?:rss|feed|rdf:RDF)\s[^<>]*+>", r"(?i)<channel\s[^<>]*+>")
 
 
 def _content(entry: Column, *names: str) -> Column:
@@ -79,11 +82,11 @@ def _elements(snapshots: DataFrame) -> DataFrame:
     """One row per ``entry`` element, whole or not, with the ``base`` for its relative addresses."""
     origin = ("poll_id", "feed_pos", "source", "fetched_at")
     found = F.array_remove(F.regexp_extract_all("body", F.lit(_ENTRY), 1), "")
-    stated_base = html.attribute(F.regexp_extract("body", _ROOT_TAG, 0), "xml:base")
-    feed_base = urls.resolve(F.col("source"), F.coalesce(stated_base, F.lit("")))
+    stated = F.array(*(html.attribute(F.regexp_extract("body", tag, 0), "xml:base") for tag in _BASE_TAGS))
+    feed_base = F.aggregate(F.array_compact(stated), F.col("source"), urls.resolve)
     entry_base = html.attribute(F.regexp_extract("found", r"^<[^>]*>", 0), "xml:base")
     return (
-        snapshots.select(*origin, "body", feed_base.alias("feed_base"))
+        with_computed(snapshots.select(*origin, "body"), "feed_base", feed_base)
         .select(*origin, "feed_base", F.posexplode(found).alias("entry_pos", "found"))
         .withColumn("is_complete", _is_closed(F.col("found"), "item", "entry"))
         .select(

@@ -1,10 +1,11 @@
 """Fetch feeds on the executors."""
 
 import codecs
+import gzip
+import io
 import re
 import sys
 import time
-import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -40,11 +41,12 @@ _FETCHED = pa.schema(
 class FetchPolicy:
     """Limits for a single fetch. A fetch that breaks one fails; documents are never cut short.
 
+    There is no limit on size unless ``max_bytes`` sets one, for the download and for what it unpacks to.
     ``file`` is not among the default schemes, so that a feed list cannot read executors' disks.
     """
 
     timeout_seconds: float = 10.0
-    max_bytes: int = 32 << 20
+    max_bytes: int | None = None
     schemes: tuple[str, ...] = ("http", "https")
     connections_per_task: int = 8
 
@@ -63,22 +65,29 @@ def decode_document(content: bytes, charset: str | None = None) -> str:
 
 
 def download(url: str | None, policy: FetchPolicy) -> str:
-    """The document at ``url``. Raises if it cannot be had within the policy's limits."""
+    """The whole document at ``url``. Raises if it is cut off, or breaks one of the policy's limits."""
     if not url or urlsplit(url).scheme not in policy.schemes:
         raise ValueError(f"not an address that may be fetched: {url}")
     deadline = time.monotonic() + policy.timeout_seconds
-    content = bytearray()
     with urlopen(Request(url, headers=_HEADERS), timeout=policy.timeout_seconds) as response:
-        while len(content) <= policy.max_bytes and (chunk := response.read1(_CHUNK_BYTES)):
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"not complete after {policy.timeout_seconds} s")
-            content += chunk
-        charset = response.headers.get_content_charset()
-    if content.startswith(b"\x1f\x8b") and len(content) <= policy.max_bytes:
-        content = zlib.decompressobj(wbits=31).decompress(content, policy.max_bytes + 1)
-    if len(content) > policy.max_bytes:
-        raise ValueError(f"larger than {policy.max_bytes} bytes")
-    return decode_document(bytes(content), charset)
+        content = _read_all(response, policy, deadline)
+        announced, charset = response.headers.get("Content-Length", ""), response.headers.get_content_charset()
+    if announced.strip().isdigit() and len(content) < int(announced):
+        raise EOFError(f"cut off after {len(content)} of {announced} bytes")
+    if content.startswith(b"\x1f\x8b"):
+        content = _read_all(gzip.GzipFile(fileobj=io.BytesIO(content)), policy, deadline)
+    return decode_document(content, charset)
+
+
+def _read_all(source: io.BufferedIOBase, policy: FetchPolicy, deadline: float) -> bytes:
+    content = bytearray()
+    while chunk := source.read1(_CHUNK_BYTES):
+        content += chunk
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"not complete after {policy.timeout_seconds} s")
+        if policy.max_bytes is not None and len(content) > policy.max_bytes:
+            raise ValueError(f"larger than {policy.max_bytes} bytes")
+    return bytes(content)
 
 
 def _fetch_one(feed: dict, policy: FetchPolicy) -> dict:
