@@ -1,8 +1,8 @@
 """Join documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Equal texts are reduced to one, and each text gets a MinHash signature, cut into bands.
-2. Texts that agree in a band share a bucket. Each text joins the *block* of its fullest bucket, and
-   blocks are split to a bounded size. Two blocks that meet in any bucket make a *tile*.
+2. Texts that agree in a band share a bucket. Each text joins the *block* of the fullest bucket near
+   it, and blocks are split to a bounded size. Two blocks that meet in any bucket make a *tile*.
 3. A tile compares the full n-gram sets of its texts as a matrix product. It returns a link count and
    a component for each text, not pairs, so a huge group of near copies is many small tasks.
 
@@ -159,7 +159,11 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").count().filter(F.col("count") > 1)
     shared = materialize(entries.join(sizes, "bucket"))
-    homes = shared.groupBy("node").agg(F.max(F.struct("count", "bucket"))["bucket"].alias("home"))
+    own = shared.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("fullest"))
+    # Neighbours adopt each other's fullest bucket. Else one group of near copies would be scattered
+    # over many small blocks, and every text would be sent to a tile with each of them.
+    nearby = shared.join(own, "node").groupBy("bucket").agg(F.max("fullest").alias("fullest"))
+    homes = shared.join(nearby, "bucket").groupBy("node").agg(F.max("fullest")["bucket"].alias("home"))
     housed = materialize(texts.drop("bands", "doc_id").join(homes, "node"))
     load = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_ngrams") / similarity.block_ngrams)
     splits = housed.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
