@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, call
 from urllib.parse import urlsplit
 
 import pytest
@@ -17,7 +18,7 @@ PAIRS = "name string, n int"
 def test_a_keyed_table_updates_inserts_and_remembers(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS, ["name"])
     assert rows_of(table.read()) == []
-    table.replace(frame(spark, [("a", 1), ("b", 1)], PAIRS), partition_by=["n"])
+    table.replace(frame(spark, [("a", 1), ("b", 1)], PAIRS))
     table.append(frame(spark, [("b", 2), ("c", 2)], PAIRS))
     table.append(frame(spark, [("c", None)], PAIRS))
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", None)]
@@ -133,4 +134,39 @@ def test_a_long_history_is_not_searched_for_the_next_commit(spark, tmp_path, mon
     checked, exists = [], storage.exists
     monkeypatch.setattr(storage, "exists", lambda *place: checked.append(place) or exists(*place))
     assert Table(spark, str(tmp_path), PAIRS).next_number() == 40
-    assert len(checked) == 2
+    assert len(checked) <= 2
+
+
+def test_the_writer_finds_its_place_without_listing(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, [("a", 0)], PAIRS))
+    monkeypatch.setattr(storage, "find", None)
+    table.append(frame(spark, [("b", 1)], PAIRS), 1)
+    assert table.next_number() == 2 and rows_of(table.read_commit(1)) == [("b", 1)]
+
+
+def test_a_partitioned_table_rewrites_touched_partitions_and_keeps_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "UPDATES_PER_SNAPSHOT", 2)
+    layout = f"{PAIRS}, day int"
+    table = Table(spark, str(tmp_path), layout, ["name"], partition_by="day")
+    table.replace(frame(spark, [("a", 0, 1), ("b", 0, 2), ("c", 0, 2)], layout))
+    for n in range(1, 5):
+        table.append(frame(spark, [("b", n, 2)], layout))
+        assert rows_of(table.read()) == [("a", 0, 1), ("b", n, 2), ("c", 0, 2)]
+    folders = [sorted(one.name for one in Path(urlsplit(commit.path).path).glob("day=*")) for commit in table.commits()]
+    assert folders == [["day=1", "day=2"], ["day=2"], ["day=2"], ["day=1", "day=2"], ["day=2"]]
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    passes, state, folders = storage.Iteration(), spark.range(1), []
+    for _ in range(3):
+        state = passes.advance(state.withColumn("id", F.col("id") + 1))
+        folders.append(Path(urlsplit(state.inputFiles()[0]).path).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True] and rows_of(state) == [(3,)]
+
+
+def test_publishing_to_kafka_hands_the_messages_and_options_to_the_connector(spark):
+    messages = Mock()
+    topic = KafkaTopic(spark, "one:9092", "news")
+    topic.publish(messages, 7)
+    assert messages.mock_calls == call.write.format("kafka").options(**topic.writer_options()).save().call_list()

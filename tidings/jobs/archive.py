@@ -25,24 +25,22 @@ class CleanArchive:
     @property
     def table(self) -> Table:
         """One row per article id."""
-        return Table(self.spark, storage.under(self.root, "articles"), _LAYOUT, key=["id"])
+        return Table(self.spark, storage.under(self.root, "articles"), _LAYOUT, ["id"], partition_by="day")
 
     def compact(self, scored: DataFrame) -> None:
         """Replace the table by the archive's articles, in one folder per day.
 
-        Rebalancing merges small days and splits large ones, so files come out near Spark's
-        advisory partition size. Rows without id or time go to ``set_aside_rows``.
+        Rows without id or time go to ``set_aside_rows``.
         """
         tables.save(scored.filter(~archive.is_placeable()), storage.under(self.root, "set_aside_rows"))
-        by_day = archive.one_row_per_article(scored).hint("rebalance", "day")
-        self.table.replace(by_day, partition_by=["day"])
+        self.table.replace(archive.one_row_per_article(scored))
 
     def backfill(self, raw: DataFrame, scorer: Scorer) -> DataFrame:
         """Score topic messages and merge them in by id; return all articles with their ``action``.
 
         A known article takes the new score and label; an unknown one is inserted. Of an id's
-        messages the earliest counts. Only changed rows are written, in a single commit. Messages
-        without id or time go to ``set_aside_messages``.
+        messages the earliest counts. Only the days that change are rewritten, in a single commit.
+        Messages without id or time go to ``set_aside_messages``.
         """
         scored = self._score_usable(raw, scorer)
         incoming = articles.first_per_id(scored, ["collected_at", *schemas.ADDRESS])

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings import schemas, settings
+from tidings import settings
 from tidings.functions import measures, times
 from tidings.functions.nulls import present
 from tidings.operators import messages
@@ -15,51 +15,67 @@ from tidings.sources import storage
 from tidings.sources.tables import Table
 
 _KEY = ["window_start", "sentiment"]
-_TOTALS = "window_start timestamp, sentiment string, n_articles bigint, score_sum double, n_added bigint"
-_LEDGER = (
-    "msg_partition bigint, msg_offset bigint, id string, collected_at timestamp, sentiment string, "
-    "sentiment_score float"
-)
+_SUMS = "window_start timestamp, sentiment string, n_articles bigint, score_sum double, n_added bigint, day date"
+_OFFSETS = "msg_partition bigint, first_offset bigint, last_offset bigint"
+_START = "id string, collected_at timestamp, sentiment string, sentiment_score float, day date"
 
 
 @dataclass(frozen=True)
 class WindowTotals:
     """Counts and score sums per window and label, under ``root``.
 
-    Incoming messages are first written to a ledger, and each ledger commit is then added to the
-    totals under the same number. The ledger tells which messages have been seen, and a run that
-    stopped between the two writes is completed by the next one.
+    A run first writes to a ledger what it is about to add, with the range of offsets now merged from
+    each topic partition, and then adds it to the totals under the same number. A run that stopped
+    between the two writes is completed by the next one. Only the days that get messages are read
+    and rewritten, so the cost follows the new messages and not the history.
     """
 
     spark: SparkSession
     root: str
     window: timedelta = settings.WINDOW
 
+    @property
+    def _start(self) -> Table:
+        return Table(self.spark, storage.under(self.root, "start"), _START, partition_by="day")
+
     @property
     def _totals(self) -> Table:
-        return Table(self.spark, storage.under(self.root, "totals"), _TOTALS, _KEY)
+        return Table(self.spark, storage.under(self.root, "totals"), _SUMS, _KEY, partition_by="day")
 
     @property
     def _ledger(self) -> Table:
-        return Table(self.spark, storage.under(self.root, "ledger"), _LEDGER)
+        return Table(self.spark, storage.under(self.root, "ledger"), f"{_SUMS}, {_OFFSETS}")
 
     def create(self, archive: DataFrame) -> None:
-        """Start the series from the archive, unless it has been started already."""
+        """Start the series from the archive as it is now, unless it has been started already."""
+        if self._start.next_number() == 0:
+            timed = archive.filter(present("collected_at")).withColumn("day", times.utc_day("collected_at"))
+            self._start.replace(timed.select(*self._start.columns))
         if self._totals.next_number() == 0:
-            timed = archive.filter(present("collected_at"))
-            totals = timed.groupBy(*self._groups()).agg(measures.n_articles(), measures.score_sum())
-            self._totals.replace(totals.withColumn("n_added", F.lit(0).cast("long")))
+            self._totals.replace(self._sums(self._start.read(), are_added=False))
 
     def merge(self, raw: DataFrame, archive: DataFrame, scorer: Scorer) -> None:
-        """Add the messages that were neither merged before nor are in the starting ``archive``."""
+        """Add the messages that were neither merged before nor in ``archive`` when the series started.
+
+        A partition's messages must come without gaps, as they do from a topic.
+        """
         self.create(archive)
         if self._ledger.next_number() > self._totals.next_number():
-            self._apply(self._totals.next_number(), archive)
-        unseen = raw.join(self._ledger.read(), list(schemas.ADDRESS), "left_anti")
-        scored = scorer.judge(messages.decode(unseen).dropna(subset="collected_at"))
-        number = self._totals.next_number()
-        self._ledger.append(scored.select(*self._ledger.columns), number)
-        self._apply(number, archive)
+            self._apply(self._totals.next_number())
+        merged = self._ledger.read().dropna(subset="msg_partition").select("msg_partition", "first_offset", "last_offset")
+        is_unseen = ~F.coalesce(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")), F.lit(False))
+        # There is one range for each partition of the topic, which bounds the broadcast.
+        unseen = raw.join(F.broadcast(merged), "msg_partition", "left").filter(is_unseen).select(*raw.columns)
+        judged = scorer.judge(messages.decode(unseen)).withColumn("day", times.utc_day("collected_at"))
+        scored = storage.materialize(judged.select("msg_partition", "msg_offset", *self._start.columns))
+        offsets = (
+            merged.union(scored.select("msg_partition", "msg_offset", "msg_offset"))
+            .groupBy("msg_partition")
+            .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+        )
+        number, added = self._totals.next_number(), self._sums(self._unarchived(scored), are_added=True)
+        self._ledger.replace(added.unionByName(offsets, allowMissingColumns=True), number)
+        self._apply(number)
 
     def read(self) -> DataFrame:
         """The series, with ``n_added``: how many of a row's articles came from merged messages."""
@@ -72,21 +88,21 @@ class WindowTotals:
             "n_added",
         )
 
-    def _groups(self) -> list[Column | str]:
-        return [times.floor_to("collected_at", self.window).alias("window_start"), "sentiment"]
-
-    def _apply(self, number: int, archive: DataFrame) -> None:
-        identity = ["id", "collected_at"]
-        archived = archive.filter(present(*identity)).select(*identity).distinct()
-        added = (
-            self._ledger.read_commit(number)
-            .groupBy(*identity, "sentiment")
-            .agg(measures.n_articles(), measures.score_sum())
-            .join(archived, identity, "left_anti")
-            .select(*self._groups(), "n_articles", "score_sum", F.col("n_articles").alias("n_added"))
-            .withColumn("is_touched", F.lit(True))
+    def _sums(self, scored: DataFrame, are_added: bool) -> DataFrame:
+        window_start = times.floor_to("collected_at", self.window).alias("window_start")
+        sums = scored.groupBy(window_start, "sentiment").agg(measures.n_articles(), measures.score_sum())
+        return sums.withColumns(
+            {"n_added": F.col("n_articles") * int(are_added), "day": times.utc_day("window_start")}
         )
+
+    def _unarchived(self, scored: DataFrame) -> DataFrame:
+        """The timed messages whose id and time the starting archive does not have."""
+        identity, timed = ["id", "collected_at"], scored.dropna(subset="collected_at")
+        archived = self._start.read_partitions_of(timed).select(*identity).dropna().distinct()
+        return timed.join(archived, identity, "left_anti")
+
+    def _apply(self, number: int) -> None:
+        added = self._ledger.read_commit(number).dropna(subset="window_start").select(*self._totals.columns)
+        known = self._totals.read_partitions_of(added).join(added, _KEY, "left_semi")
         sums = (F.sum(name).alias(name) for name in ("n_articles", "score_sum", "n_added"))
-        both = added.unionByName(self._totals.read(), allowMissingColumns=True)
-        merged = both.groupBy(*_KEY).agg(*sums, F.bool_or("is_touched").alias("is_touched"))
-        self._totals.append(merged.filter("is_touched").drop("is_touched"), number)
+        self._totals.append(added.unionByName(known).groupBy(*_KEY, "day").agg(*sums), number)

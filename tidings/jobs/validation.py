@@ -57,8 +57,8 @@ def validate_messages(
         F.when(~is_ok, F.col("msg_value")).alias("msg_value"),
         F.when(is_ok, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
     )
-    table = Table(raw.sparkSession, path, routed.schema)
-    table.replace(routed, partition_by=["outcome"])
+    table = Table(raw.sparkSession, path, routed.schema, partition_by="outcome", rebalance=False)
+    table.replace(routed)
     validation = Validation(table.read())
     log.info("messages by status: %s", validation.counts())
     return validation

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.sources.storage import materialize
+from tidings.sources.storage import Iteration, materialize
 
 # PageRank chains this many passes into one job before it stores and tests the ranks.
 _PASSES_PER_JOB = 3
@@ -19,13 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes' own order, which collapses stars at once, and a hashed order, which shortens any chain
     by a constant factor; the number of passes is logarithmic in the size of a component.
     """
-    edges = materialize(_simple(edges))
+    remaining = Iteration()
+    edges = remaining.advance(_simple(edges))
     merges = []
     for step in itertools.count():
         if edges.isEmpty():
             break
         merges.append(materialize(_least_neighbours(edges, seed=step if step % 2 else None)))
-        edges = materialize(_simple(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        edges = remaining.advance(_simple(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
     if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     components = merges.pop()
@@ -71,10 +72,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
         return ranks
     rank = F.col("rank")
     totals = (F.sum(rank), F.sum(F.abs(rank - F.col("before"))), F.avg(rank * F.col("unlinked")))
+    passes = Iteration()
     while True:
         for _ in range(_PASSES_PER_JOB):
             ranks = _next_ranks(ranks, shares, even_part)
-        ranks = materialize(ranks)
+        ranks = passes.advance(ranks)
         total, moved, even_part = ranks.agg(*totals).first()
         if not moved > tolerance * total:
             return ranks.select("node", (rank / total).alias("rank"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidings.functions import text
 from tidings.functions.nulls import present
 from tidings.functions.valence import WORD
-from tidings.sources.storage import materialize
+from tidings.sources.storage import Iteration, materialize
 
 # The most terms whose values are broadcast, at about 30 bytes each.
 BROADCAST_TERMS = 3_000_000
@@ -31,9 +31,10 @@ def expand_lexicon(
 
     free_uses = _free_uses(uses.join(per_term(vocabulary), "term")).persist()
     values = vocabulary.select("term_no", F.lit(0.0).alias("valence"))
+    iteration = Iteration()
     try:
         for _ in range(passes):
-            values = materialize(_one_pass(free_uses, per_term(values)))
+            values = iteration.advance(_one_pass(free_uses, per_term(values)))
     finally:
         free_uses.unpersist()
     unlisted = vocabulary.filter(F.col("kind").isNull())

@@ -56,9 +56,8 @@ def headline_history(entries: DataFrame) -> DataFrame:
 
 def story_clusters(entries: DataFrame) -> DataFrame:
     """Group article ids into stories: chains of ids that share a title or a link."""
-    variants = entries.select("title", "link").distinct()
     handles = F.array(_handle("title"), _handle("link")).alias("handles")
-    tagged = materialize(variants.select(text.article_id().alias("id"), handles))
+    tagged = materialize(entries.select(text.article_id().alias("id"), handles).distinct())
     members = materialize(graphs.connected_components(_ties(tagged)).withColumnRenamed("node", "id"))
     stories = materialize(
         members.groupBy("component").agg(F.min("id").alias("story_id"), F.count("*").alias("story_size"))

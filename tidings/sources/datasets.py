@@ -13,6 +13,7 @@ from tidings.sources import storage
 LAYOUTS = {
     "feeds": schemas.FEEDS,
     "feed_snapshots": schemas.SNAPSHOTS,
+    "damaged_snapshots": schemas.SNAPSHOTS,
     "feed_entries": schemas.ENTRIES,
     "published_ids": schemas.SENT_IDS,
     "news_messages": schemas.MESSAGES,

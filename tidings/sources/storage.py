@@ -37,15 +37,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str, reverse: bool = False) -> Iterator[str]:
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, in order of name.
 
-    They are taken from the JVM one by one, so a caller that stops early pays little for the rest.
+    They come from the JVM as one string, so the number of calls does not grow with their number.
     """
     files, location = _open(spark, under(escape_glob(folder), pattern))
-    matches = files.globStatus(location)
-    places = range(0 if matches is None else len(matches))
-    return (matches[at].getPath().toString() for at in (reversed(places) if reverse else places))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(location))
+    if paths is None:
+        return []
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -68,12 +69,37 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
+    """Rename a file or folder within one file system, or finish a move that was interrupted."""
     files, location = _open(spark, source)
-    if not files.rename(location, _open(spark, target)[1]):
+    if files.exists(place := _open(spark, target)[1]):
+        for path in find(spark, source, "*") if files.getFileStatus(location).isDirectory() else ():
+            move(spark, path, under(target, posixpath.basename(path)))
+    elif not files.rename(location, place):
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_note(spark: SparkSession, path: str, note: str = "") -> None:
+    """Make a short text the content of a file."""
+    files, location = _open(spark, path)
+    stream = files.create(location, True)
+    try:
+        stream.write(note.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a short file, or "" if there is none."""
+    files, location = _open(spark, path)
+    if not files.exists(location):
+        return ""
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that the cluster names in ``spark.checkpoint.dir``.
 
@@ -100,12 +126,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimiser the true
     size of the result.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    return _stored(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     if (made := _stages.get()) is not None:
         made.append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    files, location = _open(spark, path)
+    files.delete(location, True)
+
+
+class Iteration:
+    """The successive states of a loop. Each is materialized, and then the one before it is removed."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state. Nothing may read the previous one afterwards."""
+        spark, superseded = state.sparkSession, self._path
+        self._path = new_folder(spark, "stage")
+        stored = _stored(state, self._path)
+        if superseded:
+            _remove_stage(spark, superseded)
+        return stored
 
 
 @contextmanager
@@ -118,5 +167,4 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _stages.reset(outer)
         for path in made:
-            files, location = _open(spark, path)
-            files.delete(location, True)
+            _remove_stage(spark, path)

@@ -1,10 +1,11 @@
 """Parquet outputs that can be replaced, appended to or updated without ever being half-written."""
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ UPDATES_PER_SNAPSHOT = 100
 
 _COMMIT = re.compile(r".*/(\d{10})-(full|part)-[0-9a-f]+")
 
+# Spark's readers skip names that begin with an underscore.
+_MARKER, _PENDING, _LATEST = "_SUCCESS", "_pending", "_latest"
+
 
 class Commit(NamedTuple):
     """One finished write."""
@@ -26,14 +30,26 @@ class Commit(NamedTuple):
     is_full: bool
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> "Commit | None":
+        """The commit in that folder, if it is named like one."""
+        named = _COMMIT.fullmatch(path)
+        return named and cls(int(named[1]), named[2] == "full", path)
+
 
 @dataclass(frozen=True)
 class Table:
     """A folder of numbered commits, each of them a plain Parquet folder. One job writes to it.
 
-    A commit counts once Spark has marked it with ``_SUCCESS``, so a write that stops midway is
-    invisible, even on an object store. Readers see the latest full commit and the partial ones
-    after it; with a ``key``, later rows take the place of earlier ones. Nothing is ever deleted.
+    A commit is written out of sight, named in ``_latest``, and then renamed into place, so even a
+    reader that streams the folder sees all of it or nothing. A writer that stops after the naming is
+    followed by one that finishes the move, so nothing is written twice. Readers see the latest full
+    commit and the partial ones after it; with a ``key``, later rows take the place of earlier ones.
+    Nothing is ever deleted.
+
+    With ``partition_by``, a column that is never null and never changes for a key, an update
+    rewrites just the partitions that it touches, and reading needs no join. With ``rebalance``, a
+    shuffle merges small partitions and splits large ones, so that files have a sensible size.
 
     Streaming jobs pass their batch id as the commit ``number``. A batch that is replayed after a
     stop then finds its commit in place and is not applied twice.
@@ -43,22 +59,30 @@ class Table:
     path: str
     schema: str | StructType
     key: Sequence[str] = ()
+    partition_by: str | None = None
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
         return self._fields().names
 
+    def is_started(self) -> bool:
+        """Whether a write to this folder as a table has ever begun."""
+        return storage.exists(self.spark, storage.under(self.path, _PENDING))
+
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        return sorted(self._newest_first())
+        markers = storage.find(self.spark, self.path, f"[0-9]*/{_MARKER}")
+        return sorted(filter(None, (Commit.at(posixpath.dirname(marker)) for marker in markers)))
 
     def next_number(self) -> int:
-        """The number that the next commit gets by default."""
-        return next((commit.number + 1 for commit in self._newest_first()), 0)
+        """For the writer: the number that the next commit gets by default."""
+        latest = self._settled()
+        return latest.number + 1 if latest else 0
 
     def has(self, number: int) -> bool:
-        """Whether that commit is in place. Only the latest one may be attempted again."""
+        """For the writer: whether that commit is in place. Only the latest may be attempted again."""
         latest = self.next_number() - 1
         if number < latest:
             raise RuntimeError(
@@ -68,30 +92,33 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that readers no longer need, for a retention policy to expire."""
-        live = self._live()
-        return [commit.path for commit in self.commits() if commit not in live]
+        commits = self.commits()
+        return [commit.path for commit in commits[: len(commits) - len(_live(commits))]]
 
-    def replace(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, "full", number, partition_by)
+        self._write(rows, "full", number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. In a keyed table they must have distinct keys, and update or insert."""
-        if not self.key:
+        if not self.key and not self.partition_by:
             self._write(rows, "part", number)
             return
-        number = self.next_number() if number is None else number
-        live = self._live()
-        if len(live) <= UPDATES_PER_SNAPSHOT:
-            self._write(rows.withColumn("_commit", F.lit(number).cast("long")), "part", number)
-        else:
+        following = self.next_number()
+        if len(_live(self.commits())) > UPDATES_PER_SNAPSHOT:
             self.replace(self._overlay(self.read(), storage.materialize(rows)), number)
+        elif self.partition_by:
+            changes = storage.materialize(rows)
+            self._write(self._overlay(self.read_partitions_of(changes), changes), "part", number)
+        else:
+            number = following if number is None else number
+            self._write(rows.withColumn("_commit", F.lit(number).cast("long")), "part", number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as it was before a commit."""
-        live = self._live(before)
+        live = _live([commit for commit in self.commits() if before is None or commit.number < before])
+        if self.partition_by:
+            return self._latest_partitions(live)
         base = self._scan([commit.path for commit in live if commit.is_full])
         parts = [commit.path for commit in live if not commit.is_full]
         if not parts:
@@ -99,34 +126,39 @@ class Table:
         changes = self._latest(parts) if self.key and len(parts) > 1 else self._scan(parts)
         return self._overlay(base, changes) if live[0].is_full else changes
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current content of the partitions that those rows belong to."""
+        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        return self.read().filter(F.col(self.partition_by).isin(touched))
+
     def read_commit(self, number: int) -> DataFrame:
-        """The rows written by one commit."""
-        recent = takewhile(lambda commit: commit.number >= number, self._newest_first())
-        return self._scan([commit.path for commit in recent if commit.number == number])
+        """For the writer: the rows written by one commit."""
+        latest = self._settled()
+        commits = [latest] if latest and latest.number == number else self.commits()
+        return self._scan([commit.path for commit in commits if commit.number == number])
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
-    def _newest_first(self) -> Iterator[Commit]:
-        """The finished commits, checked one at a time, since a long-running job makes very many."""
-        for path in storage.find(self.spark, self.path, "*", reverse=True):
-            named = _COMMIT.fullmatch(path)
-            if named and storage.exists(self.spark, storage.under(path, "_SUCCESS")):
-                yield Commit(int(named[1]), named[2] == "full", path)
-
-    def _live(self, before: int | None = None) -> list[Commit]:
-        """The latest full commit and the partial ones after it, oldest first."""
-        live = []
-        for commit in self._newest_first():
-            if before is None or commit.number < before:
-                live.append(commit)
-                if commit.is_full:
-                    break
-        return live[::-1]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _settled(self) -> Commit | None:
+        """The latest commit, moved into place if its writer stopped short of that."""
+        name = storage.read_note(self.spark, storage.under(self.path, _LATEST))
+        latest = Commit.at(storage.under(self.path, name))
+        if latest is None:
+            return max(self.commits(), default=None)
+        if not storage.exists(self.spark, storage.under(latest.path, _MARKER)):
+            self._publish(name)
+        return latest
+
+    def _publish(self, name: str) -> None:
+        pending, target = storage.under(self.path, _PENDING, name), storage.under(self.path, name)
+        if storage.exists(self.spark, pending):
+            storage.move(self.spark, pending, target)
+        storage.write_note(self.spark, storage.under(target, _MARKER))
+
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
         fields = self._fields()
-        return self.spark.read.schema(fields).parquet(*paths).select(*fields.names)
+        return self.spark.read.schema(fields).options(**options).parquet(*paths).select(*fields.names)
 
     def _latest(self, paths: list[str]) -> DataFrame:
         fields = self._fields()
@@ -134,20 +166,38 @@ class Table:
         newest = F.max_by(F.struct(*fields.names), "_commit").alias("row")
         return versions.parquet(*paths).groupBy(*self.key).agg(newest).select("row.*")
 
+    def _latest_partitions(self, live: list[Commit]) -> DataFrame:
+        """Each partition from the last commit that has it."""
+        scans, seen = [], set()
+        for commit in reversed(live):
+            folders = storage.find(self.spark, commit.path, f"{self.partition_by}=*")
+            if own := [folder for folder in folders if posixpath.basename(folder) not in seen]:
+                scans.append(self._scan(own, basePath=commit.path))
+            seen.update(map(posixpath.basename, folders))
+        return reduce(DataFrame.union, scans) if scans else self._scan([])
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         kept = base.join(changes, list(self.key), "left_anti") if self.key else base
         return kept.unionByName(changes).select(*base.columns)
 
-    def _write(
-        self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
         if number is None:
             number = self.next_number()
         elif self.has(number):
             return
-        target = storage.under(self.path, f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(target)
+        writer = rows.write
+        if by := self.partition_by:
+            writer = (rows.hint("rebalance", by) if self.rebalance else rows).write.partitionBy(by)
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(storage.under(self.path, _PENDING, name))
+        storage.write_note(self.spark, storage.under(self.path, _LATEST), name)
+        self._publish(name)
+
+
+def _live(commits: list[Commit]) -> list[Commit]:
+    """The latest full commit and the partial ones after it."""
+    return commits[max((at for at, commit in enumerate(commits) if commit.is_full), default=0) :]
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

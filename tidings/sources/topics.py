@@ -105,8 +105,14 @@ class FolderTopic:
     path: str
     name: str = "news-raw"
 
+    @property
+    def _log(self) -> Table:
+        return Table(self.spark, self.path, schemas.MESSAGES)
+
     def read(self) -> DataFrame:
         storage.make_folder(self.spark, self.path)
+        if self._log.is_started():
+            return self._log.read()
         reader = self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", "true")
         return reader.parquet(self.path)
 
@@ -124,8 +130,7 @@ class FolderTopic:
         return messages.join(ends.read(), "msg_partition", "left").filter(is_new).drop("end_offset")
 
     def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        log = Table(self.spark, self.path, schemas.MESSAGES)
-        number = log.next_number() if batch_id is None else batch_id
+        number = self._log.next_number() if batch_id is None else batch_id
         place = F.monotonically_increasing_id() % _ROWS_PER_TASK
         key = F.col("key") if "key" in messages.columns else F.lit(None)
         stamped = messages.select(
@@ -136,7 +141,7 @@ class FolderTopic:
             F.col("value").alias("msg_value"),
             F.current_timestamp().alias("msg_time"),
         )
-        log.append(stamped, number)
+        self._log.append(stamped, number)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
