@@ -21,8 +21,8 @@ from tidings.operators import articles
 from tidings.operators.articles import Selection
 from tidings.sources import storage
 
-# The model keeps the most frequent features, which bounds its size.
-MAX_FEATURES = 1 << 18
+# Features are hashed into this many buckets, which bounds the model without leaving any of them out.
+N_BUCKETS = 1 << 20
 
 _FEATURE = r"[\p{L}\p{N}_]+"
 _NEGATED = (
@@ -44,7 +44,9 @@ def _features(title: Column, summary: Column) -> Column:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_terms", _features(text.or_empty("title"), text.or_empty("summary")))
+    features = _features(text.or_empty("title"), text.or_empty("summary"))
+    buckets = F.transform(features, lambda feature: F.pmod(F.hash(feature), F.lit(N_BUCKETS)).cast("string"))
+    return rows.withColumn("_terms", buckets)
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class TextClassifier:
         prior = examples.sparkSession.range(len(classes), numPartitions=1).select(F.array(F.lit("")), "id")
         stages = [
             CountVectorizer(
-                inputCol="_terms", outputCol="_features", minDF=2, binary=True, vocabSize=MAX_FEATURES
+                inputCol="_terms", outputCol="_features", minDF=2, binary=True, vocabSize=N_BUCKETS + 1
             ),
             NaiveBayes(
                 featuresCol="_features", labelCol="_label", probabilityCol="_probabilities",

@@ -1,9 +1,5 @@
 """A small linear scorer fitted to the scores in the archive."""
 
-import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,64 +10,80 @@ from tidings.sources import storage
 
 INTERCEPT = "(intercept)"
 
-# The size of the model. Should more terms qualify, the rarest are still listed, with weight 0.
-MAX_FITTED_TERMS = 1 << 20
-
 # The ridge penalty, as the number of articles that it takes to move a weight halfway.
 _PRIOR_ARTICLES = 5
-_ITERATIONS = 25
 
 
-def fit_term_weights(archive: DataFrame, root: str, min_articles: int = 5) -> DataFrame:
+def fit_term_weights(archive: DataFrame, root: str, min_articles: int = 5, n_passes: int = 8) -> DataFrame:
     """A weight for each headline term with enough training rows, and an intercept.
 
     A headline's predicted score is the intercept plus the weights of its distinct terms, fitted by
-    ridge regression. The error on held-out articles is stored under ``root``.
+    ridge regression. The weights stay in a table throughout, so the vocabulary has no limit. The
+    error on held-out articles is stored under ``root``.
     """
-    rows = storage.materialize(
-        archive.filter(present("id", "title")).select(
+    cells = storage.materialize(
+        archive.filter(present("id", "title"))
+        .select(
+            F.monotonically_increasing_id().alias("row"),
             holdout.is_held_out().alias("is_held_out"),
-            F.array_distinct(text.terms("title")).alias("terms"),
             F.col("sentiment_score").cast("double").alias("label"),
+            "title",
         )
+        .withColumn("term", F.explode(F.array_append(F.array_distinct(text.terms("title")), INTERCEPT)))
+        .drop("title")
     )
-    training = rows.filter(~F.col("is_held_out"))
-    n_training, mean_score = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    counts = storage.materialize(
-        training.select(F.explode("terms").alias("term"))
+    training, is_intercept = cells.filter(~F.col("is_held_out")), F.col("term") == INTERCEPT
+    mean = training.filter(is_intercept).agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    unfitted = archive.sparkSession.range(0, 1, 1, 1).select(F.lit(INTERCEPT), F.lit(None).cast("double"))
+    terms = (
+        training.select("term", "label")
+        .union(unfitted)
         .groupBy("term")
-        .agg(F.count("*").alias("n_articles"))
-        .filter(F.col("n_articles") >= min_articles)
+        .agg(F.count("label").alias("n_articles"), F.coalesce(F.sum(F.col("label") - mean), F.lit(0.0)).alias("residual"))
+        .filter(is_intercept | (F.col("n_articles") >= min_articles))
     )
-    if counts.isEmpty():
-        weighted, intercept = counts.withColumn("weight", F.lit(0.0)), mean_score
-        predicted = rows.withColumn("prediction", F.lit(mean_score))
-    else:
-        model = _fit(training, counts, n_training)
-        weighted, intercept = _with_weights(counts, model), model.stages[-1].intercept
-        predicted = model.transform(rows)
-    _report(predicted.filter("is_held_out"), root)
-    constant = archive.sparkSession.range(1).select(F.lit(INTERCEPT), F.lit(n_training), F.lit(intercept))
-    return weighted.union(constant)
-
-
-def _with_weights(counts: DataFrame, model: PipelineModel) -> DataFrame:
-    vectorizer, regression = model.stages
-    fitted = pa.table({"term": vectorizer.vocabulary, "weight": regression.coefficients.toArray()})
-    return counts.join(counts.sparkSession.createDataFrame(fitted), "term", "left").fillna(0.0, "weight")
+    fitted = _conjugate_gradients(training, terms, n_passes)
+    weights = fitted.select("term", "n_articles", (F.col("weight") + mean * is_intercept.cast("int")).alias("weight"))
+    _report(cells.filter("is_held_out"), weights, root)
+    return weights
 
 
-def _fit(training: DataFrame, counts: DataFrame, n_training: int) -> PipelineModel:
-    commonest = counts.orderBy(F.desc("n_articles"), "term").limit(MAX_FITTED_TERMS).toArrow()["term"]
-    vectorizer = CountVectorizerModel.from_vocabulary(commonest.to_pylist(), "terms", "features", binary=True)
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=_PRIOR_ARTICLES / n_training, standardization=False, maxIter=_ITERATIONS
-    )
-    return Pipeline(stages=[vectorizer, regression]).fit(training)
+def _conjugate_gradients(cells: DataFrame, terms: DataFrame, n_passes: int) -> DataFrame:
+    """Solve the normal equations, scaled by each term's count. A pass is a join and two aggregations."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    scale = F.col("n_articles") + _PRIOR_ARTICLES
+    passes = storage.Iteration()
+    state = terms.withColumns({"weight": F.lit(0.0), "direction": residual / scale})
+    for _ in range(n_passes):
+        rows = cells.join(state.select("term", "direction"), "term").groupBy("row")
+        images = (
+            rows.agg(F.sum(direction).alias("image"), F.collect_list("term").alias("terms"))
+            .select(F.explode("terms").alias("term"), "image")
+            .groupBy("term")
+            .agg(F.sum(image).alias("image"))
+        )
+        penalised = F.coalesce(image, F.lit(0.0)) + _PRIOR_ARTICLES * direction
+        state = passes.advance(state.join(images, "term", "left").withColumn("image", penalised))
+        size, curvature, cross, image_size = state.agg(
+            F.sum(residual * residual / scale),
+            F.sum(direction * image),
+            F.sum(residual * image / scale),
+            F.sum(image * image / scale),
+        ).first()
+        if size < 1e-18:
+            break
+        step = size / curvature
+        carried = (size - 2 * step * cross + step * step * image_size) / size
+        state = state.withColumns(
+            {"weight": F.col("weight") + step * direction, "residual": residual - step * image}
+        )
+        state = state.withColumn("direction", residual / scale + carried * direction).drop("image")
+    return state
 
 
-def _report(held_out: DataFrame, root: str) -> None:
-    quality = held_out.agg(
+def _report(held_out: DataFrame, weights: DataFrame, root: str) -> None:
+    predicted = held_out.join(weights, "term").groupBy("row", "label").agg(F.sum("weight").alias("prediction"))
+    quality = predicted.agg(
         F.count("*").alias("n_articles"),
         F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("mean_squared_error"),
         F.var_pop("label").alias("score_variance"),
