@@ -10,14 +10,15 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import START, assert_matches_sql, at, data_dir, deliver, message, rows_of
+from tests.support import START, assert_matches_sql, at, data_dir, deliver, message, rows_of, run_sql
 from tidings import schemas
-from tidings.operators import coins, scoring
+from tidings.operators import articles, coins, custom_scoring, feeds, salvage, scoring
 from tidings.operators.scoring import RuleScorer
-from tidings.plans import sql
+from tidings.plans import sql, streams
 from tidings.plans.collection import published_articles
-from tidings.sources import lists
+from tidings.sources import lists, storage
 from tidings.sources.datasets import Catalog, Dataset
 from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import EARLIEST, LATEST, FolderTopic
@@ -30,6 +31,7 @@ from tidings.streaming.service import Collecting, Scoring
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
+WINDOW = ("window_start", "sentiment", "n_articles", "avg_score")
 FILES_ONLY = FetchPolicy(schemes=("file",))
 
 
@@ -189,12 +191,13 @@ def test_windows_close_once_and_late_messages_are_counted(spark, tmp_path, score
     def arrive(*instants):
         return inbox.process(*(message(0, {"collected_at": instant}) for instant in instants))
 
-    runs = [arrive(at(1), at(5, microseconds=-1), at(5), None), arrive(at(22))]
+    for run in (arrive(at(1), at(5, microseconds=-1), at(5), None), arrive(at(22))):
+        job.record_drops(run)
     assert rows_of(job.read(), "window_start", "n_articles") == [(START, 2), (at(5), 1)]
-    assert job.count_dropped(runs, inbox.dataset.read()) == 0
-    runs.append(arrive(at(2), at(3), at(11), at(25)))
+    assert job.count_dropped() == 0
+    job.record_drops(arrive(at(2), at(3), at(11), at(25)))
     assert rows_of(job.read(), "window_start", "n_articles") == [(START, 2), (at(5), 1), (at(10), 1)]
-    assert job.count_dropped(runs, inbox.dataset.read()) == 2
+    assert job.count_dropped() == 2
 
 
 def test_unique_articles_never_forget_and_set_aside_the_rest(spark, tmp_path):
@@ -345,8 +348,112 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
         ),
     }[name]
     dataset = catalog.dataset(table)
+    middle = dataset.read().agg(F.median(order_by)).first()[0]
     runs = replay_in_order(
-        dataset, order_by, lambda rows: job.start(*inputs(rows), CATCH_UP), dataset.size() // 3 + 1
+        dataset, order_by, F.col(order_by) > middle, lambda rows: job.start(*inputs(rows), CATCH_UP)
     )
     assert len(runs) >= 2
     assert_matches_sql(job.table.read(), sql.statement(name), folder)
+
+
+@pytest.mark.parametrize("last_step", ["written", "named", "half moved", "moved"])
+def test_a_publication_that_stops_midway_is_sent_and_archived_once(spark, tmp_path, scorer, monkeypatch, last_step):
+    topic, root = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path)
+    inbox = Inbox(spark, tmp_path / "in", schemas.SNAPSHOTS, Collector(spark, root, topic).start)
+    scoring_half, write_note = Scoring(spark, root, topic, scorer, EARLIEST), storage.write_note
+
+    def stop_at_note(spark, path, note=""):
+        if last_step == "written" or not note:
+            raise OSError("stopped")
+        write_note(spark, path, note)
+
+    def stop_moving(spark, source, target):
+        if last_step == "half moved":
+            file = max(Path(source).glob("part-*"), key=lambda one: one.stat().st_size)
+            Path(target).mkdir()
+            file.rename(Path(target, file.name))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(storage, "write_note", stop_at_note)
+        if last_step != "moved":
+            patch.setattr(storage, "move", stop_moving)
+        inbox.process(fetched(1, 0, feed(*(f"btc {n}" for n in range(9)))))
+    assert topic.read().isEmpty()
+    scoring_half.once()
+    inbox.resume()
+    scoring_half.once()
+    titles = [(f"btc {n}",) for n in range(9)]
+    assert rows_of(published_articles(topic), "title") == rows_of(scoring_half.archive.read(), "title") == titles
+
+
+def test_a_half_written_poll_is_not_collected(spark, tmp_path, monkeypatch):
+    (tmp_path / "feed").write_text(feed("btc a"))
+    feed_list = lists.feed_list(spark, [(tmp_path / "feed").as_uri()] * 2)
+    topic, poller = FolderTopic(spark, str(tmp_path / "topic")), Poller(spark, str(tmp_path), FILES_ONLY)
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="stopped"):
+        patch.setattr(storage, "write_note", lambda *arguments: int("stopped"))
+        poller.poll(feed_list)
+    assert list(Path(poller.output).rglob("*.parquet"))
+    finish(Collector(spark, str(tmp_path), topic).start(poller.stream(), CATCH_UP))
+    assert topic.read().isEmpty()
+
+
+def test_the_collector_parses_each_document_once(spark, tmp_path):
+    def observed(snapshots):
+        return feeds.parse_entries(snapshots.observe("read", F.count("body").alias("n")))
+
+    job = Collector(spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "topic")), reader=observed)
+    inbox = Inbox(spark, tmp_path / "in", schemas.SNAPSHOTS, job.start)
+    inbox.process(fetched(1, 0, feed("btc a")))
+    run = inbox.process(fetched(2, 0, feed("btc a", "btc b")))
+    assert run._jsq.explainInternal(False).count("CollectMetrics") == 1
+    assert run.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+
+def test_damaged_feeds_are_collected_as_the_forgiving_reader_sees_them(spark):
+    folder = data_dir("sf0.001")
+    entries = salvage.salvage_entries(Catalog(spark, folder).table("damaged_snapshots"))
+    expected = rows_of(articles.as_articles(articles.first_sightings(entries)))
+    assert rows_of(streams.collect_damaged_feeds(spark, folder)) == expected
+    assert expected and all(link == "" or link.startswith("http") for _, _, _, link, *_ in expected)
+
+
+def test_a_very_long_lexicon_scores_streams_as_it_does_tables(spark, tmp_path, lexicon, scorer):
+    filler = spark.range(100_001).select(F.concat(F.lit("w"), "id"), F.lit("word"), F.lit(1.0))
+    long_lexicon = lexicon.union(filler)
+    titles = ["not very good", "bad bad BAD!", "not very good", "", None, "w100000 w7"]
+    deliver(tmp_path / "topic", [message(n, {"id": str(n), "title": t}) for n, t in enumerate(titles)], schemas.MESSAGES)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    job = Scoring(spark, str(tmp_path), topic, RuleScorer(long_lexicon), EARLIEST)
+    job.once()
+    streamed = rows_of(job.archive.read())
+    assert streamed == rows_of(scoring.score_messages(topic.read(), job.scorer), *schemas.ARCHIVE_COLUMNS)
+    assert streamed[:5] == rows_of(scoring.score_messages(topic.read(), scorer), *schemas.ARCHIVE_COLUMNS)[:5]
+    assert streamed[5][3] == "BULLISH"
+    assert custom_scoring.word_balance(long_lexicon)()("good good bad") == 1 / 3
+
+
+def test_the_live_scorer_records_late_messages_for_each_batch(spark, tmp_path, scorer):
+    windows = WindowWriter(spark, str(tmp_path))
+    job = Scoring(spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "in")), scorer, EARLIEST, windows=windows)
+    for arrivals in ([(60, "good")], [(1, "good"), (2, "good"), (2, "bad"), (7, ""), (58, "bad")]):
+        values = [{"collected_at": at(minute), "title": title} for minute, title in arrivals]
+        deliver(tmp_path / "in", [message(0, value) for value in values], schemas.MESSAGES)
+        job.once()
+    assert rows_of(windows.dropped.read(), "n_dropped") == [(4,)]
+
+
+def test_windows_lose_no_message_but_those_that_came_too_late(spark):
+    folder = data_dir("sf0.01")
+    counted = {row[:2]: row[2:] for row in rows_of(streams.stream_sentiment_windows(spark, folder), *WINDOW)}
+    droppable = """
+        SELECT time_bucket(INTERVAL 5 MINUTE, collected_at), sentiment, count(*) FROM {{scored_messages}}
+        SEMI JOIN (SELECT * FROM {{late_messages}} WHERE droppable) USING (msg_partition, msg_offset) GROUP BY ALL
+    """
+    allowed = {row[:2]: row[2] for row in rows_of(run_sql(sql.expand(droppable), folder))}
+    for *key, n_articles, mean in rows_of(run_sql(sql.statement("closed_windows"), folder), *WINDOW):
+        n_counted, counted_mean = counted.pop(tuple(key), (0, None))
+        assert n_articles - allowed.get(tuple(key), 0) <= n_counted <= n_articles
+        assert n_counted < n_articles or counted_mean == pytest.approx(mean, abs=1e-9)
+    assert not counted

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings import schemas
+from tidings import schemas, settings
+from tidings.cli.options import READERS
 from tidings.functions.valence import Thresholds
 from tidings.jobs.archive import CleanArchive
 from tidings.jobs.publishing import publish_unsent
@@ -50,7 +51,7 @@ def score(given: Namespace) -> None:
     if given.once:
         scoring.once()
     else:
-        supervise(*scoring.starters(given.write_every, given.monitor_every))
+        supervise(*scoring.starters(given.write_every, given.monitor_every), report=scoring.report)
 
 
 def run(given: Namespace) -> None:
@@ -62,7 +63,7 @@ def run(given: Namespace) -> None:
         scoring.once()
     else:
         outputs = scoring.starters(given.write_every, given.monitor_every)
-        supervise(*outputs, *collecting.starters(given.poll_every))
+        supervise(*outputs, *collecting.starters(given.poll_every), report=scoring.report)
 
 
 def watch(given: Namespace) -> None:
@@ -175,14 +176,16 @@ def _selection(given: Namespace) -> Selection:
 def _feed_source(spark: SparkSession, given: Namespace) -> DataFrame | Dataset:
     if given.snapshots:
         return Dataset(spark, given.snapshots, schemas.SNAPSHOTS)
-    return lists.read_feed_list(spark, given.feeds) if given.feeds else lists.feed_list(spark, given.feed)
+    if given.feeds:
+        return lists.read_feed_list(spark, given.feeds)
+    return lists.feed_list(spark, given.feed or settings.STARTER_FEEDS)
 
 
 def _collecting(spark: SparkSession, given: Namespace) -> Collecting:
     schemes = (*FetchPolicy.schemes, "file") if given.allow_files else FetchPolicy.schemes
-    policy = FetchPolicy(timeout_seconds=given.timeout, schemes=schemes)
-    topic = open_topic(spark, given.topic)
-    return Collecting(spark, given.root, _feed_source(spark, given), topic, _selection(given), policy)
+    policy = FetchPolicy(timeout_seconds=given.timeout, max_bytes=given.max_bytes, schemes=schemes)
+    source, topic = _feed_source(spark, given), open_topic(spark, given.topic)
+    return Collecting(spark, given.root, source, topic, _selection(given), policy, READERS[given.reader])
 
 
 def _scoring(spark: SparkSession, given: Namespace, start: str) -> Scoring:

@@ -4,11 +4,14 @@ from argparse import ArgumentParser
 from datetime import timedelta
 
 from tidings import settings
+from tidings.operators import feeds, salvage
 from tidings.plans.registry import named_queries
 from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import EARLIEST, LATEST
 from tidings.streaming.watching import WATCHERS
 
+READERS = {"plain": feeds.parse_entries, "forgiving": salvage.salvage_entries}
+
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
@@ -61,12 +64,14 @@ def entries(parser: ArgumentParser) -> None:
 
 def collector(parser: ArgumentParser) -> None:
     """What to poll and what to publish."""
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--feed", action="append", metavar="URL", help="a feed to poll; may be repeated")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--feed", action="append", metavar="URL", help="a feed (default: a starter list)")
     source.add_argument("--feeds", metavar="PATH", help="a feed list: Parquet, or .txt with one URL a line")
     source.add_argument("--snapshots", metavar="PATH", help="already fetched documents, instead of polling")
     selection(parser)
     parser.add_argument("--timeout", type=float, default=FetchPolicy.timeout_seconds, metavar="SECONDS")
+    parser.add_argument("--max-bytes", type=int, metavar="N", help="fail a fetch that is larger (default: none)")
+    parser.add_argument("--reader", choices=READERS, default="plain", help="forgiving also repairs and cleans")
     parser.add_argument("--allow-files", action="store_true", help="let feeds have file:// addresses")
     _add_duration(parser, "--poll-every", settings.POLL_EVERY, "time between polls")
 

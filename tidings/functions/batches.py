@@ -1,0 +1,23 @@
+"""Bring the rows of a key together within one micro-batch of a stream, without keeping state."""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# A batch is cut into this many groups for each shuffle partition, to keep each group small.
+_GROUPS_PER_PARTITION = 16
+
+
+def regrouped(
+    rows: DataFrame, key: str, transform: Callable[[pa.Table], pa.Table], layout: StructType
+) -> DataFrame:
+    """Apply ``transform`` to groups of a batch's rows, each of which holds many whole keys."""
+    n_groups = _GROUPS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout = layout.toNullable()
+    schema = to_arrow_schema(layout)
+    groups = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_groups)))
+    return groups.applyInArrow(lambda group: transform(group).cast(schema), layout)

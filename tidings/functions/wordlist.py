@@ -2,16 +2,23 @@
 
 import json
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import text
+from tidings.functions.batches import regrouped
 
 # The most entries that travel to the executors inside the query plan.
 INLINE_LIMIT = 100_000
 
 _WORDS_PER_BUCKET = 2
 
+# A stream has no adaptive handling of skew, so a common word is spread over this many join keys.
+_SALTS = 8
+
 
 def lookup(buckets: Column, word: Column) -> Column:
     """The entry for ``word`` in buckets from :meth:`WordList.reach`, or null if it has none."""
@@ -49,7 +56,7 @@ class WordList:
         if self._literal is not None:
             return rows, self._literal
         if rows.isStreaming:
-            raise ValueError("the word list is too long for a stream; apply it in foreachBatch")
+            return self._joined_to_stream(rows, words), F.array(F.map_from_entries("_entries"))
         keyed = rows.withColumn("_words", text.digest(F.array_join(words, " ")))
         found = (
             keyed.select("_words", F.explode(words).alias("word"))
@@ -60,3 +67,29 @@ class WordList:
         )
         joined = keyed.join(found, "_words", "left").select(*rows.columns, "_entries")
         return joined, F.array("_entries")
+
+    def _joined_to_stream(self, rows: DataFrame, words: Column) -> DataFrame:
+        """Add each row's ``_entries``. An aggregation would keep state, so Arrow regroups each batch."""
+
+        def regroup(records: pa.Table) -> pa.Table:
+            own, found = (records.filter(records[name].is_valid()) for name in ("row", "found"))
+            owners = pc.index_in(found["_id"], own["_id"].combine_chunks()).to_numpy()
+            offsets = np.append(0, np.bincount(owners, minlength=len(own)).cumsum()).astype(np.int32)
+            entries = found["found"].take(np.argsort(owners)).combine_chunks()
+            return pa.table({"row": own["row"], "_entries": pa.ListArray.from_arrays(offsets, entries)})
+
+        # The row travels as one more record, under its id as a word that nothing shares.
+        listed = F.posexplode(F.concat(F.array("_id"), F.array_distinct(words))).alias("_at", "_word")
+        records = rows.withColumn("_id", F.uuid()).select("*", listed)
+        records = records.select(
+            "_id",
+            F.when(F.col("_at") == 0, F.struct(*rows.columns)).alias("row"),
+            F.col("_word").alias("word"),
+            F.pmod(F.hash("_id"), F.lit(_SALTS)).alias("salt"),
+        )
+        salted = self._table.select(
+            "word", F.struct("word", "entry").alias("found"), F.explode(F.lit(list(range(_SALTS)))).alias("salt")
+        )
+        joined = records.join(salted, ["word", "salt"], "left").dropna(how="all", subset=["row", "found"])
+        layout = joined.select("row", F.array("found").alias("_entries")).schema
+        return regrouped(joined.drop("word", "salt"), "_id", regroup, layout).select("row.*", "_entries")

@@ -7,14 +7,15 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import text
 from tidings.functions.valence import WORD, Thresholds
-from tidings.functions.wordlist import INLINE_LIMIT
 from tidings.operators.scoring import with_verdict
+from tidings.sources.storage import materialize
 
 # The executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,15 +69,23 @@ def vader() -> TextScorer:
     return lambda content: analyzer.polarity_scores(content)["compound"]
 
 
-def word_balance(lexicon: DataFrame, max_words: int = INLINE_LIMIT) -> ScorerSetup:
-    """A small example scorer: (positive words - negative words) / both. It raises without any."""
-    words = lexicon.filter(F.col("kind") == WORD).select("token", F.signum("value"))
-    signs = dict(words.limit(max_words + 1).collect())
-    if len(signs) > max_words:
-        raise ValueError(f"over {max_words} words to send to every task; use RuleScorer instead")
+def word_balance(lexicon: DataFrame) -> ScorerSetup:
+    """A small example scorer: (positive words - negative words) / both. It raises without any.
 
-    def balance(content: str) -> float:
-        found = [signs[word] for word in re.findall("[a-z]+", content.lower()) if word in signs]
-        return sum(found) / len(found)
+    The words are stored in the shared folder, from where the setup loads them on each executor.
+    """
+    words = lexicon.filter(F.col("kind") == WORD).select("token", F.signum("value").alias("sign"))
+    files = materialize(words).inputFiles()
+
+    def setup() -> TextScorer:
+        signs = {}
+        for file in files:
+            signs.update(zip(*pq.read_table(file).to_pydict().values()))
+
+        def balance(content: str) -> float:
+            found = [signs[word] for word in re.findall("[a-z]+", content.lower()) if word in signs]
+            return sum(found) / len(found)
+
+        return balance
 
-    return lambda: balance
+    return setup

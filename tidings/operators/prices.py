@@ -85,6 +85,49 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
     return closes.select("symbol", "hour", (F.col("close") / previous - 1).alias("price_return")).dropna()
 
 
+def backtest(hourly: DataFrame, aliases: DataFrame, ticks: DataFrame, fee: float = 0.001) -> DataFrame:
+    """Trade each coin at every hour's first price on the majority of the hour before, with a constant stake.
+
+    A position is held until the coin's next hour with a tick, and each change of it costs ``fee`` per
+    unit. ``equity`` starts from 1, as does ``hold_equity``, that of buying once. No row looks ahead.
+    Ticks are first reduced to hours, so the windows over a coin grow with time but not with volume.
+    """
+    opens = (
+        valid_ticks(ticks)
+        .groupBy("symbol", times.floor_to("tick_time", times.HOUR).alias("hour_start"))
+        .agg(F.min_by("price", tick_order()).alias("open_price"))
+        .join(aliases, "symbol", "left_semi")
+    )
+    signals = hourly.select(
+        "symbol",
+        times.shift("hour_start", times.HOUR).alias("hour_start"),
+        F.signum(F.col("n_bullish") - F.col("n_bearish")).cast("int").alias("position"),
+    )
+    in_time = Window.partitionBy("symbol").orderBy("hour_start")
+    price, held = F.col("open_price"), F.lag("position", default=0).over(in_time)
+    move = F.coalesce(price / F.lag(price).over(in_time) - 1, F.lit(0.0))
+    return (
+        opens.join(signals, ["symbol", "hour_start"], "left")
+        .fillna(0, "position")
+        .withColumn("net_return", held * move - fee * F.abs(F.col("position") - held))
+        .withColumn("equity", 1 + F.sum("net_return").over(in_time))
+        .withColumn("hold_equity", price / F.first(price).over(in_time))
+    )
+
+
+def backtest_summary(trades: DataFrame) -> DataFrame:
+    """For each coin of a :func:`backtest`: its final equity beside that of holding it, and its worst fall."""
+    in_time = Window.partitionBy("symbol").orderBy("hour_start")
+    fall = F.greatest(F.max("equity").over(in_time), F.lit(1.0)) - F.col("equity")
+    is_trade = F.col("position") != F.lag("position", default=0).over(in_time)
+    return trades.withColumns({"fall": fall, "is_trade": is_trade}).groupBy("symbol").agg(
+        F.count_if("is_trade").alias("n_trades"),
+        F.max_by("equity", "hour_start").alias("final_equity"),
+        F.max_by("hold_equity", "hour_start").alias("final_hold_equity"),
+        F.max("fall").alias("max_drawdown"),
+    )
+
+
 def lead_lag(hourly: DataFrame, returns: DataFrame, max_lag_hours: int = 6) -> DataFrame:
     """Per coin and lag, the correlation of hourly sentiment with the return that many hours later."""
     lagged = hourly.withColumn(

@@ -1,10 +1,15 @@
 """Queries about single coins and their prices."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import coins, prices
+from tidings.sources import storage, tables
 from tidings.sources.datasets import Catalog
 
+log = logging.getLogger(__name__)
+
 
 def coin_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's hourly sentiment, from the headlines that name it."""
@@ -45,3 +50,22 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each coin's hourly sentiment with its returns up to six hours either side."""
     returns = prices.hourly_returns(Catalog(spark, data_dir).table("price_ticks"))
     return prices.lead_lag(coin_sentiment(spark, data_dir), returns)
+
+
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = Catalog(spark, data_dir)
+    hourly = coin_sentiment(spark, data_dir)
+    return prices.backtest(hourly, catalog.table("coin_aliases"), catalog.table("price_ticks"))
+
+
+def backtest_sentiment_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, what trading each coin on its news would have earned after fees, beside holding it."""
+    trades, report = storage.materialize(_trades(spark, data_dir)), storage.new_folder(spark, "backtest")
+    tables.save(prices.backtest_summary(trades), report)
+    log.info("each coin's final equity, beside that of holding it, is in %s", report)
+    return trades
+
+
+def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin, the trades, final equity and worst fall of trading on its news, beside holding it."""
+    return prices.backtest_summary(_trades(spark, data_dir))

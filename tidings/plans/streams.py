@@ -1,18 +1,24 @@
-"""Streaming jobs, run over the stored tables until they have caught up."""
+"""Streaming jobs, run over the stored tables until they have caught up.
+
+Jobs that depend on the order of arrival get a day of their input per batch, or a week of the archive.
+"""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tidings.operators import coins, messages, scoring
+from tidings.functions import times
+from tidings.operators import coins, feeds, messages, salvage, scoring
 from tidings.plans.collection import published_articles
 from tidings.plans.sentiment import rule_scorer
 from tidings.sources import storage
 from tidings.sources.datasets import Catalog, backlog_batch_bytes
 from tidings.sources.topics import EARLIEST, FolderTopic
 from tidings.streaming import dashboards, signals
-from tidings.streaming.collector import Collector, FirstSightings
+from tidings.streaming.collector import Collector, FirstSightings, Reader
 from tidings.streaming.job import CATCH_UP, finish
 from tidings.streaming.replay import replay_in_order
 from tidings.streaming.scorer import Monitor, UniqueArticles, WindowWriter
@@ -20,6 +26,8 @@ from tidings.streaming.service import Scoring
 
 log = logging.getLogger(__name__)
 
+_Start = Callable[[DataFrame], StreamingQuery]
+
 
 def _stored_topic(catalog: Catalog) -> FolderTopic:
     return FolderTopic(catalog.spark, catalog.dataset("news_messages").path)
@@ -33,10 +41,21 @@ def _archived_mentions(catalog: Catalog) -> DataFrame:
     return coins.mentions(catalog.stream("sentiment_archive"), catalog.table("coin_aliases"))
 
 
-def _collect(catalog: Catalog, root: str) -> FolderTopic:
+def _replay_polls(catalog: Catalog, name: str, start: _Start) -> None:
+    replay_in_order(catalog.dataset(name), "poll_id", times.slot_of("fetched_at", times.DAY), start)
+
+
+def _replay_topic(catalog: Catalog, start: _Start) -> list[StreamingQuery]:
+    stored = catalog.dataset("news_messages")
+    return replay_in_order(stored, "msg_time", times.slot_of("msg_time", times.DAY), start)
+
+
+def _collect(
+    catalog: Catalog, root: str, name: str = "feed_snapshots", reader: Reader = feeds.parse_entries
+) -> FolderTopic:
     topic = FolderTopic(catalog.spark, storage.under(root, "topic"))
-    collector = Collector(catalog.spark, root, topic)
-    replay_in_order(catalog.dataset("feed_snapshots"), "poll_id", partial(collector.start, every=CATCH_UP))
+    collector = Collector(catalog.spark, root, topic, reader=reader)
+    _replay_polls(catalog, name, partial(collector.start, every=CATCH_UP))
     return topic
 
 
@@ -45,6 +64,12 @@ def collect_feeds_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_articles(_collect(Catalog(spark, data_dir), storage.new_folder(spark, "collector")))
 
 
+def collect_damaged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream damaged and unsafe documents through the forgiving reader, and return the articles sent."""
+    catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "collector")
+    return published_articles(_collect(catalog, root, "damaged_snapshots", salvage.salvage_entries))
+
+
 def score_topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the scorer and return the archive that it wrote."""
     catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "scorer")
@@ -74,11 +99,10 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows that close while the topic streams by with ten minutes of grace."""
     catalog = Catalog(spark, data_dir)
     job = WindowWriter(spark, storage.new_folder(spark, "windows"))
-    stored, scorer = catalog.dataset("news_messages"), rule_scorer(catalog)
-    runs = replay_in_order(
-        stored, "msg_time", lambda raw: job.start(scoring.score_messages(raw, scorer), CATCH_UP)
-    )
-    log.info("messages dropped as late: %d", job.count_dropped(runs, stored.read()))
+    scorer = rule_scorer(catalog)
+    for run in _replay_topic(catalog, lambda raw: job.start(scoring.score_messages(raw, scorer), CATCH_UP)):
+        job.record_drops(run)
+    log.info("messages dropped as late: %d", job.count_dropped())
     return job.read()
 
 
@@ -87,15 +111,14 @@ def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     job = FirstSightings(spark, storage.new_folder(spark, "sightings"))
     start = partial(job.start, sent_ids=catalog.dataset("published_ids").stream(), every=CATCH_UP)
-    replay_in_order(catalog.dataset("feed_entries"), "poll_id", start)
+    _replay_polls(catalog, "feed_entries", start)
     return job.table.read()
 
 
 def stream_unique_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without retries and resent articles."""
     job = UniqueArticles(spark, storage.new_folder(spark, "unique"))
-    stored = Catalog(spark, data_dir).dataset("news_messages")
-    replay_in_order(stored, "msg_time", partial(job.start, every=CATCH_UP))
+    _replay_topic(Catalog(spark, data_dir), partial(job.start, every=CATCH_UP))
     return job.table.read()
 
 
@@ -149,8 +172,7 @@ def stream_bearish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a feed sent nothing to the topic for over fifteen minutes."""
     job = signals.SilentSources(spark, storage.new_folder(spark, "silences"))
-    stored = Catalog(spark, data_dir).dataset("news_messages")
-    replay_in_order(stored, "msg_time", partial(job.start, every=CATCH_UP))
+    _replay_topic(Catalog(spark, data_dir), partial(job.start, every=CATCH_UP))
     return job.table.read()
 
 
@@ -159,5 +181,6 @@ def stream_sentiment_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     job = signals.SentimentFlips(spark, storage.new_folder(spark, "flips"))
     stored, aliases = catalog.dataset("sentiment_archive"), catalog.table("coin_aliases")
-    replay_in_order(stored, "collected_at", lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP))
+    week = times.slot_of("collected_at", 7 * times.DAY)
+    replay_in_order(stored, "collected_at", week, lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP))
     return job.table.read()

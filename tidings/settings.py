@@ -2,6 +2,14 @@
 
 from datetime import timedelta
 
+# Public news feeds about crypto markets, polled when no others are named.
+STARTER_FEEDS = (
+    "https://www.coindesk.com/arc/outboundfeeds/rss/",
+    "https://cointelegraph.com/rss",
+    "https://decrypt.co/feed",
+    "https://bitcoinmagazine.com/feed",
+)
+
 # An article is about crypto markets if its text contains one of these, even inside a word.
 KEYWORDS = (
     "bitcoin", "btc", "ethereum", "eth", "crypto", "blockchain", "defi", "nft", "altcoin",

@@ -23,6 +23,8 @@ from tidings.streaming.job import Cadence, StreamJob, commit_batch, computed_onc
 
 log = logging.getLogger(__name__)
 
+Reader = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Poller(StreamJob):
@@ -44,7 +46,7 @@ class Poller(StreamJob):
         return self._table(schemas.SNAPSHOTS)
 
     def stream(self) -> DataFrame:
-        """The stored polls as a stream."""
+        """The stored polls as a stream. A poll appears all at once, and no batch limit may split it."""
         storage.make_folder(self.spark, self.output)
         return Dataset(self.spark, self.output, schemas.SNAPSHOTS).stream()
 
@@ -85,11 +87,13 @@ class Poller(StreamJob):
 class Collector(StreamJob):
     """Turns a stream of feed documents into one topic message per new relevant article.
 
-    The seen ids are Spark state. They advance only with a batch whose messages were all sent.
+    ``reader`` takes documents to entries; ``salvage.salvage_entries`` is the forgiving one. The seen
+    ids are Spark state. They advance only with a batch whose messages were all sent.
     """
 
     topic: Topic
     selection: Selection = Selection()
+    reader: Reader = feeds.parse_entries
 
     name = "collector"
 
@@ -99,18 +103,19 @@ class Collector(StreamJob):
 
     def start(self, snapshots: DataFrame, every: Cadence = settings.POLL_EVERY) -> StreamingQuery:
         """Start on documents that arrive as whole polls, in order."""
-        sightings = articles.candidates(feeds.parse_entries(snapshots), self.selection)
+        sightings = articles.candidates(self.reader(snapshots), self.selection)
+        new = dedup.first_arrivals(sightings, F.col("id"), schemas.POSITION)
         # Rows without an id announce each poll, so that one without news is reported as well.
-        announced = sightings.unionByName(snapshots.select("poll_id"), allowMissingColumns=True)
+        announced = new.unionByName(snapshots.select("poll_id"), allowMissingColumns=True)
         with state_on_disk(self.spark):
-            return self._start_batches(dedup.with_tallies(announced), self._publish, every)
+            return self._start_batches(announced, self._publish, every)
 
     def poll_counts(self) -> DataFrame:
         """The number of articles published from each poll, zero included."""
         return self._report.read().groupBy("poll_id").agg(F.sum("n_published").alias("n_published"))
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(dedup.first_arrivals(batch, schemas.POSITION)) as arrivals:
+        with computed_once(batch) as arrivals:
             new = articles.as_articles(arrivals.dropna(subset="id"))
             self.topic.publish(messages.encode(new), batch_id)
             counts = arrivals.groupBy("poll_id").agg(F.count("id").alias("n_published"))
@@ -141,9 +146,13 @@ class FirstSightings(StreamJob):
     ) -> StreamingQuery:
         """Start on whole polls in order. ``sent_ids`` is a stream too, so it is read only once."""
         relevant = self.selection.relevant(entries).select(*self.table.columns)
+        # A sent id comes before any sighting of it, and is dropped once it has claimed the id.
+        sent = sent_ids.select("id", F.lit(False).alias("is_sighting")).dropna()
+        claims = relevant.withColumn("is_sighting", F.lit(True)).unionByName(sent, allowMissingColumns=True)
+        firsts = dedup.first_arrivals(claims, F.col("id"), ["is_sighting", *schemas.POSITION])
 
         def append_new(batch: DataFrame, batch_id: int) -> None:
-            commit_batch(self.table, dedup.first_arrivals(batch, schemas.POSITION), batch_id)
+            commit_batch(self.table, batch.filter("is_sighting").drop("is_sighting"), batch_id)
 
         with state_on_disk(self.spark):
-            return self._start_batches(dedup.with_tallies(relevant, sent_ids), append_new, every)
+            return self._start_batches(firsts, append_new, every)

@@ -2,43 +2,36 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "_times_seen"
+from tidings.functions.batches import regrouped
 
 
-def with_tallies(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """The stream together with running counts of its ids, as input for :func:`first_arrivals`.
+def first_arrivals(rows: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:
+    """Of a stream, the first row in ``order`` of each non-null ``key``, in the batch that first has it.
 
-    Spark's own ``dropDuplicates`` keeps an arbitrary row of a batch and sends all copies of an id
-    to one task. A count is combined before the shuffle, and its state holds only id and number.
-    The ids of the stream ``seen`` are counted too, so they are never new.
+    Spark's ``dropDuplicates`` alone keeps an arbitrary row of a batch and sends all copies of a key
+    to one task. So each batch is first reduced to one row per key, before and after a shuffle. The
+    input is computed once, and a key's state is written once, however often it recurs.
     """
-    ids = rows.select("id") if seen is None else rows.select("id").union(seen.select("id"))
-    tallies = ids.dropna().groupBy("id").agg(F.count("*").alias(_TOTAL))
-    return rows.unionByName(tallies, allowMissingColumns=True)
+    sort_keys = [(name, "ascending") for name in order]
 
+    def firsts(table: pa.Table) -> pa.Table:
+        ranked = pc.sort_indices(table, sort_keys)
+        codes = pc.dictionary_encode(table["_key"].take(ranked).combine_chunks()).indices.to_numpy()
+        return table.take(ranked.take(np.unique(codes, return_index=True)[1]))
 
-def first_arrivals(batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """From a batch of :func:`with_tallies`, the first row in ``order`` of each id that is new.
+    def firsts_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from firsts(pa.Table.from_batches([batch])).to_batches()
 
-    An id is new if the batch holds all the rows that it has ever had. Rows without an id are
-    passed on, once for each value of ``order``.
-    """
-    columns = batch.drop(_TOTAL).columns
-    is_row = F.col(_TOTAL).isNull()
-    position = F.struct(*order)
-    return (
-        batch.groupBy("id", F.when(F.col("id").isNull(), position))
-        .agg(
-            F.min_by(F.struct(*columns), F.when(is_row, position)).alias("first"),
-            (F.count_if(is_row) == F.max(_TOTAL)).alias("is_new"),
-        )
-        .filter(F.col("id").isNull() | F.col("is_new"))
-        .select("first.*")
-    )
+    keyed = rows.withColumn("_key", key)
+    reduced = regrouped(keyed.mapInArrow(firsts_of_each, keyed.schema), "_key", firsts, keyed.schema)
+    return reduced.dropDuplicates(["_key"]).drop("_key")
 
 
 def distinct_rows(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,10 @@ CATCH_UP = None
 Cadence = timedelta | None
 BatchHandler = Callable[[DataFrame, int], None]
 Starter = Callable[[], StreamingQuery]
+Reporter = Callable[[StreamingQuery], None]
+
+# Spark keeps the progress of the latest hundred batches, so a look this often misses none.
+_REPORT_SECONDS = 10
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -137,11 +142,14 @@ def _stop_requests() -> Iterator[list[int]]:
             signal.signal(number, handler or signal.SIG_DFL)
 
 
-def supervise(*starters: Starter, until_all_end: bool = False) -> list[StreamingQuery]:
+def supervise(
+    *starters: Starter, until_all_end: bool = False, report: Reporter = lambda query: None
+) -> list[StreamingQuery]:
     """Start queries and run them together until one ends or fails, or the process is told to stop.
 
     All of them are then stopped, and a failure is raised. Queries that are only catching up are
     meant to end; ``until_all_end`` waits for the last of them, and raises if it is interrupted.
+    ``report`` is shown each query every few seconds, and once more after it has stopped.
     """
     queries: list[StreamingQuery] = []
     keeps_running = any if until_all_end else all
@@ -149,15 +157,22 @@ def supervise(*starters: Starter, until_all_end: bool = False) -> list[Streaming
         try:
             for start in starters:
                 queries.append(start())
+            report_at = time.monotonic() + _REPORT_SECONDS
             while not interrupts and keeps_running(query.isActive for query in queries):
                 for query in queries:
                     query.awaitTermination(0.05)
+                if time.monotonic() > report_at:
+                    for query in queries:
+                        report(query)
+                    report_at = time.monotonic() + _REPORT_SECONDS
             for query in queries:
                 if (failure := query.exception()) is not None:
                     raise failure
         finally:
             for query in queries:
                 query.stop()
+    for query in queries:
+        report(query)
     if interrupts:
         log.info("interrupted; stopped %d streaming queries", len(queries))
         if until_all_end:

@@ -4,53 +4,45 @@ import math
 from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.sources import storage
-from tidings.sources.datasets import Dataset, backlog_batch_bytes
+from tidings.sources.datasets import Dataset
 from tidings.streaming.job import finish
 
 
 def replay_in_order(
-    dataset: Dataset,
-    order_by: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    batch_bytes: int | None = None,
+    dataset: Dataset, order_by: str, period: Column, start: Callable[[DataFrame], StreamingQuery]
 ) -> list[StreamingQuery]:
     """Run a job over the dataset, never showing it a row before one with a lower ``order_by``.
 
-    ``start`` starts the job on a stream, from its checkpoint, until it has caught up. A dataset
-    that fits one micro-batch is streamed where it lies. A larger one is cut into slices that are
-    delivered one by one; rows with equal ``order_by`` stay together. Returns the finished runs.
+    A batch begins at the least ``order_by`` of each ``period``, such as the day of arrival, so the
+    batches depend on the rows alone, and rows with equal ``order_by`` stay together. ``start`` starts
+    the job on a stream, from its checkpoint, until it has caught up. Returns the finished runs.
     """
-    n_slices = math.ceil(dataset.size() / (batch_bytes or backlog_batch_bytes(dataset.spark)))
-    if n_slices <= 1:
-        return [_catch_up(dataset, start)]
     spark = dataset.spark
     folder = storage.new_folder(spark, "replay")
     waiting, inbox = storage.under(folder, "waiting"), storage.under(folder, "inbox")
-    _sliced(dataset.read(), order_by, n_slices).write.partitionBy("slice").parquet(waiting)
+    sliced = _sliced(dataset.spread(dataset.read()), order_by, period)
+    sliced.write.partitionBy("slice").parquet(waiting)
     storage.make_folder(spark, inbox)
     delivered = Dataset(spark, inbox, dataset.schema)
     runs = []
     for number, path in enumerate(storage.find(spark, waiting, "slice=*")):
         storage.move(spark, path, storage.under(inbox, str(number)))
-        runs.append(_catch_up(delivered, start))
-    return runs or [_catch_up(delivered, start)]
-
-
-def _catch_up(dataset: Dataset, start: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
-    return finish(start(dataset.spread(dataset.stream())))
-
-
-def _sliced(rows: DataFrame, order_by: str, n_slices: int) -> DataFrame:
-    """Add ``slice``, a label that sorts like ``order_by`` and parts the rows about evenly."""
-    ranked = rows.withColumn("_rank", F.coalesce(F.col(order_by).cast("double"), F.lit(-math.inf)))
-    shares = [at / n_slices for at in range(1, n_slices)]
-    cuts = ranked.approxQuantile("_rank", shares, 0.1 / n_slices)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    numbered = Bucketizer(splits=splits, inputCol="_rank", outputCol="_slice").transform(ranked)
+        runs.append(finish(start(delivered.stream())))
+    return runs or [finish(start(delivered.stream()))]
+
+
+def _sliced(rows: DataFrame, order_by: str, period: Column) -> DataFrame:
+    """Add ``slice``, a label that sorts like ``order_by``. Rows without one join the first slice."""
+    ranked = rows.withColumn("_rank", F.col(order_by).cast("double"))
+    firsts = ranked.dropna(subset="_rank").groupBy(period).agg(F.min("_rank").alias("first")).collect()
+    cuts = sorted({row.first for row in firsts})[1:]
+    if not cuts:
+        return rows.withColumn("slice", F.lit("0"))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_rank", outputCol="_slice")
     label = F.format_string("%08d", F.col("_slice").cast("int"))
-    return numbered.select(*rows.columns, label.alias("slice"))
+    return bucketizer.transform(ranked.fillna(-math.inf, "_rank")).select(*rows.columns, label.alias("slice"))

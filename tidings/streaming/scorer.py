@@ -1,6 +1,7 @@
 """The scoring half of the service: from the article topic to archive, monitor and time series."""
 
-from collections.abc import Iterable
+import json
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,6 +16,11 @@ from tidings.sources.tables import Table
 from tidings.streaming import dedup
 from tidings.streaming.job import Cadence, StreamJob, computed_once, state_on_disk
 
+log = logging.getLogger(__name__)
+
+# The sizes of up to this many groups of window and label, a year's worth, are counted exactly per batch.
+_GROUPS_PER_BATCH = 400_000
+
 # Rows of each batch that the monitor prints.
 CONSOLE_ROWS = 20
 
@@ -68,7 +74,7 @@ class Monitor(StreamJob):
 class WindowWriter(StreamJob):
     """Appends each window of the sentiment time series once ``lateness`` has passed after it.
 
-    State is kept only for open windows. A message for a closed window is dropped.
+    State is kept only for open windows. A message for a closed window is dropped, and counted.
     """
 
     window: timedelta = settings.WINDOW
@@ -76,29 +82,46 @@ class WindowWriter(StreamJob):
 
     name = "windows"
 
+    @property
+    def dropped(self) -> Table:
+        """For each batch that dropped messages as late, how many."""
+        return self._table("batch_id bigint, n_dropped bigint", suffix="_dropped")
+
     def start(self, scored: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
         """Start on a stream of scored messages."""
+        label = F.array_position(F.lit(list(settings.LABELS)), F.col("sentiment"))
+        group = times.slot_of("collected_at", self.window) * (len(settings.LABELS) + 1) + label
+        sizes = F.call_function("approx_top_k", group, F.lit(_GROUPS_PER_BATCH), F.lit(_GROUPS_PER_BATCH))
         narrow = scored.select("collected_at", "sentiment", "sentiment_score")
-        watched = narrow.withWatermark("collected_at", times.interval(self.lateness))
+        observed = narrow.observe(self.name, F.to_json(sizes).alias("sizes"))
+        watched = observed.withWatermark("collected_at", times.interval(self.lateness))
         return self._start_files(timeseries.window_sentiment(watched, self.window), every)
 
     def read(self) -> DataFrame:
         """The closed windows."""
         return self.spark.read.schema(schemas.WINDOWS).parquet(self.output)
 
-    def count_dropped(self, runs: Iterable[StreamingQuery], raw: DataFrame) -> int:
-        """How many messages the finished runs dropped as late, given all that they read.
+    def record_drops(self, query: StreamingQuery) -> None:
+        """Add the query's latest batches to ``dropped``. Other queries are ignored.
 
-        Spark reports drops only after merging a batch's rows by window and label. If it reports
-        any, the messages of the closed windows are therefore counted and compared with the output.
+        Spark reports how many groups of window and label it dropped, not how many messages. Those
+        are the batch's earliest groups, whose sizes the query observes.
         """
-        progress = [step for run in runs for step in run.recentProgress]
-        if not any(state.numRowsDroppedByWatermark for step in progress for state in step.stateOperators):
-            return 0
-        watermark = F.lit(progress[-1].eventTime["watermark"]).cast("timestamp")
-        window_end = times.shift(times.floor_to("collected_at", self.window), self.window)
-        n_due = messages.decode(raw, ["collected_at"]).filter(window_end <= watermark).count()
-        return n_due - (self.read().agg(F.sum("n_articles")).first()[0] or 0)
+        for step in query.recentProgress:
+            n_groups = sum(state.numRowsDroppedByWatermark for state in step.stateOperators)
+            if n_groups and self.name in step.observedMetrics and step.batchId >= self.dropped.next_number():
+                groups = json.loads(step.observedMetrics[self.name].sizes)
+                timed = sorted((group["item"], group["count"]) for group in groups if "item" in group)
+                self._record(step.batchId, sum(count for _, count in timed[:n_groups]))
+
+    def _record(self, batch_id: int, n_dropped: int) -> None:
+        log.warning("batch %d dropped %d messages as late", batch_id, n_dropped)
+        row = self.spark.range(batch_id, batch_id + 1, 1, 1).select("id", F.lit(n_dropped).cast("long"))
+        self.dropped.append(row.toDF(*self.dropped.columns), batch_id)
+
+    def count_dropped(self) -> int:
+        """How many messages have been recorded as dropped."""
+        return self.dropped.read().agg(F.sum("n_dropped")).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -124,11 +147,14 @@ class UniqueArticles(StreamJob):
         """Start on topic messages that arrive in order of ``msg_time``."""
         rejected_value = F.when(F.col("id").isNull(), F.col("msg_value")).alias("msg_value")
         decoded = messages.decode(raw).select(*self.table.columns, "msg_time", rejected_value)
+        # A message without an id is a key of its own.
+        key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat_ws(" ", F.lit("at"), *schemas.ADDRESS))
+        firsts = dedup.first_arrivals(decoded, key, ["msg_time", *schemas.ADDRESS])
         with state_on_disk(self.spark):
-            return self._start_batches(dedup.with_tallies(decoded), self._route, every)
+            return self._start_batches(firsts, self._route, every)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(dedup.first_arrivals(batch, ["msg_time", *schemas.ADDRESS])) as arrivals:
+        with computed_once(batch) as arrivals:
             has_id = F.col("id").isNotNull()
             self.table.append(arrivals.filter(has_id).select(*self.table.columns), batch_id)
             self.set_aside.append(arrivals.filter(~has_id).select(*self.set_aside.columns), batch_id)

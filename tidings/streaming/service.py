@@ -5,16 +5,17 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidings import settings
-from tidings.operators import scoring
+from tidings.operators import feeds, scoring
 from tidings.operators.articles import Selection
 from tidings.operators.scoring import Scorer
 from tidings.sources import storage
-from tidings.sources.datasets import Dataset
+from tidings.sources.datasets import Dataset, backlog_batch_bytes
 from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import LATEST, Topic
-from tidings.streaming.collector import Collector, Poller
+from tidings.streaming.collector import Collector, Poller, Reader
 from tidings.streaming.job import CATCH_UP, Cadence, Starter, finish, supervise
 from tidings.streaming.scorer import ArchiveWriter, Monitor, WindowWriter
 
@@ -26,7 +27,8 @@ _HANDOVER = timedelta(seconds=2)
 class Collecting:
     """Everything that feeds ``topic``: a collector and, for a feed list, the poller in front of it.
 
-    ``source`` is the feed list, or a dataset of documents that something else fetches.
+    ``source`` is the feed list, or a dataset of documents that something else fetches and
+    delivers as files of whole polls. A backlog of those is worked off in batches of limited size.
     """
 
     spark: SparkSession
@@ -35,16 +37,17 @@ class Collecting:
     topic: Topic
     selection: Selection = Selection()
     policy: FetchPolicy = FetchPolicy()
+    reader: Reader = feeds.parse_entries
 
     @property
     def collector(self) -> Collector:
         """The job that publishes."""
-        return Collector(self.spark, self.root, self.topic, self.selection)
+        return Collector(self.spark, self.root, self.topic, self.selection, self.reader)
 
     def starters(self, every: timedelta = settings.POLL_EVERY) -> list[Starter]:
         """The jobs, for :func:`supervise`. A poll is collected as soon as it is stored."""
         if isinstance(self.source, Dataset):
-            return [partial(self.collector.start, self.source.stream(), every)]
+            return [partial(self.collector.start, self.source.stream(backlog_batch_bytes(self.spark)), every)]
         poller = Poller(self.spark, self.root, self.policy)
         collect = partial(self.collector.start, poller.stream(), min(every, _HANDOVER))
         return [partial(poller.start, self.source, every), collect]
@@ -52,7 +55,7 @@ class Collecting:
     def once(self) -> None:
         """Poll once, if there are feeds to poll, and publish what is new."""
         if isinstance(self.source, Dataset):
-            documents = self.source.stream()
+            documents = self.source.stream(backlog_batch_bytes(self.spark))
         else:
             poller = Poller(self.spark, self.root, self.policy)
             poller.poll(self.source)
@@ -95,6 +98,11 @@ class Scoring:
         outputs = [(self.archive, write_every), (self.monitor, monitor_every), (self.windows, write_every)]
         return [partial(job.start, scored, every) for job, every in outputs if job is not None]
 
+    def report(self, query: StreamingQuery) -> None:
+        """Record the messages that the windows dropped as late, for :func:`supervise`."""
+        if self.windows is not None:
+            self.windows.record_drops(query)
+
     def once(self) -> None:
         """Let all outputs catch up with the topic."""
-        supervise(*self.starters(CATCH_UP, CATCH_UP), until_all_end=True)
+        supervise(*self.starters(CATCH_UP, CATCH_UP), until_all_end=True, report=self.report)
