@@ -3,13 +3,27 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START
+from tests.support import START, plan_of
 from tidings.operators import archive, articles, coins, feed_reports, stories, timeseries, topic_reports
 
 N_ROWS = 24_000
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
 
+# Spark splits a skewed side of a join from a certain size on; here that size is tiny.
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+def assert_skew_is_split(result):
+    n_rows = len(result.collect())
+    assert "skew=true" in plan_of(result)
+    return n_rows
+
 
 def hot_or(hot, other):
     return F.when(F.col("id") % 3 == 0, hot).otherwise(other)
@@ -100,6 +114,27 @@ def test_copies_of_one_message_do_not_overload_a_task(scored):
     assert largest_share(topic_reports.republished_articles(raw.toDF("msg_value", "msg_time"))) < 0.2
 
 
+def test_one_headline_in_a_third_of_the_articles_does_not_overload_a_task(entries, configure):
+    configure(SPLIT_SMALL_PARTITIONS)
+    reprints = entries.withColumn("link", numbered("link ", F.col("poll_id")))
+    tagged = reprints.select(F.md5("link").alias("id"), F.array(stories._handle("title")).alias("handles"))
+    assert_skew_is_split(stories._ties(tagged.checkpoint()))
+    assert stories.story_clusters(reprints).agg(F.max("story_size")).first()[0] == N_ROWS // 3
+
+
+def test_one_instant_of_arrival_does_not_overload_a_task(spark, configure):
+    configure(SPLIT_SMALL_PARTITIONS)
+    n = F.col("id")
+    collected_at = F.timestamp_add("HOUR", -(n % 2), F.lit(START)).alias("collected_at")
+    raw = spark.range(N_ROWS, numPartitions=4).select(
+        F.lit(0).alias("msg_partition"),
+        n.alias("msg_offset"),
+        F.to_json(F.struct(F.md5(n.cast("string")).alias("id"), collected_at)).cast("binary").alias("msg_value"),
+        F.timestamp_add("SECOND", hot_or(0, n), F.lit(START)).alias("msg_time"),
+    )
+    assert assert_skew_is_split(topic_reports.late_messages(raw)) == N_ROWS // 2
+
+
 def test_time_series_shuffle_windows_and_not_articles(scored, aliases):
     for series in (timeseries.window_sentiment(scored), coins.hourly_sentiment(scored, aliases)):
         series.collect()
