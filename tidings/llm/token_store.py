@@ -12,7 +12,7 @@ makes the write survive lost executors.
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,7 +71,7 @@ def write_tokens(
     with storage.temporary_stages(spark):
         plain = storage.materialize(_plain_blocks(texts, definition, layout))
         code = HuffmanCode(code_lengths(_id_counts(plain), layout.max_bits))
-        blocks = _coded_blocks(plain.filter(F.col("ids").isNotNull()), code, layout.interval)
+        blocks = _coded_blocks(plain, code, layout.interval)
         writer = blocks.write.option("compression", "none").partitionBy("shard")
         writer.parquet(storage.under(path, "blocks"))
     header = spark.range(0, 1, 1, 1).select(
@@ -117,59 +117,54 @@ def read_range(spark: SparkSession, path: str, start: int, end: int) -> DataFram
     return workers.map_batches(blocks, decode, "start bigint, ids array<int>")
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for at in range(len(batch)):
             yield batch.slice(at, 1).to_pylist()[0]
 
 
 def _plain_blocks(texts: DataFrame, definition: str, layout: TokenFormat) -> DataFrame:
-    """Blocks of ids with their offset in the ``shard``, a task's share of the stream.
-
-    After its blocks, each shard has a row with only its ``counts`` of all ids.
-    """
-    schema = pa.schema(
-        {
-            "offset": pa.int64(),
-            "doc_ids": pa.list_(pa.int64()),
-            "sizes": pa.list_(pa.int64()),
-            "ids": pa.binary(),
-            "counts": pa.list_(pa.int64()),
-        }
-    )
+    """Blocks of packed ``ids`` with their ``offset`` in the ``shard``, a task's share of the stream."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = encoder_for(definition), zstandard.ZstdCompressor(level=1)
-        counts, written = np.zeros(max(encoder.n_ids, layout.end_id + 1), np.int64), 0
+        encoder, packer, written = encoder_for(definition), zstandard.ZstdCompressor(level=1), 0
+        kind = "<u2" if max(encoder.n_ids - 1, layout.end_id) < 1 << 16 else "<u4"
         for batch in workers.bounded(batches):
             ids, offsets = encoder.encode(batch["text"])
-            ids, sizes = np.insert(ids, offsets[1:], layout.end_id), np.diff(offsets) + 1
-            counts += np.bincount(ids, minlength=len(counts))
+            ids, sizes = np.insert(ids, offsets[1:], layout.end_id).astype(kind), np.diff(offsets) + 1
             offsets = workers.offsets_of(sizes)
             for first, end in workers.cuts(sizes, layout.block_ids):
                 block = {
-                    "offset": written + offsets[first],
-                    "doc_ids": batch["doc_id"][first:end].to_pylist(),
-                    "sizes": sizes[first:end],
-                    "ids": packer.compress(_as_bytes(ids[offsets[first] : offsets[end]], len(counts))),
+                    "offset": [written + offsets[first]],
+                    "n_ids": [offsets[end] - offsets[first]],
+                    "doc_ids": workers.as_lists(batch["doc_id"][first:end], np.array([0, end - first])),
+                    "sizes": [sizes[first:end]],
+                    "ids": [packer.compress(ids[offsets[first] : offsets[end]].tobytes())],
                 }
-                yield pa.RecordBatch.from_pylist([block], schema)
+                yield pa.record_batch(block)
             written += len(ids)
-        if written:
-            yield pa.RecordBatch.from_pylist([{"counts": counts}], schema)
 
-    columns = "offset bigint, doc_ids array<bigint>, sizes array<bigint>, ids binary, counts array<bigint>"
+    columns = "offset bigint, n_ids bigint, doc_ids array<bigint>, sizes array<bigint>, ids binary"
     return workers.map_batches(texts, tokenize, columns).withColumn("shard", F.spark_partition_id())
 
 
-def _as_bytes(ids: np.ndarray, n_ids: int) -> bytes:
-    return ids.astype("<u2" if n_ids <= 1 << 16 else "<u4").tobytes()
+def _unpacked(packed: bytes, n_ids: int) -> np.ndarray:
+    content = zstandard.decompress(packed)
+    return np.frombuffer(content, f"<u{len(content) // n_ids}")
 
 
 def _id_counts(plain: DataFrame) -> np.ndarray:
-    """How often each id occurs in the corpus: one number for each entry of the vocabulary."""
-    entries = plain.select(F.posexplode("counts").alias("id", "count")).filter(F.col("count") > 0)
-    totals = entries.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    """How often each id occurs in the corpus. A task passes on one row for each id that it has seen."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for block in _each_row(batches):
+            own = np.bincount(_unpacked(block["ids"], block["n_ids"]), minlength=len(counts))
+            counts = own + np.pad(counts, (0, len(own) - len(counts)))
+        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = workers.map_batches(plain.select("ids", "n_ids"), count, "id bigint, count bigint")
+    totals = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     ids = totals["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals["count"].to_numpy()
@@ -177,19 +172,19 @@ def _id_counts(plain: DataFrame) -> np.ndarray:
 
 
 def _coded_blocks(plain: DataFrame, code: HuffmanCode, interval: int) -> DataFrame:
-    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, one: total + one)
-    shards = plain.groupBy("shard").agg(F.sum(size).alias("size"))
+    shards = plain.groupBy("shard").agg(F.sum("n_ids").alias("size"))
     ended = with_running_sum(shards, [], ["shard"], "end", F.col("size"))
     starts = ended.select("shard", (F.col("end") - F.col("size")).alias("shard_start"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(len(batch)):
-                block = batch.slice(at, 1)
-                n_ids = block["end"][0].as_py() - block["start"][0].as_py()
-                packed = zstandard.decompress(block["ids"][0].as_buffer())
-                payload, checkpoints = code.encode(np.frombuffer(packed, f"<u{len(packed) // n_ids}"), interval)
-                coded = block.drop_columns("ids").append_column("checkpoints", pa.array([checkpoints]))
+            for at, block in enumerate(_each_row([batch.select(["start", "end", "ids"])])):
+                payload, checkpoints = code.encode(
+                    _unpacked(block["ids"], block["end"] - block["start"]), interval
+                )
+                coded = batch.slice(at, 1).drop_columns("ids").append_column(
+                    "checkpoints", pa.array([checkpoints])
+                )
                 yield coded.append_column("payload", pa.array([payload]))
 
     start = F.col("shard_start") + F.col("offset")
@@ -197,7 +192,7 @@ def _coded_blocks(plain: DataFrame, code: HuffmanCode, interval: int) -> DataFra
     placed = plain.join(F.broadcast(starts), "shard").select(
         F.format_string("%06d", "shard").alias("shard"),
         start.alias("start"),
-        (start + size).alias("end"),
+        (start + F.col("n_ids")).alias("end"),
         "doc_ids",
         "sizes",
         "ids",
@@ -214,7 +209,9 @@ def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(storage.under(path, "blocks")).drop("shard")
 
 
-def _documents(spark: SparkSession, path: str, column: str, describe) -> DataFrame:
+def _documents(
+    spark: SparkSession, path: str, column: str, describe: Callable[[np.ndarray, np.ndarray], pa.Array]
+) -> DataFrame:
     """A row for each stored document, with one more ``column`` that describes its ids."""
     code, interval = _read_code(spark, path)
 
