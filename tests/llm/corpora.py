@@ -30,7 +30,9 @@ def edited(text: str, n_edits: int, seed: int) -> str:
 def documents(spark, texts, source="web"):
     """Texts as documents numbered from 0, or pairs of id and text as documents."""
     pairs = [one if isinstance(one, tuple) else (at, one) for at, one in enumerate(texts)]
-    return frame(spark, [(doc_id, text, "en", source, text and len(text) or 0) for doc_id, text in pairs], DOCUMENTS)
+    return frame(
+        spark, [(doc_id, text, "en", source, text and len(text) or 0) for doc_id, text in pairs], DOCUMENTS
+    )
 
 
 def odd_documents(spark):

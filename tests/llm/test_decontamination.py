@@ -40,7 +40,9 @@ def brute_force(texts, items):
 @pytest.mark.parametrize("broadcast_rows", [0, 100_000])
 def test_leaks_are_those_of_a_search_of_every_window(spark, broadcast_rows):
     template = "which of the following statements about the passage is true "
-    items = [prose(n_words, n_words) for n_words in (5, 15, 40, 120)] + [template + prose(30, at) for at in range(3)]
+    items = [prose(n_words, n_words) for n_words in (5, 15, 40, 120)] + [
+        template + prose(30, at) for at in range(3)
+    ]
     texts = [
         *(f"{prose(7 * at, 900 + at)} {item}, {prose(at * 11, 950 + at)}" for at, item in enumerate(items)),
         *(f"{prose(50, 800 + n)} {edited(items[3], n, n)} {prose(9, 7)}" for n in range(1, 5)),
@@ -52,7 +54,9 @@ def test_leaks_are_those_of_a_search_of_every_window(spark, broadcast_rows):
         prose(300, 78),
     ]
     found = decontamination.find_leaks(
-        documents(spark, texts), frame(spark, enumerate(items), ITEMS), Matching(broadcast_rows=broadcast_rows)
+        documents(spark, texts), frame(spark, enumerate(items), ITEMS), Matching(
+            broadcast_rows=broadcast_rows
+        )
     )
     expected = list(brute_force(texts, items))
     assert_same_rows(rows_of(found), expected)
@@ -68,14 +72,23 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark):
     def signed(value):
         return value - (value >> 63 << 64)
 
-    windows = frame(spark, [(at, 9, signed(one)) for at, one in enumerate(prints)], "at int, size int, fingerprint long")
+    windows = frame(
+        spark, [(at, 9, signed(one)) for at, one in enumerate(prints)], "at int, size int, fingerprint long"
+    )
     items = frame(spark, [(0, 9, signed(centre))], "item int, size int, item_fingerprint long")
     near = decontamination.near_fingerprints(windows, items, matching, 1)
-    assert rows_of(near, "at") == [(at,) for at, distance in enumerate(distances) if distance <= matching.radius]
+    assert rows_of(near, "at") == [
+        (at,) for at, distance in enumerate(distances) if distance <= matching.radius
+    ]
 
 
 def test_each_bit_of_a_fingerprint_is_a_weighted_vote(spark):
-    votes = F.array(*(F.struct(F.lit(h).cast("long").alias("hash"), F.lit(w).alias("weight")) for h, w in [(-1, 2), (1, 1), (3, 1)]))
+    votes = F.array(
+        *(
+            F.struct(F.lit(h).cast("long").alias("hash"), F.lit(w).alias("weight"))
+            for h, w in [(-1, 2), (1, 1), (3, 1)]
+        )
+    )
     assert spark.range(1).select(decontamination.simhash(votes)).first()[0] == 3
 
 
@@ -93,5 +106,7 @@ def test_odd_rows(spark):
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in (1, 2, 3, 4, 4, 7, 8, 9)]
-    assert decontamination.flag_contaminated(docs, benchmark.limit(0)).filter("NOT contaminated").count() == 10
+    assert decontamination.flag_contaminated(
+        docs, benchmark.limit(0)
+    ).filter("NOT contaminated").count() == 10
     assert decontamination.flag_contaminated(docs.limit(0), benchmark).isEmpty()

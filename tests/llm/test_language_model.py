@@ -27,7 +27,9 @@ def random_weights():
 def step_by_step(weights, symbols):
     state, previous, total = np.zeros(4), 0, 0.0
     for symbol in symbols:
-        given = (weights["input"] @ weights["embedding"][:, previous] + weights["gate_bias"][:, 0]).reshape(3, 4)
+        given = (
+            weights["input"] @ weights["embedding"][:, previous] + weights["gate_bias"][:, 0]
+        ).reshape(3, 4)
         recalled = (weights["recurrent"] @ state).reshape(3, 4)
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
@@ -43,7 +45,9 @@ def step_by_step(weights, symbols):
 
 def unigram_rows(docs, is_training):
     tokens = [
-        (doc_id, [*words_of(re.sub("[A-Z]", lambda hit: hit[0].lower(), text or "")), None]) for doc_id, text in docs
+        (
+            doc_id, [*words_of(re.sub("[A-Z]", lambda hit: hit[0].lower(), text or "")), None]
+        ) for doc_id, text in docs
     ]
     counts = Counter(token for doc_id, own in tokens if is_training(doc_id) for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
@@ -61,7 +65,9 @@ def test_gradients_agree_with_finite_differences():
 
     vector = gru.flatten(weights)
     numeric = [(loss(vector + nudge) - loss(vector - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(vector))]
-    assert gru.flatten(gru.Window(weights, state, inputs, targets).gradients()) == pytest.approx(numeric, abs=1e-6)
+    assert gru.flatten(
+        gru.Window(weights, state, inputs, targets).gradients()
+    ) == pytest.approx(numeric, abs=1e-6)
 
 
 def test_windows_and_lanes_give_the_likelihood_of_whole_sequences():
@@ -84,14 +90,18 @@ def test_the_model_learns_word_order(spark):
     sentence = "the quick brown fox jumps over a lazy dog "
     model = language_model.train_language_model(documents(spark, [sentence * 12] * 200).repartition(2))
     probes = documents(spark, [sentence * 3, " ".join(reversed(sentence.split() * 3))])
-    (_, forward, base), (_, backward, _) = rows_of(language_model.score_documents(probes, model), "doc_id", "score", "base_score")
+    (_, forward, base), (_, backward, _) = rows_of(
+        language_model.score_documents(probes, model), "doc_id", "score", "base_score"
+    )
     assert backward < base < base / 3 < forward < 0
 
 
 def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark):
     scored = queries.language_model_scores(spark, data_dir("sf0.01"))
     docs = [(doc["doc_id"], doc["text"]) for doc in stored("sf0.01")]
-    assert_same_rows(rows_of(scored, *BASE), unigram_rows(docs, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 10))
+    assert_same_rows(
+        rows_of(scored, *BASE), unigram_rows(docs, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 10)
+    )
     score, base = scored.filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert 0.98 * base < score < 0
 

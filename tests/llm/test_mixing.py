@@ -40,7 +40,9 @@ def test_a_rate_beyond_the_range_of_exp_still_works(spark):
 
 def test_the_default_follows_the_square_root_of_size(spark):
     rates = rows_of(source_rates(sources(spark, a=900, b=100, c=0)), "source", "share", "rate")
-    assert rates == [("a", pytest.approx(0.75), pytest.approx(750 / 900)), ("b", pytest.approx(0.25), pytest.approx(2.5))]
+    assert rates == [
+        ("a", pytest.approx(0.75), pytest.approx(750 / 900)), ("b", pytest.approx(0.25), pytest.approx(2.5))
+    ]
 
 
 def test_the_order_is_random_and_depends_only_on_the_seed(spark, configure):

@@ -10,7 +10,10 @@ from tidings.llm.near_duplicates import Similarity, drop_near_duplicates, simila
 
 
 def brute_force(texts):
-    sets = [set(ngrams_of(words) or [tuple(words)]) for words in (words_of((text or "").lower()) for text in texts)]
+    sets = [
+        set(ngrams_of(words) or [tuple(words)])
+        for words in (words_of((text or "").lower()) for text in texts)
+    ]
     holders = defaultdict(list)
     for at, own in enumerate(sets):
         for ngram in own:

@@ -40,10 +40,14 @@ def by_definition(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return redaction.train(examples.planted_examples(documents(spark, [prose(200, seed) for seed in range(20)])))
+    return redaction.train(
+        examples.planted_examples(documents(spark, [prose(200, seed) for seed in range(20)]))
+    )
 
 
-PIECES = st.sampled_from([*"a.@+- (1é😀", "b.c", "@x.y", "1.2.", "256", "0007", "4111 1111", "11111111", "+12345"])
+PIECES = st.sampled_from(
+    [*"a.@+- (1é😀", "b.c", "@x.y", "1.2.", "256", "0007", "4111 1111", "11111111", "+12345"]
+)
 
 
 @settings(max_examples=1500)
@@ -72,7 +76,9 @@ def test_trees_learn_an_interaction_and_are_calibrated():
 
 
 def test_the_model_is_accurate_on_unseen_examples(spark, model):
-    unseen = examples.planted_examples(documents(spark, [prose(200, 99)]), 500, seed=1).withColumnRenamed("spans", "true")
+    unseen = examples.planted_examples(
+        documents(spark, [prose(200, 99)]), 500, seed=1
+    ).withColumnRenamed("spans", "true")
     rows = redaction.find_personal_data(unseen, model).collect()
     true = {(row.text, *span) for row in rows for span in row.true}
     found = {(row.text, *span[:3]): span.certain for row in rows for span in row.spans}
@@ -90,7 +96,9 @@ def test_context_decides_and_redaction_masks(spark, model):
         "+12025550143@example.org": "<EMAIL>",
         "Licensed under the Apache License, Version 2.0.": "Licensed under the Apache License, Version 2.0.",
     }
-    assert rows_of(redaction.redact(documents(spark, cases), model), "doc_id", "text") == list(enumerate(cases.values()))
+    assert rows_of(redaction.redact(documents(spark, cases), model), "doc_id", "text") == list(
+        enumerate(cases.values())
+    )
 
 
 def test_the_shared_documents(spark):

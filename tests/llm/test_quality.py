@@ -34,7 +34,9 @@ def test_the_counts_match_plain_loops(spark):
     pieces = ["a ", "a ", "a ", "b\n", "\n", " \r\n", "é😀", "\x0b", "\xa0", "<#>", "\x1c"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(90))) for _ in range(300)]
     texts += ["a b c d", "e f g h", "a b c d", "e f g h", "x " * 9, "x " * 8]
-    assert rows_of(judge_quality(documents(spark, texts)), *COUNTS) == [brute_force(*row) for row in enumerate(texts)]
+    assert rows_of(judge_quality(documents(spark, texts)), *COUNTS) == [
+        brute_force(*row) for row in enumerate(texts)
+    ]
 
 
 def test_each_kind_of_bad_text_is_rejected_for_its_reason(spark):
@@ -58,19 +60,27 @@ def test_each_kind_of_bad_text_is_rejected_for_its_reason(spark):
         (prose(1500, 7) + noise(160), "incompressible_chunks"),
     ]
     judged = judge_quality(documents(spark, [text for text, _ in cases]))
-    assert rows_of(judged, "doc_id", "reason", "kept") == [(at, why, not why) for at, (_, why) in enumerate(cases)]
+    assert rows_of(judged, "doc_id", "reason", "kept") == [
+        (at, why, not why) for at, (_, why) in enumerate(cases)
+    ]
 
 
 def test_shared_documents_labelled_good_are_kept(spark):
     result = queries.compression_quality(spark, data_dir("sf0.01"))
-    assert rows_of(result, *COUNTS) == sorted(brute_force(doc["doc_id"], doc["text"]) for doc in stored("sf0.01"))
+    assert rows_of(result, *COUNTS) == sorted(
+        brute_force(doc["doc_id"], doc["text"]) for doc in stored("sf0.01")
+    )
     good = {label["doc_id"] for label in stored("sf0.01", "labels") if label["quality"]}
-    assert not good & {doc_id for (doc_id,) in rows_of(result.filter("NOT kept AND NOT base_failed"), "doc_id")}
+    assert not good & {
+        doc_id for (doc_id,) in rows_of(result.filter("NOT kept AND NOT base_failed"), "doc_id")
+    }
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumns({"_quality": F.lit(1), "kept": F.lit("replaced")})
     judged = judge_quality(docs)
-    assert Counter(rows_of(judged, *COUNTS)) == Counter(brute_force(doc.doc_id, doc.text) for doc in docs.collect())
+    assert Counter(rows_of(judged, *COUNTS)) == Counter(
+        brute_force(doc.doc_id, doc.text) for doc in docs.collect()
+    )
     assert rows_of(judged.filter("kept"), "doc_id", "_quality") == [(None, 1), (4, 1), (4, 1), (4, 1), (7, 1)]
     assert judge_quality(docs.limit(0)).isEmpty()

@@ -49,7 +49,9 @@ def test_without_a_binding_limit_the_code_is_as_short_as_huffmans(counts):
 
 def test_a_limited_code_is_the_best_within_its_limit():
     counts = np.array([1, 1, 2, 4, 8, 16, 40])
-    possible = (own for own in itertools.product(range(1, 5), repeat=7) if sum(2.0**-bits for bits in own) <= 1)
+    possible = (
+        own for own in itertools.product(range(1, 5), repeat=7) if sum(2.0**-bits for bits in own) <= 1
+    )
     lengths = code_lengths(counts, 4)
     assert lengths.max() == 4 and lengths @ counts == min(np.dot(own, counts) for own in possible)
     with pytest.raises(ValueError):
@@ -73,7 +75,16 @@ def test_decoding_from_any_checkpoint_gives_the_rest(counts, max_bits, interval,
 
 
 PIECES = st.sampled_from(
-    [*" \n\t\r'.!0aZé😀\x00\x1c\x85\xa0\u2003\u3000\u1680", "  ", "'s", "'ll", "the", "<|endoftext|>", "漢", "42"]
+    [
+        *" \n\t\r'.!0aZé😀\x00\x1c\x85\xa0\u2003\u3000\u1680",
+        "  ",
+        "'s",
+        "'ll",
+        "the",
+        "<|endoftext|>",
+        "漢",
+        "42",
+    ]
 )
 
 
@@ -89,7 +100,9 @@ def test_a_full_cache_and_other_vocabularies(encoder, ids_of, monkeypatch):
     for text in (prose(100, seed) for seed in range(4)):
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
     other = tokenization.Encoder(Path(tokenizer_path("word_bpe_49k.json")).read_text(encoding="utf-8"))
-    assert other.encode(pa.array(["Hello  there", ""]))[0].tolist() == library("word_bpe_49k.json")("Hello  there")
+    assert other.encode(
+        pa.array(["Hello  there", ""])
+    )[0].tolist() == library("word_bpe_49k.json")("Hello  there")
 
 
 def test_the_shared_documents_come_back(spark, ids_of, many_blocks):
@@ -116,6 +129,8 @@ def test_odd_rows(spark, tmp_path, ids_of):
     token_store.write_tokens(docs, str(tmp_path / "odd"), tokenizer_path())
     read = token_store.read_tokens(spark, str(tmp_path / "odd")).orderBy("start").collect()
     written = sorted(docs.collect(), key=lambda doc: doc.doc_id or 0)
-    assert [(row.doc_id, row.ids) for row in read] == [(doc.doc_id, [*ids_of(doc.text), 2]) for doc in written]
+    assert [(row.doc_id, row.ids) for row in read] == [
+        (doc.doc_id, [*ids_of(doc.text), 2]) for doc in written
+    ]
     token_store.write_tokens(docs.limit(0), str(tmp_path / "empty"), tokenizer_path())
     assert token_store.read_tokens(spark, str(tmp_path / "empty")).isEmpty()

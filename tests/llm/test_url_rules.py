@@ -39,8 +39,16 @@ def test_a_disguised_address_is_judged_by_its_plain_form(spark):
 
 
 def test_ties_go_to_the_block_and_rules_need_not_end_at_a_slash(spark):
-    rules = [("allow", "b.a", "/"), ("block", "a", "/xy"), ("block", "a", "/xy"), (None, "a", "/xyz"), ("block", None, "/")]
-    assert [row[2:] for row in judged(spark, ["x://b.a/xyz", "x://b.a/x"], rules)] == [("a/xy", "block"), ("b.a/", "allow")]
+    rules = [
+        ("allow", "b.a", "/"),
+        ("block", "a", "/xy"),
+        ("block", "a", "/xy"),
+        (None, "a", "/xyz"),
+        ("block", None, "/"),
+    ]
+    assert [row[2:] for row in judged(spark, ["x://b.a/xyz", "x://b.a/x"], rules)] == [
+        ("a/xy", "block"), ("b.a/", "allow")
+    ]
 
 
 def test_a_shared_hash_prefix_is_not_a_match(spark, monkeypatch):

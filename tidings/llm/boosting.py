@@ -63,7 +63,12 @@ class BoostedTrees:
 
 
 def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, gradient: np.ndarray, curvature: np.ndarray, penalty: float
+    bins: np.ndarray,
+    nodes: np.ndarray,
+    n_nodes: int,
+    gradient: np.ndarray,
+    curvature: np.ndarray,
+    penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin of the left side that gain the most."""
     cells = nodes * _N_BINS + bins

@@ -75,11 +75,15 @@ def format_chats(
     length = F.length("header") + F.length("body") + 1
     ended = written.withColumn("end", F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     span = F.struct((F.col("end") - 1 - F.length("body")).alias("start"), (F.col("end") - 1).alias("end"))
-    pieces = F.array_sort(F.collect_list(F.struct("end", F.concat("header", "body", F.lit("\n")).alias("text"))))
+    pieces = F.array_sort(
+        F.collect_list(F.struct("end", F.concat("header", "body", F.lit("\n")).alias("text")))
+    )
     return ended.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_turns"),
         F.array_join(pieces["text"], "").alias("text"),
-        F.array_sort(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
+        F.array_sort(
+            F.collect_list(F.when(F.col("role") == template.trained_role, span))
+        ).alias("loss_spans"),
     )
 
 

@@ -98,9 +98,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     identity = F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
     name = spare_name(docs, "_leaked")
     leaked = materialize(_leaks(docs, identity, benchmark, matching).select(F.col("document").alias(name)))
-    return docs.join(
-        broadcast_within(leaked, leaked.count(), matching.broadcast_rows), identity == F.col(name), "left_anti"
-    )
+    leaked = broadcast_within(leaked, leaked.count(), matching.broadcast_rows)
+    return docs.join(leaked, identity == F.col(name), "left_anti")
 
 
 def simhash(shingles: Column) -> Column:

@@ -63,7 +63,9 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts[1:]) + 1
         yield pa.record_batch({"trigram": seen, "count": counts[seen]})
 
-    partial = workers.map_batches(docs.select(whole_text().alias("text")), count, "trigram bigint, count bigint")
+    partial = workers.map_batches(
+        docs.select(whole_text().alias("text")), count, "trigram bigint, count bigint"
+    )
     totals = partial.groupBy("trigram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(_N_SYMBOLS**3)
     counts[totals["trigram"].to_numpy()] = totals["count"].to_numpy()

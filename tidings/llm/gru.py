@@ -122,7 +122,11 @@ class Window:
         self.states = self.after.swapaxes(0, 1).reshape(-1, targets.size).take(self.places, axis=1)
         logits = np.empty((class_size, len(self.places)), logits.dtype)
         for one, part in self._parts():
-            np.add(weights["member"][one] @ self.states[:, part], weights["member_bias"][one], out=logits[:, part])
+            np.add(
+                weights["member"][one] @ self.states[:, part],
+                weights["member_bias"][one],
+                out=logits[:, part],
+            )
         self.member_chances = _softmax(logits)
         self.true_members = members.take(self.places), np.arange(len(self.places))
         self.log_chances.ravel()[self.places] += np.log(self.member_chances[self.true_members] + 1e-30)
@@ -147,7 +151,9 @@ class Window:
             np.multiply(through_update * closed, proposal[step] - self.before[step], out=own[:units])
             into_proposal = np.multiply(through_update, 1 - proposal[step] ** 2, out=own[2 * units :])
             recalling = np.multiply(into_proposal, reset[step], out=by_state[step, 2 * units :])
-            np.multiply(recalling * self.recalled[step, 2 * units :], 1 - reset[step], out=own[units : 2 * units])
+            np.multiply(
+                recalling * self.recalled[step, 2 * units :], 1 - reset[step], out=own[units : 2 * units]
+            )
             by_state[step, : 2 * units] = own[: 2 * units]
             carried = (total * closed + weights["recurrent"].T @ by_state[step]) * self.goes_on[step]
         found["recurrent"] = _outer_sum(by_state, self.before)
@@ -194,10 +200,13 @@ class Learner:
         n_steps = -(-len(symbols) // n_lanes)
         # The last lane is filled up from the beginning.
         stream = np.resize(symbols, n_lanes * n_steps)
-        inputs, targets = (one.reshape(n_lanes, n_steps).T.copy() for one in (np.append(END, stream[:-1]), stream))
+        inputs, targets = (
+            one.reshape(n_lanes, n_steps).T.copy() for one in (np.append(END, stream[:-1]), stream)
+        )
         state = np.zeros((self.shape.n_units, n_lanes), np.float32)
         for first in range(0, n_steps, window):
-            passed = Window(self.weights, state, inputs[first : first + window], targets[first : first + window])
+            steps = slice(first, first + window)
+            passed = Window(self.weights, state, inputs[steps], targets[steps])
             state = passed.after[-1]
             self._update(flatten(passed.gradients()) / (window * n_lanes))
 
@@ -225,7 +234,8 @@ def log_likelihoods(weights: Weights, shape: Shape, symbols: np.ndarray, offsets
             n_steps = min(shape.window * shape.n_lanes // n_lanes, 8 * shape.window, lengths[lanes[0]] - done)
             steps = done + np.arange(n_steps)[:, None]
             places = offsets[lanes] + steps
-            passed = Window(weights, state[:, :n_lanes], inputs.take(places, mode="clip"), symbols.take(places, mode="clip"))
+            given, wanted = inputs.take(places, mode="clip"), symbols.take(places, mode="clip")
+            passed = Window(weights, state[:, :n_lanes], given, wanted)
             totals[lanes] += (passed.log_chances * (steps < lengths[lanes])).sum(axis=0, dtype=np.float64)
             state, done = passed.after[-1], done + n_steps
     return totals

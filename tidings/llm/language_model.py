@@ -124,7 +124,9 @@ def count_tokens(docs: DataFrame, schedule: Schedule = Schedule()) -> Vocabulary
                 tokens, totals = pa.array([], pa.string()), np.zeros(0)
         yield pa.record_batch({"token": tokens, "count": totals.astype(np.int64)})
 
-    partial = workers.map_batches(docs.select(whole_text().alias("text")), count, "token string, count bigint")
+    partial = workers.map_batches(
+        docs.select(whole_text().alias("text")), count, "token string, count bigint"
+    )
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
     return _summarise(counts, schedule)
 
@@ -157,7 +159,8 @@ def _summarise(counts: DataFrame, schedule: Schedule) -> Vocabulary:
 
 def _commonest(words: DataFrame, n_words: int) -> pa.Table:
     """The most frequent words, by falling count, that make up whole levels of count within ``n_words``."""
-    levels = words.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).limit(n_words).toArrow()
+    histogram = words.groupBy("count").agg(F.count("*").alias("n"))
+    levels = histogram.orderBy(F.desc("count")).limit(n_words).toArrow()
     fitting = levels["count"].to_numpy()[np.cumsum(levels["n"].to_numpy()) <= n_words]
     chosen = words.filter(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False))
     return chosen.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
@@ -182,7 +185,9 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, schedule: Schedule) -> Data
             ranks = pc.index_in(distinct, common["token"]).fill_null(-1).to_numpy()
             opening = pc.index_in(pc.utf8_slice_codeunits(distinct, 0, _OPENING_LETTERS), openings)
             is_open = (ranks < 0) | (ranks >= n_own)
-            symbols = np.where(is_open, n_own + (opening.fill_null(-1).to_numpy() + 1) * shape.class_size, ranks)
+            symbols = np.where(
+                is_open, n_own + (opening.fill_null(-1).to_numpy() + 1) * shape.class_size, ranks
+            )
             log_counts = np.log10(known_counts[ranks] + smoothing)
             log_shares = (log_counts - np.log10(masses[symbols])) * is_open
             is_rare = (ranks < 0)[words.codes]
@@ -207,7 +212,9 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, schedule: Schedule) -> Data
     return materialize(workers.map_batches(texts, encode, _ENCODED))
 
 
-def _symbol_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _symbol_runs(
+    batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in workers.bounded(batches, "symbols", _SYMBOL_BYTES_PER_PASS):
         content, offsets = workers.byte_runs(batch["symbols"])
         yield batch, content.view(np.uint16), offsets // 2
@@ -236,11 +243,13 @@ def _improved(weights: gru.Weights, sequences: DataFrame, schedule: Schedule, ra
     mean = F.sum(F.col("value").cast("double") * F.col("n_symbols")) / F.sum("n_symbols")
     entries = copies.select("n_symbols", F.posexplode("values").alias("at", "value"))
     averaged = entries.groupBy("at").agg(mean.alias("value")).toArrow().sort_by("at")
-    return gru.unflatten(averaged["value"].to_numpy().astype(np.float32), weights) if len(averaged) else weights
+    vector = averaged["value"].to_numpy().astype(np.float32)
+    return gru.unflatten(vector, weights) if len(vector) else weights
 
 
 def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    vocabulary, weights, shape, smoothing = model.vocabulary, model.weights, model.schedule.shape, model.schedule.smoothing
+    vocabulary, weights = model.vocabulary, model.weights
+    shape, smoothing = model.schedule.shape, model.schedule.smoothing
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, symbols, offsets in _symbol_runs(batches):

@@ -73,7 +73,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     part but names no class unless no member has an id. Other columns are ignored.
     """
     rows, texts = _classify(docs, similarity)
-    classes = texts.groupBy("component").agg(F.min("first_id").alias("class_id"), F.sum("n_rows").alias("size"))
+    classes = texts.groupBy("component").agg(
+        F.min("first_id").alias("class_id"), F.sum("n_rows").alias("size")
+    )
     return rows.join(texts.join(classes, "component"), "digest").select(
         "doc_id",
         "class_id",
@@ -137,8 +139,12 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "bands", listed
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text"))
-    return workers.map_batches(texts, sign, "doc_id bigint, digest binary, n_ngrams bigint, bands array<bigint>")
+    texts = docs.select(
+        F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text")
+    )
+    return workers.map_batches(
+        texts, sign, "doc_id bigint, digest binary, n_ngrams bigint, bands array<bigint>"
+    )
 
 
 def min_hashes(ngrams: np.ndarray, offsets: np.ndarray, n_hashes: int, seed: int) -> np.ndarray:
@@ -168,7 +174,9 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     load = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_ngrams") / similarity.block_ngrams)
     splits = housed.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_blocks"))
-    members = materialize(housed.join(splits, "home").select("node", "digest", "n_rows", block.alias("block")))
+    members = materialize(
+        housed.join(splits, "home").select("node", "digest", "n_rows", block.alias("block"))
+    )
     present = shared.join(members, "node").groupBy("bucket", "block").agg(F.count("*").alias("n_present"))
     left = present.select("bucket", F.col("block").alias("left"), "n_present")
     right = present.select("bucket", F.col("block").alias("right"))
@@ -191,7 +199,7 @@ def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
     linked[left[rows], right[columns]] = linked[right[columns], left[rows]] = True
     np.fill_diagonal(linked, False)
     roots = np.arange(len(nodes))
-    while not np.array_equal(roots, nearer := np.where(linked, roots, roots[:, None]).min(axis=1).clip(max=roots)):
+    while ((nearer := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
         roots = nearer[nearer]
     n_links = linked @ n_rows
     found = n_links > 0
@@ -201,7 +209,7 @@ def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
 def overlaps(
     ngrams: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct n-grams, and how many each left text shares with each other right one."""
+    """Each text's number of distinct n-grams, and how many a left text shares with another, right one."""
     n_texts = len(offsets) - 1
     _, ranks = np.unique(ngrams, return_inverse=True)
     entries = np.sort(ranks * n_texts + np.repeat(np.arange(n_texts), np.diff(offsets)))

@@ -80,7 +80,11 @@ def certain_spans(text: str) -> list[Span]:
     for hit in _DIGIT_RUN.finditer(text):
         if 14 <= len(digits := digits_of(hit[0])) <= 19 and passes_luhn(digits):
             spans.append(Span(CARD, *hit.span()))
-    spans += [Span(PHONE, *hit.span()) for hit in _INTERNATIONAL.finditer(text) if 10 <= len(digits_of(hit[0])) <= 15]
+    spans += [
+        Span(PHONE, *hit.span())
+        for hit in _INTERNATIONAL.finditer(text)
+        if 10 <= len(digits_of(hit[0])) <= 15
+    ]
     return sorted(spans, key=in_order)
 
 
@@ -129,7 +133,9 @@ def _numbers(text: str) -> Iterator[Span]:
             n_digits = 0
             for group_start, end in groups[first : first + 7]:
                 n_digits += end - group_start
-                yield from (Span(kind, start, end) for kind, sizes in _DIGITS_OF_KIND.items() if n_digits in sizes)
+                yield from (
+                    Span(kind, start, end) for kind, sizes in _DIGITS_OF_KIND.items() if n_digits in sizes
+                )
 
 
 def features(text: str, span: Span) -> list[float]:

@@ -15,25 +15,52 @@ from tidings.llm.pii.candidates import CARD, EMAIL, IP, PHONE, TRIGGER, digits_o
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-# Formats, with the words that may lead them. In a format # is a digit, N one from 2 to 9, H up to
-# four hexadecimal digits, O an octet, W a word, C a card's first digit, Y a year, M a month and D a
-# day. An empty lead means that the format is recognisable without one.
+# Each kind's formats, with the words that may lead them; a kind of None is a harmless look-alike. In a
+# format # is a digit, N one from 2 to 9, H up to four hexadecimal digits, O an octet, W a word, C a
+# card's first digit, Y a year, M a month and D a day. An empty lead means that none is needed.
 _VALUES = (
-    (EMAIL, "W@W.com|W.W@W.example|W##@W.W.org|W [at] W [dot] com|W(at)W(dot)net|W at W dot org|W @ W.com"
-     "|W[at]W.de|Wé@W.fr|W{at}W.W.com", "||e-mail:|write to|contact|reach me:"),
-    (IP, "O.O.O.O|O[.]O[.]O[.]O|O dot O dot O dot O|2001:H:H:H:H:H:H:H|2a0#:H::H|fe80::H:H:H",
-     "||IP|host|login from|client address"),
-    (CARD, "C###############|C### #### #### ####|C###-####-####-####|C###.####.####.####|3### ###### #####"
-     "|C###  ####  ####  ####", "||card|Visa|credit card no.|paid with"),
-    (PHONE, "(N##) N##-####|N##-N##-####|N##.N##.####|+1 (N##) N##-####|+N# ## #### ####|+N##########"
-     "|0N ## ## ## ##|0N# #### ####|0N##/#######|1-800-N##-####|(0N#) #### ####", "||tel.|call|phone:|fax"),
-    (PHONE, "N#########|N##-####|N## N## ####|N## ### ###|0N########", "tel.|call|phone:|mobile|dial|Telefon"),
+    (
+        EMAIL,
+        "W@W.com|W.W@W.example|W##@W.W.org|W [at] W [dot] com|W(at)W(dot)net|W at W dot org|W @ W.com"
+        "|W[at]W.de|Wé@W.fr|W{at}W.W.com",
+        "||e-mail:|write to|contact|reach me:",
+    ),
+    (
+        IP,
+        "O.O.O.O|O[.]O[.]O[.]O|O dot O dot O dot O|2001:H:H:H:H:H:H:H|2a0#:H::H|fe80::H:H:H",
+        "||IP|host|login from|client address",
+    ),
+    (
+        CARD,
+        "C###############|C### #### #### ####|C###-####-####-####|C###.####.####.####|3### ###### #####"
+        "|C###  ####  ####  ####",
+        "||card|Visa|credit card no.|paid with",
+    ),
+    (
+        PHONE,
+        "(N##) N##-####|N##-N##-####|N##.N##.####|+1 (N##) N##-####|+N# ## #### ####|+N##########"
+        "|0N ## ## ## ##|0N# #### ####|0N##/#######|1-800-N##-####|(0N#) #### ####",
+        "||tel.|call|phone:|fax",
+    ),
+    (
+        PHONE,
+        "N#########|N##-####|N## N## ####|N## ### ###|0N########",
+        "tel.|call|phone:|mobile|dial|Telefon",
+    ),
     (None, "#.#.#.#|#.##.#.###|##.#.####.#", "version|release|v|section|build"),
     (None, "Y-M-D|D.M.Y|M/D/Y|Y-M-D M:D:D|M:D:D|Y-Y|Y Y Y|YMD", "||on|date|since|until"),
-    (None, "N#########|N######|978-#-###-#####-#|C###############|####-######|N##-N##-####|N###########"
-     "|#### #### #### ####", "order|invoice|ISBN|serial|tracking id|ref"),
-    (None, "N ### ###|N.###.###|N###.####|0.########|## ## ## ## ##|# # # # # # # #|###.###.###.###|N#########"
-     "|N######|1############|N## ### ###|N##-####", "|||total|price|scores"),
+    (
+        None,
+        "N#########|N######|978-#-###-#####-#|C###############|####-######|N##-N##-####|N###########"
+        "|#### #### #### ####",
+        "order|invoice|ISBN|serial|tracking id|ref",
+    ),
+    (
+        None,
+        "N ### ###|N.###.###|N###.####|0.########|## ## ## ## ##|# # # # # # # #|###.###.###.###"
+        "|N#########|N######|1############|N## ### ###|N##-####",
+        "|||total|price|scores",
+    ),
     (None, "W@2x.png|W@#.#.#|meet @ #.##|H#######H|W#########|W::W#|#########W|W=H#######HH", "|"),
 )
 _VALUES_PER_TEXT = 3
@@ -67,7 +94,9 @@ def _example(prose: str, dice: random.Random) -> dict:
     for _ in range(_VALUES_PER_TEXT):
         first = dice.randrange(len(words))
         kind, formats, leads = dice.choice(_VALUES)
-        text += " ".join([*words[first : first + dice.randint(1, _CONTEXT_WORDS)], dice.choice(leads.split("|"))])
+        text += " ".join(
+            [*words[first : first + dice.randint(1, _CONTEXT_WORDS)], dice.choice(leads.split("|"))]
+        )
         text = text.rstrip() + " "
         value = _filled(dice.choice(formats.split("|")), kind, dice)
         if kind:

@@ -18,7 +18,13 @@ from tidings.llm.pii.candidates import KINDS, Span
 
 _SPANS = "array<struct<kind: string, start: int, end: int, probability: double, certain: boolean>>"
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64(), "certain": pa.bool_()}
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "probability": pa.float64(),
+        "certain": pa.bool_(),
+    }
 )
 _CANDIDATES_PER_PASS = 2048
 _CALIBRATION_SHARE = 4

@@ -93,7 +93,9 @@ def _judge(texts: pa.Array, rules: QualityRules, compressor: zstandard.ZstdCompr
 
     def ratios(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         view = memoryview(content)
-        packed = [len(compressor.compress(view[start:end])) for start, end in zip(starts.tolist(), ends.tolist())]
+        packed = [
+            len(compressor.compress(view[start:end])) for start, end in zip(starts.tolist(), ends.tolist())
+        ]
         return np.array(packed) / np.maximum(ends - starts, 1)
 
     ratio = ratios(offsets[:-1], offsets[1:])

@@ -79,7 +79,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ","
+        )
 
     return found.select(
         "doc_id",
@@ -90,7 +92,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log probability under a model of nine tenths of the corpus, beside a unigram model's."""
+    """Each document's log probability under a model of nine tenths of the corpus, and a unigram model."""
     held_out = is_held_out(folds=10)
     scored = language_model.train_and_score(read_documents(spark, data_dir), held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

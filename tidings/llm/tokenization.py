@@ -65,7 +65,7 @@ class Encoder:
         return self._ids[ranges(firsts, sizes)], offsets_of(sizes)[np.searchsorted(starts, bounds)]
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's place in the cache. When that is full, the pieces seen first, the common ones, stay."""
+        """Each piece's place in the cache. When it is full, the earliest pieces, the common ones, stay."""
         if len(self._pieces) > _CACHED_PIECES:
             n_kept = _CACHED_PIECES * 3 // 4
             self._pieces, self._offsets = self._pieces[:n_kept], self._offsets[: n_kept + 1]
@@ -76,7 +76,9 @@ class Encoder:
         ids = [self._ids[:0]]
         for first in range(0, len(new), _PIECES_PER_CALL):
             words = new[first : first + _PIECES_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+            encoding = self._tokenizer.encode_batch_fast(
+                [words], is_pretokenized=True, add_special_tokens=False
+            )
             ids.append(np.array(encoding[0].ids, np.uint32))
         new_ids = np.concatenate(ids)
         ends = np.searchsorted(offsets_of(self._bytes_of[new_ids]), byte_runs(new)[1][1:])

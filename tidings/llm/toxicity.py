@@ -70,7 +70,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Without toxic examples every text gets the same low score.
     """
     characters = fit_character_model(docs)
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(
+        (F.max("toxic") > 0).alias("toxic")
+    )
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     labelled = docs.select("doc_id", "text").join(broadcast_within(chosen, training.max_examples), "doc_id")
 
@@ -80,7 +82,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
             words, owners, ids = _restored(batch["text"], restorer)
             features = _features(words)[ids]
             offsets = np.searchsorted(owners, np.arange(len(batch) + 1)) * features.shape[1]
-            yield batch.drop_columns("text").append_column("features", workers.as_lists(features.ravel(), offsets))
+            yield batch.drop_columns("text").append_column(
+                "features", workers.as_lists(features.ravel(), offsets)
+            )
 
     texts = labelled.select(F.xxhash64(whole_text()).alias("key"), "toxic", whole_text().alias("text"))
     with temporary_stages(docs.sparkSession):
@@ -153,12 +157,14 @@ def _restored(texts: pa.Array, restorer: Restorer) -> tuple[pa.Array, np.ndarray
 
 
 def _features(words: pa.Array) -> np.ndarray:
-    """For each word, 32-bit hashes of itself and of its stems; 0 stands for a stem that it is too short for."""
+    """For each word, 32-bit hashes of itself and of its stems, or 0 where it is too short for one."""
     lengths = pc.utf8_length(words).to_numpy()
     columns = [hashes_of(words)]
     for n_letters in _STEM_LETTERS:
         stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words, 0, n_letters))
-        columns.append(hashes_of(stems.dictionary, n_letters)[stems.indices.to_numpy()] * (lengths > n_letters))
+        columns.append(
+            hashes_of(stems.dictionary, n_letters)[stems.indices.to_numpy()] * (lengths > n_letters)
+        )
     return np.column_stack(columns).astype(np.int32)
 
 
@@ -172,7 +178,9 @@ def _evidence(examples: DataFrame, toxic_share: float, training: Training) -> pa
     word_at = F.col("at") - F.col("at") % stride
     found = (
         examples.select("key", "toxic", "features", F.posexplode("features").alias("at", "feature"))
-        .withColumns({"before": F.get("features", word_at - stride), "after": F.get("features", word_at + stride)})
+        .withColumns(
+            {"before": F.get("features", word_at - stride), "after": F.get("features", word_at + stride)}
+        )
         .drop("features")
         .fillna(0, ["before", "after"])
         .filter(F.col("feature") != 0)
