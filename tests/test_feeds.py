@@ -298,9 +298,12 @@ def test_salvaging_recovers_more_of_the_shared_documents_and_nothing_unsafe(spar
 HOSTILE = {
     "attributes": atom(f"<entry><link {' '.join(f'a{n}="x"' for n in range(50_000))} href='/a'/></entry>"),
     "unclosed tags": rss(f"<item>{'<br>x' * 160_000}<link>/a</link></item>"),
-    "different unclosed tags": rss(f"<item>{''.join(f'<t{n}>x' for n in range(50_000))}<link>/a</link></item>"),
+    "different unclosed tags": rss(
+        f"<item>{''.join(f'<t{n}>x' for n in range(50_000))}<link>/a</link></item>"
+    ),
     "inline image": rss(
-        f"<item><description><img src=data:image/png;base64,{'A' * 50_000}></description><link>/a</link></item>"
+        f"<item><description><img src=data:image/png;base64,{'A' * 50_000}></description>"
+        "<link>/a</link></item>"
     ),
     "unclosed comments": rss(f"<item><link>/a</link></item>{'<!-- x' * 50_000}"),
     "unfinished tags": rss(f"<item><link>/a</link><description>{'<a b' * 50_000}</description></item>"),
@@ -317,7 +320,7 @@ def test_hostile_documents_neither_fail_nor_stall(spark, reader, link):
 
 
 def test_bases_of_feed_channel_and_entry_build_on_each_other(spark):
-    body = '<rss xml:base="/a/"><channel xml:base="b/"><item xml:base="c/"><link>d</link></item></channel></rss>'
+    body = '<rss xml:base="/a/"><channel xml:base="b/"><item xml:base="c/"><link>d</link></item>'
     assert read_all(spark, salvage.salvage_entries, [body], ["link"]) == [[("https://news.example/a/b/c/d",)]]
 
 

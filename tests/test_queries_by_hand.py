@@ -47,19 +47,28 @@ def compound(valence):
 
 def test_the_union_keeps_repeated_entries_but_not_repeated_fetches(run):
     entries, fetches = [entry(1, "a", " x ")] * 2, [fetch(2, 1)] * 2
-    rows = run("union_feed_sightings", "origin", "title", "link", feed_entries=entries, feed_snapshots=fetches)
+    rows = run(
+        "union_feed_sightings", "origin", "title", "link", feed_entries=entries, feed_snapshots=fetches
+    )
     assert rows == [("entries", " x ", ""), ("entries", " x ", ""), ("snapshots", "t", "")]
 
 
 def test_a_lifetime_exposes_rewrites_and_collisions(run):
-    entries = [entry(1, "b", "ab", "c"), entry(1, "b", "ab", "c"), entry(2, "a", "a", "bc", ""), entry(5, "a", "abc", None, "new")]
+    entries = [
+        entry(1, "b", "ab", "c"),
+        entry(1, "b", "ab", "c"),
+        entry(2, "a", "a", "bc", ""),
+        entry(5, "a", "abc", None, "new"),
+    ]
     assert run("article_lifetimes", feed_entries=entries) == [
         (hashlib.md5(b"abc").hexdigest(), at(1), at(5), "b", 3, 2, 2, True)
     ]
 
 
 def test_feed_health_counts_only_listed_feeds_and_entries_of_good_fetches(run):
-    fetches = [fetch(1, 2), fetch(1, 2), fetch(2, 0), fetch(3, 5, "timeout"), fetch(4), fetch(1, 1, source="z")]
+    fetches = [
+        fetch(1, 2), fetch(1, 2), fetch(2, 0), fetch(3, 5, "timeout"), fetch(4), fetch(1, 1, source="z")
+    ]
     assert run("feed_health", feeds=[(ord("a"), "a"), (0, "never")], feed_snapshots=fetches) == [
         (0, "never", 0, 0, 0, 0, None, None),
         (ord("a"), "a", 4, 1, 2, 2, 0.25, at(1)),
@@ -76,7 +85,11 @@ def test_an_outage_lasts_until_a_fetch_has_no_error(run):
 
 def test_an_article_that_returns_is_added_again(run):
     listed = {1: "xyy", 4: "yz", 9: "x"}
-    entries = [entry(poll, "a", title, entry_pos=n) for poll, titles in listed.items() for n, title in enumerate(titles)]
+    entries = [
+        entry(poll, "a", title, entry_pos=n)
+        for poll, titles in listed.items()
+        for n, title in enumerate(titles)
+    ]
     assert [row[:1] + row[2:] for row in run("feed_turnover", feed_entries=entries)] == [
         (1, None, 2, None, None, None),
         (4, 1, 2, 1, 1, False),
@@ -85,7 +98,13 @@ def test_an_article_that_returns_is_added_again(run):
 
 
 def test_delays_are_read_from_two_forms_of_date(run):
-    dates = ["Xxx, 16 Mar 2025 01:00:00 +0100", "2025-03-16T00:00:30Z", "2025-03-16T00:02:00+00:00", "2025-02-30T00:00:00Z", "today"]
+    dates = [
+        "Xxx, 16 Mar 2025 01:00:00 +0100",
+        "2025-03-16T00:00:30Z",
+        "2025-03-16T00:02:00+00:00",
+        "2025-02-30T00:00:00Z",
+        "today",
+    ]
     entries = [entry(1, "a", f"btc {n}", published=text, entry_pos=n) for n, text in enumerate(dates)]
     assert run("publication_delay", feed_entries=[*entries, entry(1, "b", "btc")]) == [
         ("a", 5, 3, 1, 30, 60),
@@ -94,7 +113,9 @@ def test_delays_are_read_from_two_forms_of_date(run):
 
 
 def test_a_follower_votes_once_for_each_article(run):
-    entries = [entry(1, "a", "x"), entry(2, "b", "x"), entry(3, "b", "x"), entry(4, "b", None), entry(5, "a", "", "")]
+    entries = [
+        entry(1, "a", "x"), entry(2, "b", "x"), entry(3, "b", "x"), entry(4, "b", None), entry(5, "a", "", "")
+    ]
     assert run("feed_influence_rank", feed_entries=entries) == [
         ("a", 1, pytest.approx(1.85 / 2.85)),
         ("b", 0, pytest.approx(1 / 2.85)),
@@ -114,7 +135,12 @@ def test_reconciliation_gives_the_first_status_that_applies(run):
         news_messages=[message(0, {"id": "b"}), message(1, {"id": "c"}), message(2, None)],
         sentiment_archive=[archived(article=name) for name in ("a", "a", "b", None)],
     )
-    assert rows == [("a", 2, 0, 2, "doubled"), ("b", 0, 1, 1, "archived"), ("c", 1, 1, 0, "pending"), ("d", 1, 0, 0, "lost")]
+    assert rows == [
+        ("a", 2, 0, 2, "doubled"),
+        ("b", 0, 1, 1, "archived"),
+        ("c", 1, 1, 0, "pending"),
+        ("d", 1, 0, 0, "lost"),
+    ]
 
 
 def test_only_the_latest_edit_of_a_token_counts(run):
@@ -151,7 +177,13 @@ def rated(*ratings):
 
 
 def test_a_gap_is_an_unlisted_token_of_three_rated_rows(run):
-    ratings = rated(("Moon moon very rare", UP), ("moon! very rare", UP), ("moon very", DOWN), ("moon", FLAT), ("rare", None))
+    ratings = rated(
+        ("Moon moon very rare", UP),
+        ("moon! very rare", UP),
+        ("moon very", DOWN),
+        ("moon", FLAT),
+        ("rare", None),
+    )
     assert run("lexicon_gaps", rated_articles=ratings) == [("moon", 4, 2, 1, 0.25)]
 
 
@@ -162,7 +194,9 @@ def test_confusion_and_thresholds(run):
     assert confusion[DOWN, DOWN] == (0, None, 0.0) and confusion[UP, FLAT] == (0, 0.0, None)
     # The three scores are 0.4588, 0.3612 and -0.5423.
     sweep = {row[0]: row[1:] for row in run("threshold_sweep", rated_articles=ratings)}
-    assert [sweep[percent][:3] for percent in (36, 37, 46, 55)] == [(2, 1, 0), (1, 1, 1), (0, 1, 2), (0, 0, 3)]
+    assert [sweep[percent][:3] for percent in (36, 37, 46, 55)] == [
+        (2, 1, 0), (1, 1, 1), (0, 1, 2), (0, 0, 3)
+    ]
     assert [percent for percent, row in sweep.items() if row[4]] == [37]
 
 
@@ -177,7 +211,8 @@ def test_text_variants_see_more_or_less_of_the_summary(run):
 
 def test_distinct_ids_do_not_add_up_across_groups(run):
     rows = [archived(article="a"), archived("t", DOWN, -0.25, at(days=1), None, "a"), archived(when=None)]
-    assert run("sentiment_rollup", "level", "day", "source", "n_articles", "n_ids", "avg_score", sentiment_archive=rows) == [
+    columns = ("level", "day", "source", "n_articles", "n_ids", "avg_score")
+    assert run("sentiment_rollup", *columns, sentiment_archive=rows) == [
         ("all", None, None, 2, 1, 0.125),
         ("day", DAY_1, None, 1, 1, 0.5),
         ("day", DAY_2, None, 1, 1, -0.25),
@@ -189,7 +224,9 @@ def test_distinct_ids_do_not_add_up_across_groups(run):
 
 
 def test_bias_is_measured_against_other_sources_in_the_same_hour(run):
-    scores = [("a", 0.5, 0), ("a", 0.25, 59), ("b", -0.25, 30), ("a", 0.75, 60), ("c", 0.5, 200), (None, 1.0, 0)]
+    scores = [
+        ("a", 0.5, 0), ("a", 0.25, 59), ("b", -0.25, 30), ("a", 0.75, 60), ("c", 0.5, 200), (None, 1.0, 0)
+    ]
     rows = [archived(score=score, when=at(minute), source=source) for source, score, minute in scores]
     assert_same_rows(
         run("source_bias", sentiment_archive=rows),
@@ -199,7 +236,9 @@ def test_bias_is_measured_against_other_sources_in_the_same_hour(run):
 
 def test_top_headlines_break_ties_by_time_and_id(run):
     rows = [archived(article=name, when=at(name < "k")) for name in "abcdefghijkl"]
-    rows += [archived("t", DOWN, score, article=str(score)) for score in (-0.25, -0.5)] + [archived("t", FLAT, article="n")]
+    rows += [archived("t", DOWN, score, article=str(score)) for score in (-0.25, -0.5)] + [
+        archived("t", FLAT, article="n")
+    ]
     assert run("top_headlines", "sentiment", "place", "id", sentiment_archive=rows) == [
         (DOWN, 1, "-0.5"),
         (DOWN, 2, "-0.25"),
@@ -208,10 +247,17 @@ def test_top_headlines_break_ties_by_time_and_id(run):
 
 
 def test_terms_trend_against_the_calendar_day_before(run):
-    rows = [archived("Old old"), *[archived("old new", when=at(days=1))] * 2, archived("old", when=at(days=3))]
+    rows = [
+        archived("Old old"), *[archived("old new", when=at(days=1))] * 2, archived("old", when=at(days=3))
+    ]
     assert_same_rows(
         run("trending_terms", "day", "place", "term", "n_previous", "growth", sentiment_archive=rows),
-        [(DAY_1, 1, "old", 0, 1.2), (DAY_2, 1, "new", 0, 1.4), (DAY_2, 2, "old", 1, 7 / 6), (date(2025, 3, 19), 1, "old", 0, 1.2)],
+        [
+            (DAY_1, 1, "old", 0, 1.2),
+            (DAY_2, 1, "new", 0, 1.4),
+            (DAY_2, 2, "old", 1, 7 / 6),
+            (date(2025, 3, 19), 1, "old", 0, 1.2),
+        ],
     )
 
 
@@ -237,7 +283,9 @@ def test_two_aliases_of_one_coin_make_no_pair(run):
 
 
 def test_an_unchanged_price_is_a_miss(run):
-    ticks = [(1, "BTC", 100.0, START), (2, "BTC", 110.0, at(30)), (3, "ETH", 5.0, START), (4, "ETH", 5.0, at(30))]
+    ticks = [
+        (1, "BTC", 100.0, START), (2, "BTC", 110.0, at(30)), (3, "ETH", 5.0, START), (4, "ETH", 5.0, at(30))
+    ]
     news = [("a", "btc eth", UP), ("b", "btc", DOWN), ("c", "xrp", UP), ("d", "btc", FLAT)]
     rows = [archived(title, label, when=at(1), article=name) for name, title, label in news]
     assert_same_rows(
@@ -247,10 +295,18 @@ def test_an_unchanged_price_is_a_miss(run):
 
 
 def test_a_position_is_held_across_hours_without_ticks_and_pays_its_fees(run):
-    quotes = [(2, "BTC", 999.0, 1), (1, "BTC", 100.0, 1), (0, "BTC", -1.0, 1), (3, "BTC", 110.0, 5), (4, "BTC", 121.0, 6)]
+    quotes = [
+        (2, "BTC", 999.0, 1),
+        (1, "BTC", 100.0, 1),
+        (0, "BTC", -1.0, 1),
+        (3, "BTC", 110.0, 5),
+        (4, "BTC", 121.0, 6),
+    ]
     tables = {
         "price_ticks": [(*tick, at(hours=hour)) for *tick, hour in [*quotes, (5, "btc", 1.0, 1)]],
-        "sentiment_archive": [archived("btc", mood, when=at(hours=hour)) for hour, mood in ((0, UP), (4, DOWN), (6, UP))],
+        "sentiment_archive": [
+            archived("btc", mood, when=at(hours=hour)) for hour, mood in ((0, UP), (4, DOWN), (6, UP))
+        ],
     }
     assert_same_rows(
         run("backtest_sentiment_signal", **tables),

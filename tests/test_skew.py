@@ -129,7 +129,9 @@ def test_one_instant_of_arrival_does_not_overload_a_task(spark, configure):
     raw = spark.range(N_ROWS, numPartitions=4).select(
         F.lit(0).alias("msg_partition"),
         n.alias("msg_offset"),
-        F.to_json(F.struct(F.md5(n.cast("string")).alias("id"), collected_at)).cast("binary").alias("msg_value"),
+        F.to_json(
+            F.struct(F.md5(n.cast("string")).alias("id"), collected_at)
+        ).cast("binary").alias("msg_value"),
         F.timestamp_add("SECOND", hot_or(0, n), F.lit(START)).alias("msg_time"),
     )
     assert assert_skew_is_split(topic_reports.late_messages(raw)) == N_ROWS // 2

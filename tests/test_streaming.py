@@ -357,7 +357,9 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("last_step", ["written", "named", "half moved", "moved"])
-def test_a_publication_that_stops_midway_is_sent_and_archived_once(spark, tmp_path, scorer, monkeypatch, last_step):
+def test_a_publication_that_stops_midway_is_sent_and_archived_once(
+    spark, tmp_path, scorer, monkeypatch, last_step
+):
     topic, root = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path)
     inbox = Inbox(spark, tmp_path / "in", schemas.SNAPSHOTS, Collector(spark, root, topic).start)
     scoring_half, write_note = Scoring(spark, root, topic, scorer, EARLIEST), storage.write_note
@@ -384,7 +386,9 @@ def test_a_publication_that_stops_midway_is_sent_and_archived_once(spark, tmp_pa
     inbox.resume()
     scoring_half.once()
     titles = [(f"btc {n}",) for n in range(9)]
-    assert rows_of(published_articles(topic), "title") == rows_of(scoring_half.archive.read(), "title") == titles
+    assert rows_of(published_articles(topic), "title") == rows_of(
+        scoring_half.archive.read(), "title"
+    ) == titles
 
 
 def test_a_half_written_poll_is_not_collected(spark, tmp_path, monkeypatch):
@@ -423,7 +427,11 @@ def test_a_very_long_lexicon_scores_streams_as_it_does_tables(spark, tmp_path, l
     filler = spark.range(100_001).select(F.concat(F.lit("w"), "id"), F.lit("word"), F.lit(1.0))
     long_lexicon = lexicon.union(filler)
     titles = ["not very good", "bad bad BAD!", "not very good", "", None, "w100000 w7"]
-    deliver(tmp_path / "topic", [message(n, {"id": str(n), "title": t}) for n, t in enumerate(titles)], schemas.MESSAGES)
+    deliver(
+        tmp_path / "topic",
+        [message(n, {"id": str(n), "title": t}) for n, t in enumerate(titles)],
+        schemas.MESSAGES,
+    )
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     job = Scoring(spark, str(tmp_path), topic, RuleScorer(long_lexicon), EARLIEST)
     job.once()
@@ -436,7 +444,9 @@ def test_a_very_long_lexicon_scores_streams_as_it_does_tables(spark, tmp_path, l
 
 def test_the_live_scorer_records_late_messages_for_each_batch(spark, tmp_path, scorer):
     windows = WindowWriter(spark, str(tmp_path))
-    job = Scoring(spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "in")), scorer, EARLIEST, windows=windows)
+    job = Scoring(
+        spark, str(tmp_path), FolderTopic(spark, str(tmp_path / "in")), scorer, EARLIEST, windows=windows
+    )
     for arrivals in ([(60, "good")], [(1, "good"), (2, "good"), (2, "bad"), (7, ""), (58, "bad")]):
         values = [{"collected_at": at(minute), "title": title} for minute, title in arrivals]
         deliver(tmp_path / "in", [message(0, value) for value in values], schemas.MESSAGES)
@@ -449,7 +459,8 @@ def test_windows_lose_no_message_but_those_that_came_too_late(spark):
     counted = {row[:2]: row[2:] for row in rows_of(streams.stream_sentiment_windows(spark, folder), *WINDOW)}
     droppable = """
         SELECT time_bucket(INTERVAL 5 MINUTE, collected_at), sentiment, count(*) FROM {{scored_messages}}
-        SEMI JOIN (SELECT * FROM {{late_messages}} WHERE droppable) USING (msg_partition, msg_offset) GROUP BY ALL
+        SEMI JOIN (SELECT * FROM {{late_messages}} WHERE droppable) USING (msg_partition, msg_offset)
+        GROUP BY ALL
     """
     allowed = {row[:2]: row[2] for row in rows_of(run_sql(sql.expand(droppable), folder))}
     for *key, n_articles, mean in rows_of(run_sql(sql.statement("closed_windows"), folder), *WINDOW):

@@ -153,7 +153,10 @@ def test_a_partitioned_table_rewrites_touched_partitions_and_keeps_its_folders(s
     for n in range(1, 5):
         table.append(frame(spark, [("b", n, 2)], layout))
         assert rows_of(table.read()) == [("a", 0, 1), ("b", n, 2), ("c", 0, 2)]
-    folders = [sorted(one.name for one in Path(urlsplit(commit.path).path).glob("day=*")) for commit in table.commits()]
+    folders = [
+        sorted(one.name for one in Path(urlsplit(commit.path).path).glob("day=*"))
+        for commit in table.commits()
+    ]
     assert folders == [["day=1", "day=2"], ["day=2"], ["day=2"], ["day=1", "day=2"], ["day=2"]]
 
 
@@ -169,4 +172,6 @@ def test_publishing_to_kafka_hands_the_messages_and_options_to_the_connector(spa
     messages = Mock()
     topic = KafkaTopic(spark, "one:9092", "news")
     topic.publish(messages, 7)
-    assert messages.mock_calls == call.write.format("kafka").options(**topic.writer_options()).save().call_list()
+    assert messages.mock_calls == call.write.format("kafka").options(
+        **topic.writer_options()
+    ).save().call_list()

@@ -70,8 +70,12 @@ def collector(parser: ArgumentParser) -> None:
     source.add_argument("--snapshots", metavar="PATH", help="already fetched documents, instead of polling")
     selection(parser)
     parser.add_argument("--timeout", type=float, default=FetchPolicy.timeout_seconds, metavar="SECONDS")
-    parser.add_argument("--max-bytes", type=int, metavar="N", help="fail a fetch that is larger (default: none)")
-    parser.add_argument("--reader", choices=READERS, default="plain", help="forgiving also repairs and cleans")
+    parser.add_argument(
+        "--max-bytes", type=int, metavar="N", help="fail a fetch that is larger (default: none)"
+    )
+    parser.add_argument(
+        "--reader", choices=READERS, default="plain", help="forgiving also repairs and cleans"
+    )
     parser.add_argument("--allow-files", action="store_true", help="let feeds have file:// addresses")
     _add_duration(parser, "--poll-every", settings.POLL_EVERY, "time between polls")
 

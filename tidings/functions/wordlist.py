@@ -87,9 +87,8 @@ class WordList:
             F.col("_word").alias("word"),
             F.pmod(F.hash("_id"), F.lit(_SALTS)).alias("salt"),
         )
-        salted = self._table.select(
-            "word", F.struct("word", "entry").alias("found"), F.explode(F.lit(list(range(_SALTS)))).alias("salt")
-        )
+        salts = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
+        salted = self._table.select("word", F.struct("word", "entry").alias("found"), salts)
         joined = records.join(salted, ["word", "salt"], "left").dropna(how="all", subset=["row", "found"])
         layout = joined.select("row", F.array("found").alias("_entries")).schema
         return regrouped(joined.drop("word", "salt"), "_id", regroup, layout).select("row.*", "_entries")

@@ -15,7 +15,9 @@ from tidings.sources import storage
 from tidings.sources.tables import Table
 
 _KEY = ["window_start", "sentiment"]
-_SUMS = "window_start timestamp, sentiment string, n_articles bigint, score_sum double, n_added bigint, day date"
+_SUMS = (
+    "window_start timestamp, sentiment string, n_articles bigint, score_sum double, n_added bigint, day date"
+)
 _OFFSETS = "msg_partition bigint, first_offset bigint, last_offset bigint"
 _START = "id string, collected_at timestamp, sentiment string, sentiment_score float, day date"
 
@@ -62,8 +64,9 @@ class WindowTotals:
         self.create(archive)
         if self._ledger.next_number() > self._totals.next_number():
             self._apply(self._totals.next_number())
-        merged = self._ledger.read().dropna(subset="msg_partition").select("msg_partition", "first_offset", "last_offset")
-        is_unseen = ~F.coalesce(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")), F.lit(False))
+        merged = self._ledger.read().select("msg_partition", "first_offset", "last_offset").dropna()
+        is_merged = F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset"))
+        is_unseen = ~F.coalesce(is_merged, F.lit(False))
         # There is one range for each partition of the topic, which bounds the broadcast.
         unseen = raw.join(F.broadcast(merged), "msg_partition", "left").filter(is_unseen).select(*raw.columns)
         judged = scorer.judge(messages.decode(unseen)).withColumn("day", times.utc_day("collected_at"))

@@ -35,15 +35,18 @@ def fit_term_weights(archive: DataFrame, root: str, min_articles: int = 5, n_pas
     training, is_intercept = cells.filter(~F.col("is_held_out")), F.col("term") == INTERCEPT
     mean = training.filter(is_intercept).agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     unfitted = archive.sparkSession.range(0, 1, 1, 1).select(F.lit(INTERCEPT), F.lit(None).cast("double"))
+    residual = F.coalesce(F.sum(F.col("label") - mean), F.lit(0.0))
     terms = (
         training.select("term", "label")
         .union(unfitted)
         .groupBy("term")
-        .agg(F.count("label").alias("n_articles"), F.coalesce(F.sum(F.col("label") - mean), F.lit(0.0)).alias("residual"))
+        .agg(F.count("label").alias("n_articles"), residual.alias("residual"))
         .filter(is_intercept | (F.col("n_articles") >= min_articles))
     )
     fitted = _conjugate_gradients(training, terms, n_passes)
-    weights = fitted.select("term", "n_articles", (F.col("weight") + mean * is_intercept.cast("int")).alias("weight"))
+    weights = fitted.select(
+        "term", "n_articles", (F.col("weight") + mean * is_intercept.cast("int")).alias("weight")
+    )
     _report(cells.filter("is_held_out"), weights, root)
     return weights
 
@@ -82,7 +85,9 @@ def _conjugate_gradients(cells: DataFrame, terms: DataFrame, n_passes: int) -> D
 
 
 def _report(held_out: DataFrame, weights: DataFrame, root: str) -> None:
-    predicted = held_out.join(weights, "term").groupBy("row", "label").agg(F.sum("weight").alias("prediction"))
+    predicted = held_out.join(weights, "term").groupBy("row", "label").agg(
+        F.sum("weight").alias("prediction")
+    )
     quality = predicted.agg(
         F.count("*").alias("n_articles"),
         F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("mean_squared_error"),

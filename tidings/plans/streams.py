@@ -182,5 +182,7 @@ def stream_sentiment_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     job = signals.SentimentFlips(spark, storage.new_folder(spark, "flips"))
     stored, aliases = catalog.dataset("sentiment_archive"), catalog.table("coin_aliases")
     week = times.slot_of("collected_at", 7 * times.DAY)
-    replay_in_order(stored, "collected_at", week, lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP))
+    replay_in_order(
+        stored, "collected_at", week, lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP)
+    )
     return job.table.read()

@@ -71,7 +71,8 @@ def download(url: str | None, policy: FetchPolicy) -> str:
     deadline = time.monotonic() + policy.timeout_seconds
     with urlopen(Request(url, headers=_HEADERS), timeout=policy.timeout_seconds) as response:
         content = _read_all(response, policy, deadline)
-        announced, charset = response.headers.get("Content-Length", ""), response.headers.get_content_charset()
+        announced = response.headers.get("Content-Length", "")
+        charset = response.headers.get_content_charset()
     if announced.strip().isdigit() and len(content) < int(announced):
         raise EOFError(f"cut off after {len(content)} of {announced} bytes")
     if content.startswith(b"\x1f\x8b"):
