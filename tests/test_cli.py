@@ -1,12 +1,14 @@
 import pytest
 
 from tests.support import ALIASES, LEXICON, at, data_dir, deliver, message, rows_of
-from tidings import cli, schemas
+from tidings import cli, schemas, settings
 from tidings.jobs.archive import CleanArchive
 from tidings.jobs.totals import WindowTotals
+from tidings.plans.collection import published_articles
 from tidings.sources.topics import FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.scorer import UniqueArticles
+from tidings.streaming.service import Collecting
 from tidings.streaming.watching import WATCHERS
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
@@ -33,6 +35,23 @@ def test_the_service_from_feed_to_clean_archive(spark, tmp_path, capsys):
     ]
 
 
+def test_the_collector_can_read_forgivingly_and_limit_a_fetch(spark, tmp_path):
+    # Made-up feeds, cut off on purpose.
+    (tmp_path / "cut.xml").write_text("<rss><item><title>Bitcoin <b>soars</b></title><desc")
+    (tmp_path / "large.xml").write_text(f"<rss><item><title>Ethereum</title>{' ' * 100}")
+    feeds = [part for name in ("cut", "large") for part in ("--feed", (tmp_path / f"{name}.xml").as_uri())]
+    topic, options = str(tmp_path / "topic"), ["--reader", "forgiving", "--max-bytes", "99", "--allow-files"]
+    cli.main(["collect", "--once", "--root", str(tmp_path / "out"), "--topic", topic, *feeds, *options])
+    assert rows_of(published_articles(FolderTopic(spark, topic)), "title") == [("Bitcoin soars",)]
+
+
+def test_without_feeds_the_collector_takes_the_starter_list(spark, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(Collecting, "once", lambda job: started.append(job))
+    cli.main(["collect", "--once", "--root", str(tmp_path), "--topic", str(tmp_path / "topic")])
+    assert rows_of(started[0].source) == list(enumerate(settings.STARTER_FEEDS))
+
+
 @pytest.fixture
 def scored_topic(tmp_path):
     """Options for a topic with made-up bad news on one coin from three feeds, and one retry."""

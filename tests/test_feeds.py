@@ -121,6 +121,10 @@ SALVAGED = {
     "markup and entities in titles": (
         rss("<item><title>&lt;b&gt;Q&A&nbsp;&eacute;&lt;/b&gt;</title></item>"), [("Q&A é", None, None, True)]
     ),
+    "control characters and inline tags inside words": (
+        rss("<item><title>Spo\x08nsored: <b>Bit</b>coin<br>up</title><link>java\x01script:x()</link></item>"),
+        [("Sponsored: Bitcoin up", None, None, True)],
+    ),
     "unescaped, unsafe HTML": (
         rss(
             '<item><description><p onclick="x()">hi<script>x()</script> '

@@ -27,6 +27,7 @@ _ENTRY = (
     rf"(?si)(<(?:item|entry)(?=[\s>])(?:{_TEXT}|<(?!/?(?:item|entry|channel|feed|rss)[\s>]))*+"
     rf"(?:</(?:item|entry)\s*>)?)|{_CLOSED_CDATA}|{_CLOSED_COMMENT}"
 )
+_CONTROL = r"[\x00-\x08\x0B\x0C\x0E-\x1F]++"
 _CUT_MARKUP = r"(?:<[^<>]*+|&#?\w*+)\z"
 _STRAY_CDATA = rf"({_CLOSED_CDATA})|<!\[CDATA\["
 _LINK_IN_TITLE = r"https?://\S+\z"
@@ -61,9 +62,10 @@ def salvage_entries(snapshots: DataFrame) -> DataFrame:
     """Every entry of which a title, summary or link is left, cleaned up.
 
     Recovers entries that are cut off or unclosed, tags in the wrong case, unescaped HTML, and links
-    that are glued to the title or given only as a permanent id. Titles become plain text, summaries
-    safe HTML, and links absolute. A link or date that the cut ran through is dropped, since half of
-    one would mislead. ``is_complete`` tells whether the entry was properly closed.
+    that are glued to the title or given only as a permanent id. Control characters are dropped.
+    Titles become plain text, summaries safe HTML, and links absolute. A link or date that the cut
+    ran through is dropped, since half of one would mislead. ``is_complete`` tells whether the entry
+    was properly closed.
     """
     decoded = _with_fields(_elements(snapshots))
     return (
@@ -85,8 +87,11 @@ def _elements(snapshots: DataFrame) -> DataFrame:
     stated = F.array(*(html.attribute(F.regexp_extract("body", tag, 0), "xml:base") for tag in _BASE_TAGS))
     feed_base = F.aggregate(F.array_compact(stated), F.col("source"), urls.resolve)
     entry_base = html.attribute(F.regexp_extract("found", r"^<[^>]*>", 0), "xml:base")
+    readable = with_computed(
+        snapshots, "body", F.regexp_replace("body", _CONTROL, "")
+    ).select(*origin, "body")
     return (
-        with_computed(snapshots.select(*origin, "body"), "feed_base", feed_base)
+        with_computed(readable, "feed_base", feed_base)
         .select(*origin, "feed_base", F.posexplode(found).alias("entry_pos", "found"))
         .withColumn("is_complete", _is_closed(F.col("found"), "item", "entry"))
         .select(
