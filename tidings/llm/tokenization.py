@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from tidings.llm.workers import as_binary, byte_runs, offsets_of, ranges
 
-_CACHED_PIECES = 600_000
+# When more pieces than this are remembered, those that the fewest batches have used are forgotten.
+_CACHED_PIECES = 1_000_000
 _PIECES_PER_CALL = 2048
 
 # Bytes that surely begin a character other than white space. In UTF-8, the white space outside
@@ -48,7 +49,7 @@ class Encoder:
         self._by_pieces = _splits_like_gpt2(json.loads(definition))
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._bytes_of = np.array([len(self._tokenizer.id_to_token(at) or "") for at in range(self.n_ids)])
-        self._pieces = pa.array([], pa.binary())
+        self._pieces, self._uses = pa.array([], pa.binary()), np.zeros(0, np.int64)
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,32 +60,45 @@ class Encoder:
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
         content, bounds = byte_runs(texts)
         starts = _piece_starts(content, bounds)
-        codes = self._remember(as_binary(content, starts))
-        firsts = self._offsets[codes]
-        sizes = self._offsets[codes + 1] - firsts
-        return self._ids[ranges(firsts, sizes)], offsets_of(sizes)[np.searchsorted(starts, bounds)]
-
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's place in the cache. When it is full, the earliest pieces, the common ones, stay."""
+        pieces = pc.dictionary_encode(as_binary(content, starts))
+        places, codes = self._places(pieces.dictionary), pieces.indices.to_numpy()
+        firsts = self._offsets[places]
+        sizes = (self._offsets[places + 1] - firsts)[codes]
+        return self._ids[ranges(firsts[codes], sizes)], offsets_of(sizes)[np.searchsorted(starts, bounds)]
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each distinct piece in the cache, to which the new ones are added."""
         if len(self._pieces) > _CACHED_PIECES:
-            n_kept = _CACHED_PIECES * 3 // 4
-            self._pieces, self._offsets = self._pieces[:n_kept], self._offsets[: n_kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        n_known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        new = coded.dictionary[n_known:].cast(pa.string())
-        ids = [self._ids[:0]]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            words = new[first : first + _PIECES_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode_batch_fast(
+            self._keep(np.argsort(-self._uses, kind="stable")[: _CACHED_PIECES * 4 // 5])
+        # The batch is the smaller side, so the hash table is built from it and probed with the cache.
+        found = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        is_new = places < 0
+        places[is_new] = len(self._pieces) + np.arange(is_new.sum())
+        self._add(pieces.filter(is_new))
+        self._uses[places] += 1
+        return places
+
+    def _keep(self, places: np.ndarray) -> None:
+        sizes = np.diff(self._offsets)[places]
+        self._ids, self._offsets = self._ids[ranges(self._offsets[places], sizes)], offsets_of(sizes)
+        self._pieces, self._uses = self._pieces.take(places), self._uses[places]
+
+    def _add(self, pieces: pa.Array) -> None:
+        encoded = [self._ids[:0]]
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            words = pieces[first : first + _PIECES_PER_CALL].view(pa.string()).to_pylist()
+            (encoding,) = self._tokenizer.encode_batch_fast(
                 [words], is_pretokenized=True, add_special_tokens=False
             )
-            ids.append(np.array(encoding[0].ids, np.uint32))
-        new_ids = np.concatenate(ids)
-        ends = np.searchsorted(offsets_of(self._bytes_of[new_ids]), byte_runs(new)[1][1:])
-        self._pieces, self._offsets = coded.dictionary, np.concatenate([self._offsets, ends + len(self._ids)])
-        self._ids = np.concatenate([self._ids, new_ids])
-        return coded.indices.to_numpy()[n_known:]
+            encoded.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(encoded)
+        ends = np.searchsorted(offsets_of(self._bytes_of[ids]), byte_runs(pieces)[1][1:])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids])
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._uses = np.pad(self._uses, (0, len(pieces)))
 
 
 def _piece_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
