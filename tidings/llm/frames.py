@@ -25,6 +25,17 @@ def is_held_out(folds: int, doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
 
 
+def hashed_sample(rows: DataFrame, order: Column, n_rows: int) -> DataFrame:
+    """At most ``n_rows`` rows, the first by a uniform hash.
+
+    Rows that have no real chance are filtered out first, so that the one task which merges all
+    tasks' first rows reads about twice the sample, however many tasks there are.
+    """
+    share = (2 * n_rows + 100) / max(rows.count(), 1)
+    likely = rows.filter(order.cast("double") / 2.0**64 + 0.5 <= share)
+    return likely.orderBy(order).limit(n_rows)
+
+
 def broadcast_within(rows: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a table of at most ``n_rows`` if that is within the limit; else it is shuffled."""
     return F.broadcast(rows) if n_rows <= limit else rows

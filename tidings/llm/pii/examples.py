@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm import workers
-from tidings.llm.frames import whole_text
+from tidings.llm.frames import hashed_sample, whole_text
 from tidings.llm.pii.candidates import CARD, EMAIL, IP, PHONE, TRIGGER, digits_of, passes_luhn
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -65,19 +65,19 @@ _VALUES = (
 )
 _VALUES_PER_TEXT = 3
 _CONTEXT_WORDS = 12
+_OPENING_CHARS = 1000
 
 
 def planted_examples(docs: DataFrame, n_texts: int = 4000, seed: int = 0) -> DataFrame:
-    """``n_texts`` rows in the layout ``EXAMPLES``, with prose from at most as many documents.
+    """``n_texts`` rows in the layout ``EXAMPLES``, with prose from the openings of as many documents.
 
     Words that could belong to real personal data are left out of the prose, so the spans are complete.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    openings = docs.select(order.alias("order"), F.substring(whole_text(), 1, 1000).alias("text"))
-    sample = openings.orderBy("order", "text").limit(n_texts)
+    openings = docs.select("doc_id", F.substring(whole_text(), 1, _OPENING_CHARS).alias("text"))
+    sample = hashed_sample(openings, F.xxhash64(F.lit(seed), "doc_id"), n_texts)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prose = [text for batch in batches for text in batch["text"].to_pylist()]
+        prose = sorted(text for batch in batches for text in batch["text"].to_pylist())
         dice = random.Random(seed)
         rows = [_example(prose[at % len(prose)], dice) for at in range(n_texts)]
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidings.llm import workers
 from tidings.llm.deobfuscation import Restorer, fit_character_model, tied
 from tidings.llm.boosting import sigmoid
-from tidings.llm.frames import broadcast_within, spare_name, whole_text
+from tidings.llm.frames import broadcast_within, hashed_sample, spare_name, whole_text
 from tidings.llm.words import Words, hashes_of
 from tidings.sources.storage import materialize, temporary_stages
 
@@ -73,7 +73,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(
         (F.max("toxic") > 0).alias("toxic")
     )
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
+    chosen = hashed_sample(known, F.xxhash64("doc_id"), training.max_examples)
     labelled = docs.select("doc_id", "text").join(broadcast_within(chosen, training.max_examples), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
