@@ -47,7 +47,7 @@ class SpanModel:
 def train(examples: DataFrame, precision: float = 0.98, max_candidates: int = 30_000) -> SpanModel:
     """Fit the model to rows with a ``text`` and all its true ``spans`` (``kind``, ``start``, ``end``).
 
-    At most ``max_candidates`` of their candidates, chosen by hash, come to the driver. Those of one
+    At most ``max_candidates`` of their candidates, chosen by hash, are collected. Those of one
     text in four are kept from the trees; they set the scaling, and the thresholds for ``precision``.
     """
 

@@ -202,7 +202,7 @@ def _fit_noisy_or(examples: DataFrame, training: Training) -> tuple[float, np.nd
     """Maximise the posterior by expectation and maximisation.
 
     Clean texts enter only through each feature's total count, so just the toxic texts' counts of
-    the promising features come to the driver. The likelihood alone is content with one insult per
+    the promising features are collected. The likelihood alone is content with one insult per
     toxic text; the prior lends weight to every feature that is unlikely to favour them by chance.
     """
     n_toxic, n_texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
