@@ -66,6 +66,8 @@ def bounded(
     for batch in batches:
         for first, end in cuts(pc.binary_length(batch[column]).to_numpy() + 1, limit):
             yield batch.slice(first, end - first)
+            # Arrow would keep the memory of the last piece, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
 
 def by_pieces(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
