@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, plan_of
+from tests.support import START, frame, plan_of, rows_of
 from tidings.operators import archive, articles, coins, feed_reports, stories, timeseries, topic_reports
+from tidings.operators.lookups import join_skewed
 
 N_ROWS = 24_000
 
@@ -137,6 +138,24 @@ def test_one_instant_of_arrival_does_not_overload_a_task(spark, configure):
     assert assert_skew_is_split(topic_reports.late_messages(raw)) == N_ROWS // 2
 
 
+def test_a_lookup_keeps_a_hot_key_out_of_the_shuffle(entries, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = entries.select("link", F.md5(F.col("poll_id").cast("string")).alias("content"))
+    sizes = rows.groupBy("link").count()
+    plain, split = rows.join(sizes, "link"), join_skewed(rows, sizes, "link", "count")
+    assert largest_share(split) < 0.2 < largest_share(plain)
+    assert rows_of(split) == rows_of(plain)
+
+
+@pytest.mark.parametrize("max_hot_keys", [1, 3, 100])
+def test_a_lookup_gives_the_same_rows_whichever_keys_are_hot(spark, max_hot_keys):
+    rows = frame(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (5, "z")], "n int, key string")
+    table = frame(spark, [("a", 9), ("b", 1), ("c", None), (None, 9), ("y", 0)], "key string, load int")
+    found = join_skewed(rows, table, "key", "load", max_hot_keys)
+    assert rows_of(found) == [("a", 1, 9), ("a", 1, 9), ("b", 2, 1), ("c", 3, None)]
+    assert join_skewed(rows, table.limit(0), "key", "load", max_hot_keys).isEmpty()
+
+
 def test_time_series_shuffle_windows_and_not_articles(scored, aliases):
     for series in (timeseries.window_sentiment(scored), coins.hourly_sentiment(scored, aliases)):
         series.collect()
