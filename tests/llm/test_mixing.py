@@ -55,9 +55,21 @@ def test_the_order_is_random_and_depends_only_on_the_seed(spark, configure):
     assert mix_sources(docs, Mixture(seed=1)).first().shuffle_key != first[0].shuffle_key
 
 
-def test_odd_rows(spark):
+def test_too_many_sources_to_broadcast_give_the_same_mixture(spark):
+    n = F.col("id")
+    source = F.when(n % 3 == 0, "web").when(n % 100 > 0, F.concat(F.lit("site "), n % 5_000))
+    text = F.when(n % 3 == 0, "a longer text " * 10).otherwise("text")
+    docs = spark.range(9_000).select(n.alias("doc_id"), text.alias("text"), source.alias("source"))
+    mixture = Mixture(epochs=0.2)
+    shuffled = mix_sources(docs, mixture, broadcast_rows=0).collect()
+    assert shuffled == mix_sources(docs, mixture).collect()
+    assert {None, "web", "site 1"} <= {row.source for row in shuffled}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_odd_rows(spark, broadcast_rows):
     docs = odd_documents(spark).withColumns({"_draw": F.lit(1), "rate": F.lit(2), "copy": F.lit("replaced")})
-    mixed = mix_sources(docs, Mixture({None: 1}, epochs=0.05))
+    mixed = mix_sources(docs, Mixture({None: 1}, epochs=0.05), broadcast_rows)
     assert mixed.columns == [*docs.columns, "shuffle_key"]
     assert set(rows_of(mixed, "doc_id", "source", "_draw", "rate")) == {(1, None, 1, 2), (None, None, 1, 2)}
     assert mix_sources(docs.limit(0)).isEmpty() and mix_sources(docs, Mixture({})).isEmpty()

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.frames import broadcast_within, shuffle_partitions, spare_name, whole_text
+from tidings.llm.frames import BROADCAST_ROWS, shuffle_partitions, spare_name, whole_text
+from tidings.operators.lookups import join_skewed
 from tidings.sources.storage import materialize
 
 # Beyond this many standard deviations, plus as many counts, a Poisson tail is below 2^-53.
@@ -54,7 +55,9 @@ def source_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return weighted.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, mixture: Mixture = Mixture(), broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Repeat rows with ``doc_id``, ``text`` and ``source`` to fit the mixture, in random order.
 
     Adds ``copy``, counted from 0 for each document, and ``shuffle_key``, by which the result is
@@ -63,21 +66,27 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     Null is a source like any other. A null or empty text counts as one character. Rows with equal
     id and text get equal counts. An empty table gives an empty result.
+
+    The sources' distributions are broadcast if they have at most ``broadcast_rows`` entries. With
+    more, as when every web site is a source, only those of the large sources are.
     """
-    source, table = spare_name(docs, "_source"), spare_name(docs, "_distribution")
+    source, table, size, draw = (spare_name(docs, name) for name in ("_source", "_table", "_size", "_draw"))
     distributions = _distributions(source_rates(docs, mixture))
     n_entries = distributions.agg(F.sum(F.size("distribution.cumulative"))).first()[0] or 0
-    known = distributions.select(F.col("source").alias(source), F.col("distribution").alias(table))
-    identity = F.xxhash64(F.lit(mixture.seed), "doc_id", whole_text())
-    draw = spare_name(docs, "_draw")
+    # Inside a struct, a null source equals itself.
+    key = F.struct(F.col("source").alias("name"))
+    known = distributions.select(key, "distribution", "size").toDF(source, table, size)
+    drawn = docs.withColumns({source: key, draw: F.xxhash64(F.lit(mixture.seed), "doc_id", whole_text())})
+    if n_entries <= broadcast_rows:
+        rated = drawn.join(F.broadcast(known), source)
+    else:
+        rated = join_skewed(drawn, known, source, size)
     uniform = F.shiftrightunsigned(draw, 11) / float(1 << 53)
     count = F.col(table)["least"] + F.size(F.filter(F.col(table)["cumulative"], lambda mass: mass <= uniform))
     copies = (
-        docs.withColumn(draw, identity)
-        .join(broadcast_within(known, n_entries), F.col("source").eqNullSafe(F.col(source)))
-        .withColumn("copy", F.explode(F.slice(F.sequence(F.lit(0), count), 1, count)))
+        rated.withColumn("copy", F.explode(F.slice(F.sequence(F.lit(0), count), 1, count)))
         .withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64(draw, "copy"), 1))
-        .drop(source, table, draw)
+        .drop(source, table, size, draw)
     )
     # The keys are uniform, so equal ranges balance the tasks without the sampling pass of a sort.
     n_ranges = shuffle_partitions(docs)
@@ -106,4 +115,4 @@ def _distributions(rates: DataFrame) -> DataFrame:
     distribution = F.struct(
         F.min("least").alias("least"), F.array_sort(F.collect_list("cumulative")).alias("cumulative")
     )
-    return materialize(masses.groupBy("source").agg(distribution.alias("distribution")))
+    return materialize(masses.groupBy("source", "size").agg(distribution.alias("distribution")))
