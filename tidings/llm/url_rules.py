@@ -1,8 +1,8 @@
 """Judge URLs by allow and block rules, with hashed host-suffix and path-prefix expressions.
 
-Every URL is expanded into the expressions that a rule could be. A join on four bytes of their
-SHA-256 digests discards nearly all of them; the few that remain are confirmed on the full digest.
-Only the short prefixes have to be near every task, so the rule list may be very long.
+Every distinct address is expanded into the expressions that a rule could be. A join on four bytes
+of their SHA-256 digests discards nearly all of them; the few that remain are confirmed on the full
+digest. Only the short prefixes have to be near every task, so the rule list may be very long.
 """
 
 from collections.abc import Iterable
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.frames import BROADCAST_ROWS, broadcast_within, spare_name
+from tidings.operators.lookups import join_skewed
+from tidings.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULES = "verdict string, host string, path string"
@@ -57,9 +59,10 @@ def judge_urls(
         F.count("*"), F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
     ).first()
     address = F.struct(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    addresses = materialize(pages.groupBy(address.alias("address")).count())
     prefixes = listed.select(_prefix(F.col("digest")).alias("prefix")).distinct()
     confirmed = (
-        _expressions(pages.select(address.alias("address")), depths, lengths)
+        _expressions(addresses, depths, lengths)
         .withColumn("prefix", _prefix(F.col("digest")))
         .join(broadcast_within(prefixes, n_rules, broadcast_rows * _PREFIXES_PER_RULE_ROW), "prefix", "semi")
         .join(broadcast_within(listed, n_rules, broadcast_rows), "digest")
@@ -73,15 +76,17 @@ def judge_urls(
         rule.alias("rule"),
         "verdict",
     )
-    key, best = spare_name(pages, "_address"), spare_name(pages, "_best")
-    winners = confirmed.groupBy(F.col("address").alias(key)).agg(F.max(precedence).alias(best))
+    key, n_pages, best = (spare_name(pages, name) for name in ("_address", "_n_pages", "_best"))
+    winners = confirmed.groupBy("address").agg(F.max(precedence))
+    judged = addresses.join(winners, "address", "left").toDF(key, n_pages, best)
     verdicts = {
         "host": F.col(key)["host"],
         "path": F.col(key)["path"],
         "rule": F.when(F.col(best)["as_written"], F.col(best)["rule"]),
         "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default)),
     }
-    return pages.withColumn(key, address).join(winners, key, "left").withColumns(verdicts).drop(key, best)
+    found = join_skewed(pages.withColumn(key, address), judged, key, n_pages)
+    return found.withColumns(verdicts).drop(key, n_pages, best)
 
 
 def _listed(rules: DataFrame) -> DataFrame:
