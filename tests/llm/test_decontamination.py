@@ -63,6 +63,22 @@ def test_leaks_are_those_of_a_search_of_every_window(spark, broadcast_rows):
     assert len(expected) >= 12 and "Python" not in plan_of(found)
 
 
+def test_a_benchmark_too_large_to_broadcast_is_found_in_a_very_long_document(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    item = prose(40, 1)
+    docs = documents(spark, [f"{prose(100_000, 2)} {item} {prose(100_000, 3)}", prose(50, 4)])
+    found = decontamination.find_leaks(docs, frame(spark, [(7, item)], ITEMS), Matching(broadcast_rows=0))
+    assert rows_of(found) == [(0, 7, 1.0, 100_000)]
+
+
+def test_rows_that_share_an_id_do_not_add_up_to_a_leak(spark):
+    words = prose(40, 1).split()
+    texts = [words[:22] + prose(18, 2).split(), prose(18, 3).split() + words[18:], words]
+    docs = frame(spark, zip((1, 1, 2), map(" ".join, texts)), "doc_id bigint, text string")
+    found = decontamination.find_leaks(docs, frame(spark, [(7, " ".join(words))], ITEMS))
+    assert rows_of(found) == [(2, 7, 1.0, 0)]
+
+
 def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark):
     dice, matching = random.Random(3), Matching()
     centre = dice.getrandbits(64)

@@ -72,8 +72,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ignored. Null texts, and texts of fewer words than a shingle, match nothing. Repeated rows count
     once, and of equally similar windows the first is named.
     """
-    leaks = _leaks(docs, F.col("doc_id"), benchmark, matching)
-    return leaks.withColumnRenamed("document", "doc_id")
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
+    return (
+        _matches(docs, benchmark, matching)
+        .groupBy(F.col("document.doc_id").alias("doc_id"), "item_id")
+        .agg(best)
+        .select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"))
+    )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -81,10 +86,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Rows that share an id, or have none, are judged together. See :func:`find_leaks`.
     """
-    found = _leaks(docs, F.col("doc_id"), benchmark, matching).groupBy("document").agg(
+    found = _matches(docs, benchmark, matching).groupBy(F.col("document.doc_id").alias("leaked")).agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
-    flagged = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("document")), "left")
+    flagged = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaked")), "left")
     return flagged.select(
         "doc_id",
         F.col("similarity").isNotNull().alias("contaminated"),
@@ -95,11 +100,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that match no item, with all their columns. Each row is judged by its own text."""
-    identity = F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
     name = spare_name(docs, "_leaked")
-    leaked = materialize(_leaks(docs, identity, benchmark, matching).select(F.col("document").alias(name)))
+    leaked = materialize(_matches(docs, benchmark, matching).select(F.col("document").alias(name)).distinct())
     leaked = broadcast_within(leaked, leaked.count(), matching.broadcast_rows)
-    return docs.join(leaked, identity == F.col(name), "left_anti")
+    return docs.join(leaked, _identity() == F.col(name), "left_anti")
 
 
 def simhash(shingles: Column) -> Column:
@@ -143,6 +147,10 @@ def _longs(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
+def _identity() -> Column:
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]++"), 0)
 
@@ -182,10 +190,12 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     return items.withColumns({"item_weight": _total(F.col("item_shingles")), "item_fingerprint": fingerprint})
 
 
-def _leaks(docs: DataFrame, identity: Column, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Every window that matches an item: its ``document``, ``item_id``, ``similarity`` and ``first_word``."""
     items = materialize(_items(benchmark, matching.shingle_words))
     n_items, n_shingles = items.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    windows = _windows(_stretches(docs, identity, items, n_shingles, matching), matching)
+    stretches = materialize(_stretches(docs, items, n_shingles, matching))
+    windows = _windows(_with_context(stretches, docs, matching), matching)
     contents = items.select("item", "item_shingles", "item_weight")
     candidates = near_fingerprints(windows, items, matching, n_items).join(
         broadcast_within(contents, n_shingles, matching.broadcast_rows), "item"
@@ -197,21 +207,17 @@ def _leaks(docs: DataFrame, identity: Column, benchmark: DataFrame, matching: Ma
 
     shared = F.filter("item_shingles", lambda one: F.array_contains("window", one["shingle"]))
     verified = with_computed(candidates, "similarity", let(shared, similarity))
-    return (
-        verified.filter(F.col("similarity") >= matching.threshold)
-        .groupBy("document", F.col("item.item_id").alias("item_id"))
-        .agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best"))
-        .select("document", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"))
+    return verified.filter(F.col("similarity") >= matching.threshold).select(
+        "document", "item.item_id", "similarity", "first_word"
     )
 
 
-def _stretches(
-    docs: DataFrame, identity: Column, items: DataFrame, n_shingles: int, matching: Matching
-) -> DataFrame:
+def _stretches(docs: DataFrame, items: DataFrame, n_shingles: int, matching: Matching) -> DataFrame:
     """The stretches of text that have benchmark shingles, with the ``hits`` and their weights.
 
     A stretch holds the ``size`` windows that begin at its first words, so a long document becomes
-    many small groups.
+    many small groups. Only hashes and positions are joined, so a benchmark that is too large to
+    broadcast costs a shuffle of a few bytes for each word.
     """
     width = matching.shingle_words
     sizes = items.groupBy("size").agg((F.min("item_weight") * matching.threshold).alias("needed"))
@@ -223,21 +229,30 @@ def _stretches(
     )
     size, words = F.col("size"), F.col("words")
     hits = (
-        docs.select(identity.alias("document"), _words().alias("words"))
+        docs.select(_identity().alias("document"), _words().alias("words"))
         .withColumn("at", F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))))
-        .withColumn("key", _key(words, F.col("at"), width))
+        .select("document", "at", _key(words, F.col("at"), width).alias("key"))
         .join(broadcast_within(known, n_shingles, matching.broadcast_rows), "key")
     )
     own = F.col("at") - F.col("at") % size
     placed = hits.withColumn("offset", F.explode(F.array(own, own - size))).filter(F.col("offset") >= 0)
     return (
-        placed.withColumn("context", F.slice(words, F.col("offset") + 1, 2 * size + width - 2))
-        .groupBy("document", "size", "needed", "offset", "context")
+        placed.groupBy("document", "size", "needed", "offset")
         .agg(F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("at"), "weight")).alias("hits"))
         .filter(_total(F.col("hits")) >= F.col("needed") - 1e-9)
     )
 
 
+def _with_context(stretches: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """Add each stretch's words. Only documents that have a stretch are split again, once each."""
+    suspects = broadcast_within(stretches.select("document"), stretches.count(), matching.broadcast_rows)
+    texts = docs.select(_identity().alias("document"), "text").join(suspects, "document", "left_semi")
+    split = texts.dropDuplicates(["document"]).select("document", _words().alias("words"))
+    n_words = 2 * F.col("size") + matching.shingle_words - 2
+    context = F.slice("words", F.col("offset") + 1, n_words)
+    return stretches.join(split.hint("merge"), "document").withColumn("context", context).drop("words")
+
+
 def _key(words: Column, at: Column, width: int) -> Column:
     return F.xxhash64(*(F.get(words, at + step) for step in range(width)))
 
