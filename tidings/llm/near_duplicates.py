@@ -24,6 +24,7 @@ from tidings.llm import workers
 from tidings.llm.frames import columns_of, spare_name, text_digest, whole_text
 from tidings.llm.words import MIXER, Words, ngram_hashes, scrambled
 from tidings.operators.graphs import connected_components
+from tidings.operators.lookups import join_skewed
 from tidings.sources.storage import materialize
 
 # A signature is computed over this many n-grams at a time, which keeps the work in the cache.
@@ -76,7 +77,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     classes = texts.groupBy("component").agg(
         F.min("first_id").alias("class_id"), F.sum("n_rows").alias("size")
     )
-    return rows.join(texts.join(classes, "component"), "digest").select(
+    classed = join_skewed(texts, classes, "component", "size")
+    return join_skewed(rows, classed, "digest", "n_rows").select(
         "doc_id",
         "class_id",
         (F.col("n_links") + F.col("n_rows") - 1).alias("n_links"),
@@ -164,19 +166,19 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each text in each tile ``(left, right)`` that its block is a side of."""
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").count().filter(F.col("count") > 1)
-    shared = materialize(entries.join(sizes, "bucket"))
+    shared = materialize(join_skewed(entries, sizes, "bucket", "count"))
     own = shared.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("fullest"))
     # Neighbours adopt each other's fullest bucket. Else one group of near copies would be scattered
     # over many small blocks, and every text would be sent to a tile with each of them.
-    nearby = shared.join(own, "node").groupBy("bucket").agg(F.max("fullest").alias("fullest"))
-    homes = shared.join(nearby, "bucket").groupBy("node").agg(F.max("fullest")["bucket"].alias("home"))
+    nearby = shared.join(own, "node").groupBy("bucket", "count").agg(F.max("fullest").alias("fullest"))
+    offers = join_skewed(shared.drop("count"), nearby, "bucket", "count")
+    homes = offers.groupBy("node").agg(F.max("fullest")["bucket"].alias("home"))
     housed = materialize(texts.drop("bands", "doc_id").join(homes, "node"))
     load = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_ngrams") / similarity.block_ngrams)
-    splits = housed.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
+    splits = housed.groupBy("home").agg(F.ceil(load).alias("n_blocks"), F.count("*").alias("n_texts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_blocks"))
-    members = materialize(
-        housed.join(splits, "home").select("node", "digest", "n_rows", block.alias("block"))
-    )
+    divided = join_skewed(housed, splits, "home", "n_texts")
+    members = materialize(divided.select("node", "digest", "n_rows", block.alias("block")))
     present = shared.join(members, "node").groupBy("bucket", "block").agg(F.count("*").alias("n_present"))
     left = present.select("bucket", F.col("block").alias("left"), "n_present")
     right = present.select("bucket", F.col("block").alias("right"))
