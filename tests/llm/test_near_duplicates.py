@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, ngrams_of, odd_documents, prose, stored, words_of
 from tests.support import data_dir, rows_of
-from tidings.llm import queries
+from tidings.llm import near_duplicates, queries
 from tidings.llm.near_duplicates import Similarity, drop_near_duplicates, similarity_classes
 
 
@@ -60,6 +63,37 @@ def test_links_and_classes_are_exact_however_groups_are_split(spark, block_texts
     assert rows_of(found, "doc_id", "class_id", "n_links") == brute_force(texts)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_any_two_texts_of_a_core_reach_the_threshold(threshold):
+    common, dice = np.arange(100, dtype=np.uint64), np.random.default_rng(0)
+    variants = [
+        np.append(dice.permutation(common)[n_missing:], dice.integers(100, 1 << 40, n_added, np.uint64))
+        for n_missing in range(0, 30, 2)
+        for n_added in range(0, 60, 3)
+    ]
+    core = [set(own.tolist()) for own in variants if near_duplicates.is_in_core(own, common, threshold)]
+    assert 0 < len(core) < len(variants)
+    assert all(len(one & other) >= threshold * len(one | other) for one, other in combinations(core, 2))
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    page, seats, make_seats = prose(120, 1), [], near_duplicates._seats
+    crowd = [f"{page} visit {number}" for number in range(6_000)]
+    # The first stray is linked to the whole crowd but too far for its core; the second is not linked.
+    strays = [f"{page} {prose(20, 2)}", f"{page} {prose(60, 3)}"]
+
+    def recorded(members, shared):
+        seats.append(make_seats(members, shared))
+        return seats[-1]
+
+    monkeypatch.setattr(near_duplicates, "_seats", recorded)
+    found = similarity_classes(documents(spark, [*crowd, crowd[0], *strays]), Similarity(block_texts=100))
+    assert rows_of(found, "doc_id", "class_id", "n_links") == [
+        *((doc_id, 0, 6_001) for doc_id in range(6_002)), (6_002, 6_002, 0)
+    ]
+    assert seats[0].count() < 3 * len(crowd)
+
+
 def test_the_shared_documents(spark):
     texts = [doc["text"] for doc in sorted(stored("sf0.01"), key=lambda doc: doc["doc_id"])]
     found = queries.near_duplicate_classes(spark, data_dir("sf0.01"))

@@ -6,7 +6,10 @@
 3. A tile compares the full n-gram sets of its texts as a matrix product. It returns a link count and
    a component for each text, not pairs, so a huge group of near copies is many small tasks.
 
-A pair of texts lies in exactly one tile, however many bands it agrees in, and is counted once.
+A crowded bucket is mostly variants of one page. Those that are close enough to the n-grams which
+most of them have form its *core*: any two of them provably reach the threshold, so their links are
+counted without a tile, in linear time. Every other pair of texts lies in at most one tile, however
+many bands it agrees in, and is counted once.
 """
 
 import math
@@ -31,6 +34,9 @@ from tidings.sources.storage import materialize
 _NGRAMS_PER_PASS = 1 << 15
 _NGRAMS_PER_PRODUCT = 4096
 
+# A consensus is as large as a text, so only those of the few fullest homes are broadcast.
+_BROADCAST_CONSENSUSES = 32
+
 _LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("n_links", pa.int64())])
 
 
@@ -50,6 +56,11 @@ class Similarity:
     block_ngrams: int = 500_000
     seed: int = 0
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that a pair which is just at it is judged exactly."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def banding(self) -> tuple[int, int]:
         """Bands and rows: the most rows, and so the fewest false candidates, that reach the recall."""
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -106,15 +117,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
         )
     )
-    distinct = signed.join(texts.select("node", "n_rows"), "node")
-    seats = _seats(distinct, similarity)
-    contents = docs.groupBy(text_digest().alias("digest")).agg(F.first(whole_text()).alias("text"))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, similarity)
-
-    tiles = seats.join(contents, "digest").drop("digest").groupBy("left", "right")
-    links = materialize(tiles.applyInArrow(compare, "node bigint, root bigint, n_links bigint"))
+    links = _links(docs, signed.join(texts.select("node", "n_rows"), "node"), similarity)
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = texts.join(degrees, "node", "left").join(components, "node", "left")
@@ -162,30 +165,121 @@ def min_hashes(ngrams: np.ndarray, offsets: np.ndarray, n_hashes: int, seed: int
     return least.T
 
 
-def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each text in each tile ``(left, right)`` that its block is a side of."""
+def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of a ``node``, a ``root`` in its component, and a part of its ``n_links`` to other texts."""
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").count().filter(F.col("count") > 1)
     shared = materialize(join_skewed(entries, sizes, "bucket", "count"))
+    housed = materialize(texts.drop("bands", "doc_id").join(_homes(shared), "node"))
+    members = _in_blocks(housed.withColumn("in_core", F.lit(False)), similarity)
+    distinct = docs.groupBy(text_digest().alias("digest")).agg(F.first(whole_text()).alias("text"))
+    contents = materialize(distinct.join(members, "digest"))
+    cores = materialize(_cores(contents.filter(F.col("n_texts") > similarity.block_texts), similarity))
+    if not cores.isEmpty():
+        marked = housed.join(cores, "node", "left").fillna(False, "in_core")
+        members = _in_blocks(marked.withColumn("home", F.xxhash64("home", "in_core")), similarity)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile, similarity)
+
+    # Near copies take little room on disk, which must not tempt Spark to broadcast them.
+    seated = _seats(members, shared).join(contents.select("node", "text").hint("merge"), "node")
+    tiles = seated.groupBy("left", "right")
+    compared = tiles.applyInArrow(compare, "node bigint, root bigint, n_links bigint")
+    return materialize(compared.union(_core_links(members.filter("in_core"))))
+
+
+def _homes(shared: DataFrame) -> DataFrame:
+    """The ``home`` of each ``node`` that shares a bucket.
+
+    Neighbours adopt each other's fullest bucket. Else one group of near copies would be scattered
+    over many small blocks, and every text would be sent to a tile with each of them.
+    """
     own = shared.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("fullest"))
-    # Neighbours adopt each other's fullest bucket. Else one group of near copies would be scattered
-    # over many small blocks, and every text would be sent to a tile with each of them.
     nearby = shared.join(own, "node").groupBy("bucket", "count").agg(F.max("fullest").alias("fullest"))
     offers = join_skewed(shared.drop("count"), nearby, "bucket", "count")
-    homes = offers.groupBy("node").agg(F.max("fullest")["bucket"].alias("home"))
-    housed = materialize(texts.drop("bands", "doc_id").join(homes, "node"))
+    return offers.groupBy("node").agg(F.max("fullest")["bucket"].alias("home"))
+
+
+def _in_blocks(housed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the ``n_texts`` of each home to numbered ``part``s of a bounded size, each a ``block``."""
     load = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_ngrams") / similarity.block_ngrams)
-    splits = housed.groupBy("home").agg(F.ceil(load).alias("n_blocks"), F.count("*").alias("n_texts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_blocks"))
+    splits = housed.groupBy("home").agg(F.ceil(load).alias("n_parts"), F.count("*").alias("n_texts"))
     divided = join_skewed(housed, splits, "home", "n_texts")
-    members = materialize(divided.select("node", "digest", "n_rows", block.alias("block")))
-    present = shared.join(members, "node").groupBy("bucket", "block").agg(F.count("*").alias("n_present"))
-    left = present.select("bucket", F.col("block").alias("left"), "n_present")
-    right = present.select("bucket", F.col("block").alias("right"))
-    meets = (F.col("left") < F.col("right")) | (F.col("left") == F.col("right")) & (F.col("n_present") > 1)
-    tiles = left.join(right, "bucket").filter(meets).select("left", "right").distinct()
+    dealt = divided.withColumn("part", F.pmod(F.xxhash64("digest"), "n_parts"))
+    return materialize(dealt.withColumn("block", F.xxhash64("home", "part")))
+
+
+def _cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that is ``in_core`` of its home. The home's first block sets the consensus."""
+    width = similarity.ngram_words
+
+    def agree(block: pa.Table) -> pa.Table:
+        common = consensus(*_ngrams(block["text"].combine_chunks(), width))
+        return block.select(["home", "n_texts"]).slice(0, 1).append_column("consensus", [[common.tobytes()]])
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in workers.bounded(batches):
+            ngrams, offsets = _ngrams(batch["text"], width)
+            verdicts = [
+                is_in_core(own, np.frombuffer(common.as_py(), np.uint64), similarity.ratio)
+                for own, common in zip(np.split(ngrams, offsets[1:-1]), batch["consensus"])
+            ]
+            yield pa.record_batch({"node": batch["node"], "in_core": verdicts})
+
+    first_blocks = crowded.filter(F.col("part") == 0).select("home", "n_texts", "text").groupBy("home")
+    agreed = first_blocks.applyInArrow(agree, "home bigint, n_texts bigint, consensus binary")
+    texts = crowded.select("home", "node", "text")
+    paired = join_skewed(texts, agreed, "home", "n_texts", _BROADCAST_CONSENSUSES)
+    return workers.map_batches(paired, select, "node bigint, in_core boolean").filter("in_core")
+
+
+def consensus(ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The n-grams that more than half of the texts have."""
+    sets = [np.unique(own) for own in np.split(ngrams, offsets[1:-1])]
+    distinct, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return distinct[2 * counts > len(sets)]
+
+
+def is_in_core(ngrams: np.ndarray, common: np.ndarray, threshold: Fraction) -> bool:
+    """Whether a text is so close to a consensus that any two such texts reach the threshold.
+
+    Two texts share at least the consensus less what each misses of it, and together have at most the
+    consensus plus what each adds. So it is enough that each uses up no more than half the slack.
+    """
+    own = np.unique(ngrams)
+    n_shared = len(np.intersect1d(own, common, assume_unique=True))
+    n_missing, n_added = len(common) - n_shared, len(own) - n_shared
+    return 2 * (n_missing + threshold * n_added) <= (1 - threshold) * len(common)
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """Every text of a core is linked to all of its other rows."""
+    cores = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("n_rows").alias("size"))
+    n_links = (F.col("size") - F.col("n_rows")).alias("n_links")
+    return join_skewed(members, cores, "home", "size").select("node", "root", n_links)
+
+
+def _seats(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """A row for each text in each tile ``(left, right)`` that its block is a side of.
+
+    Blocks meet as parties. A whole core is one party, so that its blocks are never paired.
+    """
+    party = F.when(F.col("in_core"), F.col("home")).otherwise(F.col("block")).alias("party")
+    placed = shared.drop("count").join(members, "node")
+    present = materialize(placed.groupBy("bucket", party, "block").count())
+    left = present.withColumnRenamed("block", "left")
+    right = present.select("bucket", F.col("party").alias("other"), F.col("block").alias("right"))
+    meets_itself = (F.col("left") == F.col("other")) & (F.col("count") > 1)
+    tiles = (
+        left.join(right.drop("right").distinct(), "bucket")
+        .filter((F.col("party") < F.col("other")) | meets_itself)
+        .join(right, ["bucket", "other"])
+        .select("left", "right")
+        .distinct()
+    )
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    return members.join(sides, "block")
+    return members.select("node", "n_rows", "block").join(sides, "block")
 
 
 def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -194,7 +288,7 @@ def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
     ngrams, offsets = _ngrams(tile["text"].combine_chunks(), similarity.ngram_words)
     sizes, common = overlaps(ngrams, offsets, left, right)
-    ratio = Fraction(similarity.threshold).limit_denominator(1_000_000)
+    ratio = similarity.ratio
     union = sizes[left, None] + sizes[right] - common
     rows, columns = np.nonzero(common * ratio.denominator >= union * ratio.numerator)
     linked = np.zeros((len(nodes), len(nodes)), bool)
