@@ -156,6 +156,21 @@ def test_a_lookup_gives_the_same_rows_whichever_keys_are_hot(spark, max_hot_keys
     assert join_skewed(rows, table.limit(0), "key", "load", max_hot_keys).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "n_keys, first_load, broadcasts, shuffles_rows",
+    [(10, 1, True, False), (11, 1, False, True), (11, 100, True, True)],
+)
+def test_a_lookup_broadcasts_only_few_or_heavy_keys(
+    spark, configure, n_keys, first_load, broadcasts, shuffles_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    load = F.when(F.col("id") == 0, first_load).otherwise(1)
+    found = join_skewed(spark.range(100), spark.range(n_keys).withColumn("load", load), "id", "load", 10)
+    plan = plan_of(found)
+    assert ("BroadcastExchange" in plan, "hashpartitioning" in plan) == (broadcasts, shuffles_rows)
+    assert found.count() == n_keys
+
+
 def test_time_series_shuffle_windows_and_not_articles(scored, aliases):
     for series in (timeseries.window_sentiment(scored), coins.hourly_sentiment(scored, aliases)):
         series.collect()

@@ -20,11 +20,17 @@ def join_skewed(
     The table's column ``load`` says how much of ``rows`` has that key, in rows or bytes. A key with
     more than one part in ``max_hot_keys`` of the whole load is broadcast, and there can only be
     fewer such keys than that. All others are shuffled, so no task gets more than that part from one
-    key. ``rows`` are read twice. Null keys match nothing; wrap them in a struct if they should.
+    key. A table of no more keys than that is broadcast whole. ``rows`` are read twice only if there
+    are keys of both kinds. Null keys match nothing; wrap them in a struct if they should.
     """
     table = materialize(table)
-    total = table.agg(F.sum(load)).first()[0] or 0
-    is_hot = F.coalesce(F.col(load) > total / max_hot_keys, F.lit(False))
+    n_keys, total, heaviest = table.agg(F.count("*"), F.sum(load), F.max(load)).first()
+    if n_keys <= max_hot_keys:
+        return rows.join(F.broadcast(table), key)
+    limit = (total or 0) / max_hot_keys
+    if (heaviest or 0) <= limit:
+        return rows.join(table, key)
+    is_hot = F.coalesce(F.col(load) > limit, F.lit(False))
     hot = table.filter(is_hot)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     return rows.join(F.broadcast(hot), key).union(others.join(table.filter(~is_hot), key))
