@@ -20,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm import workers
@@ -111,16 +111,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every row's ``digest``, and for each distinct text its rows, links and ``component``."""
-    signed = materialize(_signatures(docs, similarity).withColumn("node", F.monotonically_increasing_id()))
-    texts = materialize(
-        signed.groupBy("digest").agg(
-            F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
-        )
+    signed = materialize(_signatures(docs, similarity))
+    distinct = signed.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("n_rows"),
+        *(F.first(name).alias(name) for name in ("n_ngrams", "bands")),
     )
-    links = _links(docs, signed.join(texts.select("node", "n_rows"), "node"), similarity)
+    texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    links = _links(docs, texts, similarity)
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = texts.join(degrees, "node", "left").join(components, "node", "left")
+    linked = texts.drop("n_ngrams", "bands").join(degrees, "node", "left").join(components, "node", "left")
     settled = {"component": F.coalesce("component", "node"), "n_links": F.coalesce("n_links", F.lit(0))}
     return signed.select("doc_id", "digest"), materialize(linked.withColumns(settled))
 
@@ -170,14 +171,15 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").count().filter(F.col("count") > 1)
     shared = materialize(join_skewed(entries, sizes, "bucket", "count"))
-    housed = materialize(texts.drop("bands", "doc_id").join(_homes(shared), "node"))
+    housed = materialize(texts.drop("bands", "first_id").join(_homes(shared), "node"))
     members = _in_blocks(housed.withColumn("in_core", F.lit(False)), similarity)
     distinct = docs.groupBy(text_digest().alias("digest")).agg(F.first(whole_text()).alias("text"))
     contents = materialize(distinct.join(members, "digest"))
-    cores = materialize(_cores(contents.filter(F.col("n_texts") > similarity.block_texts), similarity))
-    if not cores.isEmpty():
-        marked = housed.join(cores, "node", "left").fillna(False, "in_core")
-        members = _in_blocks(marked.withColumn("home", F.xxhash64("home", "in_core")), similarity)
+    is_crowded = F.col("n_texts") > similarity.block_texts
+    if not members.filter(is_crowded).isEmpty():
+        marked = _with_cores(contents.filter(is_crowded), similarity)
+        parted = materialize(marked.withColumn("home", F.xxhash64("home", "in_core")))
+        members = members.filter(~is_crowded).unionByName(_in_blocks(parted, similarity))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, similarity)
@@ -195,8 +197,8 @@ def _homes(shared: DataFrame) -> DataFrame:
     Neighbours adopt each other's fullest bucket. Else one group of near copies would be scattered
     over many small blocks, and every text would be sent to a tile with each of them.
     """
-    own = shared.groupBy("node").agg(F.max(F.struct("count", "bucket")).alias("fullest"))
-    nearby = shared.join(own, "node").groupBy("bucket", "count").agg(F.max("fullest").alias("fullest"))
+    own = shared.withColumn("fullest", F.max(F.struct("count", "bucket")).over(Window.partitionBy("node")))
+    nearby = own.groupBy("bucket", "count").agg(F.max("fullest").alias("fullest"))
     offers = join_skewed(shared.drop("count"), nearby, "bucket", "count")
     return offers.groupBy("node").agg(F.max("fullest")["bucket"].alias("home"))
 
@@ -210,8 +212,8 @@ def _in_blocks(housed: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(dealt.withColumn("block", F.xxhash64("home", "part")))
 
 
-def _cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that is ``in_core`` of its home. The home's first block sets the consensus."""
+def _with_cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text and whether it is ``in_core`` of its home. The home's first block sets the consensus."""
     width = similarity.ngram_words
 
     def agree(block: pa.Table) -> pa.Table:
@@ -225,13 +227,14 @@ def _cores(crowded: DataFrame, similarity: Similarity) -> DataFrame:
                 is_in_core(own, np.frombuffer(common.as_py(), np.uint64), similarity.ratio)
                 for own, common in zip(np.split(ngrams, offsets[1:-1]), batch["consensus"])
             ]
-            yield pa.record_batch({"node": batch["node"], "in_core": verdicts})
+            yield batch.drop_columns(["text", "consensus"]).append_column("in_core", pa.array(verdicts))
 
     first_blocks = crowded.filter(F.col("part") == 0).select("home", "n_texts", "text").groupBy("home")
     agreed = first_blocks.applyInArrow(agree, "home bigint, n_texts bigint, consensus binary")
-    texts = crowded.select("home", "node", "text")
-    paired = join_skewed(texts, agreed, "home", "n_texts", _BROADCAST_CONSENSUSES)
-    return workers.map_batches(paired, select, "node bigint, in_core boolean").filter("in_core")
+    texts = crowded.select("home", "node", "digest", "n_rows", "n_ngrams", "text")
+    paired = join_skewed(texts, agreed, "home", "n_texts", _BROADCAST_CONSENSUSES).drop("n_texts")
+    layout = "home bigint, node bigint, digest binary, n_rows bigint, n_ngrams bigint, in_core boolean"
+    return workers.map_batches(paired, select, layout)
 
 
 def consensus(ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
