@@ -1,5 +1,6 @@
 """The sentiment rules, after Hutto and Gilbert's VADER (ICWSM 2014), as Spark expressions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidings import settings
 from tidings.functions.binding import let
-from tidings.functions.text import count_of, is_upper_case, lower_each, tokens
+from tidings.functions.text import count_of, is_upper_case, lower_each
 from tidings.functions.wordlist import lookup
 
 # The kinds of lexicon entries.
@@ -50,14 +51,14 @@ class Thresholds:
 class _Sentence:
     """One tokenised text. Every field is already computed, so it is free to use repeatedly."""
 
-    lexicon: Column
+    look_up: Callable[[Column], Column]
     tokens: Column
     words: Column
     mixed_case: Column
     first_but: Column
 
     def entry(self, pos: Column) -> Column:
-        return lookup(self.lexicon, F.get(self.words, pos))
+        return self.look_up(F.get(self.words, pos))
 
     def emphasis(self, pos: Column) -> Column:
         emphatic = self.mixed_case & is_upper_case(F.get(self.tokens, pos))
@@ -104,25 +105,27 @@ class _Sentence:
         return let(self.entry(pos)["value"], describe)
 
 
-def valences(text: Column, lexicon: Column) -> Column:
-    """The text's sentiment words in order, as structs of pos, token, value and valence.
+def valences(tokens: Column, lexicon: Column, overrides: Column | None = None) -> Column:
+    """The sentiment words among the tokens, in order, as structs of pos, token, value and valence.
 
     A word starts at its lexicon value. Capitals strengthen it unless the whole text is shouted,
     the three tokens before it may modify or negate it, and a "but" shifts weight from the words
-    before it to those after it.
+    before it to those after it. ``overrides`` maps words to entries that replace the lexicon's.
     """
 
     def weigh_all(buckets: Column, cased: Column, words: Column) -> Column:
-        marked = F.transform(
-            words, lambda word, pos: F.when(lookup(buckets, word)["kind"] == WORD, pos).otherwise(-1)
-        )
+        def look_up(word: Column) -> Column:
+            listed = lookup(buckets, word)
+            return listed if overrides is None else F.coalesce(overrides[word], listed)
+
+        marked = F.transform(words, lambda word, pos: F.when(look_up(word)["kind"] == WORD, pos).otherwise(-1))
         traits = F.struct(
             F.exists(cased, lambda token: ~is_upper_case(token)).alias("mixed_case"),
             (F.array_position(words, "but") - 1).alias("first_but"),
         )
 
         def weigh_marked(known: Column) -> Column:
-            sentence = _Sentence(buckets, cased, words, known["mixed_case"], known["first_but"])
+            sentence = _Sentence(look_up, cased, words, known["mixed_case"], known["first_but"])
             return F.transform(F.array_remove(marked, -1), lambda pos: sentence.weigh(pos))
 
         return let(traits, weigh_marked)
@@ -130,8 +133,7 @@ def valences(text: Column, lexicon: Column) -> Column:
     return let(
         lexicon,
         lambda buckets: let(
-            tokens(text),
-            lambda cased: let(lower_each(cased), lambda words: weigh_all(buckets, cased, words)),
+            tokens, lambda cased: let(lower_each(cased), lambda words: weigh_all(buckets, cased, words))
         ),
     )
 
@@ -145,16 +147,12 @@ def _punctuation_boost(text: Column) -> Column:
     return exclamations + questions
 
 
-def compound_score(text: Column, lexicon: Column) -> Column:
-    """The text's score from -1 to 1, to four decimals; 0 without text or sentiment words."""
-
-    def score(known: Column) -> Column:
-        def normalise(total: Column) -> Column:
-            boosted = total + F.signum(total) * _punctuation_boost(known)
-            squashed = let(boosted, lambda s: F.round(s / F.sqrt(s * s + NORMALISER), 4))
-            return F.when(F.abs(total) > _CANCELLED, squashed).otherwise(0.0)
+def compound_score(text: Column, weighed: Column) -> Column:
+    """The score of a text with those :func:`valences`, from -1 to 1 and to four decimals; 0 without any."""
 
-        weights = valences(known, lexicon)["valence"]
-        return let(F.aggregate(weights, F.lit(0.0), lambda s, valence: s + valence), normalise)
+    def normalise(total: Column) -> Column:
+        boosted = total + F.signum(total) * let(text, _punctuation_boost)
+        squashed = let(boosted, lambda s: F.round(s / F.sqrt(s * s + NORMALISER), 4))
+        return F.when(F.abs(total) > _CANCELLED, squashed).otherwise(0.0)
 
-    return let(text, score)
+    return let(F.aggregate(weighed["valence"], F.lit(0.0), lambda s, valence: s + valence), normalise)

@@ -10,6 +10,7 @@ from tidings.functions.binding import with_computed
 from tidings.functions.valence import Thresholds
 from tidings.functions.wordlist import INLINE_LIMIT, WordList
 from tidings.operators import messages
+from tidings.operators.phrases import Phrasebook
 
 
 class Scorer(Protocol):
@@ -22,7 +23,8 @@ class Scorer(Protocol):
 class RuleScorer:
     """The lexicon scorer. It keeps no state and calls no Python, on tables and streams alike.
 
-    ``lexicon`` has the layout ``schemas.LEXICON``.
+    ``lexicon`` has the layout ``schemas.LEXICON``. With a ``phrasebook``, its emoji and phrases count
+    too, and every result also gets the columns ``n_emoji`` and ``n_phrases``.
     """
 
     def __init__(
@@ -30,31 +32,41 @@ class RuleScorer:
         lexicon: DataFrame,
         thresholds: Thresholds = Thresholds(),
         inline_limit: int = INLINE_LIMIT,
+        phrasebook: Phrasebook | None = None,
     ) -> None:
         if lexicon is None:
             raise ValueError("a lexicon is required")
-        self.thresholds = thresholds
+        self.thresholds, self.phrasebook = thresholds, phrasebook
         self._words = WordList(lexicon, "token", F.struct("kind", "value"), inline_limit)
         if self._words.is_empty:
             raise ValueError("the lexicon is empty, so every article would come out neutral")
 
-    def _reach(self, rows: DataFrame, content: Column) -> tuple[DataFrame, Column]:
-        return self._words.reach(rows, text.words(content))
+    def _weigh(self, rows: DataFrame, content: Column) -> tuple[DataFrame, Column, Column]:
+        """The rows with helper columns, the text as it is read, and its valences."""
+        if self.phrasebook is None:
+            tokens, phrases = text.tokens(content), None
+        else:
+            rows = self.phrasebook.with_reading(rows, "_reading", content)
+            content, tokens, phrases = (F.col("_reading")[part] for part in ("text", "tokens", "phrases"))
+        reached, lexicon = self._words.reach(rows, text.lower_each(tokens))
+        return reached, content, valence.valences(tokens, lexicon, phrases)
+
+    @property
+    def _counts(self) -> tuple[str, ...]:
+        return ("_reading.n_emoji", "_reading.n_phrases") if self.phrasebook else ()
 
     def with_score(
         self, rows: DataFrame, name: str = "score", content: Column | None = None
     ) -> DataFrame:
         """Add the four-decimal score of ``content``, by default title and summary, as a double."""
-        content = text.article_text() if content is None else content
-        reached, lexicon = self._reach(rows, content)
-        scored = with_computed(reached, name, valence.compound_score(content, lexicon))
-        return scored.select(*rows.columns, name)
+        reached, read, weighed = self._weigh(rows, text.article_text() if content is None else content)
+        scored = with_computed(reached, name, valence.compound_score(read, weighed))
+        return scored.select(*rows.columns, *self._counts, name)
 
     def with_valences(self, rows: DataFrame, name: str = "valences") -> DataFrame:
         """Add the array of each article's sentiment words, as described in ``valence.valences``."""
-        reached, lexicon = self._reach(rows, text.article_text())
-        weighed = with_computed(reached, name, valence.valences(text.article_text(), lexicon))
-        return weighed.select(*rows.columns, name)
+        reached, _, weighed = self._weigh(rows, text.article_text())
+        return with_computed(reached, name, weighed).select(*rows.columns, *self._counts, name)
 
     def judge(self, articles: DataFrame) -> DataFrame:
         """Add ``sentiment_score`` and ``sentiment``. The label is decided before narrowing."""

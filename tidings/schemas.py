@@ -34,6 +34,9 @@ ARCHIVE = (
 )
 ARCHIVE_COLUMNS = ("id", "title", "source", "sentiment", "sentiment_score", "collected_at")
 
+# Scored messages with their address, their batch, and the latest collection time before that batch.
+SCORED_LOG = f"msg_partition bigint, msg_offset bigint, {ARCHIVE}, batch_id bigint, high_water timestamp"
+
 MONITOR_COLUMNS = ("collected_at", "sentiment", "sentiment_score", "title", "source")
 
 WINDOWS = (
@@ -43,6 +46,10 @@ WINDOWS = (
 
 LEXICON = "token string, kind string, value double"
 
+PHRASES = "phrase string, kind string, value double"
+
+EMOJI = "emoji string, words string"
+
 LEXICON_EDITS = "edit_id bigint, token string, kind string, value double"
 
 RATINGS = (

@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidings import schemas
 from tidings.functions.valence import MODIFIER, NEGATION_FACTOR, NEGATOR, WORD
@@ -22,6 +25,29 @@ NEGATORS = (
     "rarely", "seldom", "without",
 )
 
+# Emoji of market news with the words that they stand for, and phrases with their kind and value.
+STARTER_EMOJI = (
+    ("🚀", "soars"),
+    ("📈", "gains"),
+    ("📉", "tumbles"),
+    ("🔥", "very strong"),
+    ("⚠", "risky"),
+    ("💎", "solid"),
+    ("💎🙌", "great optimism"),
+)
+STARTER_PHRASES = (
+    ("set aside", WORD, -0.6),
+    ("a deficit", WORD, -1.7),
+    ("despite a deficit", WORD, 0.4),
+    ("panic and loss", WORD, -3.0),
+    ("panic and loss followed", WORD, -3.4),
+    ("not bad", WORD, 1.2),
+    ("very much", MODIFIER, MODIFIER_WEIGHT),
+    ("kind of", MODIFIER, -MODIFIER_WEIGHT),
+    ("cannot be", NEGATOR, NEGATION_FACTOR),
+    ("whether or not", None, None),
+)
+
 _TEXT_SUFFIXES = (".txt", ".tsv")
 
 
@@ -64,3 +90,17 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     ]
     rules = spark.createDataFrame(function_words, schemas.LEXICON)
     return words.join(rules, "token", "left_anti").unionByName(rules)
+
+
+def entry_list(spark: SparkSession, entries: Sequence[tuple], schema: str) -> DataFrame:
+    """A short list of emoji or phrases as a table."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, one)) for one in entries], layout))
+
+
+def read_entry_list(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+    """Emoji or phrases from Parquet, or from lines of their fields between tabs. No path gives none."""
+    if path is None:
+        return entry_list(spark, (), schema)
+    reader = spark.read.schema(schema)
+    return reader.csv(path, sep="\t", quote="") if path.endswith(_TEXT_SUFFIXES) else reader.parquet(path)
