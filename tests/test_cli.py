@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 from tests.support import ALIASES, LEXICON, at, data_dir, deliver, message, rows_of
@@ -45,6 +47,16 @@ def test_the_collector_can_read_forgivingly_and_limit_a_fetch(spark, tmp_path):
     assert rows_of(published_articles(FolderTopic(spark, topic)), "title") == [("Bitcoin soars",)]
 
 
+def test_a_new_collector_takes_over_the_ids_that_were_sent(spark, tmp_path):
+    # A made-up feed, of which one article was sent before.
+    (tmp_path / "feed").write_text("<rss><item><title>btc a</title></item><item><title>btc b</title></item>")
+    deliver(tmp_path / "sent", [(hashlib.md5(b"btc a").hexdigest(), at(0))], schemas.SENT_IDS)
+    topic, feed = str(tmp_path / "topic"), ["--feed", (tmp_path / "feed").as_uri(), "--allow-files"]
+    sent = ["--sent-ids", str(tmp_path / "sent")]
+    cli.main(["collect", "--once", "--root", str(tmp_path / "out"), "--topic", topic, *feed, *sent])
+    assert rows_of(published_articles(FolderTopic(spark, topic)), "title") == [("btc b",)]
+
+
 def test_without_feeds_the_collector_takes_the_starter_list(spark, tmp_path, monkeypatch):
     started = []
     monkeypatch.setattr(Collecting, "once", lambda job: started.append(job))
@@ -93,6 +105,17 @@ def test_a_trained_model_scores_the_topic(spark, tmp_path, scored_topic):
     assert spark.read.parquet(f"{root}/sentiment").dropna().count() == 4
 
 
+def test_phrase_lists_and_scorer_files_are_options(spark, tmp_path, scored_topic):
+    (tmp_path / "phrases.tsv").write_text("Bitcoin crash\tword\t2\nwhether or not\n")
+    quietly = ["score", "--once", "--no-monitor", "--no-windows"]
+    phrases = [*scored_topic, "--phrases", str(tmp_path / "phrases.tsv")]
+    code = [*scored_topic[:2], "--start", "earliest", "--scorer", "tidings.operators.custom_scoring:word_balance"]
+    code += ["--scorer-file", str(tmp_path / "words" / "00000.parquet")]
+    for options, label in ((phrases, "BULLISH"), (code, "BEARISH")):
+        cli.main([*quietly, "--root", str(tmp_path / label), *options])
+        assert rows_of(spark.read.parquet(str(tmp_path / label / "sentiment")), "sentiment") == [(label,)] * 4
+
+
 def test_the_topic_can_be_validated(spark, tmp_path, scored_topic, caplog):
     cli.main(["validate", "--root", str(tmp_path / "out"), *scored_topic[:2]])
     assert "{'missing_field': 4}" in caplog.text

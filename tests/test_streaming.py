@@ -6,8 +6,10 @@ import signal
 import threading
 import time
 from datetime import timedelta
+from fnmatch import fnmatch
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,11 +23,12 @@ from tidings.plans.collection import published_articles
 from tidings.sources import lists, storage
 from tidings.sources.datasets import Catalog, Dataset
 from tidings.sources.fetch import FetchPolicy
+from tidings.sources.file_log import FileLog
 from tidings.sources.topics import EARLIEST, LATEST, FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.collector import Collector, FirstSightings, Poller
 from tidings.streaming.job import CATCH_UP, finish, supervise
-from tidings.streaming.replay import replay_in_order
+from tidings.streaming.replay import deliveries, replay_in_order
 from tidings.streaming.scorer import Monitor, UniqueArticles, WindowWriter
 from tidings.streaming.service import Collecting, Scoring
 
@@ -180,24 +183,19 @@ def test_the_whole_service_runs_live_until_interrupted(spark, tmp_path, scorer,
 
 
 def test_windows_close_once_and_late_messages_are_counted(spark, tmp_path, scorer):
-    job = WindowWriter(spark, str(tmp_path))
-    inbox = Inbox(
-        spark,
-        tmp_path / "in",
-        schemas.MESSAGES,
-        lambda raw, every: job.start(scoring.score_messages(raw, scorer), every),
-    )
+    job, topic = WindowWriter(spark, str(tmp_path)), FolderTopic(spark, str(tmp_path / "in"))
 
     def arrive(*instants):
-        return inbox.process(*(message(0, {"collected_at": instant}) for instant in instants))
+        deliver(tmp_path / "in", [message(0, {"collected_at": one}) for one in instants], schemas.MESSAGES)
+        Scoring(spark, job.root, topic, scorer, EARLIEST, windows=job).once()
 
-    for run in (arrive(at(1), at(5, microseconds=-1), at(5), None), arrive(at(22))):
-        job.record_drops(run)
+    arrive(at(1), at(5, microseconds=-1), at(5), None)
+    arrive(at(22))
     assert rows_of(job.read(), "window_start", "n_articles") == [(START, 2), (at(5), 1)]
-    assert job.count_dropped() == 0
-    job.record_drops(arrive(at(2), at(3), at(11), at(25)))
+    assert job.late.read().isEmpty()
+    arrive(at(2), at(3), at(11), at(25))
     assert rows_of(job.read(), "window_start", "n_articles") == [(START, 2), (at(5), 1), (at(10), 1)]
-    assert job.count_dropped() == 2
+    assert rows_of(job.late.read(), "collected_at") == [(at(2),), (at(3),)]
 
 
 def test_unique_articles_never_forget_and_set_aside_the_rest(spark, tmp_path):
@@ -332,7 +330,7 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
             FirstSightings(spark, root),
             "feed_entries",
             "poll_id",
-            lambda rows: (rows, catalog.stream("published_ids")),
+            lambda rows: (rows, catalog.table("published_ids")),
         ),
         "stream_live_windows": (
             dashboards.LiveWindows(spark, root), "news_messages", "msg_offset", lambda rows: (score(rows),)
@@ -349,39 +347,46 @@ def test_batch_boundaries_and_restarts_change_nothing(spark, tmp_path, name):
     }[name]
     dataset = catalog.dataset(table)
     middle = dataset.read().agg(F.median(order_by)).first()[0]
-    runs = replay_in_order(
-        dataset, order_by, F.col(order_by) > middle, lambda rows: job.start(*inputs(rows), CATCH_UP)
-    )
+    arrivals = deliveries(dataset, order_by, F.col(order_by) > middle)
+    runs = [finish(job.start(*inputs(rows), CATCH_UP)) for rows in arrivals]
     assert len(runs) >= 2
     assert_matches_sql(job.table.read(), sql.statement(name), folder)
 
 
-@pytest.mark.parametrize("last_step", ["written", "named", "half moved", "moved"])
+def test_a_replay_gives_one_running_query_a_batch_for_each_period(spark, tmp_path):
+    deliver(tmp_path / "stored", [(n,) for n in (25, 3, 11, None, 12, 3)], "n int")
+    batches, queries = [], []
+
+    def start(rows):
+        writer = rows.writeStream.foreachBatch(lambda batch, number: batches.append(rows_of(batch)))
+        queries.append(writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+        return queries[-1]
+
+    replay_in_order(Dataset(spark, str(tmp_path / "stored"), "n int"), "n", F.floor(F.col("n") / 10), start)
+    assert batches == [[(None,), (3,), (3,)], [(11,), (12,)], [(25,)]]
+    assert len(queries) == 1 and not queries[0].isActive
+
+
+@pytest.mark.parametrize("last_step", ["written", "published", "reported", "remembered"])
 def test_a_publication_that_stops_midway_is_sent_and_archived_once(
     spark, tmp_path, scorer, monkeypatch, last_step
 ):
     topic, root = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path)
     inbox = Inbox(spark, tmp_path / "in", schemas.SNAPSHOTS, Collector(spark, root, topic).start)
     scoring_half, write_note = Scoring(spark, root, topic, scorer, EARLIEST), storage.write_note
+    fatal = {"published": "*_polls/_latest", "reported": "*_seen/_latest", "remembered": "*_seen/*/_SUCCESS"}
 
     def stop_at_note(spark, path, note=""):
-        if last_step == "written" or not note:
+        if fnmatch(path, fatal[last_step]):
             raise OSError("stopped")
         write_note(spark, path, note)
 
-    def stop_moving(spark, source, target):
-        if last_step == "half moved":
-            file = max(Path(source).glob("part-*"), key=lambda one: one.stat().st_size)
-            Path(target).mkdir()
-            file.rename(Path(target, file.name))
-        raise OSError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        if last_step == "written":
+            patch.setattr(FileLog, "commit", lambda *arguments: int("stopped"))
         patch.setattr(storage, "write_note", stop_at_note)
-        if last_step != "moved":
-            patch.setattr(storage, "move", stop_moving)
         inbox.process(fetched(1, 0, feed(*(f"btc {n}" for n in range(9)))))
-    assert topic.read().isEmpty()
+    assert topic.read().count() == (0 if last_step == "written" else 9)
     scoring_half.once()
     inbox.resume()
     scoring_half.once()
@@ -412,7 +417,7 @@ def test_the_collector_parses_each_document_once(spark, tmp_path):
     inbox.process(fetched(1, 0, feed("btc a")))
     run = inbox.process(fetched(2, 0, feed("btc a", "btc b")))
     assert run._jsq.explainInternal(False).count("CollectMetrics") == 1
-    assert run.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert job.seen.table.read_commits(2).count() == 2
 
 
 def test_damaged_feeds_are_collected_as_the_forgiving_reader_sees_them(spark):
@@ -423,6 +428,33 @@ def test_damaged_feeds_are_collected_as_the_forgiving_reader_sees_them(spark):
     assert expected and all(link == "" or link.startswith("http") for _, _, _, link, *_ in expected)
 
 
+def test_damaged_feeds_are_cleaned_before_they_are_filtered_and_identified(spark, tmp_path):
+    def document(poll_id, body):
+        return (poll_id, 0, "https://a.example/news/rss", body, None, at(days=poll_id))
+
+    def item(title, link, summary=""):
+        return f"<item><title>{title}</title><link>{link}</link><description>{summary}</description></item>"
+
+    first = "<rss>" + item("<b>btc</b> up", "../one") + item("rain", "/two", "<script>bitcoin</script>wet")
+    padded = "<script>" + "x" * 600 + "</script>" + "y" * 600 + " eth"
+    second = "<RSS>" + item("btc up", "https://a.example/one") + item("long", "/three", padded)
+    documents = [
+        document(0, first),
+        document(0, first),
+        document(1, None),
+        document(2, second + "<item><title>btc up</title><li"),
+        document(3, "<html>btc"),
+    ]
+    deliver(tmp_path / "damaged_snapshots.parquet", documents, schemas.SNAPSHOTS)
+    published = streams.collect_damaged_feeds(spark, str(tmp_path))
+    assert rows_of(published, "title", "link", "summary", "published_at", "collected_at") == [
+        ("btc up", "", "", "", "2025-03-18T00:00:00.000000+00:00"),
+        ("btc up", "https://a.example/one", "", "", "2025-03-16T00:00:00.000000+00:00"),
+        ("long", "https://a.example/three", "y" * 500, "", "2025-03-18T00:00:00.000000+00:00"),
+    ]
+    assert published.filter(F.col("id") == F.md5(F.concat("title", "link"))).count() == 3
+
+
 def test_a_very_long_lexicon_scores_streams_as_it_does_tables(spark, tmp_path, lexicon, scorer):
     filler = spark.range(100_001).select(F.concat(F.lit("w"), "id"), F.lit("word"), F.lit(1.0))
     long_lexicon = lexicon.union(filler)
@@ -439,7 +471,8 @@ def test_a_very_long_lexicon_scores_streams_as_it_does_tables(spark, tmp_path, l
     assert streamed == rows_of(scoring.score_messages(topic.read(), job.scorer), *schemas.ARCHIVE_COLUMNS)
     assert streamed[:5] == rows_of(scoring.score_messages(topic.read(), scorer), *schemas.ARCHIVE_COLUMNS)[:5]
     assert streamed[5][3] == "BULLISH"
-    assert custom_scoring.word_balance(long_lexicon)()("good good bad") == 1 / 3
+    files = (urlsplit(path).path for path in custom_scoring.word_balance_scorer(long_lexicon).files)
+    assert custom_scoring.word_balance(*files)("good good bad") == 1 / 3
 
 
 def test_the_live_scorer_records_late_messages_for_each_batch(spark, tmp_path, scorer):
@@ -451,7 +484,7 @@ def test_the_live_scorer_records_late_messages_for_each_batch(spark, tmp_path, s
         values = [{"collected_at": at(minute), "title": title} for minute, title in arrivals]
         deliver(tmp_path / "in", [message(0, value) for value in values], schemas.MESSAGES)
         job.once()
-    assert rows_of(windows.dropped.read(), "n_dropped") == [(4,)]
+    assert rows_of(windows.late.counts(), "n_dropped") == [(4,)]
 
 
 def test_windows_lose_no_message_but_those_that_came_too_late(spark):

@@ -55,11 +55,11 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
                 F.raise_error("lost executor").cast("string").alias("name"), F.lit(1).alias("n")
             )
         )
-    # Files that were moved into place by a writer that stopped before its marker.
+    # Files that were written by a writer that stopped before its marker.
     unmarked = frame(spark, [("torn", 2)], PAIRS).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
     )
-    unmarked.parquet(str(tmp_path / "0000000001-full-abc"))
+    unmarked.parquet(str(tmp_path / "0000000001" / "full-abc"))
     assert rows_of(table.read()) == [("kept", 1)]
 
 
@@ -127,8 +127,8 @@ def test_kafka_records_take_the_layout_of_stored_messages(spark):
 
 def test_a_long_history_is_not_searched_for_the_next_commit(spark, tmp_path, monkeypatch):
     for number in (*range(40), 41):
-        folder = tmp_path / f"{number:010d}-part-0a"
-        folder.mkdir()
+        folder = tmp_path / f"{number:010d}" / "part-0a"
+        folder.mkdir(parents=True)
         if number < 40:
             (folder / "_SUCCESS").touch()
     checked, exists = [], storage.exists
@@ -140,9 +140,12 @@ def test_a_long_history_is_not_searched_for_the_next_commit(spark, tmp_path, mon
 def test_the_writer_finds_its_place_without_listing(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), PAIRS)
     table.append(frame(spark, [("a", 0)], PAIRS))
-    monkeypatch.setattr(storage, "find", None)
-    table.append(frame(spark, [("b", 1)], PAIRS), 1)
-    assert table.next_number() == 2 and rows_of(table.read_commit(1)) == [("b", 1)]
+    monkeypatch.setattr(Table, "commits", None)
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "find", None)
+        table.append(frame(spark, [("b", 1)], PAIRS), 1)
+        assert table.next_number() == 2
+    assert rows_of(table.read_commits(1)) == [("b", 1)]
 
 
 def test_a_partitioned_table_rewrites_touched_partitions_and_keeps_its_folders(spark, tmp_path, monkeypatch):

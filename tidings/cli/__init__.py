@@ -12,6 +12,7 @@ _COMMANDS = {
     "score": (commands.score, [options.job, options.service, options.start, options.scorer, options.outputs]),
     "run": (commands.run, [options.job, options.service, options.collector, options.scorer, options.outputs]),
     "watch": (commands.watch, [options.job, options.service, options.start, options.scorer, options.watched]),
+    "label": (commands.label, [options.job, options.service, options.start, options.models]),
     "publish": (commands.publish, [options.job, options.topic, options.entries]),
     "validate": (commands.validate, [options.job, options.topic]),
     "compact": (commands.compact, [options.job, options.archive]),

@@ -6,6 +6,7 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from tidings.learning import classifiers
 from tidings.learning.classifiers import LearnedScorer, LearnedSelection, TextClassifier
 from tidings.operators.articles import Selection
 from tidings.operators.custom_scoring import CustomScorer
+from tidings.operators.phrases import Phrasebook
 from tidings.operators.scoring import RuleScorer, Scorer
 from tidings.plans.registry import named_queries
 from tidings.sources import lists, storage
@@ -28,6 +30,7 @@ from tidings.sources.fetch import FetchPolicy
 from tidings.sources.tables import Table
 from tidings.sources.topics import EARLIEST, open_topic
 from tidings.streaming.job import CATCH_UP, supervise
+from tidings.streaming.labels import Jury, LearnedLabels
 from tidings.streaming.scorer import Monitor, WindowWriter
 from tidings.streaming.service import Collecting, Scoring
 from tidings.streaming.watching import Watching
@@ -46,12 +49,13 @@ def collect(given: Namespace) -> None:
 
 
 def score(given: Namespace) -> None:
-    """Score the topic into archive, monitor and time series."""
+    """Score the topic once, for archive, monitor, time series and late messages."""
     scoring = _scoring(_session(given), given, given.start)
     if given.once:
         scoring.once()
     else:
-        supervise(*scoring.starters(given.write_every, given.monitor_every), report=scoring.report)
+        supervise(*scoring.starters(given.write_every, given.monitor_every))
+        scoring.report()
 
 
 def run(given: Namespace) -> None:
@@ -63,7 +67,8 @@ def run(given: Namespace) -> None:
         scoring.once()
     else:
         outputs = scoring.starters(given.write_every, given.monitor_every)
-        supervise(*outputs, *collecting.starters(given.poll_every), report=scoring.report)
+        supervise(*outputs, *collecting.starters(given.poll_every))
+        scoring.report()
 
 
 def watch(given: Namespace) -> None:
@@ -83,6 +88,17 @@ def watch(given: Namespace) -> None:
     supervise(*watching.starters(given.watchers, every), until_all_end=given.once)
 
 
+def label(given: Namespace) -> None:
+    """Judge the topic with saved classifiers, and show how often they agree with the rules."""
+    spark = _session(given)
+    rules = RuleScorer(lists.read_lexicon(spark, given.lexicon))
+    jury, job = Jury.load(given.relevance_model, given.sentiment_model, rules), LearnedLabels(spark, given.root)
+    raw = job.subscribe(open_topic(spark, given.topic), given.start)
+    every = CATCH_UP if given.once else given.write_every
+    supervise(partial(job.start, raw, jury, every), until_all_end=given.once)
+    job.agreement().show()
+
+
 def publish(given: Namespace) -> None:
     """Publish, as a batch, the relevant entries that no earlier run has sent."""
     with _batch_session(given) as spark:
@@ -159,11 +175,21 @@ def _batch_session(given: Namespace) -> Iterator[SparkSession]:
 
 def _scorer(spark: SparkSession, given: Namespace) -> Scorer:
     thresholds = Thresholds(given.threshold, -given.threshold)
+    if (given.phrases or given.emoji) and not given.lexicon:
+        raise ValueError("--phrases and --emoji need --lexicon")
     if given.lexicon:
-        return RuleScorer(lists.read_lexicon(spark, given.lexicon), thresholds)
+        lexicon = lists.read_lexicon(spark, given.lexicon)
+        return RuleScorer(lexicon, thresholds, phrasebook=_phrasebook(spark, given))
     if given.scorer:
-        return CustomScorer(pkgutil.resolve_name(given.scorer), thresholds)
-    return LearnedScorer(TextClassifier.load(given.sentiment_model))
+        return CustomScorer(pkgutil.resolve_name(given.scorer), thresholds, given.scorer_file)
+    return LearnedScorer(TextClassifier.load(given.sentiment_model, len(settings.LABELS)))
+
+
+def _phrasebook(spark: SparkSession, given: Namespace) -> Phrasebook | None:
+    if not (given.emoji or given.phrases):
+        return None
+    emoji = lists.read_entry_list(spark, given.emoji, schemas.EMOJI)
+    return Phrasebook(emoji, lists.read_entry_list(spark, given.phrases, schemas.PHRASES))
 
 
 def _selection(given: Namespace) -> Selection:
@@ -185,7 +211,10 @@ def _collecting(spark: SparkSession, given: Namespace) -> Collecting:
     schemes = (*FetchPolicy.schemes, "file") if given.allow_files else FetchPolicy.schemes
     policy = FetchPolicy(timeout_seconds=given.timeout, max_bytes=given.max_bytes, schemes=schemes)
     source, topic = _feed_source(spark, given), open_topic(spark, given.topic)
-    return Collecting(spark, given.root, source, topic, _selection(given), policy, READERS[given.reader])
+    collecting = Collecting(spark, given.root, source, topic, _selection(given), policy, READERS[given.reader])
+    if given.sent_ids:
+        collecting.collector.seen.seed(Dataset(spark, given.sent_ids, schemas.SENT_IDS).read())
+    return collecting
 
 
 def _scoring(spark: SparkSession, given: Namespace, start: str) -> Scoring:
@@ -198,4 +227,5 @@ def _scoring(spark: SparkSession, given: Namespace, start: str) -> Scoring:
         monitor=None if given.no_monitor else Monitor(spark, given.root),
         windows=None if given.no_windows else WindowWriter(spark, given.root, given.window, given.lateness),
         strict=given.strict,
+        retention=given.log_retention,
     )

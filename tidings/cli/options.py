@@ -77,6 +77,7 @@ def collector(parser: ArgumentParser) -> None:
         "--reader", choices=READERS, default="plain", help="forgiving also repairs and cleans"
     )
     parser.add_argument("--allow-files", action="store_true", help="let feeds have file:// addresses")
+    parser.add_argument("--sent-ids", metavar="PATH", help="ids that a new collector must not publish again")
     _add_duration(parser, "--poll-every", settings.POLL_EVERY, "time between polls")
 
 
@@ -86,6 +87,11 @@ def scorer(parser: ArgumentParser) -> None:
     kind.add_argument("--lexicon", metavar="PATH", help="a word list: Parquet, or .tsv of token and valence")
     kind.add_argument("--scorer", metavar="MODULE:SETUP", help="Python code that returns a text scorer")
     kind.add_argument("--sentiment-model", metavar="PATH", help="a learnt classifier")
+    parser.add_argument("--phrases", metavar="PATH", help="with --lexicon: phrase, kind and value")
+    parser.add_argument("--emoji", metavar="PATH", help="with --lexicon: emoji and the words that it means")
+    parser.add_argument(
+        "--scorer-file", action="append", default=[], metavar="PATH", help="data to ship and pass to SETUP"
+    )
     parser.add_argument("--threshold", type=float, default=settings.BULLISH_FROM, help="edge of NEUTRAL")
 
 
@@ -98,6 +104,17 @@ def outputs(parser: ArgumentParser) -> None:
     _add_duration(parser, "--monitor-every", settings.MONITOR_EVERY, "time between console updates")
     _add_duration(parser, "--window", settings.WINDOW, "length of a window")
     _add_duration(parser, "--lateness", settings.LATENESS, "how long a window waits for late messages")
+    parser.add_argument(
+        "--log-retention", type=_seconds, metavar="SECONDS", help="how far an output may lag (default: any)"
+    )
+
+
+def models(parser: ArgumentParser) -> None:
+    """The saved classifiers that judge the topic."""
+    parser.add_argument("--relevance-model", required=True, metavar="PATH", help="from: train relevance")
+    parser.add_argument("--sentiment-model", required=True, metavar="PATH", help="from: train sentiment")
+    parser.add_argument("--lexicon", required=True, metavar="PATH", help="the word list to compare with")
+    _add_duration(parser, "--write-every", settings.WRITE_EVERY, "time between writes")
 
 
 def watched(parser: ArgumentParser) -> None:

@@ -105,7 +105,7 @@ class WindowTotals:
         return timed.join(archived, identity, "left_anti")
 
     def _apply(self, number: int) -> None:
-        added = self._ledger.read_commit(number).dropna(subset="window_start").select(*self._totals.columns)
+        added = self._ledger.read_commits(number).dropna(subset="window_start").select(*self._totals.columns)
         known = self._totals.read_partitions_of(added).join(added, _KEY, "left_semi")
         sums = (F.sum(name).alias(name) for name in ("n_articles", "score_sum", "n_added"))
         self._totals.append(added.unionByName(known).groupBy(*_KEY, "day").agg(*sums), number)

@@ -7,6 +7,8 @@ short texts they do at least as well as logistic regression.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
@@ -74,9 +76,15 @@ class TextClassifier:
         return cls(Pipeline(stages=stages).fit(storage.materialize(known).union(prior)))
 
     @classmethod
-    def load(cls, root: str) -> "TextClassifier":
-        """The classifier saved under ``root``."""
-        return cls(PipelineModel.load(storage.under(root, "model")))
+    def load(cls, root: str, n_classes: int | None = None) -> "TextClassifier":
+        """The classifier saved under ``root``. Raises if there is none, or it has not ``n_classes``."""
+        try:
+            model = PipelineModel.load(storage.under(root, "model"))
+        except (Py4JJavaError, PySparkException, ValueError) as problem:
+            raise ValueError(f"no readable model under {root}") from problem
+        if n_classes not in (None, model.stages[-1].numClasses):
+            raise ValueError(f"the model under {root} does not tell {n_classes} classes apart")
+        return cls(model)
 
     def save(self, root: str) -> None:
         """Store the classifier under ``root``. An existing one is never overwritten."""

@@ -1,27 +1,28 @@
 """Score articles with Python code of the user's choice."""
 
 import importlib
+import math
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions import text
 from tidings.functions.valence import WORD, Thresholds
 from tidings.operators.scoring import with_verdict
-from tidings.sources.storage import materialize
+from tidings.sources import shipping, storage
 
 # The executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TextScorer = Callable[[str], float]
-ScorerSetup = Callable[[], TextScorer]
+ScorerSetup = Callable[..., TextScorer]
 
 
 def _attempt(score: TextScorer, content: str) -> float | None:
@@ -38,18 +39,22 @@ class CustomScorer:
     ``setup`` runs once per task and returns that function; if it raises, the job fails. If the
     function raises or gives no number, only that row is affected: it scores 0 and has ``failed``
     set. Empty text scores 0 without a call.
+
+    ``files`` are the scorer's data, at any address that Hadoop can read. Spark ships them, and ``setup``
+    is called with a local path for each: a file, or for a zip or tar archive its unpacked folder.
     """
 
     setup: ScorerSetup
     thresholds: Thresholds = Thresholds()
+    files: Sequence[str] = ()
 
     def judge(self, articles: DataFrame) -> DataFrame:
         """Add ``sentiment_score``, ``sentiment`` and ``failed``."""
-        setup = self.setup
+        setup, shipped = self.setup, [shipping.ship(articles.sparkSession, path) for path in self.files]
 
         @F.arrow_udf("double")
         def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            score = setup()
+            score = setup(*map(SparkFiles.get, shipped))
             for batch in batches:
                 scores = [_attempt(score, content) for content in batch.to_pylist()]
                 yield pa.array(scores, pa.float64(), from_pandas=True)
@@ -69,23 +74,26 @@ def vader() -> TextScorer:
     return lambda content: analyzer.polarity_scores(content)["compound"]
 
 
-def word_balance(lexicon: DataFrame) -> ScorerSetup:
-    """A small example scorer: (positive words - negative words) / both. It raises without any.
+def word_balance(*paths: str) -> TextScorer:
+    """Set up a small example scorer from the Parquet files of a lexicon.
 
-    The words are stored in the shared folder, from where the setup loads them on each executor.
+    Its score is (positive words - negative words) / both, and it raises for a text without any.
     """
-    words = lexicon.filter(F.col("kind") == WORD).select("token", F.signum("value").alias("sign"))
-    files = materialize(words).inputFiles()
+    signs = {}
+    for path in paths:
+        entries = pq.read_table(path, filters=[("kind", "=", WORD)]).to_pydict()
+        signs.update((token, math.copysign(1, value)) for token, value in zip(entries["token"], entries["value"]))
 
-    def setup() -> TextScorer:
-        signs = {}
-        for file in files:
-            signs.update(zip(*pq.read_table(file).to_pydict().values()))
+    def balance(content: str) -> float:
+        found = [signs[word] for word in re.findall("[a-z]+", content.lower()) if word in signs]
+        return sum(found) / len(found)
 
-        def balance(content: str) -> float:
-            found = [signs[word] for word in re.findall("[a-z]+", content.lower()) if word in signs]
-            return sum(found) / len(found)
+    return balance
 
-        return balance
 
-    return setup
+def word_balance_scorer(lexicon: DataFrame) -> CustomScorer:
+    """:func:`word_balance` for any table of words, which is stored in the shared folder for shipping."""
+    spark = lexicon.sparkSession
+    folder = storage.new_folder(spark, "words")
+    lexicon.write.parquet(folder)
+    return CustomScorer(word_balance, files=storage.find(spark, folder, "*.parquet"))

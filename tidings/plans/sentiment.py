@@ -14,8 +14,9 @@ from tidings.operators import (
     stories,
     timeseries,
 )
+from tidings.operators.phrases import Phrasebook
 from tidings.operators.scoring import RuleScorer
-from tidings.sources import storage, tables
+from tidings.sources import lists, storage, tables
 from tidings.sources.datasets import Catalog
 
 
@@ -64,11 +65,23 @@ def word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic scored by Python code, here the balance of positive and negative words."""
     catalog = Catalog(spark, data_dir)
-    scorer = custom_scoring.CustomScorer(custom_scoring.word_balance(catalog.table("lexicon")))
+    scorer = custom_scoring.word_balance_scorer(catalog.table("lexicon"))
     judged = scorer.judge(messages.decode(catalog.texts("news_messages"), ["title", "summary"]))
     return judged.select(*schemas.ADDRESS, "sentiment_score", "sentiment", "failed")
 
 
+def score_phrases_and_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic scored with the starter lists of emoji and phrases, and how many each message has."""
+    catalog = Catalog(spark, data_dir)
+    phrasebook = Phrasebook(
+        lists.entry_list(spark, lists.STARTER_EMOJI, schemas.EMOJI),
+        lists.entry_list(spark, lists.STARTER_PHRASES, schemas.PHRASES),
+    )
+    scorer = RuleScorer(catalog.table("lexicon"), phrasebook=phrasebook)
+    judged = scorer.judge(messages.decode(catalog.texts("news_messages"), ["title", "summary"]))
+    return judged.select(*schemas.ADDRESS, "n_emoji", "n_phrases", "sentiment_score", "sentiment")
+
+
 def apply_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lexicon with its pending edits as a new table, and return it."""
     catalog = Catalog(spark, data_dir)

@@ -9,6 +9,6 @@ WITH split AS (
            if(length(core) < 3, run, core) AS cased
     FROM runs
 )
-SELECT text, pos, lower(replace(cased, chr(304), 'i' || chr(775))) AS token,
+SELECT text, pos, run, cased, lower(replace(cased, chr(304), 'i' || chr(775))) AS token,
        regexp_matches(cased, '\p{Lu}') AND NOT regexp_matches(cased, '[\p{Ll}\p{Lt}]') AS is_upper
 FROM stripped

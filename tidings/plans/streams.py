@@ -10,8 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidings import schemas
 from tidings.functions import times
-from tidings.operators import coins, feeds, messages, salvage, scoring
+from tidings.learning import classifiers
+from tidings.operators import coins, custom_scoring, feeds, messages, salvage, scoring
+from tidings.operators.scoring import Scorer
 from tidings.plans.collection import published_articles
 from tidings.plans.sentiment import rule_scorer
 from tidings.sources import storage
@@ -19,9 +22,10 @@ from tidings.sources.datasets import Catalog, backlog_batch_bytes
 from tidings.sources.topics import EARLIEST, FolderTopic
 from tidings.streaming import dashboards, signals
 from tidings.streaming.collector import Collector, FirstSightings, Reader
-from tidings.streaming.job import CATCH_UP, finish
+from tidings.streaming.job import AT_ONCE, CATCH_UP, finish, supervise
+from tidings.streaming.labels import Jury, LearnedLabels
 from tidings.streaming.replay import replay_in_order
-from tidings.streaming.scorer import Monitor, UniqueArticles, WindowWriter
+from tidings.streaming.scorer import ArchiveWriter, Monitor, ScoredLog, UniqueArticles, WindowWriter
 from tidings.streaming.service import Scoring
 
 log = logging.getLogger(__name__)
@@ -45,9 +49,21 @@ def _replay_polls(catalog: Catalog, name: str, start: _Start) -> None:
     replay_in_order(catalog.dataset(name), "poll_id", times.slot_of("fetched_at", times.DAY), start)
 
 
-def _replay_topic(catalog: Catalog, start: _Start) -> list[StreamingQuery]:
-    stored = catalog.dataset("news_messages")
-    return replay_in_order(stored, "msg_time", times.slot_of("msg_time", times.DAY), start)
+def _replay_topic(catalog: Catalog, start: _Start) -> None:
+    replay_in_order(catalog.dataset("news_messages"), "msg_time", times.slot_of("msg_time", times.DAY), start)
+
+
+def _replay_into(job: ScoredLog, catalog: Catalog, scorer: Scorer) -> None:
+    _replay_topic(catalog, lambda raw: job.start(scoring.score_messages(raw, scorer), AT_ONCE))
+
+
+def _windowed(catalog: Catalog) -> WindowWriter:
+    root = storage.new_folder(catalog.spark, "windows")
+    scored, windows = ScoredLog(catalog.spark, root), WindowWriter(catalog.spark, root)
+    _replay_into(scored, catalog, rule_scorer(catalog))
+    outputs = (partial(job.start, scored.files.stream(), CATCH_UP) for job in (windows, windows.late))
+    supervise(*outputs, until_all_end=True)
+    return windows
 
 
 def _collect(
@@ -55,7 +71,7 @@ def _collect(
 ) -> FolderTopic:
     topic = FolderTopic(catalog.spark, storage.under(root, "topic"))
     collector = Collector(catalog.spark, root, topic, reader=reader)
-    _replay_polls(catalog, name, partial(collector.start, every=CATCH_UP))
+    _replay_polls(catalog, name, partial(collector.start, every=AT_ONCE))
     return topic
 
 
@@ -72,10 +88,9 @@ def collect_damaged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the scorer and return the archive that it wrote."""
-    catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "scorer")
-    job = Scoring(spark, root, _stored_topic(catalog), rule_scorer(catalog), EARLIEST)
-    job.once()
-    return job.archive.read()
+    job = ArchiveWriter(spark, storage.new_folder(spark, "scorer"))
+    finish(job.start(_scored_messages(Catalog(spark, data_dir)), CATCH_UP))
+    return job.read()
 
 
 def monitor_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +112,37 @@ def feeds_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows that close while the topic streams by with ten minutes of grace."""
-    catalog = Catalog(spark, data_dir)
-    job = WindowWriter(spark, storage.new_folder(spark, "windows"))
-    scorer = rule_scorer(catalog)
-    for run in _replay_topic(catalog, lambda raw: job.start(scoring.score_messages(raw, scorer), CATCH_UP)):
-        job.record_drops(run)
-    log.info("messages dropped as late: %d", job.count_dropped())
+    windows = _windowed(Catalog(spark, data_dir))
+    log.info("messages dropped as late: %d", windows.late.read().count())
+    return windows.read()
+
+
+def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored messages that came after their window had closed, in the layout of the archive."""
+    return _windowed(Catalog(spark, data_dir)).late.read().select(*schemas.ADDRESS, *schemas.ARCHIVE_COLUMNS)
+
+
+def score_once_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic once with Python code, feed all four outputs, and tell what became of each message."""
+    catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "scorer")
+    scorer, windows = custom_scoring.word_balance_scorer(catalog.table("lexicon")), WindowWriter(spark, root)
+    job = Scoring(spark, root, _stored_topic(catalog), scorer, EARLIEST, Monitor(spark, root), windows)
+    _replay_into(job.log, catalog, scorer)
+    job.flush()
+    logged = job.log.files.read().select(*schemas.ADDRESS, "id", "collected_at", "sentiment", "sentiment_score")
+    return windows.with_fates(logged)
+
+
+def stream_learned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both classifiers, then judge the live topic with them, beside the rule scorer."""
+    catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "labels")
+    relevance, sentiment = storage.under(root, "relevance_model"), storage.under(root, "sentiment_model")
+    ratings = catalog.texts("rated_articles")
+    classifiers.learn_relevance(ratings, relevance)
+    classifiers.learn_sentiment(ratings, sentiment)
+    job, jury = LearnedLabels(spark, root), Jury.load(relevance, sentiment, rule_scorer(catalog))
+    finish(job.start(catalog.stream("news_messages"), jury, CATCH_UP))
+    log.info("agreement with the rules: %s", job.agreement().collect())
     return job.read()
 
 
@@ -110,7 +150,7 @@ def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first sighting of each relevant article that earlier collector runs have not sent."""
     catalog = Catalog(spark, data_dir)
     job = FirstSightings(spark, storage.new_folder(spark, "sightings"))
-    start = partial(job.start, sent_ids=catalog.dataset("published_ids").stream(), every=CATCH_UP)
+    start = partial(job.start, sent_ids=catalog.table("published_ids"), every=AT_ONCE)
     _replay_polls(catalog, "feed_entries", start)
     return job.table.read()
 
@@ -118,7 +158,7 @@ def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unique_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without retries and resent articles."""
     job = UniqueArticles(spark, storage.new_folder(spark, "unique"))
-    _replay_topic(Catalog(spark, data_dir), partial(job.start, every=CATCH_UP))
+    _replay_topic(Catalog(spark, data_dir), partial(job.start, every=AT_ONCE))
     return job.table.read()
 
 
@@ -172,7 +212,7 @@ def stream_bearish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a feed sent nothing to the topic for over fifteen minutes."""
     job = signals.SilentSources(spark, storage.new_folder(spark, "silences"))
-    _replay_topic(Catalog(spark, data_dir), partial(job.start, every=CATCH_UP))
+    _replay_topic(Catalog(spark, data_dir), partial(job.start, every=AT_ONCE))
     return job.table.read()
 
 
@@ -183,6 +223,6 @@ def stream_sentiment_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, aliases = catalog.dataset("sentiment_archive"), catalog.table("coin_aliases")
     week = times.slot_of("collected_at", 7 * times.DAY)
     replay_in_order(
-        stored, "collected_at", week, lambda rows: job.start(coins.mentions(rows, aliases), CATCH_UP)
+        stored, "collected_at", week, lambda rows: job.start(coins.mentions(rows, aliases), AT_ONCE)
     )
     return job.table.read()

@@ -31,5 +31,6 @@ LATENESS = timedelta(minutes=10)
 
 # How often the long-running jobs work.
 POLL_EVERY = timedelta(seconds=60)
+SCORE_EVERY = timedelta(seconds=15)
 MONITOR_EVERY = timedelta(seconds=30)
 WRITE_EVERY = timedelta(seconds=60)

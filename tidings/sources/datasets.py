@@ -2,9 +2,11 @@
 
 import math
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings import schemas
 from tidings.sources import storage
@@ -35,6 +37,9 @@ _LARGEST_ROW_GROUP = 128 << 20
 # A stream that is behind takes on this much stored data per core and micro-batch.
 _BACKLOG_PER_CORE = 512 << 20
 
+# The most keys of repeated rows that are sent to every executor.
+BROADCAST_KEYS = 500_000
+
 
 def backlog_batch_bytes(spark: SparkSession) -> int:
     """How much of a stored backlog goes into one micro-batch."""
@@ -57,11 +62,30 @@ class Dataset:
         """The rows as a table."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_distinct(self, key: Sequence[str]) -> DataFrame:
+        """One of each set of rows that are equal in ``key``, which is never null.
+
+        A scan of the keys alone finds the repeats. While they are few enough to broadcast, the
+        surplus rows are skipped by their place in the files, and no other column is shuffled.
+        """
+        placed = self.read().withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        groups = placed.groupBy(*key).agg(F.min("_place").alias("_kept"), F.count("*").alias("_copies"))
+        repeated = groups.filter(F.col("_copies") > 1).drop("_copies").limit(BROADCAST_KEYS + 1).toArrow()
+        if len(repeated) > BROADCAST_KEYS:
+            return self.read().dropDuplicates(list(key))
+        marked = placed.join(F.broadcast(self.spark.createDataFrame(repeated)), list(key), "left")
+        return marked.filter(F.coalesce("_kept", "_place") == F.col("_place")).select(*self.read().columns)
+
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """The rows as a stream, oldest files first, at most ``batch_bytes`` at a time if given."""
+        """The rows as a stream, oldest files first, at most ``batch_bytes`` at a time if given.
+
+        Of a folder with a manifest, as Spark's file sink keeps one, only the committed files are read.
+        """
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        if storage.is_folder(self.spark, self.path):
+            return reader.parquet(storage.escape_glob(self.path))
         # The file source accepts a single file only when it is named by a pattern.
         folder, name = posixpath.split(storage.escape_glob(self.path.rstrip("/")))
         return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
@@ -104,6 +128,11 @@ class Catalog:
         dataset = self.dataset(name)
         return dataset.spread(dataset.read())
 
+    def fetches(self, name: str = "feed_snapshots") -> DataFrame:
+        """Fetched documents that are about to be parsed, once each even if they were stored again."""
+        dataset = self.dataset(name)
+        return dataset.spread(dataset.read_distinct(["poll_id", "feed_pos"]))
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream in no particular order."""
         dataset = self.dataset(name)

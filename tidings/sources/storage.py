@@ -15,8 +15,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the driver's JVM, fetched in one call and not package by package."""
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,16 +42,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def statuses(spark: SparkSession, folder: str, pattern: str):
+    """Hadoop's description of each path below ``folder`` that matches a glob pattern, in order of name."""
+    files, location = _open(spark, under(escape_glob(folder), pattern))
+    return files.globStatus(location) or ()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, in order of name.
 
     They come from the JVM as one string, so the number of calls does not grow with their number.
     """
-    files, location = _open(spark, under(escape_glob(folder), pattern))
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(location))
-    if paths is None:
+    if not (found := statuses(spark, folder, pattern)):
         return []
-    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -55,6 +65,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    files, location = _open(spark, path)
+    return files.isDirectory(location)
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes stored in a file or folder."""
     files, location = _open(spark, path)
@@ -68,14 +84,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         files.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system, or finish a move that was interrupted."""
-    files, location = _open(spark, source)
-    if files.exists(place := _open(spark, target)[1]):
-        for path in find(spark, source, "*") if files.getFileStatus(location).isDirectory() else ():
-            move(spark, path, under(target, posixpath.basename(path)))
-    elif not files.rename(location, place):
-        raise OSError(f"could not move {source} to {target}")
+def copy(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to an unused path, which may be on another file system, and return that as a URI."""
+    files, location = _open(spark, target)
+    tools = java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_open(spark, source), files, location, False, False, spark._jsc.hadoopConfiguration())
+    return files.makeQualified(location).toUri().toString()
 
 
 def write_note(spark: SparkSession, path: str, note: str = "") -> None:

@@ -3,8 +3,8 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,10 +17,9 @@ from tidings.sources import storage
 # A keyed table is rewritten in full after this many updates, so that reads stay cheap.
 UPDATES_PER_SNAPSHOT = 100
 
-_COMMIT = re.compile(r".*/(\d{10})-(full|part)-[0-9a-f]+")
+_COMMIT = re.compile(r".*/(\d{10})/(full|part)-[0-9a-f]+")
 
-# Spark's readers skip names that begin with an underscore.
-_MARKER, _PENDING, _LATEST = "_SUCCESS", "_pending", "_latest"
+_MARKER, _LATEST = "_SUCCESS", "_latest"
 
 
 class Commit(NamedTuple):
@@ -41,15 +40,16 @@ class Commit(NamedTuple):
 class Table:
     """A folder of numbered commits, each of them a plain Parquet folder. One job writes to it.
 
-    A commit is written out of sight, named in ``_latest``, and then renamed into place, so even a
-    reader that streams the folder sees all of it or nothing. A writer that stops after the naming is
-    followed by one that finishes the move, so nothing is written twice. Readers see the latest full
-    commit and the partial ones after it; with a ``key``, later rows take the place of earlier ones.
-    Nothing is ever deleted.
+    Each attempt at a commit is written to a folder of its own below the commit's number. It is then
+    named in ``_latest`` and given an empty marker file, and only that makes it visible. Nothing is
+    renamed, so this holds on an object store too. A writer that stops after the naming is followed by
+    one that sets the marker, so nothing is written twice. Readers see the latest full commit and the
+    partial ones after it; with a ``key``, later rows take the place of earlier ones. Nothing is deleted.
 
     With ``partition_by``, a column that is never null and never changes for a key, an update
     rewrites just the partitions that it touches, and reading needs no join. With ``rebalance``, a
     shuffle merges small partitions and splits large ones, so that files have a sensible size.
+    ``options`` go to the Parquet writer.
 
     Streaming jobs pass their batch id as the commit ``number``. A batch that is replayed after a
     stop then finds its commit in place and is not applied twice.
@@ -61,20 +61,20 @@ class Table:
     key: Sequence[str] = ()
     partition_by: str | None = None
     rebalance: bool = True
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
         return self._fields().names
 
-    def is_started(self) -> bool:
-        """Whether a write to this folder as a table has ever begun."""
-        return storage.exists(self.spark, storage.under(self.path, _PENDING))
-
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        markers = storage.find(self.spark, self.path, f"[0-9]*/{_MARKER}")
-        return sorted(filter(None, (Commit.at(posixpath.dirname(marker)) for marker in markers)))
+        return self._marked(self.path, "[0-9]*/*")
+
+    def commit(self, number: int) -> Commit | None:
+        """The commit of that number, if it is finished. No other commit is looked at."""
+        return max(self._marked(storage.under(self.path, f"{number:010d}"), "*"), default=None)
 
     def next_number(self) -> int:
         """For the writer: the number that the next commit gets by default."""
@@ -131,17 +131,22 @@ class Table:
         touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         return self.read().filter(F.col(self.partition_by).isin(touched))
 
-    def read_commit(self, number: int) -> DataFrame:
-        """For the writer: the rows written by one commit."""
-        latest = self._settled()
-        commits = [latest] if latest and latest.number == number else self.commits()
-        return self._scan([commit.path for commit in commits if commit.number == number])
+    def read_commits(self, *numbers: int) -> DataFrame:
+        """The rows written by some commits, which must be finished."""
+        commits = [self.commit(number) for number in numbers]
+        if None in commits:
+            raise LookupError(f"{self.path} has no commit {numbers[commits.index(None)]}")
+        return self._scan([commit.path for commit in commits])
+
+    def _marked(self, folder: str, pattern: str) -> list[Commit]:
+        markers = storage.find(self.spark, folder, f"{pattern}/{_MARKER}")
+        return sorted(filter(None, (Commit.at(posixpath.dirname(marker)) for marker in markers)))
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _settled(self) -> Commit | None:
-        """The latest commit, moved into place if its writer stopped short of that."""
+        """The latest commit, given its marker if its writer stopped short of that."""
         name = storage.read_note(self.spark, storage.under(self.path, _LATEST))
         latest = Commit.at(storage.under(self.path, name))
         if latest is None:
@@ -151,10 +156,7 @@ class Table:
         return latest
 
     def _publish(self, name: str) -> None:
-        pending, target = storage.under(self.path, _PENDING, name), storage.under(self.path, name)
-        if storage.exists(self.spark, pending):
-            storage.move(self.spark, pending, target)
-        storage.write_note(self.spark, storage.under(target, _MARKER))
+        storage.write_note(self.spark, storage.under(self.path, name, _MARKER))
 
     def _scan(self, paths: list[str], **options: str) -> DataFrame:
         fields = self._fields()
@@ -188,9 +190,9 @@ class Table:
         writer = rows.write
         if by := self.partition_by:
             writer = (rows.hint("rebalance", by) if self.rebalance else rows).write.partitionBy(by)
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        name = f"{number:010d}/{kind}-{uuid.uuid4().hex[:12]}"
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(storage.under(self.path, _PENDING, name))
+        writer.options(**self.options).parquet(storage.under(self.path, name))
         storage.write_note(self.spark, storage.under(self.path, _LATEST), name)
         self._publish(name)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidings import schemas
 from tidings.sources import storage
 from tidings.sources.datasets import Dataset, backlog_batch_bytes
+from tidings.sources.file_log import FileLog
 from tidings.sources.tables import Table
 
 EARLIEST, LATEST = "earliest", "latest"
@@ -98,7 +99,8 @@ class KafkaTopic:
 class FolderTopic:
     """Messages in Parquet files: a dump of a Kafka topic, or what one publisher has sent here.
 
-    Offsets rise from one publication to the next, and a replayed batch is not sent again.
+    A publication becomes visible all at once. Offsets rise from one to the next, and a replayed batch
+    is not sent again.
     """
 
     spark: SparkSession
@@ -106,13 +108,11 @@ class FolderTopic:
     name: str = "news-raw"
 
     @property
-    def _log(self) -> Table:
-        return Table(self.spark, self.path, schemas.MESSAGES)
+    def _log(self) -> FileLog:
+        return FileLog(self.spark, self.path, schemas.MESSAGES)
 
     def read(self) -> DataFrame:
         storage.make_folder(self.spark, self.path)
-        if self._log.is_started():
-            return self._log.read()
         reader = self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", "true")
         return reader.parquet(self.path)
 

@@ -13,13 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings import schemas, settings
 from tidings.operators import articles, feeds, messages
 from tidings.operators.articles import Selection
-from tidings.sources import storage
-from tidings.sources.datasets import Dataset
 from tidings.sources.fetch import FetchPolicy, fetch_feeds
 from tidings.sources.tables import Table
 from tidings.sources.topics import Topic
-from tidings.streaming import dedup
-from tidings.streaming.job import Cadence, StreamJob, commit_batch, computed_once, state_on_disk
+from tidings.streaming.commits import CommitStream
+from tidings.streaming.job import Cadence, Stream, StreamJob
+from tidings.streaming.seen import SeenIndex
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,9 @@ class Poller(StreamJob):
         """The documents and errors of all polls."""
         return self._table(schemas.SNAPSHOTS)
 
-    def stream(self) -> DataFrame:
-        """The stored polls as a stream. A poll appears all at once, and no batch limit may split it."""
-        storage.make_folder(self.spark, self.output)
-        return Dataset(self.spark, self.output, schemas.SNAPSHOTS).stream()
+    def stream(self) -> CommitStream:
+        """The stored polls, whole and in order, with the poll's number as the offset."""
+        return CommitStream(self.table, first=1)
 
     def poll(self, feed_list: DataFrame) -> int:
         """Fetch and store the next poll, and return its number."""
@@ -78,17 +76,13 @@ class Poller(StreamJob):
             finally:
                 query.stop()
 
-    def _on_every_tick(self, act: Callable[[], object], every: timedelta) -> StreamingQuery:
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return self._start_batches(ticks, lambda tick, batch_id: act(), every)
-
 
 @dataclass(frozen=True)
 class Collector(StreamJob):
     """Turns a stream of feed documents into one topic message per new relevant article.
 
     ``reader`` takes documents to entries; ``salvage.salvage_entries`` is the forgiving one. The seen
-    ids are Spark state. They advance only with a batch whose messages were all sent.
+    ids advance only with a batch whose messages were all sent.
     """
 
     topic: Topic
@@ -97,32 +91,39 @@ class Collector(StreamJob):
 
     name = "collector"
 
+    @property
+    def seen(self) -> SeenIndex:
+        """The ids published so far. Seed it to take over from another collector."""
+        return SeenIndex(self.spark, f"{self.checkpoint}_seen")
+
     @property
     def _report(self) -> Table:
         return self._table("poll_id bigint, n_published bigint", suffix="_polls")
 
-    def start(self, snapshots: DataFrame, every: Cadence = settings.POLL_EVERY) -> StreamingQuery:
+    def start(self, snapshots: Stream, every: Cadence = settings.POLL_EVERY) -> StreamingQuery:
         """Start on documents that arrive as whole polls, in order."""
-        sightings = articles.candidates(self.reader(snapshots), self.selection)
-        new = dedup.first_arrivals(sightings, F.col("id"), schemas.POSITION)
-        # Rows without an id announce each poll, so that one without news is reported as well.
-        announced = new.unionByName(snapshots.select("poll_id"), allowMissingColumns=True)
-        with state_on_disk(self.spark):
-            return self._start_batches(announced, self._publish, every)
+        return self._start_batches(snapshots.transform(self._sightings), self._publish, every)
 
     def poll_counts(self) -> DataFrame:
         """The number of articles published from each poll, zero included."""
         return self._report.read().groupBy("poll_id").agg(F.sum("n_published").alias("n_published"))
 
+    def _sightings(self, snapshots: DataFrame) -> DataFrame:
+        sightings = articles.candidates(self.reader(snapshots), self.selection)
+        # Rows without an id announce each poll, so that one without news is reported as well.
+        return sightings.unionByName(snapshots.select("poll_id"), allowMissingColumns=True)
+
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as arrivals:
+        if self.seen.has(batch_id):
+            return
+        with self.seen.admitting(batch, batch_id, schemas.POSITION) as arrivals:
             new = articles.as_articles(arrivals.dropna(subset="id"))
             self.topic.publish(messages.encode(new), batch_id)
             counts = arrivals.groupBy("poll_id").agg(F.count("id").alias("n_published"))
             # There is one short row per poll of the batch, which is worth no more than one file.
-            self._report.append(counts.repartition(1), batch_id)
-        totals = self._report.read_commit(batch_id).agg(F.sum("n_published"), F.count("*")).first()
-        log.info("published %d articles from %d polls", totals[0] or 0, totals[1])
+            self._report.append(counts.coalesce(1), batch_id)
+        published = self._report.read_commits(batch_id).toArrow()["n_published"].to_pylist()
+        log.info("published %d articles from %d polls", sum(published), len(published))
 
 
 @dataclass(frozen=True)
@@ -141,18 +142,19 @@ class FirstSightings(StreamJob):
             "fetched_at timestamp"
         )
 
+    @property
+    def seen(self) -> SeenIndex:
+        """The ids that were sent before, or have been passed on since."""
+        return SeenIndex(self.spark, f"{self.checkpoint}_seen")
+
     def start(
         self, entries: DataFrame, sent_ids: DataFrame, every: Cadence = settings.POLL_EVERY
     ) -> StreamingQuery:
-        """Start on whole polls in order. ``sent_ids`` is a stream too, so it is read only once."""
+        """Start on whole polls in order. The table ``sent_ids`` is read only at the very first start."""
+        self.seen.seed(sent_ids)
         relevant = self.selection.relevant(entries).select(*self.table.columns)
-        # A sent id comes before any sighting of it, and is dropped once it has claimed the id.
-        sent = sent_ids.select("id", F.lit(False).alias("is_sighting")).dropna()
-        claims = relevant.withColumn("is_sighting", F.lit(True)).unionByName(sent, allowMissingColumns=True)
-        firsts = dedup.first_arrivals(claims, F.col("id"), ["is_sighting", *schemas.POSITION])
-
-        def append_new(batch: DataFrame, batch_id: int) -> None:
-            commit_batch(self.table, batch.filter("is_sighting").drop("is_sighting"), batch_id)
+        return self._start_batches(relevant, self._append_new, every)
 
-        with state_on_disk(self.spark):
-            return self._start_batches(firsts, append_new, every)
+    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        with self.seen.admitting(batch, batch_id, schemas.POSITION) as new:
+            self.table.append(new, batch_id)

@@ -1,36 +1,9 @@
-"""Pass each key of a stream on once, for ever, however often it recurs."""
+"""Drop repeated rows in front of a streaming aggregation."""
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-
-from tidings.functions.batches import regrouped
-
-
-def first_arrivals(rows: DataFrame, key: Column, order: Sequence[str]) -> DataFrame:
-    """Of a stream, the first row in ``order`` of each non-null ``key``, in the batch that first has it.
-
-    Spark's ``dropDuplicates`` alone keeps an arbitrary row of a batch and sends all copies of a key
-    to one task. So each batch is first reduced to one row per key, before and after a shuffle. The
-    input is computed once, and a key's state is written once, however often it recurs.
-    """
-    sort_keys = [(name, "ascending") for name in order]
-
-    def firsts(table: pa.Table) -> pa.Table:
-        ranked = pc.sort_indices(table, sort_keys)
-        codes = pc.dictionary_encode(table["_key"].take(ranked).combine_chunks()).indices.to_numpy()
-        return table.take(ranked.take(np.unique(codes, return_index=True)[1]))
-
-    def firsts_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from firsts(pa.Table.from_batches([batch])).to_batches()
-
-    keyed = rows.withColumn("_key", key)
-    reduced = regrouped(keyed.mapInArrow(firsts_of_each, keyed.schema), "_key", firsts, keyed.schema)
-    return reduced.dropDuplicates(["_key"]).drop("_key")
+from pyspark.sql import DataFrame
 
 
 def distinct_rows(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:

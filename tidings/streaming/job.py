@@ -3,7 +3,6 @@
 import logging
 import signal
 import threading
-import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,19 +16,19 @@ from tidings.functions import times
 from tidings.sources import storage
 from tidings.sources.tables import Table
 from tidings.sources.topics import LATEST, Topic
+from tidings.streaming.commits import BatchHandler, CommitStream
 
 log = logging.getLogger(__name__)
 
 # In place of a cadence: process what is there, then stop.
 CATCH_UP = None
 
+# The cadence of a job that takes up new input as soon as it is free.
+AT_ONCE = timedelta(0)
+
 Cadence = timedelta | None
-BatchHandler = Callable[[DataFrame, int], None]
 Starter = Callable[[], StreamingQuery]
-Reporter = Callable[[StreamingQuery], None]
-
-# Spark keeps the progress of the latest hundred batches, so a look this often misses none.
-_REPORT_SECONDS = 10
+Stream = DataFrame | CommitStream
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -58,16 +57,20 @@ class StreamJob:
         """The folder of the job's main output."""
         return storage.under(self.root, self.name)
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder from which the job resumes."""
+        return storage.under(self.root, "checkpoints", self.name)
+
     def subscribe(self, topic: Topic, start: str = LATEST) -> DataFrame:
         """The topic as this job's input. ``start`` matters only before the first checkpoint."""
-        return topic.stream(start, storage.under(self.root, "checkpoints", f"{self.name}_start"))
+        return topic.stream(start, f"{self.checkpoint}_start")
 
     def _table(self, schema: str, key: Sequence[str] = (), suffix: str = "") -> Table:
         return Table(self.spark, self.output + suffix, schema, key)
 
     def _start(self, writer: DataStreamWriter, every: Cadence) -> StreamingQuery:
-        checkpoint = storage.under(self.root, "checkpoints", self.name)
-        writer = writer.option("checkpointLocation", checkpoint)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if every is CATCH_UP:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=times.interval(every)).start()
@@ -76,15 +79,22 @@ class StreamJob:
         """Append to Parquet through Spark's file sink, which writes each row exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", self.output), every)
 
-    def _start_batches(self, rows: DataFrame, handle: BatchHandler, every: Cadence) -> StreamingQuery:
+    def _start_batches(self, rows: Stream, handle: BatchHandler, every: Cadence) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``handle``, which must tolerate a replay."""
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with storage.temporary_stages(self.spark):
                 handle(batch, batch_id)
 
+        if isinstance(rows, CommitStream):
+            return self._on_every_tick(lambda: rows.drain(self.checkpoint, handle_and_tidy), every)
         return self._start(rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy), every)
 
+    def _on_every_tick(self, act: Callable[[], object], every: Cadence) -> StreamingQuery:
+        """Let Spark's trigger call ``act`` at the cadence, or once to catch up."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self._start_batches(ticks, lambda tick, batch_id: act(), every)
+
     def _start_table(self, rows: DataFrame, table: Table, every: Cadence) -> StreamingQuery:
         """Commit each batch's new or changed rows to a table, once."""
         return self._start_batches(rows, lambda batch, number: commit_batch(table, batch, number), every)
@@ -142,14 +152,11 @@ def _stop_requests() -> Iterator[list[int]]:
             signal.signal(number, handler or signal.SIG_DFL)
 
 
-def supervise(
-    *starters: Starter, until_all_end: bool = False, report: Reporter = lambda query: None
-) -> list[StreamingQuery]:
+def supervise(*starters: Starter, until_all_end: bool = False) -> list[StreamingQuery]:
     """Start queries and run them together until one ends or fails, or the process is told to stop.
 
     All of them are then stopped, and a failure is raised. Queries that are only catching up are
     meant to end; ``until_all_end`` waits for the last of them, and raises if it is interrupted.
-    ``report`` is shown each query every few seconds, and once more after it has stopped.
     """
     queries: list[StreamingQuery] = []
     keeps_running = any if until_all_end else all
@@ -157,22 +164,15 @@ def supervise(
         try:
             for start in starters:
                 queries.append(start())
-            report_at = time.monotonic() + _REPORT_SECONDS
             while not interrupts and keeps_running(query.isActive for query in queries):
                 for query in queries:
                     query.awaitTermination(0.05)
-                if time.monotonic() > report_at:
-                    for query in queries:
-                        report(query)
-                    report_at = time.monotonic() + _REPORT_SECONDS
             for query in queries:
                 if (failure := query.exception()) is not None:
                     raise failure
         finally:
             for query in queries:
                 query.stop()
-    for query in queries:
-        report(query)
     if interrupts:
         log.info("interrupted; stopped %d streaming queries", len(queries))
         if until_all_end:

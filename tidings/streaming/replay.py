@@ -1,7 +1,8 @@
 """Feed a stored table to a streaming job in the order in which its rows once arrived."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -10,39 +11,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings.sources import storage
 from tidings.sources.datasets import Dataset
-from tidings.streaming.job import finish
+from tidings.sources.file_log import FileLog
 
 
-def replay_in_order(
-    dataset: Dataset, order_by: str, period: Column, start: Callable[[DataFrame], StreamingQuery]
-) -> list[StreamingQuery]:
-    """Run a job over the dataset, never showing it a row before one with a lower ``order_by``.
+def deliveries(dataset: Dataset, order_by: str, period: Column) -> Iterator[DataFrame]:
+    """One stream, given again each time that a further slice of the dataset has arrived on it.
 
-    A batch begins at the least ``order_by`` of each ``period``, such as the day of arrival, so the
-    batches depend on the rows alone, and rows with equal ``order_by`` stay together. ``start`` starts
-    the job on a stream, from its checkpoint, until it has caught up. Returns the finished runs.
+    No row arrives before one with a lower ``order_by``. A slice begins at the least ``order_by`` of
+    each ``period``, such as the day of arrival, so the slices depend on the rows alone, and rows with
+    equal ``order_by`` stay together.
     """
     spark = dataset.spark
-    folder = storage.new_folder(spark, "replay")
-    waiting, inbox = storage.under(folder, "waiting"), storage.under(folder, "inbox")
-    sliced = _sliced(dataset.spread(dataset.read()), order_by, period)
-    sliced.write.partitionBy("slice").parquet(waiting)
-    storage.make_folder(spark, inbox)
-    delivered = Dataset(spark, inbox, dataset.schema)
-    runs = []
-    for number, path in enumerate(storage.find(spark, waiting, "slice=*")):
-        storage.move(spark, path, storage.under(inbox, str(number)))
-        runs.append(finish(start(delivered.stream())))
-    return runs or [finish(start(delivered.stream()))]
-
-
-def _sliced(rows: DataFrame, order_by: str, period: Column) -> DataFrame:
+    inbox = FileLog(spark, storage.new_folder(spark, "replay"), dataset.schema)
+    _sliced(dataset, order_by, period).write.partitionBy("slice").parquet(inbox.path)
+    stream = inbox.stream()
+    for number, folder in enumerate(storage.find(spark, inbox.path, "slice=*")):
+        inbox.commit(folder, number)
+        yield stream
+
+
+def replay_in_order(
+    dataset: Dataset, order_by: str, period: Column, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Give one running job a batch for each of the :func:`deliveries`, and then stop it."""
+    with ExitStack() as running:
+        query = None
+        for stream in deliveries(dataset, order_by, period):
+            if query is None:
+                query = start(stream)
+                running.callback(query.stop)
+            # The first wait may be ended by a trigger that looked just before the slice arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+
+def _sliced(dataset: Dataset, order_by: str, period: Column) -> DataFrame:
     """Add ``slice``, a label that sorts like ``order_by``. Rows without one join the first slice."""
-    ranked = rows.withColumn("_rank", F.col(order_by).cast("double"))
-    firsts = ranked.dropna(subset="_rank").groupBy(period).agg(F.min("_rank").alias("first")).collect()
+    rank, rows = F.col(order_by).cast("double"), dataset.spread(dataset.read())
+    firsts = dataset.read().groupBy(period).agg(F.min(rank).alias("first")).dropna(subset="first").collect()
     cuts = sorted({row.first for row in firsts})[1:]
     if not cuts:
         return rows.withColumn("slice", F.lit("0"))
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_rank", outputCol="_slice")
     label = F.format_string("%08d", F.col("_slice").cast("int"))
-    return bucketizer.transform(ranked.fillna(-math.inf, "_rank")).select(*rows.columns, label.alias("slice"))
+    ranked = rows.withColumn("_rank", rank).fillna(-math.inf, "_rank")
+    return bucketizer.transform(ranked).select(*rows.columns, label.alias("slice"))

@@ -1,30 +1,67 @@
-"""The scoring half of the service: from the article topic to archive, monitor and time series."""
+"""The scoring half of the service: from the article topic to one scored log, and from there onwards.
+
+Archive, monitor, windows and late messages each read the log with a checkpoint of their own. So a
+message is scored once, and any output can stop, lag or start afresh without the others.
+"""
 
-import json
-import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings import schemas, settings
 from tidings.functions import times
 from tidings.operators import messages, timeseries
+from tidings.sources import storage
+from tidings.sources.file_log import FileLog
 from tidings.sources.tables import Table
-from tidings.streaming import dedup
-from tidings.streaming.job import Cadence, StreamJob, computed_once, state_on_disk
-
-log = logging.getLogger(__name__)
-
-# The sizes of up to this many groups of window and label, a year's worth, are counted exactly per batch.
-_GROUPS_PER_BATCH = 400_000
+from tidings.streaming.job import Cadence, StreamJob
+from tidings.streaming.seen import SeenIndex
 
 # Rows of each batch that the monitor prints.
 CONSOLE_ROWS = 20
 
 
+@dataclass(frozen=True)
+class ScoredLog(StreamJob):
+    """Stores every scored message once, in batches that readers see whole or not at all.
+
+    A message is stored with its ``batch_id`` and with ``high_water``, the latest collection time in all
+    earlier batches. Whether it came too late for its window is thereby committed with its batch, and
+    does not depend on when, or in what batches, an output reads it. See ``FileLog`` for ``retention``.
+    """
+
+    retention: timedelta | None = None
+
+    name = "scored"
+
+    @property
+    def files(self) -> FileLog:
+        """The log, to be read as a table or as a stream."""
+        return FileLog(self.spark, self.output, schemas.SCORED_LOG, self.retention)
+
+    def start(self, scored: DataFrame, every: Cadence = settings.SCORE_EVERY) -> StreamingQuery:
+        """Start on a stream of scored messages."""
+        return self._start_batches(scored.select(*schemas.ADDRESS, *schemas.ARCHIVE_COLUMNS), self._append, every)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        if self.files.has(batch_id):
+            return
+        before = int(storage.read_note(self.spark, self._mark(batch_id - 1))) if batch_id else 0
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "high_water": F.timestamp_micros(F.lit(before))}
+        folder = self.files.write(batch.withColumns(stamps), batch_id)
+        written = self.spark.read.schema(schemas.SCORED_LOG).parquet(folder)
+        latest = written.agg(F.max(F.unix_micros("collected_at"))).first()[0]
+        storage.write_note(self.spark, self._mark(batch_id), str(max(before, latest or 0)))
+        self.files.commit(folder, batch_id)
+
+    def _mark(self, batch_id: int) -> str:
+        """Where the high water after a batch is noted. A replay needs only that of the batch before."""
+        return storage.under(self.checkpoint, f"high_water_{batch_id % 2}")
+
+
 @dataclass(frozen=True)
 class ArchiveWriter(StreamJob):
     """Appends every scored message to a Parquet folder, exactly once."""
@@ -65,16 +102,47 @@ class Monitor(StreamJob):
     def _show(self, batch: DataFrame, batch_id: int) -> None:
         if self.record:
             self.table.append(batch, batch_id)
-            batch = self.table.read_commit(batch_id)
+            batch = self.table.read_commits(batch_id)
         print(f"Batch {batch_id}")
         batch.show(CONSOLE_ROWS, truncate=False)
 
 
+@dataclass(frozen=True)
+class LateWriter(StreamJob):
+    """Appends, exactly once, every logged message whose window had closed when it was scored."""
+
+    window: timedelta = settings.WINDOW
+    lateness: timedelta = settings.LATENESS
+
+    name = "late_messages"
+
+    def is_late(self) -> Column:
+        """Whether a row of the scored log is one of those messages; never null."""
+        window_end = times.shift(times.floor_to("collected_at", self.window), self.window)
+        # Spark's watermark starts at the epoch, so earlier windows are closed from the start.
+        watermark = F.greatest(times.shift("high_water", -self.lateness), F.timestamp_micros(F.lit(0)))
+        return F.coalesce(window_end <= watermark, F.lit(False))
+
+    def start(self, logged: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
+        """Start on the stream of the scored log."""
+        return self._start_files(logged.filter(self.is_late()), every)
+
+    def read(self) -> DataFrame:
+        """The late messages, with all their logged columns."""
+        return self.spark.read.schema(schemas.SCORED_LOG).parquet(self.output)
+
+    def counts(self) -> DataFrame:
+        """For each batch of the log that had late messages, how many."""
+        return self.read().groupBy("batch_id").agg(F.count("*").alias("n_dropped"))
+
+
 @dataclass(frozen=True)
 class WindowWriter(StreamJob):
     """Appends each window of the sentiment time series once ``lateness`` has passed after it.
 
-    State is kept only for open windows. A message for a closed window is dropped, and counted.
+    State is kept only for open windows. The messages of ``late`` are left out, and no others: Spark's
+    own watermark moves between whole batches of the log, so it is never ahead of the logged one.
+    As with any stateful stream, ``window`` and ``lateness`` must stay the same for a checkpoint.
     """
 
     window: timedelta = settings.WINDOW
@@ -83,45 +151,39 @@ class WindowWriter(StreamJob):
     name = "windows"
 
     @property
-    def dropped(self) -> Table:
-        """For each batch that dropped messages as late, how many."""
-        return self._table("batch_id bigint, n_dropped bigint", suffix="_dropped")
-
-    def start(self, scored: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
-        """Start on a stream of scored messages."""
-        label = F.array_position(F.lit(list(settings.LABELS)), F.col("sentiment"))
-        group = times.slot_of("collected_at", self.window) * (len(settings.LABELS) + 1) + label
-        sizes = F.call_function("approx_top_k", group, F.lit(_GROUPS_PER_BATCH), F.lit(_GROUPS_PER_BATCH))
-        narrow = scored.select("collected_at", "sentiment", "sentiment_score")
-        observed = narrow.observe(self.name, F.to_json(sizes).alias("sizes"))
-        watched = observed.withWatermark("collected_at", times.interval(self.lateness))
+    def late(self) -> LateWriter:
+        """The job that keeps what these windows drop."""
+        return LateWriter(self.spark, self.root, self.window, self.lateness)
+
+    def start(self, logged: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
+        """Start on the stream of the scored log."""
+        timely = logged.filter(~self.late.is_late()).select("collected_at", "sentiment", "sentiment_score")
+        watched = timely.withWatermark("collected_at", times.interval(self.lateness))
         return self._start_files(timeseries.window_sentiment(watched, self.window), every)
 
     def read(self) -> DataFrame:
         """The closed windows."""
         return self.spark.read.schema(schemas.WINDOWS).parquet(self.output)
 
-    def record_drops(self, query: StreamingQuery) -> None:
-        """Add the query's latest batches to ``dropped``. Other queries are ignored.
+    def with_fates(self, logged: DataFrame) -> DataFrame:
+        """Add what became of each logged message, once both outputs have caught up.
 
-        Spark reports how many groups of window and label it dropped, not how many messages. Those
-        are the batch's earliest groups, whose sizes the query observes.
+        Its ``fate`` is ``no_time``, ``late``, ``open`` or ``counted``. ``n_articles`` and ``avg_score``
+        are those written for its window and label, or null.
         """
-        for step in query.recentProgress:
-            n_groups = sum(state.numRowsDroppedByWatermark for state in step.stateOperators)
-            if n_groups and self.name in step.observedMetrics and step.batchId >= self.dropped.next_number():
-                groups = json.loads(step.observedMetrics[self.name].sizes)
-                timed = sorted((group["item"], group["count"]) for group in groups if "item" in group)
-                self._record(step.batchId, sum(count for _, count in timed[:n_groups]))
-
-    def _record(self, batch_id: int, n_dropped: int) -> None:
-        log.warning("batch %d dropped %d messages as late", batch_id, n_dropped)
-        row = self.spark.range(batch_id, batch_id + 1, 1, 1).select("id", F.lit(n_dropped).cast("long"))
-        self.dropped.append(row.toDF(*self.dropped.columns), batch_id)
-
-    def count_dropped(self) -> int:
-        """How many messages have been recorded as dropped."""
-        return self.dropped.read().agg(F.sum("n_dropped")).first()[0] or 0
+        dropped = self.late.read().select(*schemas.ADDRESS, F.lit(True).alias("is_late"))
+        placed = logged.withColumn("window_start", times.floor_to("collected_at", self.window))
+        fate = (
+            F.when(F.col("collected_at").isNull(), "no_time")
+            .when(F.col("is_late"), "late")
+            .when(F.col("n_articles").isNull(), "open")
+            .otherwise("counted")
+        )
+        return (
+            placed.join(dropped, list(schemas.ADDRESS), "left")
+            .join(self.read(), ["window_start", "sentiment"], "left")
+            .select(*logged.columns, fate.alias("fate"), "n_articles", "avg_score")
+        )
 
 
 @dataclass(frozen=True)
@@ -143,18 +205,19 @@ class UniqueArticles(StreamJob):
         """The messages without an id, with their original bytes."""
         return self._table("msg_partition bigint, msg_offset bigint, msg_value binary", suffix="_set_aside")
 
+    @property
+    def seen(self) -> SeenIndex:
+        """The ids passed on so far."""
+        return SeenIndex(self.spark, f"{self.checkpoint}_seen")
+
     def start(self, raw: DataFrame, every: Cadence = settings.WRITE_EVERY) -> StreamingQuery:
         """Start on topic messages that arrive in order of ``msg_time``."""
         rejected_value = F.when(F.col("id").isNull(), F.col("msg_value")).alias("msg_value")
         decoded = messages.decode(raw).select(*self.table.columns, "msg_time", rejected_value)
-        # A message without an id is a key of its own.
-        key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat_ws(" ", F.lit("at"), *schemas.ADDRESS))
-        firsts = dedup.first_arrivals(decoded, key, ["msg_time", *schemas.ADDRESS])
-        with state_on_disk(self.spark):
-            return self._start_batches(firsts, self._route, every)
+        return self._start_batches(decoded, self._route, every)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as arrivals:
+        with self.seen.admitting(batch, batch_id, ["msg_time", *schemas.ADDRESS]) as arrivals:
             has_id = F.col("id").isNotNull()
             self.table.append(arrivals.filter(has_id).select(*self.table.columns), batch_id)
             self.set_aside.append(arrivals.filter(~has_id).select(*self.set_aside.columns), batch_id)

@@ -1,11 +1,11 @@
 """The whole service: polling, collecting and scoring, started and stopped as one."""
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tidings import settings
 from tidings.operators import feeds, scoring
@@ -17,7 +17,9 @@ from tidings.sources.fetch import FetchPolicy
 from tidings.sources.topics import LATEST, Topic
 from tidings.streaming.collector import Collector, Poller, Reader
 from tidings.streaming.job import CATCH_UP, Cadence, Starter, finish, supervise
-from tidings.streaming.scorer import ArchiveWriter, Monitor, WindowWriter
+from tidings.streaming.scorer import ArchiveWriter, Monitor, ScoredLog, WindowWriter
+
+log = logging.getLogger(__name__)
 
 # How often the collector looks for a newly stored poll.
 _HANDOVER = timedelta(seconds=2)
@@ -65,9 +67,10 @@ class Collecting:
 
 @dataclass(frozen=True)
 class Scoring:
-    """One scored stream of ``topic`` with independent outputs, each with its own checkpoint.
+    """Scores ``topic`` once into a log, and feeds outputs from it that each have their own checkpoint.
 
-    The archive is always written; a ``monitor`` and a writer of ``windows`` are optional.
+    The archive is always written. A ``monitor`` is optional, and so are ``windows``, which bring the
+    output of late messages with them. ``retention`` is how long the log lists a batch for its readers.
     """
 
     spark: SparkSession
@@ -78,6 +81,7 @@ class Scoring:
     monitor: Monitor | None = None
     windows: WindowWriter | None = None
     strict: bool = False
+    retention: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.scorer is None:
@@ -89,20 +93,41 @@ class Scoring:
         """The job that archives."""
         return ArchiveWriter(self.spark, self.root)
 
+    @property
+    def log(self) -> ScoredLog:
+        """The job that scores."""
+        return ScoredLog(self.spark, self.root, self.retention)
+
     def starters(
-        self, write_every: Cadence = settings.WRITE_EVERY, monitor_every: Cadence = settings.MONITOR_EVERY
+        self, write_every: timedelta = settings.WRITE_EVERY, monitor_every: timedelta = settings.MONITOR_EVERY
     ) -> list[Starter]:
-        """The outputs, for :func:`supervise`."""
-        raw = self.archive.subscribe(self.topic, self.start)
-        scored = scoring.score_messages(raw, self.scorer, self.strict)
-        outputs = [(self.archive, write_every), (self.monitor, monitor_every), (self.windows, write_every)]
-        return [partial(job.start, scored, every) for job, every in outputs if job is not None]
-
-    def report(self, query: StreamingQuery) -> None:
-        """Record the messages that the windows dropped as late, for :func:`supervise`."""
-        if self.windows is not None:
-            self.windows.record_drops(query)
+        """The scorer and its outputs, for :func:`supervise`."""
+        score_every = min(write_every, monitor_every, settings.SCORE_EVERY)
+        return [self._scoring(score_every), *self._outputs(write_every, monitor_every)]
 
     def once(self) -> None:
-        """Let all outputs catch up with the topic."""
-        supervise(*self.starters(CATCH_UP, CATCH_UP), until_all_end=True, report=self.report)
+        """Let the log catch up with the topic, and then all outputs with the log."""
+        supervise(self._scoring(CATCH_UP), until_all_end=True)
+        self.flush()
+
+    def flush(self) -> None:
+        """Let all outputs catch up with the log."""
+        supervise(*self._outputs(CATCH_UP, CATCH_UP), until_all_end=True)
+        self.report()
+
+    def report(self) -> None:
+        """Log how many messages have come too late for their windows."""
+        if self.windows:
+            log.info("messages dropped as late: %d", self.windows.late.read().count())
+
+    def _scoring(self, every: Cadence) -> Starter:
+        raw = self.log.subscribe(self.topic, self.start)
+        return partial(self.log.start, scoring.score_messages(raw, self.scorer, self.strict), every)
+
+    def _outputs(self, write_every: Cadence, monitor_every: Cadence) -> list[Starter]:
+        outputs = [(self.archive, write_every)]
+        if self.monitor:
+            outputs.append((self.monitor, monitor_every))
+        if self.windows:
+            outputs += [(self.windows, write_every), (self.windows.late, write_every)]
+        return [partial(job.start, self.log.files.stream(), every) for job, every in outputs]

@@ -161,7 +161,7 @@ class SentimentFlips(StreamJob):
         memory = self._memory.read(before=batch_id)
         streaks = self._streaks(opinions, memory)
         self.table.append(self._flips(streaks, memory), batch_id)
-        flips = self.table.read_commit(batch_id)
+        flips = self.table.read_commits(batch_id)
         self._memory.replace(self._to_remember(streaks, flips, memory), batch_id)
 
     def _streaks(self, opinions: DataFrame, memory: DataFrame) -> DataFrame:
