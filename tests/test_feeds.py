@@ -7,17 +7,18 @@ import random
 import time
 from urllib.parse import urljoin
 from urllib.response import addinfourl
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, data_dir, frame, plan_of, rows_of
+from tests.support import START, data_dir, deliver, frame, plan_of, rows_of
 from tidings import schemas
 from tidings.functions import html, urls
 from tidings.operators import feeds, salvage
 from tidings.plans import collection
-from tidings.sources import fetch, lists
+from tidings.sources import datasets, fetch, lists
 
 SOURCE = "https://news.example/feeds/all.xml"
 
@@ -146,6 +147,18 @@ SALVAGED = {
         '<link rel="self" href="s"/><link href="z"/></entry></feed>',
         [(None, None, "https://b.example/x/y/z", True)],
     ),
+    "an unquoted base that ends in a slash": (
+        rss("<item xml:base=../2025/><link>a</link></item><item><link rel=self href=no /><link>b</link></item>"),
+        [(None, None, "https://news.example/2025/a", True), (None, None, "https://news.example/feeds/b", True)],
+    ),
+    "a tag that is closed only in a later field": (
+        rss("<item><title><b>a</title><link>/a</link><description>d</b></description></item>"),
+        [("a", "d</b>", "https://news.example/a", True)],
+    ),
+    "unclosed fields before others": (
+        rss("<item><title>Q&A<dc:creator>no</dc:creator><link>/a<description>d<item><title>b</item>"),
+        [("Q&A", "d", "https://news.example/a", False), ("b", None, None, True)],
+    ),
     "no feed": ("<html><body>Not found</body></html>", []),
     "null": (None, []),
 }
@@ -198,6 +211,39 @@ def test_entries_survive_a_trip_through_xml(spark):
     assert read_all(spark, feeds.parse_entries, bodies) == [entries, entries]
 
 
+@pytest.mark.parametrize("reader", [feeds.parse_entries, salvage.salvage_entries])
+def test_only_direct_children_count_at_any_depth(spark, reader):
+    wrong = "<title>Wrong</title>"
+    hiding_places = [
+        *("".join(f"<x:g{n}>" for n in range(depth)) + wrong + "".join(f"</x:g{n}>" for n in range(depth)[::-1])
+          for depth in (31, 32, 5000)),
+        "<x:g>" * 5000 + wrong + "</x:g>" * 5000,
+        f"<x:g><x:g/>{wrong}</x:g>",
+        f"<x:g><x:g>a</x:g>{wrong}</x:g>",
+        f"<x:list><item>{wrong}</item></x:list>",
+        f"<x:g a='/>'>{wrong}</x:g>",
+        f"<?note {wrong} ?>",
+    ]
+    bodies = [rss(f"<item>{place}<title>Right</title></item>") for place in hiding_places]
+    assert read_all(spark, reader, bodies, ["title"]) == [[("Right",)]] * len(bodies)
+
+
+def test_well_formed_feeds_are_read_as_an_xml_parser_reads_them(spark):
+    rng, fields = random.Random(8), ("title", "description", "link", "pubDate")
+
+    def children(depth):
+        texts = [f"<{name}>v{rng.randrange(999)}</{name}>" for name in rng.sample(fields, rng.randrange(5))]
+        names = rng.choices(["group", "item", "source"], k=rng.randrange(depth + 1))
+        parts = [*texts, "<group/>", *(f"<{name}>{children(depth - 1)}</{name}>" for name in names)]
+        return "\n".join(rng.sample(parts, len(parts)))
+
+    bodies = [rss("".join(f"<item>{children(4)}</item>" for _ in range(n % 5))) for n in range(60)]
+    assert read_all(spark, feeds.parse_entries, bodies) == [
+        [tuple(map(item.findtext, fields)) for item in ElementTree.fromstring(body).findall("channel/item")]
+        for body in bodies
+    ]
+
+
 def test_parsing_needs_neither_python_nor_a_shuffle(spark):
     snapshots = frame(spark, [(0, 0, SOURCE, rss(""), None, START)], schemas.SNAPSHOTS).checkpoint()
     plan = plan_of(feeds.parse_entries(snapshots))
@@ -311,6 +357,9 @@ HOSTILE = {
     ),
     "unclosed comments": rss(f"<item><link>/a</link></item>{'<!-- x' * 50_000}"),
     "unfinished tags": rss(f"<item><link>/a</link><description>{'<a b' * 50_000}</description></item>"),
+    "stray closing tags": rss(f"<item>{''.join(f'<t{n}></z>' for n in range(40_000))}<link>/a</link></item>"),
+    "unbalanced quotes": rss("<item>" + "<a b='<c d=\"" * 50_000 + "<link>/a</link></item>"),
+    "unfinished instructions": rss(f"<item>{'<?x ' * 50_000}<link>/a</link></item>"),
 }
 
 
@@ -323,19 +372,36 @@ def test_hostile_documents_neither_fail_nor_stall(spark, reader, link):
     assert time.monotonic() - started < 60
 
 
+def test_hostile_links_and_floods_of_entries_do_not_stall_the_forgiving_reader(spark):
+    gap, schemes, started = " " * 800_000, "http://" * 160_000 + " x", time.monotonic()
+    bodies = [
+        rss(f"<item><link>/a{gap}b</link></item>"),
+        rss(f"<item><title>{schemes}</title></item>"),
+        rss(f"<item><link>{'/x' * 50_000}{'/..' * 50_000}/a</link></item>"),
+        rss(f"<item xml:base='/{'x' * 400_000}/y'><link>../a</link></item>"),
+        rss(f"{'<item>' * 30_000}<link>/a</link>"),
+    ]
+    assert read_all(spark, salvage.salvage_entries, bodies, ["title", "link"]) == [
+        [(None, f"https://news.example/a{gap}b")], [(schemes, None)], *[[(None, "https://news.example/a")]] * 3
+    ]
+    assert time.monotonic() - started < 60
+
+
 def test_bases_of_feed_channel_and_entry_build_on_each_other(spark):
     body = '<rss xml:base="/a/"><channel xml:base="b/"><item xml:base="c/"><link>d</link></item>'
     assert read_all(spark, salvage.salvage_entries, [body], ["link"]) == [[("https://news.example/a/b/c/d",)]]
 
 
-def test_only_the_documents_of_repeated_fetches_are_shuffled(spark, monkeypatch):
-    rows = [(n, 0, SOURCE, f"body {n}", None, START) for n in (1, 2, 2, 2, 3)]
-    distinct = feeds.distinct_fetches(frame(spark, rows, schemas.SNAPSHOTS))
-    assert rows_of(distinct) == sorted(set(rows))
-    untouched, copies = distinct._jdf.queryExecution().optimizedPlan().toString().split("+- Aggregate")
-    assert "LeftAnti" in untouched and "LeftSemi" in copies
-    monkeypatch.setattr(feeds, "BROADCAST_KEYS", 0)
-    assert rows_of(feeds.distinct_fetches(frame(spark, rows, schemas.SNAPSHOTS))) == sorted(set(rows))
+def test_repeated_fetches_are_dropped_in_one_scan_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rows = [(n, 0, SOURCE, f"body {n}", None, START) for n in (2, 1, 2, 2, 3)]
+    for part in (rows[:3], rows[3:]):
+        deliver(tmp_path, part, schemas.SNAPSHOTS)
+    stored, key = datasets.Dataset(spark, str(tmp_path), schemas.SNAPSHOTS), ["poll_id", "feed_pos"]
+    plan = plan_of(stored.read_distinct(key))
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+    assert rows_of(stored.read_distinct(key)) == sorted(set(rows))
+    monkeypatch.setattr(datasets, "BROADCAST_KEYS", 0)
+    assert rows_of(stored.read_distinct(key)) == sorted(set(rows))
 
 
 def test_a_document_comes_whole_or_not_at_all(tmp_path, monkeypatch):

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidings.functions import nesting
 from tidings.functions.binding import let
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
-_ORIGIN = rf"{_SCHEME}//[^/?#]*"
+_ORIGIN = rf"{_SCHEME}//[^/?#]*+"
 
 
 def _part(address: Column, pattern: str, group: int = 0) -> Column:
@@ -14,24 +15,25 @@ def _part(address: Column, pattern: str, group: int = 0) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    """An absolute path with its "." and ".." segments worked out."""
+    """An absolute path with its "." and ".." segments worked out. A ".." closes the segment before it."""
 
-    def step(done: Column, segment: Column) -> Column:
-        return (
-            F.when(segment == ".", done)
-            .when(segment == "..", F.regexp_replace(done, r"/[^/]*\z", ""))
-            .otherwise(F.concat(done, F.lit("/"), segment))
-        )
+    def as_mark(segment: Column, at: Column) -> Column:
+        return nesting.mark(at, F.lit(""), F.when(segment == "..", nesting.CLOSES).otherwise(nesting.OPENS))
+
+    def remaining(segments: Column) -> Column:
+        still_open = F.filter(nesting.spans(F.transform(segments, as_mark)), lambda one: one["end"].isNull())
+        return F.transform(still_open, lambda one: segments[one["at"]])
 
     closed = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
-    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), step)
+    written = F.array_remove(F.split(F.substr(closed, F.lit(2)), "/"), ".")
+    return F.concat(F.lit("/"), F.array_join(let(written, remaining), "/"))
 
 
 def resolve(base: Column, address: Column) -> Column:
     """``address`` made absolute against ``base``, as in section 5.2 of RFC 3986."""
 
     def absolute(relative: Column) -> Column:
-        folder = F.regexp_replace(_part(base, rf"{_ORIGIN}([^?#]*)", 1), r"/?[^/]*\z", "")
+        folder = _part(base, rf"{_ORIGIN}([^?#]*)/", 1)
         path, rest = _part(relative, r"^[^?#]*"), _part(relative, r"(?s)[?#].*")
         merged = F.when(path.startswith("/"), path).otherwise(F.concat(folder, F.lit("/"), path))
         return (
@@ -47,5 +49,5 @@ def resolve(base: Column, address: Column) -> Column:
 
 def web_address(base: Column, address: Column) -> Column:
     """The resolved address if it is a web or mail address; null for ``javascript:`` and the like."""
-    resolved = resolve(base, F.regexp_replace(address, r"[\x00-\x1f]|^ +| +\z", ""))
+    resolved = resolve(base, F.trim(F.regexp_replace(address, r"[\x00-\x1f]", "")))
     return let(resolved, lambda found: F.when(found.rlike(r"(?i)^(?:https?://|mailto:)"), found))

@@ -9,56 +9,48 @@ from pyspark.sql import functions as F
 from tidings import schemas
 from tidings.functions import feed_xml
 from tidings.functions.text import or_empty
-from tidings.sources.storage import materialize
-
-# The most keys of repeated fetches that are sent to every executor.
-BROADCAST_KEYS = 2_000_000
 
 TEXT_FIELDS = ("title", "summary", "link", "published")
 ENTRY_COLUMNS = (*schemas.POSITION, "source", *TEXT_FIELDS, "fetched_at")
 
-
-def distinct_fetches(snapshots: DataFrame) -> DataFrame:
-    """One row per fetch, where the same one was stored more than once.
-
-    The repeated fetches are found from their keys alone. While they are few enough to broadcast,
-    only their documents are shuffled.
-    """
-    key = ["poll_id", "feed_pos"]
-    repeated = materialize(snapshots.groupBy(*key).count().filter(F.col("count") > 1).drop("count"))
-    if repeated.count() > BROADCAST_KEYS:
-        return snapshots.dropDuplicates(key)
-    copies = snapshots.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key)
-    return snapshots.join(F.broadcast(repeated), key, "left_anti").unionByName(copies)
+# The children that hold the fields of an RSS item or an Atom entry.
+_FIELD_TAGS = ("title", "description", "summary", "content", "link", "pubDate", "published")
 
 
 def entry_count(body: Column | str = "body") -> Column:
     """How many entries :func:`parse_entries` finds in a document, without decoding them."""
     document = F.col(body) if isinstance(body, str) else body
-    return F.size(feed_xml.entry_elements(document)).cast("long")
+    return F.size(feed_xml.entries(document)).cast("long")
 
 
 def parse_entries(snapshots: DataFrame) -> DataFrame:
     """The complete entries of RSS and Atom documents, numbered from 0 in document order.
 
-    Missing and empty fields are null. A document that is cut off gives the entries before the
-    cut, and one that is no feed gives none. Works on tables and streams, without a shuffle.
+    Only an entry's direct children count as its fields; missing and empty ones are null. A document
+    that is cut off gives the entries before the cut, and one that is no feed gives none. Works on
+    tables and streams, without a shuffle.
     """
     origin = ("poll_id", "feed_pos", "source", "fetched_at")
-    entry = F.col("entry")
-    is_atom = entry.startswith("<entry")
+    entry, children = F.col("entry"), F.col("children")
+    is_atom = entry[0]["name"] == "entry"
+
+    def is_field(token: Column) -> Column:
+        is_link = is_atom & (token["name"] == "link")
+        relation = F.coalesce(F.when(is_link, feed_xml.attribute(token, "rel")), F.lit("alternate"))
+        return token["name"].isin(*_FIELD_TAGS) & (relation == "alternate")
 
     def child(name: str) -> Column:
-        return feed_xml.child_content(entry, name)
+        return feed_xml.content(entry, children[name])
 
-    elements = F.posexplode(feed_xml.entry_elements(F.col("body")))
-    raw = snapshots.select(*origin, elements.alias("entry_pos", "entry")).select(
+    found = snapshots.select(*origin, F.posexplode(feed_xml.entries(F.col("body"))).alias("entry_pos", "entry"))
+    href = feed_xml.attribute(F.get(entry, children["link"]["at"]), "href")
+    raw = found.withColumn("children", feed_xml.children(entry, is_field)).select(
         *origin,
         F.col("entry_pos").cast("long"),
         child("title").alias("title"),
         F.when(is_atom, child("summary")).otherwise(child("description")).alias("summary"),
         F.when(is_atom, child("content")).alias("content"),
-        F.when(is_atom, feed_xml.alternate_href(entry)).otherwise(child("link")).alias("link"),
+        F.when(is_atom, href).otherwise(child("link")).alias("link"),
         F.when(is_atom, child("published")).otherwise(child("pubDate")).alias("published"),
     )
     decoded = {name: feed_xml.decoded_text(F.col(name)) for name in TEXT_FIELDS}

@@ -8,66 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
-from tidings.functions import feed_xml, html, urls
-from tidings.functions.binding import with_computed
+from tidings.functions import feed_xml, html, nesting, urls
+from tidings.functions.binding import let, with_computed
 
-# The elements that may hold each field, best first.
+# The elements that may hold each field, best first and in lower case.
 TITLE_TAGS = ("title", "dc:title")
 SUMMARY_TAGS = ("description", "summary", "content:encoded", "content")
-DATE_TAGS = ("pubDate", "published", "dc:date", "updated")
-_FIELD_TAGS = "|".join((*TITLE_TAGS, *SUMMARY_TAGS, *DATE_TAGS, "link", "guid", "id", "category", "author"))
+DATE_TAGS = ("pubdate", "published", "dc:date", "updated")
+_FIELD_TAGS = (*TITLE_TAGS, *SUMMARY_TAGS, *DATE_TAGS, "link", "guid")
+
+# An unclosed field ends at one of these or at a prefixed tag, and an unclosed entry at a structural one.
+_SIBLING_TAGS = (*_FIELD_TAGS, *feed_xml.ENTRY_TAGS, "id", "category", "author", "comments", "enclosure")
+_ROOT_TAGS = tuple(name.lower() for name in feed_xml.ROOT_TAGS)
+_STRUCTURAL_TAGS = (*_ROOT_TAGS, "channel", *feed_xml.ENTRY_TAGS)
 
 # CDATA and comments count only if closed before the next one opens; a stray CDATA is dropped later.
 _CLOSED_CDATA = r"<!\[CDATA\[(?:[^\]<]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
 _CLOSED_COMMENT = r"<!--(?:[^<-]++|-(?!->)|<(?!!--))*+-->"
-_TEXT = rf"[^<]++|{_CLOSED_CDATA}|{_CLOSED_COMMENT}"
+_DIALECT = feed_xml.Dialect(f"{_CLOSED_CDATA}|{_CLOSED_COMMENT}", ignores_case=True)
 
-# An entry ends at its closing tag, where the next begins, where the feed ends, or at the cut.
-_ENTRY = (
-    rf"(?si)(<(?:item|entry)(?=[\s>])(?:{_TEXT}|<(?!/?(?:item|entry|channel|feed|rss)[\s>]))*+"
-    rf"(?:</(?:item|entry)\s*>)?)|{_CLOSED_CDATA}|{_CLOSED_COMMENT}"
-)
 _CONTROL = r"[\x00-\x08\x0B\x0C\x0E-\x1F]++"
 _CUT_MARKUP = r"(?:<[^<>]*+|&#?\w*+)\z"
 _STRAY_CDATA = rf"({_CLOSED_CDATA})|<!\[CDATA\["
-_LINK_IN_TITLE = r"https?://\S+\z"
-_ATOM_LINK = rf"(?i)<{feed_xml.ATOM_ALTERNATE}(?=[^<>]*\shref)[^<>]*+>"
-_PERMANENT_ID = r"""(?i)<guid(?![^<>]*=\s*+["']false)[^<>]*+>\s*+(https?://[^<]++)</"""
-
-# The elements whose ``xml:base`` applies to all entries, outermost first.
-_BASE_TAGS = (r"(?i)<(?:rss|feed|rdf:RDF)\s[^<>]*+>", r"(?i)<channel\s[^<>]*+>")
-
-
-def _content(entry: Column, *names: str) -> Column:
-    """The first of these elements that has content. An unclosed one ends at the next field."""
-
-    def of(name: str) -> Column:
-        body = rf"((?:{_TEXT}|<(?!/?(?:{_FIELD_TAGS}|item|entry)[\s/>]))*+)"
-        pattern = rf"(?si)^(?:{_TEXT}|<(?!{name}[\s>]))*+<{name}[^>]*+(?<!/)>{body}"
-        return F.nullif(F.btrim(F.regexp_extract(entry, pattern, 1), F.lit(feed_xml.ASCII_SPACE)), F.lit(""))
-
-    return F.coalesce(*map(of, names))
-
-
-def _is_closed(entry: Column, *names: str) -> Column:
-    return entry.rlike(rf"(?i)</(?:{'|'.join(names)})\s*>")
-
-
-def _decoded(raw: Column) -> Column:
-    """XML content as text. Tags that were left unescaped in it are kept."""
-    return feed_xml.decoded_text(F.regexp_replace(raw, _STRAY_CDATA, "$1"))
+_LAST_WORD = r"(?<!\S)\S++\z"
+_WEB_LINK = r"https?://\S++"
 
 
 def salvage_entries(snapshots: DataFrame) -> DataFrame:
     """Every entry of which a title, summary or link is left, cleaned up.
 
     Recovers entries that are cut off or unclosed, tags in the wrong case, unescaped HTML, and links
-    that are glued to the title or given only as a permanent id. Control characters are dropped.
-    Titles become plain text, summaries safe HTML, and links absolute. A link or date that the cut
-    ran through is dropped, since half of one would mislead. ``is_complete`` tells whether the entry
-    was properly closed.
+    that are glued to the title or given only as a permanent id. Control characters are dropped, and
+    only an entry's direct children count as its fields. Titles become plain text, summaries safe
+    HTML, and links absolute. A link or date that the cut ran through is dropped, since half of one
+    would mislead. ``is_complete`` tells whether the entry was properly closed.
     """
-    decoded = _with_fields(_elements(snapshots))
+    decoded = _with_fields(_entries(snapshots))
     return (
         with_computed(decoded, "clean", _cleaned())
         .select(*schemas.POSITION, "source", "clean.*", "published", "fetched_at", "is_complete")
@@ -75,64 +51,113 @@ def salvage_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _without_cut_markup(content: str) -> Column:
-    """The content without the half of a tag or entity that a cut may have left at its end."""
-    return F.when(F.col("is_complete"), F.col(content)).otherwise(F.regexp_replace(content, _CUT_MARKUP, ""))
+def _attribute(token: Column, name: str) -> Column:
+    return html.attribute(feed_xml.opening_tag(token), name)
 
 
-def _elements(snapshots: DataFrame) -> DataFrame:
-    """One row per ``entry`` element, whole or not, with the ``base`` for its relative addresses."""
-    origin = ("poll_id", "feed_pos", "source", "fetched_at")
-    found = F.array_remove(F.regexp_extract_all("body", F.lit(_ENTRY), 1), "")
-    stated = F.array(*(html.attribute(F.regexp_extract("body", tag, 0), "xml:base") for tag in _BASE_TAGS))
-    feed_base = F.aggregate(F.array_compact(stated), F.col("source"), urls.resolve)
-    entry_base = html.attribute(F.regexp_extract("found", r"^<[^>]*>", 0), "xml:base")
-    readable = with_computed(
-        snapshots, "body", F.regexp_replace("body", _CONTROL, "")
-    ).select(*origin, "body")
-    return (
-        with_computed(readable, "feed_base", feed_base)
-        .select(*origin, "feed_base", F.posexplode(found).alias("entry_pos", "found"))
-        .withColumn("is_complete", _is_closed(F.col("found"), "item", "entry"))
-        .select(
-            *origin,
-            F.col("entry_pos").cast("long"),
-            "is_complete",
-            _without_cut_markup("found").alias("entry"),
-            F.coalesce(urls.resolve(F.col("feed_base"), entry_base), "feed_base").alias("base"),
+def _split(tokens: Column) -> Column:
+    """Each ``entry`` as its tokens, and whether it ``is_complete`` or ``is_cut`` by the document's end."""
+
+    def with_successors(marks: Column) -> Column:
+        return F.transform(marks, lambda one, at: one.withField("next", F.get(marks, at + 1)["at"]))
+
+    def cut(span: Column) -> Column:
+        end = F.coalesce(span["end"] + 1, span["next"])
+        return F.struct(
+            feed_xml.between(tokens, span["at"], F.coalesce(end, F.size(tokens))).alias("entry"),
+            span["end"].isNotNull().alias("is_complete"),
+            end.isNull().alias("is_cut"),
         )
+
+    structure = let(feed_xml.tags(tokens, _STRUCTURAL_TAGS), with_successors)
+    own = F.filter(structure, lambda one: one["name"].isin(*feed_xml.ENTRY_TAGS))
+    return F.transform(nesting.outermost(nesting.spans(own)), cut)
+
+
+def _entries(snapshots: DataFrame) -> DataFrame:
+    """One row per entry, whole or not, with the ``base`` for its relative addresses."""
+    origin = ("poll_id", "feed_pos", "source", "fetched_at")
+
+    def base_of(*names: str) -> Column:
+        return _attribute(F.get(F.filter("tokens", lambda one: one["name"].isin(*names)), 0), "xml:base")
+
+    tokenised = with_computed(snapshots, "tokens", _DIALECT.tokens(F.regexp_replace("body", _CONTROL, "")))
+    found = (
+        tokenised.withColumn("bases", F.array(base_of(*_ROOT_TAGS), base_of("channel")))
+        .select(*origin, "bases", F.posexplode(_split(F.col("tokens"))).alias("entry_pos", "found"))
+        .select(*origin, "bases", F.col("entry_pos").cast("long"), "found.*")
     )
+    bases = F.array_compact(F.array_append("bases", _attribute(F.col("entry")[0], "xml:base")))
+    return with_computed(found, "base", F.aggregate(bases, F.col("source"), urls.resolve)).drop("bases")
+
 
+def _is_field(token: Column) -> Column:
+    relation = F.coalesce(F.when(token["name"] == "link", _attribute(token, "rel")), F.lit("alternate"))
+    return token["name"].isin(*_FIELD_TAGS) & (F.lower(relation) == "alternate")
 
-def _with_fields(elements: DataFrame) -> DataFrame:
-    """Add each entry's fields as decoded text, and whether the cut spared its title."""
+
+def _read(name: Column, span: Column) -> Column:
+    """A child's opening ``token``, its source ``text``, and whether the cut spared it."""
     entry = F.col("entry")
 
-    def is_whole(*names: str) -> Column:
-        return F.col("is_complete") | _is_closed(entry, *names)
+    def ends_it(one: Column) -> Column:
+        return (one["at"] > span["at"]) & (one["name"].isin(*_SIBLING_TAGS) | one["name"].contains(":"))
 
-    link = F.coalesce(
-        html.attribute(F.regexp_extract(entry, _ATOM_LINK, 0), "href"),
-        F.when(is_whole("link"), _content(entry, "link")),
-        F.regexp_extract(entry, _PERMANENT_ID, 1),
-    )
-    fields = {
-        "title": _content(entry, *TITLE_TAGS),
-        "summary": _content(entry, *SUMMARY_TAGS),
-        "link": link,
-        "published": F.when(is_whole(*DATE_TAGS), _content(entry, *DATE_TAGS)),
+    def read_up_to(end: Column) -> Column:
+        is_whole = end.isNotNull() | ~F.col("is_cut")
+        text = feed_xml.content(entry, span.withField("end", F.coalesce(end, F.size(entry))))
+        trimmed = let(text, lambda raw: F.btrim(_mended(raw, is_whole), F.lit(feed_xml.ASCII_SPACE)))
+        return F.struct(entry[span["at"]].alias("token"), trimmed.alias("text"), is_whole.alias("is_whole"))
+
+    return let(F.coalesce(span["end"], F.get(F.filter(feed_xml.tags(entry), ends_it), 0)["at"]), read_up_to)
+
+
+def _mended(text: Column, is_whole: Column) -> Column:
+    """The text without the half of a tag or entity that a cut may have left at its end."""
+    return F.when(is_whole, text).otherwise(F.regexp_replace(text, _CUT_MARKUP, ""))
+
+
+def _with_fields(entries: DataFrame) -> DataFrame:
+    """Add each entry's fields as decoded text, and whether the cut spared its title and summary."""
+    fields = F.col("fields")
+
+    def best(*names: str) -> Column:
+        return F.coalesce(*(F.when(fields[name]["text"] != "", fields[name]) for name in names))
+
+    def if_whole(field: Column) -> Column:
+        return F.when(field["is_whole"], field["text"])
+
+    guid = fields["guid"]
+    is_permanent = ~F.lower(_attribute(guid["token"], "isPermaLink")).eqNullSafe("false")
+    texts = {
+        "title": best(*TITLE_TAGS)["text"],
+        "summary": best(*SUMMARY_TAGS)["text"],
+        "link": F.coalesce(
+            _attribute(fields["link"]["token"], "href"),
+            if_whole(best("link")),
+            F.when(guid["text"].rlike("(?i)^https?://") & is_permanent, if_whole(guid)),
+        ),
+        "published": if_whole(best(*DATE_TAGS)),
     }
-    raw = elements.withColumns({**fields, "has_whole_title": is_whole(*TITLE_TAGS)})
-    return raw.withColumns({name: _decoded(F.col(name)) for name in fields})
+    spared = {"whole_title": best(*TITLE_TAGS)["is_whole"], "whole_summary": best(*SUMMARY_TAGS)["is_whole"]}
+    children = F.transform_values(feed_xml.children(F.col("entry"), _is_field), _read)
+    raw = with_computed(entries, "fields", children).withColumns(texts | spared)
+    # Tags that were left unescaped in the content are kept.
+    return raw.withColumns(
+        {name: feed_xml.decoded_text(F.regexp_replace(name, _STRAY_CDATA, "$1")) for name in texts}
+    )
 
 
 def _cleaned() -> Column:
     """Title, summary and link fit for display, with a link that was glued to the title split off."""
-    is_glued = F.col("link").isNull() & F.col("title").rlike(_LINK_IN_TITLE)
-    glued_link = F.when(is_glued & F.col("has_whole_title"), F.regexp_extract("title", _LINK_IN_TITLE, 0))
-    title = F.when(is_glued, F.regexp_replace("title", _LINK_IN_TITLE, "")).otherwise(F.col("title"))
-    return F.struct(
-        html.plain_text(title).alias("title"),
-        html.sanitised(_without_cut_markup("summary"), F.col("base")).alias("summary"),
-        urls.web_address(F.col("base"), F.coalesce("link", glued_link)).alias("link"),
-    )
+    last_word = F.when(F.col("link").isNull(), F.regexp_extract("title", _LAST_WORD, 0)).otherwise("")
+
+    def clean(glued: Column) -> Column:
+        link = F.coalesce("link", F.when((glued != "") & F.col("whole_title"), glued))
+        return F.struct(
+            html.plain_text(F.left("title", F.length("title") - F.length(glued))).alias("title"),
+            html.sanitised(_mended(F.col("summary"), F.col("whole_summary")), F.col("base")).alias("summary"),
+            urls.web_address(F.col("base"), link).alias("link"),
+        )
+
+    return let(F.regexp_extract(last_word, _WEB_LINK, 0), clean)

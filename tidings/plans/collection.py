@@ -29,12 +29,12 @@ def published_articles(topic: Topic) -> DataFrame:
 
 def parse_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per complete entry of the fetched RSS and Atom documents."""
-    return feeds.parse_entries(feeds.distinct_fetches(Catalog(spark, data_dir).table("feed_snapshots")))
+    return feeds.parse_entries(Catalog(spark, data_dir).fetches())
 
 
 def salvage_and_sanitise_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry that can be recovered, even from broken documents, with safe HTML and absolute links."""
-    return salvage.salvage_entries(feeds.distinct_fetches(Catalog(spark, data_dir).table("feed_snapshots")))
+    return salvage.salvage_entries(Catalog(spark, data_dir).fetches())
 
 
 def union_feed_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
