@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from tidings.sources.storage import materialize
 
-_BLOCK = "_block"
-_RUN_COLUMNS = (_BLOCK, "_row", "run_no", "run_pos")
+BLOCK = "_block"
+_RUN_COLUMNS = (BLOCK, "_row", "run_no", "run_pos")
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the blocks and give each a task of its own; hashing would stack some on others."""
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the number of each row's ``BLOCK``, and give each block a task; hashing would stack some."""
     n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n_blocks, *keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    return ranged.repartitionById(n_blocks, F.col(_BLOCK))
+    ranged = rows.repartitionByRange(n_blocks, *keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    return ranged.repartitionById(n_blocks, F.col(BLOCK))
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -41,17 +41,17 @@ def _running(
     total: Callable[[str], Column],
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    within = _up_to(Window.partitionBy(*keys, _BLOCK).orderBy(*order), last_offset)
-    blocks = _in_blocks(rows, keys, order).withColumn("_value", value)
+    within = _up_to(Window.partitionBy(*keys, BLOCK).orderBy(*order), last_offset)
+    blocks = in_blocks(rows, keys, order).withColumn("_value", value)
     staged = materialize(blocks.withColumn(name, total("_value").over(within)))
-    earlier = _up_to(Window.partitionBy(*keys).orderBy(_BLOCK), -1)
+    earlier = _up_to(Window.partitionBy(*keys).orderBy(BLOCK), -1)
     carries = (
-        staged.groupBy(*keys, _BLOCK)
+        staged.groupBy(*keys, BLOCK)
         .agg(total("_value").alias("_value"))
-        .select(*keys, _BLOCK, total("_value").over(earlier).alias("_carry"))
+        .select(*keys, BLOCK, total("_value").over(earlier).alias("_carry"))
         .filter(F.col("_carry").isNotNull())
     )
-    carried = staged.join(F.broadcast(carries), [*keys, _BLOCK], "left")
+    carried = staged.join(F.broadcast(carries), [*keys, BLOCK], "left")
     return carried.select(*rows.columns, combine(name, "_carry").alias(name))
 
 
@@ -92,7 +92,7 @@ def with_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Number rows and runs as if each block stood alone, and mark the last row of each run."""
-    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    within = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     # Wrapped in a struct, a null value is told apart from the edge of the block.
     own = F.struct(value)
     neighbours = {
@@ -105,13 +105,13 @@ def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         "run_no": F.count_if("_is_first").over(_up_to(within, 0)),
         "run_pos": F.col("_row") + 1 - start,
     }
-    return _in_blocks(rows, keys, order).withColumns(neighbours).withColumns(numbers)
+    return in_blocks(rows, keys, order).withColumns(neighbours).withColumns(numbers)
 
 
 def _runs_across_blocks(numbered: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Continue each block's numbering from the blocks before it."""
     staged = materialize(numbered)
-    carried = staged.join(F.broadcast(_run_carries(staged, keys, value)), [*keys, _BLOCK], "left")
+    carried = staged.join(F.broadcast(_run_carries(staged, keys, value)), [*keys, BLOCK], "left")
     rows_before = F.when(F.col("run_no") == 1, F.col("_open_rows"))
     return carried.select(
         *staged.drop(*_RUN_COLUMNS).columns,
@@ -122,14 +122,14 @@ def _runs_across_blocks(numbered: DataFrame, keys: Sequence[str], value: str) ->
 
 def _run_carries(staged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each block that continues a key: the runs closed before it, and the open run's rows."""
-    blocks = staged.groupBy(*keys, _BLOCK).agg(
+    blocks = staged.groupBy(*keys, BLOCK).agg(
         F.max("_row").alias("n_rows"),
         F.max("run_no").alias("n_runs"),
         F.max_by("run_pos", "_row").alias("n_tail"),
         F.min_by(value, "_row").alias("head"),
         F.max_by(value, "_row").alias("tail"),
     )
-    by_block = Window.partitionBy(*keys).orderBy(_BLOCK)
+    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = _up_to(by_block, -1)
     has_earlier = F.row_number().over(by_block) > 1
     placed = blocks.withColumns(
@@ -144,7 +144,7 @@ def _run_carries(staged: DataFrame, keys: Sequence[str], value: str) -> DataFram
     open_rows = F.when(F.col("joins"), F.col("offset") - F.max(tail_offset).over(earlier))
     closed_runs = F.sum(n_started).over(earlier) - F.col("joins").cast("int")
     carries = placed.withColumns({"_closed_runs": closed_runs, "_open_rows": open_rows})
-    return carries.filter("has_earlier").select(*keys, _BLOCK, "_closed_runs", "_open_rows")
+    return carries.filter("has_earlier").select(*keys, BLOCK, "_closed_runs", "_open_rows")
 
 
 def summarise_runs(
