@@ -6,7 +6,8 @@ import re
 
 import pyarrow.parquet as pq
 
-from tests.support import data_dir, frame
+from tests.support import data_dir, frame, rows_of, run_sql
+from tidings.llm import sql
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -57,6 +58,11 @@ def stored(scale: str, table: str = "documents") -> list[dict]:
     return pq.read_table(os.path.join(data_dir(scale), f"{table}.parquet")).to_pylist()
 
 
+def rows_by_sql(name: str, scale: str = "sf0.01") -> list[tuple]:
+    """What DuckDB makes of a query's SQL on the shared tables."""
+    return rows_of(run_sql(sql.statement(name), data_dir(scale)))
+
+
 def words_of(text: str | None) -> list[str]:
     """The runs between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

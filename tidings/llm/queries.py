@@ -9,14 +9,17 @@ from tidings.llm import (
     language_model,
     mixing,
     near_duplicates,
+    prefix_trie,
     quality,
     token_store,
     toxicity,
     url_rules,
 )
 from tidings.llm.frames import is_held_out
+from tidings.llm.main_text import extraction, layouts
 from tidings.llm.pii import candidates, examples, redaction
-from tidings.llm.tables import read_documents, read_table
+from tidings.llm.search import SearchIndex
+from tidings.llm.tables import read_documents, read_table, read_texts
 from tidings.sources import storage
 
 # The crawl policy: verdict, host and path.
@@ -104,3 +107,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the documents, and rank the fifty that match each benchmark item best."""
+    index = SearchIndex.build(read_documents(spark, data_dir), storage.new_folder(spark, "index"))
+    return index.search(read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of the conversations when each opens with up to three turns of the first of its twenty."""
+    turns, conv_id = read_table(spark, data_dir, "conversations"), F.col("conv_id")
+    n_head = F.crc32(conv_id.cast("string")) % 4
+    grafts = turns.select(conv_id, (conv_id - conv_id % 20).alias("base_id"), n_head.alias("n_head"))
+    return prefix_trie.build_trie(turns, grafts).with_end_digests().drop("node_id", "stored_at")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    model = extraction.train(layouts.composed_pages(spark))
+    extracted = extraction.extract_main_text(read_texts(spark, data_dir, "pages"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -23,7 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _dataset(spark, data_dir, name).read()
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, shared among the cores if their files alone would leave most of them idle."""
-    dataset = _dataset(spark, data_dir, "documents")
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table, shared among the cores if its files alone would leave most of them idle."""
+    dataset = _dataset(spark, data_dir, name)
     return dataset.spread(dataset.read())
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, as :func:`read_texts` gives them."""
+    return read_texts(spark, data_dir, "documents")
