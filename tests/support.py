@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidings.sources.datasets import LAYOUTS
-
 START = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
 # A word list with made-up valences.
@@ -104,10 +102,9 @@ def assert_same_rows(actual: list[tuple], expected: Iterable[tuple]) -> None:
 def run_sql(query: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(query).to_arrow_table()
 
 

@@ -109,7 +109,9 @@ def test_phrase_lists_and_scorer_files_are_options(spark, tmp_path, scored_topic
     (tmp_path / "phrases.tsv").write_text("Bitcoin crash\tword\t2\nwhether or not\n")
     quietly = ["score", "--once", "--no-monitor", "--no-windows"]
     phrases = [*scored_topic, "--phrases", str(tmp_path / "phrases.tsv")]
-    code = [*scored_topic[:2], "--start", "earliest", "--scorer", "tidings.operators.custom_scoring:word_balance"]
+    code = [
+        *scored_topic[:2], "--start", "earliest", "--scorer", "tidings.operators.custom_scoring:word_balance"
+    ]
     code += ["--scorer-file", str(tmp_path / "words" / "00000.parquet")]
     for options, label in ((phrases, "BULLISH"), (code, "BEARISH")):
         cli.main([*quietly, "--root", str(tmp_path / label), *options])

@@ -30,7 +30,9 @@ def plant_commits(folder, numbers):
 
 def drained(stream, checkpoint):
     batches = []
-    stream.drain(str(checkpoint), lambda rows, number: batches.append((number, [n for (n,) in rows_of(rows)])))
+    stream.drain(
+        str(checkpoint), lambda rows, number: batches.append((number, [n for (n,) in rows_of(rows)]))
+    )
     return batches
 
 
@@ -96,7 +98,9 @@ def test_sparks_own_readers_see_a_logged_batch_whole_or_not_at_all(spark, tmp_pa
 
     def catch_up():
         writer = log.stream().writeStream.foreachBatch(lambda rows, number: batches.append(rows_of(rows)))
-        finish(writer.option("checkpointLocation", str(tmp_path / "reader")).trigger(availableNow=True).start())
+        finish(
+            writer.option("checkpointLocation", str(tmp_path / "reader")).trigger(availableNow=True).start()
+        )
 
     abandoned = log.write(frame(spark, [(1,), (2,)], NUMBERS).repartition(2), 0)
     attempt = shutil.copytree(abandoned, tmp_path / "log" / "again")

@@ -67,16 +67,21 @@ def test_each_message_is_scored_once_and_accounted_for_across_kills(spark, tmp_p
     ]
     assert rows_of(job.windows.late.counts()) == [(1, 2)]
     logged = rows_of(job.log.files.read(), *schemas.MONITOR_COLUMNS)
-    assert rows_of(job.archive.read(), *schemas.MONITOR_COLUMNS) == rows_of(job.monitor.table.read()) == logged
+    assert rows_of(job.archive.read(), *schemas.MONITOR_COLUMNS) == logged
+    assert rows_of(job.monitor.table.read()) == logged
 
 
 def test_late_messages_are_exact_in_any_number_and_however_the_outputs_lag(spark, tmp_path):
     n_late, root = 450_000, str(tmp_path)
     log, windows = ScoredLog(spark, root), WindowWriter(spark, root)
     inbox = FileLog(spark, str(tmp_path / "in"), schemas.SCORED_LOG)
-    template = frame(spark, [{"msg_partition": 0, "sentiment": "NEUTRAL", "sentiment_score": 0.0}], inbox.schema)
+    template = frame(
+        spark, [{"msg_partition": 0, "sentiment": "NEUTRAL", "sentiment_score": 0.0}], inbox.schema
+    )
     for number, (first, last) in enumerate([(3, 3), (1 - n_late, 1), (9, 9)]):
-        rows = template.withColumn("msg_offset", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))))
+        rows = template.withColumn(
+            "msg_offset", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last)))
+        )
         collected_at = F.timestamp_seconds(F.col("msg_offset") * 300 + int(START.timestamp()))
         inbox.append(rows.withColumn("collected_at", collected_at), number)
         finish(log.start(inbox.stream(), CATCH_UP))

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 import time
+from functools import reduce
 from urllib.parse import urljoin
 from urllib.response import addinfourl
 from xml.etree import ElementTree
@@ -148,8 +149,14 @@ SALVAGED = {
         [(None, None, "https://b.example/x/y/z", True)],
     ),
     "an unquoted base that ends in a slash": (
-        rss("<item xml:base=../2025/><link>a</link></item><item><link rel=self href=no /><link>b</link></item>"),
-        [(None, None, "https://news.example/2025/a", True), (None, None, "https://news.example/feeds/b", True)],
+        rss(
+            "<item xml:base=../2025/><link>a</link></item>"
+            "<item><link rel=self href=no /><link>b</link></item>"
+        ),
+        [
+            (None, None, "https://news.example/2025/a", True),
+            (None, None, "https://news.example/feeds/b", True),
+        ],
     ),
     "a tag that is closed only in a later field": (
         rss("<item><title><b>a</title><link>/a</link><description>d</b></description></item>"),
@@ -215,8 +222,7 @@ def test_entries_survive_a_trip_through_xml(spark):
 def test_only_direct_children_count_at_any_depth(spark, reader):
     wrong = "<title>Wrong</title>"
     hiding_places = [
-        *("".join(f"<x:g{n}>" for n in range(depth)) + wrong + "".join(f"</x:g{n}>" for n in range(depth)[::-1])
-          for depth in (31, 32, 5000)),
+        *(reduce(lambda inner, n: f"<x:g{n}>{inner}</x:g{n}>", range(n), wrong) for n in (31, 32, 5000)),
         "<x:g>" * 5000 + wrong + "</x:g>" * 5000,
         f"<x:g><x:g/>{wrong}</x:g>",
         f"<x:g><x:g>a</x:g>{wrong}</x:g>",
@@ -382,7 +388,9 @@ def test_hostile_links_and_floods_of_entries_do_not_stall_the_forgiving_reader(s
         rss(f"{'<item>' * 30_000}<link>/a</link>"),
     ]
     assert read_all(spark, salvage.salvage_entries, bodies, ["title", "link"]) == [
-        [(None, f"https://news.example/a{gap}b")], [(schemes, None)], *[[(None, "https://news.example/a")]] * 3
+        [(None, f"https://news.example/a{gap}b")],
+        [(schemes, None)],
+        *[[(None, "https://news.example/a")]] * 3,
     ]
     assert time.monotonic() - started < 60
 

@@ -21,7 +21,9 @@ def catalog(spark):
 
 @pytest.fixture(scope="module")
 def models(spark, tmp_path_factory):
-    folder, ratings = tmp_path_factory.mktemp("models"), Catalog(spark, data_dir("sf0.1")).texts("rated_articles")
+    folder, ratings = (
+        tmp_path_factory.mktemp("models"), Catalog(spark, data_dir("sf0.1")).texts("rated_articles")
+    )
     classifiers.learn_relevance(ratings, str(folder / "relevance"))
     classifiers.learn_sentiment(ratings, str(folder / "sentiment"))
     return str(folder / "relevance"), str(folder / "sentiment")
@@ -48,7 +50,9 @@ def test_the_models_agree_with_clear_cases(catalog, verdicts):
     assert verdicts.drop("id").dropna().count() == catalog.table("news_messages").count()
 
 
-def test_the_stream_gives_what_the_table_does_across_restarts(spark, tmp_path, catalog, models, verdicts, capsys):
+def test_the_stream_gives_what_the_table_does_across_restarts(
+    spark, tmp_path, catalog, models, verdicts, capsys
+):
     topic, job = tmp_path / "topic", LearnedLabels(spark, str(tmp_path))
     stored = pq.read_table(catalog.dataset("news_messages").path)
     command = ["label", "--once", "--start", "earliest", "--root", job.root, "--topic", str(topic)]

@@ -31,7 +31,8 @@ def random_marks(spark, names):
 
 
 def test_spans_are_those_of_a_stack_for_each_name(spark):
-    for marks, spans in random_marks(spark, "abc").withColumn("spans", nesting.spans(F.col("marks"))).collect():
+    matched = random_marks(spark, "abc").withColumn("spans", nesting.spans(F.col("marks")))
+    for marks, spans in matched.collect():
         assert [(span.at, span.end) for span in spans] == by_stacks(marks)
 
 

@@ -74,7 +74,9 @@ def plain_reading(content):
             spelt += f" {dict(EMOJI)[content[run]]} " if is_listed else content[run]
             n_emoji, follows_emoji = n_emoji + is_listed, is_listed
     tokens = plain_tokens(spelt)
-    runs = list(longest_first([token.lower() for token in tokens], [phrase.split() for phrase, *_ in PHRASES]))
+    runs = list(
+        longest_first([token.lower() for token in tokens], [phrase.split() for phrase, *_ in PHRASES])
+    )
     return spelt, n_emoji, [" ".join(tokens[run]) for run, _ in runs], sum(listed for _, listed in runs)
 
 
@@ -89,10 +91,14 @@ def test_worked_examples(spark, phrase_scorer):
 @pytest.mark.parametrize("inline_limit", [1000, 2], ids=["inlined lists", "joined lists"])
 def test_readings_match_a_plain_walk(spark, inline_limit):
     dice = random.Random(4)
-    parts = [*(entry[0] for entry in EMOJI + PHRASES), *"a kind of not very 🙌 \ufe0f # İ".split(), "very " * 7]
+    parts = [
+        *(entry[0] for entry in EMOJI + PHRASES), *"a kind of not very 🙌 \ufe0f # İ".split(), "very " * 7
+    ]
 
     def part():
-        return dice.choice([str, str, str.upper])(dice.choice(parts)) + dice.choice(["", " ", " ", ", ", "\xa0"])
+        return (
+            dice.choice([str, str, str.upper])(dice.choice(parts)) + dice.choice(["", " ", " ", ", ", "\xa0"])
+        )
 
     texts = ["".join(part() for _ in range(n % 12)) for n in range(600)]
     rows = frame(spark, enumerate(texts), "n int, content string")

@@ -92,7 +92,8 @@ def label(given: Namespace) -> None:
     """Judge the topic with saved classifiers, and show how often they agree with the rules."""
     spark = _session(given)
     rules = RuleScorer(lists.read_lexicon(spark, given.lexicon))
-    jury, job = Jury.load(given.relevance_model, given.sentiment_model, rules), LearnedLabels(spark, given.root)
+    jury = Jury.load(given.relevance_model, given.sentiment_model, rules)
+    job = LearnedLabels(spark, given.root)
     raw = job.subscribe(open_topic(spark, given.topic), given.start)
     every = CATCH_UP if given.once else given.write_every
     supervise(partial(job.start, raw, jury, every), until_all_end=given.once)
@@ -211,7 +212,9 @@ def _collecting(spark: SparkSession, given: Namespace) -> Collecting:
     schemes = (*FetchPolicy.schemes, "file") if given.allow_files else FetchPolicy.schemes
     policy = FetchPolicy(timeout_seconds=given.timeout, max_bytes=given.max_bytes, schemes=schemes)
     source, topic = _feed_source(spark, given), open_topic(spark, given.topic)
-    collecting = Collecting(spark, given.root, source, topic, _selection(given), policy, READERS[given.reader])
+    collecting = Collecting(
+        spark, given.root, source, topic, _selection(given), policy, READERS[given.reader]
+    )
     if given.sent_ids:
         collecting.collector.seen.seed(Dataset(spark, given.sent_ids, schemas.SENT_IDS).read())
     return collecting

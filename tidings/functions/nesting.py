@@ -66,7 +66,9 @@ def _lined_up(marks: Column) -> Column:
         return F.struct(F.struct(one["mark"]["name"], depth).alias("level"), one["mark"].alias("mark"))
 
     def line_up(known: Column) -> Column:
-        return F.sort_array(F.concat(*(F.transform(_of_step(known, step), placed) for step in (OPENS, CLOSES))))
+        return F.sort_array(
+            F.concat(*(F.transform(_of_step(known, step), placed) for step in (OPENS, CLOSES)))
+        )
 
     return let(F.transform(by_name, ranked), line_up)
 

@@ -118,7 +118,9 @@ def valences(tokens: Column, lexicon: Column, overrides: Column | None = None) -
             listed = lookup(buckets, word)
             return listed if overrides is None else F.coalesce(overrides[word], listed)
 
-        marked = F.transform(words, lambda word, pos: F.when(look_up(word)["kind"] == WORD, pos).otherwise(-1))
+        marked = F.transform(
+            words, lambda word, pos: F.when(look_up(word)["kind"] == WORD, pos).otherwise(-1)
+        )
         traits = F.struct(
             F.exists(cased, lambda token: ~is_upper_case(token)).alias("mixed_case"),
             (F.array_position(words, "but") - 1).alias("first_but"),

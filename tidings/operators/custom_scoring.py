@@ -82,7 +82,9 @@ def word_balance(*paths: str) -> TextScorer:
     signs = {}
     for path in paths:
         entries = pq.read_table(path, filters=[("kind", "=", WORD)]).to_pydict()
-        signs.update((token, math.copysign(1, value)) for token, value in zip(entries["token"], entries["value"]))
+        signs.update(
+            (token, math.copysign(1, value)) for token, value in zip(entries["token"], entries["value"])
+        )
 
     def balance(content: str) -> float:
         found = [signs[word] for word in re.findall("[a-z]+", content.lower()) if word in signs]

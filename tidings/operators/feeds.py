@@ -42,7 +42,9 @@ def parse_entries(snapshots: DataFrame) -> DataFrame:
     def child(name: str) -> Column:
         return feed_xml.content(entry, children[name])
 
-    found = snapshots.select(*origin, F.posexplode(feed_xml.entries(F.col("body"))).alias("entry_pos", "entry"))
+    found = snapshots.select(
+        *origin, F.posexplode(feed_xml.entries(F.col("body"))).alias("entry_pos", "entry")
+    )
     href = feed_xml.attribute(F.get(entry, children["link"]["at"]), "href")
     raw = found.withColumn("children", feed_xml.children(entry, is_field)).select(
         *origin,

@@ -58,7 +58,9 @@ class _Runs:
 
     def __init__(self, table: DataFrame, separator: str, inline_limit: int) -> None:
         entries = table.filter(F.size("units") > 0).groupBy("units").agg(F.max("entry").alias("entry"))
-        openers = entries.groupBy(F.col("units")[0].alias("unit")).agg(F.collect_set(F.size("units")).alias("n"))
+        openers = entries.groupBy(F.col("units")[0].alias("unit")).agg(
+            F.collect_set(F.size("units")).alias("n")
+        )
         keyed = entries.withColumn("run", F.array_join("units", separator))
         self._separator = separator
         self._lengths = WordList(openers, "unit", F.col("n"), inline_limit)
@@ -67,7 +69,9 @@ class _Runs:
     def with_found(self, rows: DataFrame, name: str, units: Column) -> DataFrame:
         """Add a map of the listed runs among the ``units``, each before those that it begins with."""
         reached, lengths = self._lengths.reach(with_computed(rows, "_units", units), F.col("_units"))
-        proposed = with_computed(reached, "_runs", let(lengths, self._candidates)).select(*rows.columns, "_runs")
+        proposed = (
+            with_computed(reached, "_runs", let(lengths, self._candidates)).select(*rows.columns, "_runs")
+        )
         reached, entries = self._entries.reach(proposed, F.col("_runs"))
         return with_computed(reached, name, let(entries, self._listed)).select(*rows.columns, name)
 

@@ -129,7 +129,9 @@ def score_once_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Scoring(spark, root, _stored_topic(catalog), scorer, EARLIEST, Monitor(spark, root), windows)
     _replay_into(job.log, catalog, scorer)
     job.flush()
-    logged = job.log.files.read().select(*schemas.ADDRESS, "id", "collected_at", "sentiment", "sentiment_score")
+    logged = job.log.files.read().select(
+        *schemas.ADDRESS, "id", "collected_at", "sentiment", "sentiment_score"
+    )
     return windows.with_fates(logged)
 
 

@@ -81,7 +81,9 @@ class FileLog:
     def _manifest(self):
         spark = self.spark
         optional = storage.java_class(spark, "java.util.OptionalLong")
-        millis = optional.of(self.retention // timedelta(milliseconds=1)) if self.retention else optional.empty()
+        millis = (
+            optional.of(self.retention // timedelta(milliseconds=1)) if self.retention else optional.empty()
+        )
         retention = storage.java_class(spark, "scala.jdk.javaapi.OptionConverters").toScala(millis)
         kind = storage.java_class(spark, f"{_SINKS}.FileStreamSinkLog")
         return kind(kind.VERSION(), spark._jsparkSession, storage.under(self.path, _MANIFEST), retention)

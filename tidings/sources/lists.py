@@ -95,7 +95,9 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 def entry_list(spark: SparkSession, entries: Sequence[tuple], schema: str) -> DataFrame:
     """A short list of emoji or phrases as a table."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, one)) for one in entries], layout))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(layout.names, one)) for one in entries], layout)
+    )
 
 
 def read_entry_list(spark: SparkSession, path: str | None, schema: str) -> DataFrame:

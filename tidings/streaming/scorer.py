@@ -44,7 +44,9 @@ class ScoredLog(StreamJob):
 
     def start(self, scored: DataFrame, every: Cadence = settings.SCORE_EVERY) -> StreamingQuery:
         """Start on a stream of scored messages."""
-        return self._start_batches(scored.select(*schemas.ADDRESS, *schemas.ARCHIVE_COLUMNS), self._append, every)
+        return self._start_batches(
+            scored.select(*schemas.ADDRESS, *schemas.ARCHIVE_COLUMNS), self._append, every
+        )
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self.files.has(batch_id):
