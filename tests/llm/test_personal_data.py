@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_documents, prose, stored
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, frame, rows_of
 from tidings.llm import boosting, queries
 from tidings.llm.pii import candidates, examples, redaction
 
@@ -86,10 +86,17 @@ def test_the_model_is_accurate_on_unseen_examples(spark, model):
     assert len(true & found.keys()) > 0.95 * len(true) and len(true & added) > 0.95 * len(added) > 300
 
 
+def test_training_needs_true_spans(spark):
+    with pytest.raises(ValueError, match="too few spans"):
+        redaction.train(frame(spark, [("order 2025550143", [])], examples.EXAMPLES))
+
+
 def test_context_decides_and_redaction_masks(spark, model):
     cases = {
         "😀 ann@example.org or 10.0.0.1, 4111 1111 1111 1111": "😀 <EMAIL> or <IP>, <CARD>",
         "please call 2025550143 soon": "please call <PHONE> soon",
+        "please call 2 0 2 5 5 5 0 1 4 3 soon": "please call <PHONE> soon",
+        "then 4111 1111 1111 1112 and 5500000000000005": "then 4111 1111 1111 1112 and 5500000000000005",
         "your order 2025550143 is sent": "your order 2025550143 is sent",
         "write to ann [at] example [dot] org today": "write to <EMAIL> today",
         "we are at (202) 555-0143, since 2021-03-04": "we are at <PHONE>, since 2021-03-04",

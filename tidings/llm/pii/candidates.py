@@ -26,6 +26,7 @@ _GROUP = re.compile(r"[0-9]++")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 _DIGITS_OF_KIND = {PHONE: range(7, 16), CARD: range(13, 20)}
+_MOST_DIGITS = max(map(max, _DIGITS_OF_KIND.values()))
 _LONGEST_LOCAL_PART = 64
 _CONTEXT_CHARS = 32
 
@@ -131,8 +132,9 @@ def _numbers(text: str) -> Iterator[Span]:
         for first, (start, _) in enumerate(groups):
             start -= text[start - 1 : start] in ("+", "(")
             n_digits = 0
-            for group_start, end in groups[first : first + 7]:
-                n_digits += end - group_start
+            for group_start, end in groups[first : first + _MOST_DIGITS]:
+                if (n_digits := n_digits + end - group_start) > _MOST_DIGITS:
+                    break
                 yield from (
                     Span(kind, start, end) for kind, sizes in _DIGITS_OF_KIND.items() if n_digits in sizes
                 )

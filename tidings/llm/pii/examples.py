@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm import workers
-from tidings.llm.frames import hashed_sample, whole_text
+from tidings.llm.frames import broadcast_within, hashed_sample, whole_text
 from tidings.llm.pii.candidates import CARD, EMAIL, IP, PHONE, TRIGGER, digits_of, passes_luhn
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
+_CARD_FORMATS = (
+    "C###############|C### #### #### ####|C###-####-####-####|C###.####.####.####|3### ###### #####"
+    "|C###  ####  ####  ####"
+)
+
+# In place of a kind: a harmless number that is laid out like a card, but has the wrong check digit.
+_NO_CARD = ""
+
 # Each kind's formats, with the words that may lead them; a kind of None is a harmless look-alike. In a
 # format # is a digit, N one from 2 to 9, H up to four hexadecimal digits, O an octet, W a word, C a
 # card's first digit, Y a year, M a month and D a day. An empty lead means that none is needed.
@@ -30,12 +38,8 @@ _VALUES = (
         "O.O.O.O|O[.]O[.]O[.]O|O dot O dot O dot O|2001:H:H:H:H:H:H:H|2a0#:H::H|fe80::H:H:H",
         "||IP|host|login from|client address",
     ),
-    (
-        CARD,
-        "C###############|C### #### #### ####|C###-####-####-####|C###.####.####.####|3### ###### #####"
-        "|C###  ####  ####  ####",
-        "||card|Visa|credit card no.|paid with",
-    ),
+    (CARD, _CARD_FORMATS, "||card|Visa|credit card no.|paid with"),
+    (_NO_CARD, f"{_CARD_FORMATS}|{_CARD_FORMATS.replace('C', '#')}", "|||order|serial"),
     (
         PHONE,
         "(N##) N##-####|N##-N##-####|N##.N##.####|+1 (N##) N##-####|+N# ## #### ####|+N##########"
@@ -44,7 +48,7 @@ _VALUES = (
     ),
     (
         PHONE,
-        "N#########|N##-####|N## N## ####|N## ### ###|0N########",
+        "N#########|N##-####|N## N## ####|N## ### ###|0N########|N # # # # # # # # #",
         "tel.|call|phone:|mobile|dial|Telefon",
     ),
     (None, "#.#.#.#|#.##.#.###|##.#.####.#", "version|release|v|section|build"),
@@ -65,16 +69,21 @@ _VALUES = (
 )
 _VALUES_PER_TEXT = 3
 _CONTEXT_WORDS = 12
-_OPENING_CHARS = 1000
 
 
 def planted_examples(docs: DataFrame, n_texts: int = 4000, seed: int = 0) -> DataFrame:
-    """``n_texts`` rows in the layout ``EXAMPLES``, with prose from the openings of as many documents.
+    """``n_texts`` rows in the layout ``EXAMPLES``, with prose from anywhere in as many documents.
 
     Words that could belong to real personal data are left out of the prose, so the spans are complete.
     """
-    openings = docs.select("doc_id", F.substring(whole_text(), 1, _OPENING_CHARS).alias("text"))
-    sample = hashed_sample(openings, F.xxhash64(F.lit(seed), "doc_id"), n_texts)
+    chosen = hashed_sample(docs.select("doc_id"), F.xxhash64(F.lit(seed), "doc_id"), n_texts)
+    texts = (
+        docs.join(broadcast_within(chosen, n_texts), "doc_id", "left_semi").select(whole_text().alias("text"))
+    )
+
+    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in workers.bounded(batches):
+            yield pa.record_batch({"text": [_excerpt(text, seed) for text in batch["text"].to_pylist()]})
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prose = sorted(text for batch in batches for text in batch["text"].to_pylist())
@@ -84,10 +93,18 @@ def planted_examples(docs: DataFrame, n_texts: int = 4000, seed: int = 0) -> Dat
         yield pa.RecordBatch.from_pylist(rows, pa.schema({"text": pa.string(), "spans": pa.list_(span)}))
 
     # A blank row makes sure that there is a task to do the planting, even for an empty corpus.
-    blank = docs.sparkSession.range(0, 1, 1, 1).select("id", F.lit(""))
+    blank = docs.sparkSession.range(0, 1, 1, 1).select(F.lit(""))
+    sample = workers.map_batches(texts, excerpt, "text string").orderBy(F.xxhash64("text")).limit(n_texts)
     return workers.map_batches(sample.union(blank).coalesce(1), plant, EXAMPLES)
 
 
+def _excerpt(text: str, seed: int) -> str:
+    """As many words as an example can use, from a random place in the text."""
+    words, n_words = text.split(), _VALUES_PER_TEXT * _CONTEXT_WORDS
+    first = random.Random(f"{seed} {text}").randint(0, max(len(words) - n_words, 0))
+    return " ".join(words[first : first + n_words])
+
+
 def _example(prose: str, dice: random.Random) -> dict:
     words = [word for word in prose.split() if not re.search(TRIGGER, word)] or ["and"]
     text, spans = "", []

@@ -49,6 +49,7 @@ def train(examples: DataFrame, precision: float = 0.98, max_candidates: int = 30
 
     At most ``max_candidates`` of their candidates, chosen by hash, are collected. Those of one
     text in four are kept from the trees; they set the scaling, and the thresholds for ``precision``.
+    Raises if either part has no true span.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     candidates that reach their kind's threshold and overlap no other span.
 
     A null or empty text has no spans. Every row is judged by itself. A column called ``spans`` is
-    replaced, and others pass through.
+    replaced, and others pass through. An empty table stays empty. A long text is searched whole, in linear
+    time and a few times its size in memory.
     """
     workers.supply_package(docs.sparkSession)
 
