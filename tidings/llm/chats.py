@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tidings.llm.frames import whole_text
 from tidings.operators.sequences import with_running_sum
 
-TURNS_PER_PART = 4096
-
 
 @dataclass(frozen=True)
 class Template:
@@ -32,12 +30,9 @@ class Template:
         return content
 
 
-def maximal_conversations(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The ``conv_id`` and each ``part`` of the logs that are neither a prefix nor a later copy of another."""
-    steps = _turns(conversations, turns_per_part).select(
-        "conv_id", "part", "turn", F.unhex(F.md5(F.to_json(F.struct("role", "text")))).alias("content")
-    )
-    placed = with_running_sum(steps.distinct(), ["conv_id"], ["turn", "content"], "position", F.lit(1))
+def maximal_conversations(conversations: DataFrame) -> DataFrame:
+    """The ``conv_id`` of the logs that are neither a prefix nor a later copy of another."""
+    placed = _with_positions(_turns(conversations).select("conv_id", "turn", "content").distinct())
     hashed = with_running_sum(placed, ["conv_id"], ["position"], "prefix", _term())
     logs = hashed.groupBy("conv_id").agg(
         F.max_by("prefix", "position").alias("prefix"), F.max("position").alias("position")
@@ -47,30 +42,34 @@ def maximal_conversations(conversations: DataFrame, turns_per_part: int = TURNS_
         (F.col("prefix") - _term()).alias("prefix"), (F.col("position") - 1).alias("position")
     ).distinct()
     originals = logs.groupBy("prefix", "position").agg(F.min("conv_id").alias("conv_id"))
-    maximal = originals.join(extended, ["prefix", "position"], "left_anti")
-    return hashed.select("conv_id", "part").distinct().join(maximal, "conv_id", "left_semi")
+    return originals.join(extended, ["prefix", "position"], "left_anti").select("conv_id")
 
 
 def format_chats(
-    conversations: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    conversations: DataFrame, template: Template = Template(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``, the code points (end
-    exclusive) of what the trained role says, with its closing marker. A conversation is one row
-    unless its turn numbers run past ``turns_per_part``; then its parts, in order, make up its text.
+    exclusive) of what the trained role says, with its closing marker. A conversation is one row, its
+    part 0, and so must fit in a task's memory. If ``turns_per_part`` is given, it is instead cut into parts
+    of that many turns, which are rendered apart and, in order, make up its text.
 
     Of equal conversations the least id stays. Repeated rows count once, and different rows with one
     turn number are ordered by a digest of their content. A null turn comes first, a null role is
     ``unknown`` and a null text is empty. Rows without a ``conv_id`` and other columns are ignored.
+    An empty table gives an empty result.
     """
-    kept = maximal_conversations(conversations, turns_per_part)
-    turns = _turns(conversations, turns_per_part).join(kept, ["conv_id", "part"], "left_semi").distinct()
+    turns = (
+        _turns(conversations).join(maximal_conversations(conversations), "conv_id", "left_semi").distinct()
+    )
+    if turns_per_part is None:
+        turns = turns.withColumn("part", F.lit(0).cast("long"))
+    else:
+        turns = _with_positions(turns).withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
     header = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    in_order = Window.partitionBy("conv_id", "part").orderBy(
-        "turn", F.md5(F.to_json(F.struct("role", "text")))
-    )
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "content")
     written = turns.withColumns({"header": header, "body": body})
     length = F.length("header") + F.length("body") + 1
     ended = written.withColumn("end", F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -87,15 +86,15 @@ def format_chats(
     )
 
 
-def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
-    number = F.greatest(F.col("turn"), F.lit(0))
-    return conversations.filter(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(number / turns_per_part).alias("part"),
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        whole_text().alias("text"),
+def _turns(conversations: DataFrame) -> DataFrame:
+    turns = conversations.filter(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), whole_text().alias("text")
     )
+    return turns.withColumn("content", F.unhex(F.md5(F.to_json(F.struct("role", "text")))))
+
+
+def _with_positions(turns: DataFrame) -> DataFrame:
+    return with_running_sum(turns, ["conv_id"], ["turn", "content"], "position", F.lit(1))
 
 
 def _term() -> Column:
