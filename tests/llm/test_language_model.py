@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_documents, prose, stored, words_of
@@ -13,8 +14,8 @@ from tidings.llm import gru, language_model, queries
 from tidings.llm.frames import is_held_out
 from tidings.llm.language_model import Schedule
 
-SMALL = gru.Shape(n_units=4, n_full_classes=2, class_size=3, n_open_classes=3, window=4, n_lanes=3)
-SYMBOLS = np.array([0, 1, 2, 3, 4, 5, 6, 9, 12])
+SMALL = gru.Shape(n_units=4, n_classes=5, class_size=3, window=4, n_lanes=3)
+SYMBOLS = np.arange(SMALL.n_symbols)
 BASE = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -35,7 +36,7 @@ def step_by_step(weights, symbols):
         state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
         group, member = divmod(symbol, 3)
         layers = [(weights["class"], weights["class_bias"], group)]
-        layers += [(weights["member"][group], weights["member_bias"][group], member)] if group < 2 else []
+        layers += [(weights["member"][group], weights["member_bias"][group], member)]
         for matrix, bias, true in layers:
             logits = matrix @ state + bias[:, 0]
             total += logits[true] - math.log(np.exp(logits).sum())
@@ -86,6 +87,39 @@ def test_an_untrained_network_is_the_unigram_model_and_rare_words_are_joined(spa
     assert all(row.score == pytest.approx(row.base_score, rel=1e-3) for row in scored.collect())
 
 
+def test_a_plain_loop_reproduces_the_scores_of_a_trained_model(spark):
+    texts = [prose(80, seed) for seed in range(30)]
+    model = language_model.train_language_model(documents(spark, texts[5:]), Schedule(SMALL, n_common=60))
+    counts = Counter(token for text in texts[5:] for token in [*text.split(), ""])
+    listed = {row["token"]: row["symbol"] for row in model.vocabulary.common.to_pylist()}
+
+    def symbol_of(token):
+        return listed.get(token, 14 - xxhash.xxh3_64_intdigest(token.encode()) % 3)
+
+    masses = Counter(dict.fromkeys((12, 13, 14), 0.1))
+    for token, count in counts.items():
+        masses[symbol_of(token)] += count + 0.1
+
+    def score(tokens):
+        shares = sum(math.log10((counts[token] + 0.1) / masses[symbol_of(token)]) for token in tokens)
+        return step_by_step(model.weights, map(symbol_of, tokens)) / math.log(10) + shares
+
+    scored = rows_of(language_model.score_documents(documents(spark, texts), model), "doc_id", "score")
+    assert [found for _, found in scored] == pytest.approx([score([*text.split(), ""]) for text in texts])
+
+
+def test_scores_do_not_depend_on_the_partitions(spark):
+    docs = documents(spark, [prose(80, seed) for seed in range(60)])
+    schedule = Schedule(SMALL, rates=(0.02, 0.01), tokens_per_shard=700)
+    first, *others = (
+        rows_of(
+            language_model.train_and_score(docs.repartition(n), is_held_out(10), schedule)
+        ) for n in (1, 4, 16)
+    )
+    for other in others:
+        assert_same_rows(other, first)
+
+
 def test_the_model_learns_word_order(spark):
     sentence = "the quick brown fox jumps over a lazy dog "
     model = language_model.train_language_model(documents(spark, [sentence * 12] * 200).repartition(2))

@@ -1,7 +1,7 @@
 """A gated recurrent network with a class-factored softmax, trained by truncated backpropagation.
 
-A symbol is ``class * class_size + member``. The first ``n_full_classes`` classes have a softmax over
-their members; each later class is a single symbol. Symbol 0 ends a sequence and also starts the next.
+A symbol is ``class * class_size + member``. One softmax predicts the class, and one for each class the
+member. Symbol 0 ends a sequence and also starts the next.
 
 Many sequences run side by side as *lanes*. Arrays are laid out as (step, unit, lane), so every
 operation works on long contiguous rows.
@@ -22,17 +22,11 @@ class Shape:
     """The size of the network, the steps that a gradient reaches back, and the most lanes."""
 
     n_units: int = 16
-    n_full_classes: int = 12
-    class_size: int = 16
-    n_open_classes: int = 52
+    n_classes: int = 32
+    class_size: int = 32
     window: int = 16
     n_lanes: int = 512
 
-    @property
-    def n_classes(self) -> int:
-        """Classes of both kinds."""
-        return self.n_full_classes + self.n_open_classes
-
     @property
     def n_symbols(self) -> int:
         """One more than the greatest symbol."""
@@ -42,9 +36,8 @@ class Shape:
 def initial_weights(shape: Shape, counts: np.ndarray, seed: int = 0) -> Weights:
     """Weights that predict each symbol in proportion to its count, whatever came before."""
     dice, units = np.random.default_rng(seed), shape.n_units
-    by_class = counts.reshape(shape.n_classes, shape.class_size)
-    full = by_class[: shape.n_full_classes] + 1e-6
-    masses = by_class.sum(axis=1) + 1e-6
+    by_class = counts.reshape(shape.n_classes, shape.class_size) + 1e-6
+    masses = by_class.sum(axis=1)
     gate_bias = np.zeros((3 * units, 1))
     # The update gates start out half open to nearly shut, for memories of many lengths.
     gate_bias[:units, 0] = np.linspace(0, -4, units)
@@ -55,8 +48,8 @@ def initial_weights(shape: Shape, counts: np.ndarray, seed: int = 0) -> Weights:
         "gate_bias": gate_bias,
         "class": np.zeros((shape.n_classes, units)),
         "class_bias": np.log(masses / masses.sum())[:, None],
-        "member": np.zeros((shape.n_full_classes, shape.class_size, units)),
-        "member_bias": np.log(full / full.sum(axis=1, keepdims=True))[..., None],
+        "member": np.zeros((shape.n_classes, shape.class_size, units)),
+        "member_bias": np.log(by_class / masses[:, None])[..., None],
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
@@ -107,7 +100,7 @@ class Window:
 
     def _predict(self, targets: np.ndarray) -> None:
         weights = self.weights
-        n_full, class_size, _ = weights["member"].shape
+        class_size = weights["member"].shape[1]
         classes, members = np.divmod(targets, class_size)
         logits = weights["class"] @ self.after
         logits += weights["class_bias"]
@@ -115,10 +108,8 @@ class Window:
         n_steps, n_classes, n_lanes = logits.shape
         self.true_classes = (np.arange(n_steps)[:, None] * n_classes + classes) * n_lanes + np.arange(n_lanes)
         self.log_chances = np.log(self.class_chances.take(self.true_classes) + 1e-30)
-        # The places whose class has members, grouped by class.
-        by_class = np.argsort(classes.ravel().astype(np.uint16), kind="stable")
-        self.bounds = np.searchsorted(classes.take(by_class), np.arange(n_full + 1))
-        self.places = by_class[: self.bounds[-1]]
+        self.places = np.argsort(classes.ravel().astype(np.uint16), kind="stable")
+        self.bounds = np.searchsorted(classes.take(self.places), np.arange(n_classes + 1))
         self.states = self.after.swapaxes(0, 1).reshape(-1, targets.size).take(self.places, axis=1)
         logits = np.empty((class_size, len(self.places)), logits.dtype)
         for one, part in self._parts():
@@ -171,12 +162,12 @@ class Window:
         member_errors[self.true_members] -= 1
         found["class"] = _outer_sum(class_errors, self.after)
         found["class_bias"][:, 0] = class_errors.sum(axis=0).sum(axis=1)
-        from_members = np.zeros((len(self.states), len(self.places) + 1), self.states.dtype)
+        from_members = np.empty_like(self.states)
         for one, part in self._parts():
             found["member"][one] = member_errors[:, part] @ self.states[:, part].T
             found["member_bias"][one, :, 0] = member_errors[:, part].sum(axis=1)
             from_members[:, part] = self.weights["member"][one].T @ member_errors[:, part]
-        columns = np.full(self.inputs.shape, len(self.places))
+        columns = np.empty(self.inputs.shape, np.intp)
         columns.ravel()[self.places] = np.arange(len(self.places))
         return self.weights["class"].T @ class_errors + from_members.take(columns, axis=1).swapaxes(0, 1)
 

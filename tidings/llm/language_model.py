@@ -1,12 +1,14 @@
 """Score whole documents with a recurrent language model that is trained on the corpus.
 
 Tokens are words, with A-Z in lower case, and one end token. The network of ``gru`` predicts the
-next token's class and then the token within it. The commonest tokens form classes with a softmax of
-their own. Every other word is in the open class of its first two letters, where its share follows
-from its exact count in the corpus, so the vocabulary has no limit.
-
-Training is data-parallel: every task improves a copy of the weights on its own documents, and the
-copies are averaged. Each training document is learned from once, in one of a few such periods.
+next token's frequency class and then its member of that class. Each of the commonest tokens is a member
+by itself. Every other word is hashed, whole, to a member of its class, which is also its input to the
+network. Words that share a member divide its probability by their exact counts in the corpus, so the
+vocabulary has no limit.
+
+Training is data-parallel: a copy of the weights is improved on each shard of the documents, and the
+copies are averaged. Each document is learned from once, in one of a few such periods. A hash fixes its
+period, its shard and its place there, so the model does not depend on partitions or cores.
 """
 
 import math
@@ -21,19 +23,18 @@ from pyspark.sql import functions as F
 
 from tidings.llm import gru, workers
 from tidings.llm.frames import whole_text
-from tidings.llm.words import Words
+from tidings.llm.words import Words, hashes_of
 from tidings.sources.storage import materialize
 
 # No word is empty, so the empty string can be the end token.
 _END_TOKEN = ""
 _LONGEST_COMMON_WORD = 64
-_OPENING_LETTERS = 2
 _COUNTS_PER_FLUSH = 1_000_000
 _SYMBOL_BYTES_PER_PASS = 16 << 20
 
 _ENCODED = (
     "row bigint, doc_id bigint, symbols binary, n_known bigint, log_counts double, "
-    "open_log_shares double, rare array<string>"
+    "log_shares double, rare array<string>"
 )
 
 
@@ -41,7 +42,8 @@ _ENCODED = (
 class Schedule:
     """How the model is fitted. ``smoothing`` is added to every count, and to that of an unknown word.
 
-    The counts of the ``n_common`` commonest words travel with the tasks; the others are joined.
+    The counts of the ``n_common`` commonest words travel with the tasks; the others are joined. The last
+    ``hashed_share`` of the network's classes holds the words that are not members by themselves.
     """
 
     shape: gru.Shape = gru.Shape()
@@ -49,22 +51,32 @@ class Schedule:
     rates: tuple[float, ...] = (0.02, 0.015, 0.01, 0.004)
     min_updates: int = 40
     n_common: int = 300_000
+    hashed_share: float = 0.25
+    tokens_per_shard: int = 1_000_000
     seed: int = 0
 
+    @property
+    def n_own(self) -> int:
+        """How many tokens are members of a class by themselves."""
+        return (
+            (
+                self.shape.n_classes - math.ceil(self.hashed_share * self.shape.n_classes)
+            ) * self.shape.class_size
+        )
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``counts`` of all training tokens as a table, and what is known about them in bounded space.
 
-    ``common`` has the commonest words with their counts, the network's own tokens first, and
-    ``masses`` the smoothed count of every symbol.
+    ``common`` has the commonest words with their counts and the network's symbols, and ``masses``
+    the smoothed count of every symbol.
     """
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     common: pa.Table
-    openings: pa.Array
     masses: np.ndarray
 
 
@@ -89,6 +101,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the
     smoothed unigram model. A null or empty text is just the end token. Repeated rows are each
     scored, and other columns are ignored. A model that saw no text still gives finite scores.
+    A long text is scored whole, one token after another, and an empty table gives an empty result.
     """
     return _score(_encode(docs, model.vocabulary, model.schedule), model)
 
@@ -136,25 +149,40 @@ def _summarise(counts: DataFrame, schedule: Schedule) -> Vocabulary:
     n_tokens, n_distinct, n_ends = counts.agg(
         F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))
     ).first()
-    n_own = shape.n_full_classes * shape.class_size
     words = counts.filter(~is_end & (F.length("token") <= _LONGEST_COMMON_WORD))
-    commonest = _commonest(words, max(schedule.n_common, n_own))
+    commonest = _commonest(words, max(schedule.n_common, schedule.n_own))
     common = pa.concat_tables([pa.table([[_END_TOKEN], [n_ends or 0]], commonest.schema), commonest])
-    own = common["token"][:n_own].to_pylist()
-    by_opening = (
-        counts.filter(~F.col("token").isin(own))
-        .groupBy(F.substring("token", 1, _OPENING_LETTERS).alias("opening"))
-        .agg(F.sum(F.col("count") + smoothing).alias("mass"))
+    common = (
+        common.append_column("symbol", [_common_symbols(common, n_tokens or 0, schedule)]).combine_chunks()
     )
-    largest = by_opening.orderBy(F.desc("mass"), "opening").limit(shape.n_open_classes - 1).toArrow()
-    masses = np.zeros(shape.n_symbols)
-    masses[: len(own)] = common["count"].to_numpy()[:n_own] + smoothing
-    open_masses = masses[n_own :: shape.class_size]
-    open_masses[1 : len(largest) + 1] = largest["mass"].to_numpy()
-    open_masses[0] = max((n_tokens or 0) + smoothing * n_distinct - masses.sum(), 0)
-    open_masses[: len(largest) + 1] += smoothing
-    openings = largest["opening"].combine_chunks()
-    return Vocabulary(counts, n_tokens or 0, n_distinct, common.combine_chunks(), openings, masses)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"symbol": _rare_symbols(batch["token"], shape), "count": batch["count"]})
+
+    least = pc.min(commonest["count"]).as_py() or math.inf
+    rare = counts.filter(~is_end & ((F.length("token") > _LONGEST_COMMON_WORD) | (F.col("count") < least)))
+    placed = workers.map_batches(rare, place, "symbol bigint, count bigint")
+    masses = np.bincount(common["symbol"], common["count"].to_numpy() + smoothing, shape.n_symbols)
+    for symbol, mass in placed.groupBy("symbol").agg(F.sum("count") + smoothing * F.count("*")).collect():
+        masses[symbol] += mass
+    masses[-shape.class_size :] += smoothing
+    return Vocabulary(counts, n_tokens or 0, n_distinct, common, masses)
+
+
+def _common_symbols(common: pa.Table, n_tokens: int, schedule: Schedule) -> np.ndarray:
+    """The first tokens' ranks. The others are hashed into classes that each have as many of the tokens."""
+    shape, n_own = schedule.shape, schedule.n_own
+    own, counts = np.split(common["count"].to_numpy(), [n_own])
+    n_hashed_classes = (shape.n_symbols - n_own) // shape.class_size
+    classes = (np.cumsum(counts) - 1) * n_hashed_classes // max(n_tokens - own.sum(), 1)
+    members = _rare_symbols(common["token"][n_own:].combine_chunks(), shape) % shape.class_size
+    return np.append(np.arange(len(own)), n_own + classes * shape.class_size + members)
+
+
+def _rare_symbols(words: pa.Array, shape: gru.Shape) -> np.ndarray:
+    """Rare and unknown words are in the last class."""
+    return shape.n_symbols - 1 - (hashes_of(words) % shape.class_size).astype(np.int64)
 
 
 def _commonest(words: DataFrame, n_words: int) -> pa.Table:
@@ -169,11 +197,10 @@ def _commonest(words: DataFrame, n_words: int) -> pa.Table:
 def _encode(docs: DataFrame, vocabulary: Vocabulary, schedule: Schedule) -> DataFrame:
     """Each text as the network's ``symbols``, with what its common words add to the scores.
 
-    ``log_counts`` sums the logarithms of the smoothed counts, and ``open_log_shares`` those of the
-    words' shares in their open classes. In both, the ``rare`` words are taken as unknown for now.
+    ``log_counts`` sums the logarithms of the smoothed counts, and ``log_shares`` those of the
+    words' shares in their symbols. In both, the ``rare`` words are taken as unknown for now.
     """
-    shape, smoothing = schedule.shape, schedule.smoothing
-    n_own, openings, masses = shape.n_full_classes * shape.class_size, vocabulary.openings, vocabulary.masses
+    shape, smoothing, n_own, masses = schedule.shape, schedule.smoothing, schedule.n_own, vocabulary.masses
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,13 +210,10 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, schedule: Schedule) -> Data
             words = _words(batch["text"])
             distinct = words.distinct.view(pa.string())
             ranks = pc.index_in(distinct, common["token"]).fill_null(-1).to_numpy()
-            opening = pc.index_in(pc.utf8_slice_codeunits(distinct, 0, _OPENING_LETTERS), openings)
-            is_open = (ranks < 0) | (ranks >= n_own)
-            symbols = np.where(
-                is_open, n_own + (opening.fill_null(-1).to_numpy() + 1) * shape.class_size, ranks
-            )
+            symbols = common["symbol"].to_numpy()[ranks]
+            symbols[ranks < 0] = _rare_symbols(distinct.filter(ranks < 0), shape)
             log_counts = np.log10(known_counts[ranks] + smoothing)
-            log_shares = (log_counts - np.log10(masses[symbols])) * is_open
+            log_shares = (log_counts - np.log10(masses[symbols])) * (symbols >= n_own)
             is_rare = (ranks < 0)[words.codes]
             n_rare = workers.run_sums(is_rare, words.offsets)
             stream = np.insert(symbols.astype(np.uint16)[words.codes], words.offsets[1:], gru.END)
@@ -201,7 +225,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, schedule: Schedule) -> Data
                     "n_known": words.counts - n_rare + (known_counts[0] > 0),
                     "log_counts": workers.run_sums(log_counts[words.codes], words.offsets)
                     + math.log10(known_counts[0] + smoothing),
-                    "open_log_shares": workers.run_sums(log_shares[words.codes], words.offsets),
+                    "log_shares": workers.run_sums(log_shares[words.codes], words.offsets),
                     "rare": workers.as_lists(distinct.take(words.codes[is_rare]), workers.offsets_of(n_rare)),
                 }
             )
@@ -222,14 +246,17 @@ def _symbol_runs(
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, schedule: Schedule) -> LanguageModel:
     weights = gru.initial_weights(schedule.shape, vocabulary.masses, schedule.seed)
-    period = F.pmod(F.xxhash64(F.lit(schedule.seed), "doc_id"), F.lit(len(schedule.rates)))
-    for number, rate in enumerate(schedule.rates):
-        weights = _improved(weights, encoded.filter(period == number).select("symbols"), schedule, rate)
+    n_periods, key = len(schedule.rates), F.xxhash64(F.lit(schedule.seed), "doc_id", "symbols")
+    n_shards = vocabulary.n_tokens // (n_periods * schedule.tokens_per_shard) + 1
+    keyed, shard = encoded.select(key.alias("key"), "symbols"), F.pmod(F.hash("key"), F.lit(n_shards))
+    for period, rate in enumerate(schedule.rates):
+        shards = keyed.filter(F.pmod("key", F.lit(n_periods)) == period).repartitionById(n_shards, shard)
+        weights = _improved(weights, shards.sortWithinPartitions("key"), schedule, rate)
     return LanguageModel(vocabulary, weights, schedule)
 
 
 def _improved(weights: gru.Weights, sequences: DataFrame, schedule: Schedule, rate: float) -> gru.Weights:
-    """The mean of every task's weights after a pass over its sequences, weighted by their length."""
+    """The mean of every shard's weights after a pass over its sequences, weighted by their length."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, n_symbols = gru.Learner(weights, schedule.shape, rate), 0
@@ -240,7 +267,9 @@ def _improved(weights: gru.Weights, sequences: DataFrame, schedule: Schedule, ra
             yield pa.record_batch({"n_symbols": [n_symbols], "values": [learner.vector]})
 
     copies = workers.map_batches(sequences, learn, "n_symbols bigint, values array<float>")
-    mean = F.sum(F.col("value").cast("double") * F.col("n_symbols")) / F.sum("n_symbols")
+    # Decimals add up exactly, in whatever order the shards arrive.
+    weighted = F.col("value").cast("decimal(17, 9)") * F.col("n_symbols")
+    mean = F.sum(weighted).cast("double") / F.sum("n_symbols")
     entries = copies.select("n_symbols", F.posexplode("values").alias("at", "value"))
     averaged = entries.groupBy("at").agg(mean.alias("value")).toArrow().sort_by("at")
     vector = averaged["value"].to_numpy().astype(np.float32)
@@ -257,7 +286,7 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             counted = batch.drop_columns("symbols").append_column("n_tokens", np.diff(offsets))
             yield counted.append_column("network", network)
 
-    columns = "row bigint, doc_id bigint, n_known bigint, log_counts double, open_log_shares double"
+    columns = "row bigint, doc_id bigint, n_known bigint, log_counts double, log_shares double"
     scored = workers.map_batches(encoded.drop("rare"), score, f"{columns}, n_tokens bigint, network double")
     # The commonest words are not in this join, which spares it the hot keys of ordinary text.
     rare = (
@@ -274,5 +303,5 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + gain - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("network") + F.col("open_log_shares") + gain).alias("score"),
+        (F.col("network") + F.col("log_shares") + gain).alias("score"),
     )
