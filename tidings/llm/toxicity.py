@@ -41,14 +41,13 @@ class Training:
     """``max_examples`` bounds the labelled rows, chosen by a hash of their id, that are learned from.
 
     A feature must occur in ``min_support`` different toxic texts, and ``min_lift`` times as often in
-    toxic texts as in clean ones. The ``max_features`` best supported are fitted. ``prior_odds`` are
-    those of any feature being offensive.
+    toxic texts as in clean ones. All such features are fitted. ``prior_odds`` are those of any feature
+    being offensive.
     """
 
     max_examples: int = 50_000
     min_support: int = 2
     min_lift: float = 3.0
-    max_features: int = 50_000
     prior_odds: float = 1e-4
     n_steps: int = 500
 
@@ -97,7 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to rows with a ``text`` a ``score`` from 0 to 1, and ``predicted``: 1 from ``THRESHOLD`` up.
 
     Only the text is looked at. A null or empty one gets the score of a text without any hazard.
-    Columns of those two names are replaced, and others pass through.
+    Columns of those two names are replaced, and others pass through. An empty table stays empty. A long
+    text is scored whole, in linear time and about ten times its size in memory.
     """
     scored = docs.withColumn("score", _score(docs.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -192,8 +192,7 @@ def _evidence(examples: DataFrame, toxic_share: float, training: Training) -> pa
     in_toxic = materialize(found.filter("toxic").join(lifted, "feature"))
     support = F.least(*map(F.count_distinct, ("key", "before", "after"))).alias("support")
     supported = in_toxic.groupBy("feature").agg(support).filter(F.col("support") >= training.min_support)
-    best = supported.orderBy(F.desc("support"), "feature").limit(training.max_features)
-    cells = in_toxic.join(broadcast_within(best, training.max_features), "feature")
+    cells = in_toxic.join(supported, "feature")
     counted = cells.groupBy("feature", "support", "n_toxic", "n_all", "key").count().toArrow()
     return counted.sort_by([("feature", "ascending"), ("key", "ascending")])
 
