@@ -116,3 +116,11 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in (None, 1, 4, 4, 7, 8, 9)]
     assert similarity_classes(docs.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_texts", [0, 1000])
+def test_the_same_rows_stay_whether_or_not_copies_are_broadcast(spark, broadcast_texts):
+    texts = [(5, prose(200, 1)), (3, prose(200, 1)), (3, prose(200, 1)), (4, edited(prose(200, 1), 1, 1))]
+    texts += [(7, prose(200, 2)), (6, edited(prose(200, 2), 1, 1)), (8, prose(200, 3))]
+    kept = drop_near_duplicates(documents(spark, texts), Similarity(broadcast_texts=broadcast_texts))
+    assert rows_of(kept, "doc_id", "text") == [texts[1], texts[5], texts[6]]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm import workers
-from tidings.llm.frames import columns_of, spare_name, text_digest, whole_text
+from tidings.llm.frames import BROADCAST_ROWS, columns_of, spare_name, text_digest, whole_text
 from tidings.llm.words import MIXER, Words, ngram_hashes, scrambled
 from tidings.operators.graphs import connected_components
 from tidings.operators.lookups import join_skewed
@@ -45,7 +45,8 @@ class Similarity:
     """Which texts are linked, and how they are found.
 
     ``recall`` is the least chance of finding a pair that is just at the ``threshold``; more similar
-    pairs are found more surely. ``block_texts`` and ``block_ngrams`` size the tiles.
+    pairs are found more surely. ``block_texts`` and ``block_ngrams`` size the tiles. While at most
+    ``broadcast_texts`` distinct texts have or may have a copy, no other text is ever shuffled.
     """
 
     ngram_words: int = 5
@@ -55,6 +56,7 @@ class Similarity:
     block_texts: int = 512
     block_ngrams: int = 500_000
     seed: int = 0
+    broadcast_texts: int = BROADCAST_ROWS
 
     @property
     def ratio(self) -> Fraction:
@@ -82,7 +84,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Null texts are empty. A text of fewer words than an n-gram is linked only to texts of the same
     words, so all blank texts form one class. Repeated rows are copies, and a row without an id takes
-    part but names no class unless no member has an id. Other columns are ignored.
+    part but names no class unless no member has an id. Other columns are ignored, and an empty table
+    gives an empty result. A long text is compared whole, in about fifteen times its size in memory.
     """
     rows, texts = _classify(docs, similarity)
     classes = texts.groupBy("component").agg(
@@ -99,14 +102,32 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of :func:`similarity_classes`, that of least id, with all its columns."""
+    """One row of each class of :func:`similarity_classes`, that of least id, with all its columns.
+
+    Among rows of one id and text, a hash of all their columns decides.
+    """
     _, texts = _classify(docs, similarity)
     order = F.struct(F.col("first_id").isNull(), "first_id", "digest")
     digest = spare_name(docs, "_digest")
-    kept = texts.groupBy("component").agg(F.min_by("digest", order).alias(digest)).select(digest)
-    first_row = F.min_by(F.struct(*columns_of(docs)), F.struct(F.col("doc_id").isNull(), "doc_id"))
-    distinct = docs.groupBy(text_digest().alias(digest)).agg(first_row.alias("row"))
-    return distinct.join(kept, digest, "left_semi").select("row.*")
+    winners = texts.groupBy("component").agg(
+        F.min_by("digest", order).alias("digest"), F.lit(True).alias("wins")
+    )
+    judged = materialize(texts.select("digest", "n_rows").join(winners, "digest", "left").drop("component"))
+    contested = judged.filter(F.col("wins").isNull() | (F.col("n_rows") > 1))
+    rows, whole = docs.withColumn(digest, text_digest()), F.struct(*columns_of(docs))
+
+    def keys(table: DataFrame) -> DataFrame:
+        return table.select(F.col("digest").alias(digest))
+
+    def firsts(candidates: DataFrame) -> DataFrame:
+        rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(F.to_json(whole)))
+        return candidates.groupBy(digest).agg(F.min_by(whole, rank).alias("row"))
+
+    if contested.count() > similarity.broadcast_texts:
+        return firsts(rows).join(keys(judged.filter("wins")), digest, "left_semi").select("row.*")
+    copied = rows.join(F.broadcast(keys(contested.filter("wins"))), digest, "left_semi")
+    settled = rows.join(F.broadcast(keys(contested)), digest, "left_anti").drop(digest)
+    return settled.union(firsts(copied).select("row.*"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -173,8 +194,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     shared = materialize(join_skewed(entries, sizes, "bucket", "count"))
     housed = materialize(texts.drop("bands", "first_id").join(_homes(shared), "node"))
     members = _in_blocks(housed.withColumn("in_core", F.lit(False)), similarity)
-    distinct = docs.groupBy(text_digest().alias("digest")).agg(F.first(whole_text()).alias("text"))
-    contents = materialize(distinct.join(members, "digest"))
+    contents = materialize(_texts_of(members, docs, similarity).join(members, "digest"))
     is_crowded = F.col("n_texts") > similarity.block_texts
     if not members.filter(is_crowded).isEmpty():
         marked = _with_cores(contents.filter(is_crowded), similarity)
@@ -191,6 +211,14 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     return materialize(compared.union(_core_links(members.filter("in_core"))))
 
 
+def _texts_of(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``text`` of each ``digest``, or just of the members' if they are few enough to broadcast."""
+    rows = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    if members.count() <= similarity.broadcast_texts:
+        rows = rows.join(F.broadcast(members.select("digest")), "digest", "left_semi")
+    return rows.groupBy("digest").agg(F.first("text").alias("text"))
+
+
 def _homes(shared: DataFrame) -> DataFrame:
     """The ``home`` of each ``node`` that shares a bucket.
 
