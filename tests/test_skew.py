@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, frame, plan_of, rows_of
+from tidings.learning import term_weights
 from tidings.operators import archive, articles, coins, feed_reports, stories, timeseries, topic_reports
 from tidings.operators.lookups import join_skewed
 
@@ -171,6 +172,21 @@ def test_a_lookup_broadcasts_only_few_or_heavy_keys(
     assert found.count() == n_keys
 
 
+def test_the_intercept_of_a_large_vocabulary_does_not_overload_a_task(
+    scored, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shares, join = [], term_weights._with_term_values
+
+    def measured(*arguments):
+        shares.append(largest_share(joined := join(*arguments)))
+        return joined
+
+    monkeypatch.setattr(term_weights, "_with_term_values", measured)
+    weights = term_weights.fit_term_weights(scored, str(tmp_path), min_articles=1, n_passes=1)
+    assert weights.count() > 10_000 and max(shares) < 0.2
+
+
 def test_time_series_shuffle_windows_and_not_articles(scored, aliases):
     for series in (timeseries.window_sentiment(scored), coins.hourly_sentiment(scored, aliases)):
         series.collect()

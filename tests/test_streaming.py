@@ -163,7 +163,7 @@ def test_the_whole_service_runs_live_until_interrupted(spark, tmp_path, scorer,
 
     def watch_then_interrupt():
         try:
-            wait_for(lambda: len(spark.streams.active) == 3)
+            wait_for(lambda: len(spark.streams.active) == 4)
             wait_for(lambda: scoring_half.archive.read().count() == 1)
             (tmp_path / "feed").write_text(feed("eth is bad", "btc is good"))
             wait_for(lambda: scoring_half.archive.read().count() >= 2)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidings.functions import text
 from tidings.functions.nulls import present
 from tidings.learning import holdout
+from tidings.operators.lookups import join_skewed
 from tidings.sources import storage
 
 INTERCEPT = "(intercept)"
@@ -52,13 +53,16 @@ def fit_term_weights(archive: DataFrame, root: str, min_articles: int = 5, n_pas
 
 
 def _conjugate_gradients(cells: DataFrame, terms: DataFrame, n_passes: int) -> DataFrame:
-    """Solve the normal equations, scaled by each term's count. A pass is a join and two aggregations."""
+    """Solve the normal equations, scaled by each term's count. A pass is a join and two aggregations.
+
+    The intercept is in every row and a common word in many, so the heavy terms are kept out of the shuffle.
+    """
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scale = F.col("n_articles") + _PRIOR_ARTICLES
     passes = storage.Iteration()
     state = terms.withColumns({"weight": F.lit(0.0), "direction": residual / scale})
     for _ in range(n_passes):
-        rows = cells.join(state.select("term", "direction"), "term").groupBy("row")
+        rows = _with_term_values(cells, state, "direction").groupBy("row")
         images = (
             rows.agg(F.sum(direction).alias("image"), F.collect_list("term").alias("terms"))
             .select(F.explode("terms").alias("term"), "image")
@@ -84,8 +88,12 @@ def _conjugate_gradients(cells: DataFrame, terms: DataFrame, n_passes: int) -> D
     return state
 
 
+def _with_term_values(cells: DataFrame, terms: DataFrame, value: str) -> DataFrame:
+    return join_skewed(cells, terms.select("term", "n_articles", value), "term", "n_articles")
+
+
 def _report(held_out: DataFrame, weights: DataFrame, root: str) -> None:
-    predicted = held_out.join(weights, "term").groupBy("row", "label").agg(
+    predicted = _with_term_values(held_out, weights, "weight").groupBy("row", "label").agg(
         F.sum("weight").alias("prediction")
     )
     quality = predicted.agg(
