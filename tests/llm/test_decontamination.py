@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -79,19 +80,52 @@ def test_rows_that_share_an_id_do_not_add_up_to_a_leak(spark):
     assert rows_of(found) == [(2, 7, 1.0, 0)]
 
 
-def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark):
-    dice, matching = random.Random(3), Matching()
-    centre = dice.getrandbits(64)
-    distances = [dice.randint(12, 22) for _ in range(400)]
-    prints = [centre ^ sum(1 << bit for bit in dice.sample(range(64), distance)) for distance in distances]
+def test_short_and_unspaced_items_are_found(spark):
+    question = "下列哪一项是太阳系中体积最大的行星请从四个选项中选出正确答案并说明你的理由"
+    texts = [
+        "Who wrote Hamlet?",
+        "So: who WROTE hamlet, then?",
+        "Who wrote it? Hamlet",
+        question,
+        f"练习{question}谢谢",
+    ]
+    items = frame(spark, enumerate(["Who wrote Hamlet?", question]), ITEMS)
+    assert rows_of(decontamination.find_leaks(documents(spark, [*texts, "who wrote"]), items)) == [
+        (0, 0, 1.0, 0), (1, 0, 1.0, 1), (3, 1, 1.0, 0), (4, 1, 1.0, 2)
+    ]
 
-    def signed(value):
-        return value - (value >> 63 << 64)
 
-    windows = frame(
-        spark, [(at, 9, signed(one)) for at, one in enumerate(prints)], "at int, size int, fingerprint long"
-    )
-    items = frame(spark, [(0, 9, signed(centre))], "item int, size int, item_fingerprint long")
+def test_a_very_long_item_takes_seconds(spark):
+    item, started = prose(5000, 1), time.monotonic()
+    docs = documents(spark, [f"{prose(3000, 2)} {item} {prose(3000, 3)}"])
+    assert rows_of(decontamination.find_leaks(docs, frame(spark, [(7, item)], ITEMS))) == [(0, 7, 1.0, 3000)]
+    assert time.monotonic() - started < 90
+
+
+def test_items_that_are_edited_down_to_the_threshold_are_nearly_all_found(spark):
+    items = [prose(50, seed).split() for seed in range(300)]
+    texts = [" ".join([*words[:20], "edited", *words[21:]]) for words in items]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = rows_of(decontamination.find_leaks(documents(spark, texts), benchmark))
+    assert all(doc_id == item_id and similarity == 41 / 51 for doc_id, item_id, similarity, _ in found)
+    assert len(found) >= 0.9 * len(items)
+
+
+def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark):
+    dice, matching = random.Random(3), Matching()
+    centre = dice.getrandbits(matching.n_bits)
+    distances = [dice.randint(matching.radius - 5, matching.radius + 5) for _ in range(400)]
+    prints = [centre ^ sum(1 << bit for bit in dice.sample(range(matching.n_bits), n)) for n in distances]
+
+    def blocks(value):
+        return [
+            (value >> first) % 2**matching.block_bits
+            for first in range(0, matching.n_bits, matching.block_bits)
+        ]
+
+    rows = [(at, 9, blocks(one)) for at, one in enumerate(prints)]
+    windows = frame(spark, rows, "at int, shelf int, fingerprint array<int>")
+    items = frame(spark, [(0, 9, blocks(centre))], "item int, shelf int, item_fingerprint array<int>")
     near = decontamination.near_fingerprints(windows, items, matching, 1)
     assert rows_of(near, "at") == [
         (at,) for at, distance in enumerate(distances) if distance <= matching.radius
@@ -99,13 +133,12 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark):
 
 
 def test_each_bit_of_a_fingerprint_is_a_weighted_vote(spark):
-    votes = F.array(
-        *(
-            F.struct(F.lit(h).cast("long").alias("hash"), F.lit(w).alias("weight"))
-            for h, w in [(-1, 2), (1, 1), (3, 1)]
-        )
+    heavy, light, other = (key * 128 + weight for key, weight in [(1, 2), (2, 1), (3, 1)])
+    codes = frame(spark, [([heavy],), ([light],), ([other],), ([heavy, light, other],)], "codes array<long>")
+    *alone, together = (
+        row[0] for row in codes.select(decontamination.simhash(F.col("codes"), Matching())).collect()
     )
-    assert spark.range(1).select(decontamination.simhash(votes)).first()[0] == 3
+    assert together == [first & (second | third) for first, second, third in zip(*alone)] != alone[0]
 
 
 def test_the_shared_documents_with_a_whole_item_are_flagged(spark):

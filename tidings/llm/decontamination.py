@@ -1,76 +1,82 @@
 """Find benchmark items in documents, by SimHash fingerprints of item-sized windows.
 
-1. A window has as many shingles as some item. It is fingerprinted only if it holds enough shingles
-   of items of that size to reach the threshold at all, which loses no match and spares clean text.
+1. Items of one size are dealt to *shelves* of a few dozen. A window has as many shingles as they do. It
+   is fingerprinted only if it holds enough of a shelf's shingles to reach the threshold at all, which
+   loses no match and spares clean text. The votes slide along the text, so this takes linear time.
 2. Fingerprints are cut into blocks. Two that are within the Hamming radius differ in few bits in at
-   least one block, so an equi-join with those variants of the items' blocks finds all such pairs.
-3. The exact weighted Jaccard similarity of the shingle sets decides.
+   least one block, so an equi-join with those variants of the shelf's blocks finds all such pairs.
+3. The weighted Jaccard similarity of the whole sets of hashed shingles decides.
 
-Words are runs of letters and digits in lower case. A shingle weighs less the more items have it, so
-a question template counts for little. A shingle that the item lacks weighs in full.
+Words are runs of letters and digits in lower case, or single letters of scripts that are written without
+spaces. A shingle weighs less the more items have it, so a question template counts for little. A shingle
+that the item lacks weighs in full.
 """
 
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.binding import let, with_computed
-from tidings.llm.frames import BROADCAST_ROWS, broadcast_within, spare_name, whole_text
+from tidings.llm.frames import BROADCAST_ROWS, broadcast_within, shuffle_partitions, spare_name, whole_text
+from tidings.operators.lookups import join_skewed
 from tidings.sources.storage import materialize
 
-_BITS = 64
+# Thai, Lao, Tibetan, Myanmar, Khmer, the Japanese kana and the Han characters.
+_UNSPACED = r"฀-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]"
 
-# Weights are integers, so that sums are exact in any order.
-_FULL_WEIGHT = 64
+# Weights are integers, so that sums are exact in any order. A shingle's *code* is its 64-bit hash with
+# its weight in the lowest seven bits.
+_FULL_WEIGHT, _WEIGHT_MASK = 64, 127
+
+_STRETCH = ("document", "shelf", "offset")
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a match. At similarity 0.8, fingerprints differ in 9.7 bits on average.
+    """What counts as a match. At similarity 0.8, fingerprints differ in 19 of their 126 bits on average.
 
-    The default radius covers 99.4% of windows that are just at that threshold.
+    The default radius covers 96% of windows that are just at that threshold, and 99.9% at 0.86.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 17
-    n_blocks: int = 6
+    radius: int = 26
+    n_blocks: int = 9
+    block_bits: int = 14
+    shelf_items: int = 64
     broadcast_rows: int = BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or not 2 <= self.n_blocks <= _BITS:
-            raise ValueError("need a threshold in (0, 1], at least one word and 2 to 64 blocks")
-
-    def block_masks(self) -> list[int]:
-        """The bits of each block, as signed 64-bit integers."""
-        return [_signed(self._bits_of(block)) for block in range(self.n_blocks)]
-
-    def flips(self) -> list[tuple[int, int]]:
-        """Each block's mask with every way to change as many of its bits as the radius calls for."""
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("need a threshold in (0, 1] and at least one word")
+        if not (0 < self.block_bits < 32 and 0 < self.n_bits <= 128):
+            raise ValueError("a block has 1 to 31 bits, and a fingerprint at most 128")
+
+    @property
+    def n_bits(self) -> int:
+        """The length of a fingerprint."""
+        return self.n_blocks * self.block_bits
+
+    def flips(self) -> list[int]:
+        """Every way to change as many bits of a block as the radius calls for."""
         return [
-            (mask, _signed(bits))
-            for block, mask in enumerate(self.block_masks())
+            sum(1 << bit for bit in bits)
             for n_bits in range(self.radius // self.n_blocks + 1)
-            for bits in combinations(self._bits_of(block), n_bits)
+            for bits in combinations(range(self.block_bits), n_bits)
         ]
 
-    def _bits_of(self, block: int) -> range:
-        return range(block, _BITS, self.n_blocks)
-
-
-def _signed(bits) -> int:
-    value = sum(1 << bit for bit in bits)
-    return value - (1 << _BITS) if value >> (_BITS - 1) else value
-
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that match, with the best ``similarity`` and its ``first_word``.
 
     ``docs`` need ``doc_id`` and ``text``, the benchmark ``item_id`` and ``text``; other columns are
-    ignored. Null texts, and texts of fewer words than a shingle, match nothing. Repeated rows count
-    once, and of equally similar windows the first is named.
+    ignored. An item of fewer words than a shingle is a single narrower one, and so matches where all its
+    words stand in a row. Texts without words, and empty tables, match nothing. Repeated rows count once,
+    and of equally similar windows the first is named. A long document costs linear time. A long item is
+    compared with every window near a copy of it, which takes seconds at 5,000 words.
     """
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
     return (
@@ -106,179 +112,242 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.join(leaked, _identity() == F.col(name), "left_anti")
 
 
-def simhash(shingles: Column) -> Column:
-    """The fingerprint of an array of structs with a ``hash`` and a ``weight``."""
-
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        def vote(total: Column, one: Column) -> Column:
-            return total + one["weight"] * (F.getbit(one["hash"], bit) * 2 - 1)
+def simhash(codes: Column, matching: Matching) -> Column:
+    """The fingerprint of an array of shingles' codes, as an array of its blocks."""
 
-        is_set = F.aggregate(shingles, F.lit(0).cast("long"), vote) > 0
-        return F.shiftleft(fingerprint, 1).bitwiseOR(is_set.cast("long"))
+    def count(votes: Column, voter: Column) -> Column:
+        return F.transform(votes, lambda total, bit: total + _vote(voter, bit))
 
-    return F.aggregate(F.sequence(F.lit(_BITS - 1), F.lit(0)), F.lit(0).cast("long"), with_bit)
+    return F.aggregate(_voters(codes), _no_votes(matching), count, lambda votes: _blocks(votes, matching))
 
 
 def near_fingerprints(windows: DataFrame, items: DataFrame, matching: Matching, n_items: int) -> DataFrame:
-    """Join windows, once each, to the items of their ``size`` whose fingerprint is within the radius.
+    """Join windows, once each, to the items of their ``shelf`` whose fingerprint is within the radius.
 
     ``windows`` have a ``fingerprint``, and ``items`` an ``item`` key and an ``item_fingerprint``.
     """
-    masks, flips = matching.block_masks(), matching.flips()
-    variants = F.arrays_zip(_longs([mask for mask, _ in flips]), _longs([flip for _, flip in flips]))
-    index = items.select("item", "size", "item_fingerprint", F.inline(variants).alias("mask", "flip"))
-    value = F.col("item_fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
-    index = index.withColumn("value", value).drop("flip")
-    blocks = windows.withColumn("mask", F.explode(_longs(masks)))
-    blocks = blocks.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    pairs = blocks.join(
-        broadcast_within(index, n_items * len(flips), matching.broadcast_rows), ["size", "mask", "value"]
+    flips = matching.flips()
+    listed = F.split(F.lit(",".join(map(str, flips))), ",").cast("array<int>")
+    own = items.select("item", "shelf", F.posexplode("item_fingerprint").alias("block", "value"))
+    variants = own.withColumn("flip", F.explode(listed))
+    changed = F.col("value").bitwiseXOR(F.col("flip"))
+    index = variants.select(F.xxhash64("shelf", "block", changed).alias("bucket"), "item")
+    blocks = windows.select("*", F.posexplode("fingerprint").alias("block", "value"))
+    pairs = (
+        blocks.withColumn("bucket", F.xxhash64("shelf", "block", "value"))
+        .join(
+            broadcast_within(index, n_items * matching.n_blocks * len(flips), matching.broadcast_rows),
+            "bucket",
+        )
+        .join(
+            broadcast_within(items.select("item", "item_fingerprint"), n_items, matching.broadcast_rows),
+            "item",
+        )
     )
-    difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    allowed = matching.radius // matching.n_blocks
-    first_found_by = F.coalesce(
-        *(F.when(F.bit_count(difference.bitwiseAND(mask)) <= allowed, mask) for mask in masks)
+
+    def is_first_finding(distances: Column) -> Column:
+        finds = F.transform(distances, lambda distance: distance <= matching.radius // matching.n_blocks)
+        return (_total(distances) <= matching.radius) & (F.array_position(finds, True) == F.col("block") + 1)
+
+    by_block = F.zip_with(
+        "fingerprint", "item_fingerprint", lambda own, other: F.bit_count(own.bitwiseXOR(other))
     )
-    is_near = (F.bit_count(difference) <= matching.radius) & (F.col("mask") == first_found_by)
-    return pairs.filter(is_near).drop("mask", "value")
+    return pairs.filter(let(by_block, is_first_finding)).select(*windows.columns, "item")
 
 
-def _longs(values: list[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+def _voters(codes: Column) -> Column:
+    def voter(code: Column) -> Column:
+        halves = F.xxhash64(code).alias("low"), F.xxhash64(code, code).alias("high")
+        return F.struct(*halves, code.bitwiseAND(_WEIGHT_MASK).alias("weight"))
 
+    return F.transform(codes, voter)
 
-def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
 
+def _vote(voter: Column, bit: Column) -> Column:
+    is_set = F.when(bit < 64, F.getbit(voter["low"], bit)).otherwise(F.getbit(voter["high"], bit - 64)) > 0
+    return F.when(is_set, voter["weight"]).otherwise(-voter["weight"])
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]++"), 0)
 
+def _no_votes(matching: Matching) -> Column:
+    return F.array_repeat(F.lit(0).cast("long"), matching.n_bits)
+
+
+def _blocks(votes: Column, matching: Matching) -> Column:
+    def block(first: Column) -> Column:
+        own = F.slice(votes, first, matching.block_bits)
+        return F.aggregate(own, F.lit(0), lambda bits, total: 2 * bits + (total > 0).cast("int"))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(matching.n_bits), F.lit(matching.block_bits)), block)
 
-def _shingles(words: Column, width: int) -> Column:
-    starts = F.slice(F.sequence(F.lit(1), F.size(words)), 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
-def _total(weighted: Column) -> Column:
-    return F.aggregate(weighted, F.lit(0).cast("long"), lambda total, one: total + one["weight"])
 
+def _weight_of(codes: Column) -> Column:
+    return F.aggregate(
+        codes, F.lit(0).cast("long"), lambda total, code: total + code.bitwiseAND(_WEIGHT_MASK)
+    )
 
-def _hashed(weighted: Column) -> Column:
-    def entry(one: Column) -> Column:
-        return F.struct(F.xxhash64(one["shingle"]).alias("hash"), one["weight"].alias("weight"))
 
-    return F.transform(weighted, entry)
+def _identity() -> Column:
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct item with its ``size`` in shingles, its weighted shingles and its fingerprint."""
-    texts = benchmark.select("item_id", let(_words(), lambda words: _shingles(words, width)).alias("all"))
-    shingles = texts.select(
-        F.struct("item_id", F.xxhash64("all").alias("content")).alias("item"),
-        F.size("all").alias("size"),
-        F.explode(F.array_distinct("all")).alias("shingle"),
-    ).distinct()
-    weight = F.ceil(_FULL_WEIGHT / (1 + F.log(F.count_distinct("item.content"))))
-    weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
-    items = (
-        shingles.join(weights, "shingle")
-        .groupBy("item", "size")
-        .agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+
+
+def _key(at: Column, width: Column, matching: Matching) -> Column:
+    """The code, without a weight, of the shingle at a place in ``words``."""
+    words = (F.when(width > step, F.get("words", at + step)) for step in range(matching.shingle_words))
+    return F.xxhash64(width, *words).bitwiseAND(~_WEIGHT_MASK)
+
+
+def _keys(first: Column, n_keys: Column, width: Column, matching: Matching) -> Column:
+    last = F.least(first + n_keys - 1, F.size("words") - width)
+    return F.transform(F.sequence(first, last), lambda at: _key(at, width, matching))
+
+
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct ``item`` with its ``shelf``, its distinct codes, their weight and its fingerprint."""
+    worded = with_computed(benchmark.select("item_id", "text"), "words", _words()).filter(F.size("words") > 0)
+    width = F.least(F.size("words"), F.lit(matching.shingle_words))
+    keys = F.posexplode(_keys(F.lit(0), F.size("words"), width, matching)).alias("at", "key")
+    named = worded.withColumns({"content": F.xxhash64("words"), "width": width})
+    shingles = named.select("item_id", "content", "width", keys).distinct()
+    weight = F.ceil(_FULL_WEIGHT / (1 + F.log(F.count_distinct("content"))))
+    weights = shingles.groupBy("key").agg(weight.alias("weight"), F.count("*").alias("load"))
+    coded = join_skewed(shingles, weights, "key", "load").groupBy("item_id", "content", "width").agg(
+        F.collect_list(F.col("key") + F.col("weight")).alias("codes")
+    )
+    shaped = materialize(coded.withColumn("shape", F.struct("width", F.size("codes").alias("size"))))
+    items = join_skewed(shaped, shaped.groupBy("shape").count(), "shape", "count")
+    number = F.pmod("content", F.ceil(F.col("count") / matching.shelf_items))
+    return items.select(
+        F.xxhash64("item_id", "content").alias("item"),
+        "item_id",
+        F.col("shape").withField("number", number).alias("shelf"),
+        F.array_distinct("codes").alias("item_codes"),
+        _weight_of(F.array_distinct("codes")).alias("item_weight"),
+        simhash(F.col("codes"), matching).alias("item_fingerprint"),
     )
-    fingerprint = let(_hashed(F.col("item_shingles")), simhash)
-    return items.withColumns({"item_weight": _total(F.col("item_shingles")), "item_fingerprint": fingerprint})
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Every window that matches an item: its ``document``, ``item_id``, ``similarity`` and ``first_word``."""
-    items = materialize(_items(benchmark, matching.shingle_words))
-    n_items, n_shingles = items.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    stretches = materialize(_stretches(docs, items, n_shingles, matching))
-    windows = _windows(_with_context(stretches, docs, matching), matching)
-    contents = items.select("item", "item_shingles", "item_weight")
-    candidates = near_fingerprints(windows, items, matching, n_items).join(
-        broadcast_within(contents, n_shingles, matching.broadcast_rows), "item"
+    items = materialize(_items(benchmark, matching))
+    n_items, n_shingles = items.agg(F.count("*"), F.coalesce(F.sum("shelf.size"), F.lit(0))).first()
+    stretches = materialize(
+        _with_codes(materialize(_stretches(docs, items, n_shingles, matching)), docs, matching)
     )
-
-    def similarity(shared: Column) -> Column:
-        foreign = (F.size("window") - F.size(shared)) * _FULL_WEIGHT
-        return _total(shared) / (F.col("item_weight") + foreign)
-
-    shared = F.filter("item_shingles", lambda one: F.array_contains("window", one["shingle"]))
-    verified = with_computed(candidates, "similarity", let(shared, similarity))
+    near = near_fingerprints(_windows(stretches, matching), items, matching, n_items)
+    candidates = (
+        near.groupBy(*_STRETCH, "item")
+        .agg(F.collect_list("start").alias("starts"))
+        .join(stretches.select(*_STRETCH, "codes").hint("merge"), list(_STRETCH))
+        .join(broadcast_within(items.drop("shelf"), n_shingles, matching.broadcast_rows), "item")
+        .withColumn("start", F.explode("starts"))
+    )
+    # Outside lambdas, these set operations are compiled and work on unboxed numbers.
+    window = F.array_distinct(F.slice("codes", F.col("start") + 1, F.col("shelf.size")))
+    compared = candidates.withColumn("window", window)
+    compared = compared.withColumn("shared", F.array_intersect("window", "item_codes"))
+    union = F.col("item_weight") + (F.size("window") - F.size("shared")) * _FULL_WEIGHT
+    verified = with_computed(compared, "similarity", _weight_of(F.col("shared")) / union)
     return verified.filter(F.col("similarity") >= matching.threshold).select(
-        "document", "item.item_id", "similarity", "first_word"
+        "document", "item_id", "similarity", (F.col("offset") + F.col("start")).alias("first_word")
     )
 
 
 def _stretches(docs: DataFrame, items: DataFrame, n_shingles: int, matching: Matching) -> DataFrame:
-    """The stretches of text that have benchmark shingles, with the ``hits`` and their weights.
+    """The stretches of text that have enough of a shelf's shingles, with the ``hits`` and their weights.
 
-    A stretch holds the ``size`` windows that begin at its first words, so a long document becomes
-    many small groups. Only hashes and positions are joined, so a benchmark that is too large to
-    broadcast costs a shuffle of a few bytes for each word.
+    A stretch holds the windows that begin at its first words, as many as a window has shingles, so a
+    long document becomes many small groups. Only hashes and positions are joined, so a benchmark that
+    is too large to broadcast costs a shuffle of a few bytes for each word.
     """
-    width = matching.shingle_words
-    sizes = items.groupBy("size").agg((F.min("item_weight") * matching.threshold).alias("needed"))
-    known = (
-        items.select("size", F.inline("item_shingles"))
-        .distinct()
-        .join(sizes, "size")
-        .select(_key(F.split("shingle", " "), F.lit(0), width).alias("key"), "size", "weight", "needed")
+    least = F.min("item_weight").over(Window.partitionBy("shelf"))
+    needs = items.withColumn("needed", F.ceil(least * matching.threshold - 1e-9))
+    code = F.col("code")
+    known = needs.select("shelf", "needed", F.explode("item_codes").alias("code")).distinct().withColumns(
+        {"key": code.bitwiseAND(~_WEIGHT_MASK), "weight": code.bitwiseAND(_WEIGHT_MASK)}
     )
-    size, words = F.col("size"), F.col("words")
+    widths, size = items.agg(F.collect_set("shelf.width")).first()[0], F.col("shelf.size")
     hits = (
-        docs.select(_identity().alias("document"), _words().alias("words"))
-        .withColumn("at", F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))))
-        .select("document", "at", _key(words, F.col("at"), width).alias("key"))
+        with_computed(docs.select(_identity().alias("document"), "text"), "words", _words())
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .select("document", "at", _key(F.col("at"), F.col("width"), matching).alias("key"))
         .join(broadcast_within(known, n_shingles, matching.broadcast_rows), "key")
     )
     own = F.col("at") - F.col("at") % size
     placed = hits.withColumn("offset", F.explode(F.array(own, own - size))).filter(F.col("offset") >= 0)
+    hit = F.struct((F.col("at") - F.col("offset")).alias("at"), "weight")
     return (
-        placed.groupBy("document", "size", "needed", "offset")
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("at"), "weight")).alias("hits"))
-        .filter(_total(F.col("hits")) >= F.col("needed") - 1e-9)
+        placed.groupBy(*_STRETCH, "needed")
+        .agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+        .filter(_total(F.col("hits.weight")) >= F.col("needed"))
     )
 
 
-def _with_context(stretches: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
-    """Add each stretch's words. Only documents that have a stretch are split again, once each."""
+def _with_codes(stretches: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """Each stretch's ``codes``, and the weight that each is ``worth`` to the shelf, 0 if it is no hit.
+
+    Only documents that have a stretch are split again, once each.
+    """
+
+    def up_to(hit: Column, n_before: Column) -> Column:
+        gap = hit["at"] - F.coalesce(F.get("hits", n_before - 1)["at"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(0).cast("long"), gap), hit["weight"])
+
     suspects = broadcast_within(stretches.select("document"), stretches.count(), matching.broadcast_rows)
     texts = docs.select(_identity().alias("document"), "text").join(suspects, "document", "left_semi")
     split = texts.dropDuplicates(["document"]).select("document", _words().alias("words"))
-    n_words = 2 * F.col("size") + matching.shingle_words - 2
-    context = F.slice("words", F.col("offset") + 1, n_words)
-    return stretches.join(split.hint("merge"), "document").withColumn("context", context).drop("words")
-
-
-def _key(words: Column, at: Column, width: int) -> Column:
-    return F.xxhash64(*(F.get(words, at + step) for step in range(width)))
+    keys = _keys(F.col("offset"), 2 * F.col("shelf.size") - 1, F.col("shelf.width"), matching)
+    codes = F.zip_with(
+        keys, "worth", lambda key, worth: key + F.when(worth > 0, worth).otherwise(_FULL_WEIGHT)
+    )
+    weighed = stretches.withColumn("worth", F.flatten(F.transform("hits", up_to)))
+    return weighed.join(split.hint("merge"), "document").select(
+        *_STRETCH, "needed", "worth", codes.alias("codes")
+    )
 
 
 def _windows(stretches: DataFrame, matching: Matching) -> DataFrame:
-    """The windows that could match, as their distinct shingles with a fingerprint."""
-    size, start = F.col("size"), F.col("start")
-    shingled = stretches.withColumn("shingles", _shingles(F.col("context"), matching.shingle_words))
-    inside = F.filter("hits", lambda hit: (hit["at"] >= start) & (hit["at"] < start + size))
-    # A document that is shorter than the item is one window.
-    fits = (start + size <= F.size("shingles")) | (start + F.col("offset") == 0)
-    possible = shingled.withColumn("start", F.explode_outer(F.sequence(F.lit(0), size - 1))).filter(
-        fits & (_total(inside) >= F.col("needed") - 1e-9)
-    )
-
-    def weighted(shingle: Column, at: Column) -> Column:
-        weight = F.coalesce(F.try_element_at("weights", start + at), F.lit(_FULL_WEIGHT))
-        return F.struct(shingle.alias("shingle"), weight.alias("weight"))
-
-    weights = F.map_from_entries("hits")
-    window = F.array_distinct(F.transform(F.slice("shingles", start + 1, size), weighted))
-    windows = with_computed(with_computed(possible, "weights", weights), "window", window)
-    return with_computed(windows, "fingerprint", let(_hashed(F.col("window")), simhash)).select(
-        "document",
-        "size",
-        (F.col("offset") + start).alias("first_word"),
-        F.col("window")["shingle"].alias("window"),
-        "fingerprint",
+    """The ``start`` and ``fingerprint`` of each window that is worth enough to match."""
+    size, zero = F.col("shelf.size"), F.lit(0).cast("long")
+
+    def slid(votes: Column, worth: Column, found: Column) -> Column:
+        return F.struct(votes.alias("votes"), worth.alias("worth"), found.alias("found"))
+
+    def slide(state: Column, at: Column) -> Column:
+        def count(total: Column, bit: Column) -> Column:
+            leaving = F.when(at >= size, _vote(F.get("voters", at - size), bit)).otherwise(0)
+            return total + _vote(F.get("voters", at), bit) - leaving
+
+        def note(votes: Column) -> Column:
+            window = F.struct(
+                F.greatest(at + 1 - size, F.lit(0)).alias("start"),
+                _blocks(votes, matching).alias("fingerprint"),
+            )
+            is_possible = is_whole & (worth >= F.col("needed"))
+            found = F.when(is_possible, F.array_append(state["found"], window)).otherwise(state["found"])
+            return slid(votes, worth, found)
+
+        # A document that is shorter than the item is one window.
+        is_whole = (at + 1 >= size) | ((at + 1 == F.size("voters")) & (F.col("offset") == 0))
+        worth = (
+            state["worth"] + F.coalesce(F.get("worth", at), zero) - F.coalesce(
+                F.get("worth", at - size), zero
+            )
+        )
+        return let(F.transform(state["votes"], count), note)
+
+    start = slid(
+        _no_votes(matching), zero, F.array().cast("array<struct<start: int, fingerprint: array<int>>>")
     )
+    windows = F.aggregate(F.sequence(F.lit(0), F.size("voters") - 1), start, slide)["found"]
+    # The stretches are few bytes but much work, so they are dealt out evenly.
+    dealt = stretches.repartition(shuffle_partitions(stretches))
+    return with_computed(dealt, "voters", _voters(F.col("codes"))).select(*_STRETCH, F.inline(windows))
