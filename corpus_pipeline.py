@@ -5,15 +5,15 @@ item go, the sources are mixed to their target weights, and the result is writte
 
 Every stage is a function of ``(spark, docs, data_dir)``. Its result is stored as Parquet in the
 shared folder and read again as the next stage's ``docs``, so a lost executor costs no earlier stage.
-All but the last return the columns that they were given. Nulls, repeated rows and empty tables are
-handled as each stage's operator describes.
+All but the last return the columns that they were given. Nulls, repeated rows, long texts and empty
+tables are handled as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import decontamination, mixing, near_duplicates, token_store, toxicity
-from tidings.llm.frames import columns_of, spare_name
+from tidings.llm.frames import columns_of, in_stored_order, spare_name
 from tidings.llm.tables import read_documents, read_table
 from tidings.sources import storage
 
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Store the ids in the shuffled order; return each row's place and checksum, and the ``store``."""
     path = storage.new_folder(spark, "tokens")
-    token_store.write_tokens(docs, path, token_store.tokenizer_path(), by_id=False)
+    token_store.write_tokens(in_stored_order(docs), path, token_store.tokenizer_path(), by_id=False)
     return token_store.read_checksums(spark, path).withColumn("store", F.lit(path))
 
 

@@ -36,12 +36,22 @@ def test_every_stage_takes_effect(spark, folder):
     for (_, stage), removed in zip(filters, (TOXIC, COPIES, LEAKED), strict=True):
         docs, left = materialize(stage(spark, docs, folder)), left - removed
         assert sorted(ids(docs)) == sorted(left)
-    mixed = materialize(mix(spark, docs, folder))
+    shuffled = mix(spark, docs, folder)
+    mixed = materialize(shuffled)
     assert mixed.dtypes == docs.dtypes and set(ids(mixed)) < left
-    assert ids(tokenize(spark, mixed, folder).orderBy("start")) == ids(mixed) != sorted(ids(mixed))
+    assert ids(tokenize(spark, mixed, folder).orderBy("start")) == ids(shuffled) != sorted(ids(mixed))
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == rows_of(mixed, "doc_id")
 
 
+def test_the_token_stream_does_not_depend_on_the_partitions(spark, folder, configure):
+    streams, docs = [], spark.read.parquet(f"{folder}/documents.parquet")
+    for n_partitions in (3, 11):
+        configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+        mixed = materialize(corpus_pipeline.mix(spark, docs, folder))
+        streams.append(rows_of(corpus_pipeline.write_token_ids(spark, mixed, folder).drop("store")))
+    assert streams[0] == streams[1]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     extra = ("score", "copy", "shuffle_key", "digest", "_row", "key")
@@ -51,4 +61,7 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         assert rows_of(result, "doc_id") == rows_of(docs, "doc_id")
     else:
         assert result.dtypes == docs.dtypes and set(rows_of(result)) <= set(rows_of(docs))
+        if name != "mixing":
+            # Two of three blank texts and one repeated row are copies; nothing else may go.
+            assert result.count() == (7 if name == "near_duplicates" else 10)
     assert stage(spark, docs.limit(0), folder).isEmpty()

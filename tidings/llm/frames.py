@@ -1,5 +1,6 @@
 """Small DataFrame helpers that the corpus operators share."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,18 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """Rows that were read from Parquet in the order in which Spark wrote them; any others as they are.
+
+    A scan takes files by size and not by name, so it does not keep that order by itself.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        return rows.orderBy(F.length(stored["file_name"]), stored["file_name"], stored["row_index"])
+    except AnalysisException:
+        return rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

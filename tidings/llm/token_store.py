@@ -56,9 +56,9 @@ def write_tokens(
     """Write the ids of each row's ``text``, and the end id, to a new store at ``path``.
 
     ``tokenizer`` is a ``tokenizers`` JSON file that this process can open. Documents go in ascending
-    ``doc_id`` order, null first, or with ``by_id=False`` as they come, which keeps an earlier shuffle.
-    A null or empty text is just the end id. Repeated rows are each written, and other columns are
-    ignored. An empty table gives an empty store.
+    ``doc_id`` order, null first and equal ids as they come, or with ``by_id=False`` all as they come, which
+    keeps an earlier shuffle. A null or empty text is just the end id, and a long one is encoded whole.
+    Repeated rows are each written, and other columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
