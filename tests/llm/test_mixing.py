@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_documents
-from tests.support import plan_of, rows_of
+from tests.support import data_dir, plan_of, rows_of
+from tidings.llm import queries
 from tidings.llm.mixing import Mixture, mix_sources, source_rates
+from tidings.llm.tables import read_table
 
 
 def sources(spark, **sizes):
@@ -32,6 +34,21 @@ def test_sources_reach_their_targets_with_poisson_counts(spark):
     assert len(set(rows)) == len(rows) and "Python" not in plan_of(mixed)
 
 
+def test_the_shared_documents_get_the_counts_of_a_plain_poisson_inversion(spark):
+    folder, sizes, expected = data_dir("sf0.01"), Counter(), []
+    drawn = read_table(spark, folder, "documents").withColumn("draw", F.xxhash64(F.lit(0), "doc_id", "text"))
+    docs = rows_of(drawn, "doc_id", "source", "text", "draw")
+    for _, source, text, _ in docs:
+        sizes[source] += max(len(text), 1)
+    for doc_id, source, _, draw in docs:
+        rate = sizes.total() / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        left, copy = draw % 2**64 / 2**64, 0
+        while (left := left - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            expected.append((doc_id, copy))
+            copy += 1
+    assert rows_of(queries.mixed_sources(spark, folder), "doc_id", "copy") == expected
+
+
 def test_a_rate_beyond_the_range_of_exp_still_works(spark):
     mixed = mix_sources(sources(spark, web=19_990, rare=10, none=0), Mixture({"rare": 1}))
     counts = [count for (count,) in rows_of(mixed.groupBy("doc_id").count(), "count")]

@@ -3,12 +3,13 @@ import random
 import re
 from collections import Counter
 
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, ngrams_of, odd_documents, prose, stored, words_of
 from tests.support import data_dir, rows_of
 from tidings.llm import queries
-from tidings.llm.quality import judge_quality
+from tidings.llm.quality import QualityRules, judge_quality
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -29,6 +30,18 @@ def brute_force(doc_id, text):
     )
 
 
+def is_kept(text):
+    def in_band(content):
+        least, greatest = QualityRules().band(len(content))
+        return least <= len(zstandard.compress(content, 3)) / len(content) <= greatest
+
+    content = text.encode()
+    starts = range(0, len(content), 1024) if len(content) > 1024 else ()
+    chunks = [content[min(start, len(content) - 1024) :][:1024] for start in starts]
+    n_bad = sum(not in_band(chunk) for chunk in chunks)
+    return not brute_force(0, text)[-1] and in_band(content) and n_bad <= 0.3 * len(chunks)
+
+
 def test_the_counts_match_plain_loops(spark):
     dice = random.Random(1)
     pieces = ["a ", "a ", "a ", "b\n", "\n", " \r\n", "é😀", "\x0b", "\xa0", "<#>", "\x1c"]
@@ -70,6 +83,9 @@ def test_shared_documents_labelled_good_are_kept(spark):
     assert rows_of(result, *COUNTS) == sorted(
         brute_force(doc["doc_id"], doc["text"]) for doc in stored("sf0.01")
     )
+    assert dict(rows_of(result, "doc_id", "kept")) == {
+        doc["doc_id"]: is_kept(doc["text"]) for doc in stored("sf0.01")
+    }
     good = {label["doc_id"] for label in stored("sf0.01", "labels") if label["quality"]}
     assert not good & {
         doc_id for (doc_id,) in rows_of(result.filter("NOT kept AND NOT base_failed"), "doc_id")

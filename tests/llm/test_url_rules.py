@@ -1,10 +1,13 @@
 """URL rules. All addresses are made up."""
 
+import re
+
 import pytest
 
-from tests.support import frame, plan_of, rows_of
+from tests.llm.corpora import stored
+from tests.support import data_dir, frame, plan_of, rows_of
 from tidings.llm import url_rules
-from tidings.llm.queries import CRAWL_RULES
+from tidings.llm.queries import CRAWL_RULES, url_verdicts
 
 PAGES = "page_id bigint, url string"
 
@@ -56,6 +59,20 @@ def test_a_shared_hash_prefix_is_not_a_match(spark, monkeypatch):
     assert [row[2] for row in judged(spark, ["http://a.org/es/", "http://a.net/es/"])] == [None, "net/es/"]
 
 
+def test_the_shared_pages_match_a_plain_loop_over_the_rules(spark):
+    def by_loop(page):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        fitting = [
+            (name + start, verdict)
+            for verdict, name, start in CRAWL_RULES
+            if f".{host.lower()}".endswith(f".{name}") and path.startswith(start)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        return page["page_id"], host.lower(), path, *longest
+
+    assert rows_of(url_verdicts(spark, data_dir("sf0.1"))) == sorted(map(by_loop, stored("sf0.1", "pages")))
+
+
 def test_odd_tables(spark):
     rules = url_rules.rule_table(spark, CRAWL_RULES)
     url = "http://" + "a." * 20_000 + "net/es/" + "b" * 50_000

@@ -69,7 +69,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     chunks, lie in the band. The last chunk ends with the text, so the chunks cover all of it.
 
     A null text is empty and fails as too short. Every row is judged by itself. Columns with the
-    names of the results are replaced, and others pass through.
+    names of the results are replaced, and others pass through. An empty table stays empty. A long text
+    is judged whole, in about fifteen times its size in memory.
     """
     workers.supply_package(docs.sparkSession)
 

@@ -52,7 +52,7 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and gets the default. Every row
     is returned, repeated ones too; other columns pass through, but for the four that are replaced.
-    Rules with a null field are ignored.
+    Rules with a null field are ignored. A long URL is judged whole, and an empty table stays empty.
     """
     listed = _listed(rules)
     n_rules, depths, lengths = listed.agg(
