@@ -1,7 +1,7 @@
 """From fetched feed documents to sightings: one row per entry of one fetch."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,14 @@ def parse_entries(snapshots: DataFrame) -> DataFrame:
     tables and streams, without a shuffle.
     """
     origin = ("poll_id", "feed_pos", "source", "fetched_at")
+    entries, *steps = _reading_steps()
+    found = snapshots.select(*origin, entries).withColumn("entry_pos", F.col("entry_pos").cast("long"))
+    return reduce(DataFrame.withColumns, steps, found).select(*ENTRY_COLUMNS)
+
+
+@cache
+def _reading_steps() -> tuple[Column, *tuple[dict[str, Column], ...]]:
+    """A body's entries, then their children, raw fields and decoded fields. Built once for all batches."""
     entry, children = F.col("entry"), F.col("children")
     is_atom = entry[0]["name"] == "entry"
 
@@ -42,22 +50,18 @@ def parse_entries(snapshots: DataFrame) -> DataFrame:
     def child(name: str) -> Column:
         return feed_xml.content(entry, children[name])
 
-    found = snapshots.select(
-        *origin, F.posexplode(feed_xml.entries(F.col("body"))).alias("entry_pos", "entry")
-    )
     href = feed_xml.attribute(F.get(entry, children["link"]["at"]), "href")
-    raw = found.withColumn("children", feed_xml.children(entry, is_field)).select(
-        *origin,
-        F.col("entry_pos").cast("long"),
-        child("title").alias("title"),
-        F.when(is_atom, child("summary")).otherwise(child("description")).alias("summary"),
-        F.when(is_atom, child("content")).alias("content"),
-        F.when(is_atom, href).otherwise(child("link")).alias("link"),
-        F.when(is_atom, child("published")).otherwise(child("pubDate")).alias("published"),
-    )
+    raw = {
+        "title": child("title"),
+        "summary": F.when(is_atom, child("summary")).otherwise(child("description")),
+        "content": F.when(is_atom, child("content")),
+        "link": F.when(is_atom, href).otherwise(child("link")),
+        "published": F.when(is_atom, child("published")).otherwise(child("pubDate")),
+    }
     decoded = {name: feed_xml.decoded_text(F.col(name)) for name in TEXT_FIELDS}
     decoded["summary"] = F.coalesce(decoded["summary"], feed_xml.decoded_text(F.col("content")))
-    return raw.withColumns(decoded).select(*ENTRY_COLUMNS)
+    entries = F.posexplode(feed_xml.entries(F.col("body"))).alias("entry_pos", "entry")
+    return entries, {"children": feed_xml.children(entry, is_field)}, raw, decoded
 
 
 def with_defaults(entries: DataFrame) -> DataFrame:

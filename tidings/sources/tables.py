@@ -5,7 +5,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ _COMMIT = re.compile(r".*/(\d{10})/(full|part)-[0-9a-f]+")
 
 _MARKER, _LATEST = "_SUCCESS", "_latest"
 
+_parsed = cache(StructType.fromDDL)
+
 
 class Commit(NamedTuple):
     """One finished write."""
@@ -143,7 +145,7 @@ class Table:
         return sorted(filter(None, (Commit.at(posixpath.dirname(marker)) for marker in markers)))
 
     def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return _parsed(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _settled(self) -> Commit | None:
         """The latest commit, given its marker if its writer stopped short of that."""
