@@ -24,7 +24,7 @@ from tidings.streaming import dashboards, signals
 from tidings.streaming.collector import Collector, FirstSightings, Reader
 from tidings.streaming.job import AT_ONCE, CATCH_UP, finish, supervise
 from tidings.streaming.labels import Jury, LearnedLabels
-from tidings.streaming.replay import replay_in_order
+from tidings.streaming.replay import as_commits, replay_in_order
 from tidings.streaming.scorer import ArchiveWriter, Monitor, ScoredLog, UniqueArticles, WindowWriter
 from tidings.streaming.service import Scoring
 
@@ -86,6 +86,16 @@ def collect_damaged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_articles(_collect(catalog, root, "damaged_snapshots", salvage.salvage_entries))
 
 
+def collect_stored_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over from earlier runs on a backlog of stored polls, and count the new articles of each poll."""
+    catalog, root = Catalog(spark, data_dir), storage.new_folder(spark, "collector")
+    polls = as_commits(catalog.dataset("feed_snapshots"), "poll_id", times.slot_of("fetched_at", times.DAY))
+    collector = Collector(spark, root, FolderTopic(spark, storage.under(root, "topic")))
+    collector.seen.seed(catalog.table("published_ids"))
+    finish(collector.start(polls, CATCH_UP))
+    return collector.poll_counts()
+
+
 def score_topic_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the scorer and return the archive that it wrote."""
     job = ArchiveWriter(spark, storage.new_folder(spark, "scorer"))

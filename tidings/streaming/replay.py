@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings.sources import storage
 from tidings.sources.datasets import Dataset
 from tidings.sources.file_log import FileLog
+from tidings.sources.tables import Table
+from tidings.streaming.commits import CommitStream
 
 
 def deliveries(dataset: Dataset, order_by: str, period: Column) -> Iterator[DataFrame]:
@@ -45,6 +47,17 @@ def replay_in_order(
             query.processAllAvailable()
 
 
+def as_commits(dataset: Dataset, order_by: str, period: Column) -> CommitStream:
+    """The slices of :func:`deliveries` as the commits of a new table, to be followed one to a batch."""
+    spark = dataset.spark
+    slices = storage.new_folder(spark, "replay")
+    table = Table(spark, storage.new_folder(spark, "commits"), dataset.schema)
+    _sliced(dataset, order_by, period).write.partitionBy("slice").parquet(slices)
+    for folder in storage.find(spark, slices, "slice=*"):
+        table.append(Dataset(spark, folder, dataset.schema).read())
+    return CommitStream(table, max_commits=1)
+
+
 def _sliced(dataset: Dataset, order_by: str, period: Column) -> DataFrame:
     """Add ``slice``, a label that sorts like ``order_by``. Rows without one join the first slice."""
     rank, rows = F.col(order_by).cast("double"), dataset.spread(dataset.read())
