@@ -80,7 +80,7 @@ def test_runs_are_summarised_across_blocks(spark, rows):
 
 
 def test_a_hot_key_is_spread_over_the_blocks(spark, rows):
-    blocks = sequences._in_blocks(shuffled(spark, rows), ["key"], ["pos"]).groupBy("_block").count()
+    blocks = sequences.in_blocks(shuffled(spark, rows), ["key"], ["pos"]).groupBy("_block").count()
     assert max(size for _, size in blocks.collect()) < len(rows) / 4
 
 
