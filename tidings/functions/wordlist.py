@@ -2,14 +2,12 @@
 
 import json
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidings.functions import text
-from tidings.functions.batches import regrouped
 
 # The most entries that travel to the executors inside the query plan.
 INLINE_LIMIT = 100_000
@@ -69,15 +67,11 @@ class WordList:
         return joined, F.array("_entries")
 
     def _joined_to_stream(self, rows: DataFrame, words: Column) -> DataFrame:
-        """Add each row's ``_entries``. An aggregation would keep state, so Arrow regroups each batch."""
-
-        def regroup(records: pa.Table) -> pa.Table:
-            own, found = (records.filter(records[name].is_valid()) for name in ("row", "found"))
-            owners = pc.index_in(found["_id"], own["_id"].combine_chunks()).to_numpy()
-            offsets = np.append(0, np.bincount(owners, minlength=len(own)).cumsum()).astype(np.int32)
-            entries = found["found"].take(np.argsort(owners)).combine_chunks()
-            return pa.table({"row": own["row"], "_entries": pa.ListArray.from_arrays(offsets, entries)})
+        """Add each row's ``_entries``.
 
+        An aggregation would keep state, so Arrow puts each row together again. A group is one row and
+        the entries of its words, however large the batch is.
+        """
         # The row travels as one more record, under its id as a word that nothing shares.
         listed = F.posexplode(F.concat(F.array("_id"), F.array_distinct(words))).alias("_at", "_word")
         records = rows.withColumn("_id", F.uuid()).select("*", listed)
@@ -90,5 +84,12 @@ class WordList:
         salts = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
         salted = self._table.select("word", F.struct("word", "entry").alias("found"), salts)
         joined = records.join(salted, ["word", "salt"], "left").dropna(how="all", subset=["row", "found"])
-        layout = joined.select("row", F.array("found").alias("_entries")).schema
-        return regrouped(joined.drop("word", "salt"), "_id", regroup, layout).select("row.*", "_entries")
+        layout = joined.select("row", F.array("found").alias("_entries")).schema.toNullable()
+        schema = to_arrow_schema(layout)
+
+        def reunite(parts: pa.Table) -> pa.Table:
+            row, found = (parts[name].combine_chunks().drop_null() for name in ("row", "found"))
+            return pa.table([row, pa.ListArray.from_arrays([0, len(found)], found)], schema)
+
+        reunited = joined.drop("word", "salt").groupBy("_id").applyInArrow(reunite, layout)
+        return reunited.select("row.*", "_entries")
