@@ -10,6 +10,7 @@ Keys must not be null. Rows that tie in ``order`` stay in one block, so callers
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def with_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     Adds ``run_no``, counted from 1 within each key, and ``run_pos``, from 1 within each run.
     """
     numbered = _runs_within_blocks(rows, keys, order, value)
-    return _runs_across_blocks(numbered.select(*rows.columns, *_RUN_COLUMNS), keys, value)
+    return _runs_across_blocks(materialize(numbered.select(*rows.columns, *_RUN_COLUMNS)), keys, value)
 
 
 def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -108,9 +109,8 @@ def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return in_blocks(rows, keys, order).withColumns(neighbours).withColumns(numbers)
 
 
-def _runs_across_blocks(numbered: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Continue each block's numbering from the blocks before it."""
-    staged = materialize(numbered)
+def _runs_across_blocks(staged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Continue each block's numbering from the blocks before it. The blocks must be stored ones."""
     carried = staged.join(F.broadcast(_run_carries(staged, keys, value)), [*keys, BLOCK], "left")
     rows_before = F.when(F.col("run_no") == 1, F.col("_open_rows"))
     return carried.select(
@@ -157,7 +157,8 @@ def summarise_runs(
     """
     # Only the two ends of a run say anything about it, so the rows between them are not stored.
     ends = _runs_within_blocks(rows, keys, order, value).filter((F.col("run_pos") == 1) | F.col("_is_last"))
-    numbered = _runs_across_blocks(ends.select(*keys, value, instant, *_RUN_COLUMNS), keys, value)
+    staged = materialize(ends.select(*keys, value, instant, *_RUN_COLUMNS))
+    numbered = _runs_across_blocks(staged, keys, value)
     is_first = F.col("run_pos") == 1
     # A run's first row also reports to the run before, which saves joining runs to their successors.
     steps_back = F.when(is_first & (F.col("run_no") > 1), F.lit([0, 1])).otherwise(F.lit([0]))
@@ -174,3 +175,60 @@ def summarise_runs(
             F.max(F.when(~is_own, F.col(instant))).alias("next_at"),
         )
     )
+
+
+@dataclass(frozen=True)
+class Debounced:
+    """The ``switches``, and in ``open_runs`` the value and ``n_rows`` of each key's last run."""
+
+    switches: DataFrame
+    open_runs: DataFrame
+
+
+def debounce(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, streak: int
+) -> Debounced:
+    """Follow a state per key that takes on a ``value`` once it has come ``streak`` times in a row.
+
+    A switch is a row that changes the state, or first sets it; ``switch_no`` counts them from 1.
+    The rows are put in order once, and only those that may be a switch or that end a block are stored.
+    """
+    if streak < 1:
+        raise ValueError("a streak needs at least one row")
+    staged = materialize(_possible_switches(rows, keys, order, value, streak))
+    placed = _runs_across_blocks(staged, keys, value)
+    # Neighbours within a stretch differ, so each stretch is a block whose runs are single rows.
+    as_runs = {BLOCK: F.col("_stretch"), "_row": F.col("_nth"), "run_no": F.col("_nth"), "run_pos": F.lit(1)}
+    confirmed = placed.filter(F.col("run_pos") == streak).dropna(subset="_stretch").withColumns(as_runs)
+    switches = _runs_across_blocks(confirmed, keys, value).filter(F.col("run_pos") == 1)
+    last = F.max(F.struct("run_no", F.col("run_pos").alias("n_rows"), value)).alias("_last")
+    return Debounced(
+        switches.select(*rows.columns, F.col("run_no").alias("switch_no")),
+        placed.groupBy(*keys).agg(last).select(*keys, f"_last.{value}", "_last.n_rows"),
+    )
+
+
+def _possible_switches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, streak: int
+) -> DataFrame:
+    """Each block's last row, and the rows that may be switches, as the ``_nth`` of a ``_stretch``.
+
+    A block has two stretches. One is the opening of its first run, which may complete an earlier
+    streak. The other holds the switches that the rest of the block would have if it stood alone.
+    """
+    within = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    is_later = F.col("run_no") > 1
+    completed = F.when(is_later & (F.col("run_pos") == streak), F.struct(value))
+    state = F.last(completed, ignorenulls=True).over(_up_to(within, -1))
+    marks = {
+        "_turns": completed.isNotNull() & ~completed.eqNullSafe(state),
+        "_ends": F.lead("_row").over(within).isNull(),
+    }
+    may_switch = F.when(is_later, F.col("_turns")).otherwise(F.col("run_pos") <= streak)
+    marked = _runs_within_blocks(rows, keys, order, value).withColumns(marks)
+    return marked.filter(may_switch | F.col("_ends")).select(
+        *rows.columns,
+        *_RUN_COLUMNS,
+        F.when(may_switch, 2 * F.col(BLOCK) + is_later.cast("int")).alias("_stretch"),
+        F.greatest(F.count_if("_turns").over(_up_to(within, 0)), F.lit(1)).alias("_nth"),
+    )

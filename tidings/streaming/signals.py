@@ -131,9 +131,8 @@ class SentimentFlips(StreamJob):
     """Signals when ``streak`` mentions of a coin in a row point against its current signal.
 
     This is a state machine per coin, but one coin may have a third of the news. So a batch is not
-    walked row by row: its streaks, and then the runs of agreeing streaks, are numbered by the
-    skew-proof windows of :mod:`tidings.operators.sequences`. Between batches the job remembers,
-    for each coin, the signal, the number of flips and the streak under way.
+    walked row by row, but in blocks, by :func:`tidings.operators.sequences.debounce`. Between batches
+    the job remembers, for each coin, the signal, the number of flips and the streak under way.
     """
 
     streak: int = 3
@@ -159,50 +158,43 @@ class SentimentFlips(StreamJob):
 
     def _advance(self, opinions: DataFrame, batch_id: int) -> None:
         memory = self._memory.read(before=batch_id)
-        streaks = self._streaks(opinions, memory)
-        self.table.append(self._flips(streaks, memory), batch_id)
+        order = ["phase", "collected_at", "lacks_id", "id", "sentiment", "copy"]
+        resumed = self._resumed(opinions, memory)
+        found = sequences.debounce(resumed, ["symbol"], order, "sentiment", self.streak)
+        self.table.append(self._flips(found.switches, memory), batch_id)
         flips = self.table.read_commits(batch_id)
-        self._memory.replace(self._to_remember(streaks, flips, memory), batch_id)
-
-    def _streaks(self, opinions: DataFrame, memory: DataFrame) -> DataFrame:
-        """The batch's mentions numbered by streak, behind undated stand-ins for the remembered one."""
-        counted = opinions.groupBy(*opinions.columns).agg(F.count("*").alias("copies"))
-        remembered = memory.select("symbol", "sentiment", F.col("run_pos").alias("copies"))
+        self._memory.replace(self._to_remember(found.open_runs, flips, memory), batch_id)
+
+    def _resumed(self, opinions: DataFrame, memory: DataFrame) -> DataFrame:
+        """The batch's mentions, behind undated stand-ins that restore the signal and the streak under way."""
+        signal = F.col("signal").alias("sentiment"), F.lit(self.streak).alias("copies")
+        standing = memory.dropna(subset="signal").select("symbol", *signal, F.lit(0).alias("phase"))
+        under_way = memory.select(
+            "symbol", "sentiment", F.col("run_pos").alias("copies"), F.lit(1).alias("phase")
+        )
+        counted = opinions.groupBy(*opinions.columns).agg(
+            F.count("*").alias("copies"), F.lit(2).alias("phase")
+        )
         # More than ``streak`` identical rows in succession act no differently than that many.
         repeats = F.sequence(F.lit(1), F.least("copies", F.lit(self.streak)))
-        rows = counted.unionByName(remembered, allowMissingColumns=True).withColumns(
+        return counted.unionByName(standing.union(under_way), allowMissingColumns=True).withColumns(
             {"copy": F.explode(repeats), "lacks_id": F.col("id").isNull()}
         )
-        order = ["collected_at", "lacks_id", "id", "sentiment", "copy"]
-        return sequences.with_runs(rows, ["symbol"], order, "sentiment")
-
-    def _flips(self, streaks: DataFrame, memory: DataFrame) -> DataFrame:
-        """The mentions that complete a streak and differ from the completed streak before."""
-        completes = (F.col("run_pos") == self.streak) & F.col("collected_at").isNotNull()
-        completed = streaks.filter(completes).select(
-            "symbol",
-            F.col("run_no").alias("streak_no"),
-            F.col("sentiment").alias("signal"),
-            F.col("collected_at").alias("flipped_at"),
-            "id",
-        )
-        signalled = memory.dropna(subset="signal")
-        standing = signalled.select("symbol", F.lit(0).alias("streak_no"), "signal")
-        history = completed.unionByName(standing, allowMissingColumns=True)
-        turns = sequences.with_runs(history, ["symbol"], ["streak_no"], "signal")
-        new = turns.filter((F.col("run_pos") == 1) & (F.col("streak_no") > 0))
-        # Where a signal was standing, run 1 is that signal and has been counted already.
-        flip_no = F.col("run_no") + F.coalesce(F.col("flip_no") - 1, F.lit(0))
-        counted = new.join(signalled.select("symbol", "flip_no"), "symbol", "left")
-        return counted.withColumn("flip_no", flip_no).select(*self.table.columns)
-
-    def _to_remember(self, streaks: DataFrame, flips: DataFrame, memory: DataFrame) -> DataFrame:
+
+    def _flips(self, switches: DataFrame, memory: DataFrame) -> DataFrame:
+        """The switches that real mentions made, numbered on from the remembered ones."""
+        counts = memory.select("symbol", "flip_no")
+        new = switches.dropna(subset="collected_at").join(counts, "symbol", "left")
+        # Where a signal was standing, switch 1 restored it and has been counted already.
+        flip_no = F.col("switch_no") + F.coalesce(F.col("flip_no") - 1, F.lit(0))
+        return new.select("symbol", flip_no, "sentiment", "collected_at", "id").toDF(*self.table.columns)
+
+    def _to_remember(self, open_runs: DataFrame, flips: DataFrame, memory: DataFrame) -> DataFrame:
         """Each coin's latest flip, of this batch or an earlier one, and its streak under way."""
         signals = (
             flips.unionByName(memory, allowMissingColumns=True)
             .groupBy("symbol")
             .agg(F.max_by("signal", "flip_no").alias("signal"), F.max("flip_no").alias("flip_no"))
         )
-        last = F.max(F.struct("run_no", "run_pos", "sentiment")).alias("last")
-        under_way = streaks.groupBy("symbol").agg(last).select("symbol", "last.sentiment", "last.run_pos")
+        under_way = open_runs.withColumnRenamed("n_rows", "run_pos")
         return under_way.join(signals, "symbol", "left").select(*self._memory.columns)
