@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, ngrams_of, odd_documents, prose, stored, words_of
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, frame, rows_of
 from tidings.llm import near_duplicates, queries
 from tidings.llm.near_duplicates import Similarity, drop_near_duplicates, similarity_classes
 
@@ -94,6 +94,18 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     assert seats[0].count() < 3 * len(crowd)
 
 
+def test_the_blocks_of_one_crowded_bucket_are_paired_by_many_tasks(spark):
+    loose = [(7, block, 0, block, 1 + block % 2) for block in (*range(300), *range(2_000, 2_300))]
+    core = [(7, 500, part // 32, 1_000 + part, 5) for part in range(100)]
+    layout = "bucket bigint, party bigint, lane bigint, block bigint, count bigint"
+    meetings = near_duplicates._meetings(frame(spark, loose + core, layout))
+    found = rows_of(meetings.withColumn("task", F.spark_partition_id()))
+    expected = [(one[3], other[3]) for one in loose + core for other in loose + core if one[1] < other[1]]
+    expected += [(block, block) for *_, block, count in loose if count > 1]
+    assert [row[:2] for row in found] == sorted(expected)
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 def test_the_shared_documents(spark):
     texts = [doc["text"] for doc in sorted(stored("sf0.01"), key=lambda doc: doc["doc_id"])]
     found = queries.near_duplicate_classes(spark, data_dir("sf0.01"))

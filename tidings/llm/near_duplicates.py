@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm import workers
-from tidings.llm.frames import BROADCAST_ROWS, columns_of, spare_name, text_digest, whole_text
+from tidings.llm.frames import (
+    BROADCAST_ROWS,
+    columns_of,
+    shuffle_partitions,
+    spare_name,
+    text_digest,
+    whole_text,
+)
 from tidings.llm.words import MIXER, Words, ngram_hashes, scrambled
 from tidings.operators.graphs import connected_components
 from tidings.operators.lookups import join_skewed
@@ -37,6 +44,9 @@ _NGRAMS_PER_PRODUCT = 4096
 # A consensus is as large as a text, so only those of the few fullest homes are broadcast.
 _BROADCAST_CONSENSUSES = 32
 
+# The blocks of a bucket look for their partners in strips of about this many, each a join key of its own.
+_BLOCKS_PER_STRIP = 32
+
 _LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("n_links", pa.int64())])
 
 
@@ -294,23 +304,43 @@ def _core_links(members: DataFrame) -> DataFrame:
 def _seats(members: DataFrame, shared: DataFrame) -> DataFrame:
     """A row for each text in each tile ``(left, right)`` that its block is a side of.
 
-    Blocks meet as parties. A whole core is one party, so that its blocks are never paired.
+    Blocks meet as parties. A whole core is one party, so that its blocks are never paired, and it is cut
+    into ``lane``s of a few blocks.
     """
     party = F.when(F.col("in_core"), F.col("home")).otherwise(F.col("block")).alias("party")
+    lane = F.when(F.col("in_core"), F.floor(F.col("part") / _BLOCKS_PER_STRIP)).otherwise(0).alias("lane")
     placed = shared.drop("count").join(members, "node")
-    present = materialize(placed.groupBy("bucket", party, "block").count())
-    left = present.withColumnRenamed("block", "left")
-    right = present.select("bucket", F.col("party").alias("other"), F.col("block").alias("right"))
+    present = materialize(placed.groupBy("bucket", party, lane, "block").count())
+    tiles = _meetings(present).distinct()
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    return members.select("node", "n_rows", "block").join(sides, "block")
+
+
+def _meetings(present: DataFrame) -> DataFrame:
+    """The blocks ``left`` and ``right`` of different parties in a bucket, and those that meet themselves.
+
+    No join key has more than a strip of blocks on its one side, so no task pairs up a whole bucket.
+    """
+    n_strips = F.ceil(F.count("*") / _BLOCKS_PER_STRIP).alias("n_strips")
+    sized = join_skewed(present, present.groupBy("bucket").agg(n_strips), "bucket", "n_strips")
+    strip = F.pmod("block", "n_strips").alias("strip")
+    left = sized.select("bucket", strip, "party", "count", F.col("block").alias("left"))
+    right = present.select("bucket", F.col("party").alias("other"), "lane", F.col("block").alias("right"))
+    parties = (
+        sized.groupBy("bucket", "n_strips", F.col("party").alias("other"))
+        .agg(F.max("lane").alias("last_lane"))
+        .withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
+    )
     meets_itself = (F.col("left") == F.col("other")) & (F.col("count") > 1)
-    tiles = (
-        left.join(right.drop("right").distinct(), "bucket")
+    # The strips are few bytes but make many pairs, so Spark must not merge their partitions.
+    return (
+        left.repartition(shuffle_partitions(present), "bucket", "strip")
+        .join(parties.hint("merge"), ["bucket", "strip"])
         .filter((F.col("party") < F.col("other")) | meets_itself)
-        .join(right, ["bucket", "other"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
+        .join(right, ["bucket", "other", "lane"])
         .select("left", "right")
-        .distinct()
     )
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    return members.select("node", "n_rows", "block").join(sides, "block")
 
 
 def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
