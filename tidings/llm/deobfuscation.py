@@ -1,4 +1,4 @@
-"""Restore disguised words, such as ``1d10t``, ``i d i o t`` or ``idiooot``, through a noisy channel.
+"""Restore disguised words like ``1d10t``, ``i d i o t``, ``idiiot`` or ``idiooot`` through a noisy channel.
 
 A suspect word becomes a lattice: a step for each character or run of characters, with the readings
 that it may stand for and the cost of each disguise. Viterbi search finds the path that a character
@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Iterator
 from itertools import groupby
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ LEET = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou",
 }
 
-# The chances of the channel: a sign for a letter, a gap inside a word, a drawn-out letter, and a
-# sign that stands for nothing but itself.
-_SUBSTITUTION, _GAP, _REPETITION, _NOISE = map(math.log, (0.5, 0.5, 0.3, 0.001))
+# The chances of the channel: a sign for a letter, a gap inside a word, a drawn-out letter, a single
+# letter written twice, and a sign that stands for nothing but itself.
+_SUBSTITUTION, _GAP, _REPETITION, _DOUBLING, _NOISE = map(math.log, (0.5, 0.5, 0.3, 0.01, 0.001))
 
 # The model reads UTF-8 bytes: 0 is the edge of a word, then come a to z, and other bytes share the rest.
 _N_SYMBOLS = 64
@@ -41,7 +42,7 @@ _SIGN = "[0-9@$!|+*]"
 _SPACED = r"(?:^|\s)(?:[\pL0-9@$] ){2}[\pL0-9@$](?:$|[^\pL0-9@$])"
 _SPACED_RUN = re.compile(r"(?<!\S)[\w@$](?: [\w@$]){2,}+(?![\w@$])|(?<!\S)[\w@$](?: [\w@$](?= )){2,}+")
 _DECORATION = r"^[^\pL\pN@$]+|(?:[^\pL\pN$]|\$\$\$+)+$"
-_DRAWN_OUT = "|".join(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyz")
+_DRAWN_OUT = "|".join(letter * 3 for letter in ascii_lowercase)
 _SUSPECT = rf"\pL{_SIGN}|{_SIGN}\pL|[\pL\pN][._-][\pL\pN]|{_DRAWN_OUT}"
 
 # Spaced letters are tied with this gap, so that they stay one word until the lattice decides.
@@ -88,17 +89,27 @@ def lattice(word: str) -> Iterator[list[tuple[str, float]]]:
             yield [("", _GAP), (" ", _GAP)]
             continue
         readings = [(letter * min(n_times, 3), cost) for letter, cost in letters.items()]
+        stretching = _DOUBLING if n_times == 2 else _REPETITION
         for kept in range(1, min(n_times, 3)):
-            readings += [(letter * kept, cost + _REPETITION) for letter, cost in letters.items()]
+            readings += [(letter * kept, cost + stretching) for letter, cost in letters.items()]
         yield readings if character.isalpha() else [*readings, (" ", _NOISE)]
 
 
+def _odd_doublings(model: np.ndarray) -> Iterator[str]:
+    """For each letter, a pattern of it doubled where the language does so less often than the channel."""
+    for letter in ascii_lowercase:
+        chances = model[:, _SYMBOL_OF[ord(letter)], _SYMBOL_OF[ord(letter)]]
+        usual = "".join(before for before in ascii_lowercase if chances[_SYMBOL_OF[ord(before)]] >= _DOUBLING)
+        yield f"(?:^|[^ {usual}]){letter * 2}"
+
+
 class Restorer:
     """Restores words under a model from :func:`fit_character_model`."""
 
     def __init__(self, model: np.ndarray) -> None:
         self._log_chance = memoryview(model.ravel())
         self._symbol_of = _SYMBOL_OF.tolist()
+        self._suspect = "|".join([_SUSPECT, *_odd_doublings(model)])
         self._advance = functools.lru_cache(1 << 16)(self._advance)
         self.viterbi = functools.lru_cache(1 << 16)(self.viterbi)
 
@@ -135,7 +146,7 @@ class Restorer:
         is_plain = pc.utf8_is_alpha(bare)
         trimmed = pc.replace_substring_regex(bare.filter(pc.invert(is_plain)), _DECORATION, "")
         bare = pc.replace_with_mask(bare, pc.invert(is_plain), trimmed)
-        is_suspect = pc.match_substring_regex(bare, _SUSPECT)
+        is_suspect = pc.match_substring_regex(bare, self._suspect)
         decoded = pa.array(map(self.viterbi, bare.filter(is_suspect).to_pylist()), bare.type)
         return pc.replace_with_mask(bare, is_suspect, decoded)
 
