@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import sites
 from tests.llm.corpora import stored
 from tests.support import data_dir, frame, rows_of
 from tidings.llm import queries
@@ -46,6 +47,8 @@ BLOCKS = {
     "a<b>b</b> \n c<br>d<p>e&amp;lt;&nbsp;&#x1F680;<p>f</div>g": ["ab c", "d", "e&lt; 🚀", "f", "g"],
     '<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>no --><p a=">">1 < 2': ["1 < 2"],
     "<p>a<span hidden>b</span><svg><text>c</text></svg>d<div style='display: none'><p>e</div>f": ["ad", "f"],
+    "a<svg><svg/><svg>b</svg>c</svg>d<script><script></script>e": ["ade"],
+    "<x-a>a <x-a>b</x-a> c</x-a><x-b>d</x-b><h2><x-c>e</x-c> f</h2>": ["a b c", "d", "e f"],
     "<svg/>a<button>b<script>c": ["ab"],
     "<p>&#" + "9" * 5000 + ";<a href='": ["�"],
 }
@@ -87,6 +90,16 @@ def test_only_the_article_is_kept(model, layout):
     assert extraction.main_texts([PAGES[layout]], model) == [ARTICLE]
 
 
+@pytest.mark.parametrize("site", sites.SITES)
+def test_one_story_is_found_on_every_kind_of_site(model, site):
+    assert extraction.main_texts([sites.SITES[site]], model) == [sites.STORY]
+
+
+def test_bare_wrappers_do_not_change_the_tree():
+    wrapped = BODY.replace("<p>", "<div><div class=x1><p>").replace("</p>", "</p></div></div>")
+    assert dom.parse(f"<div><article>{wrapped}</article></div>") == dom.parse(f"<article>{BODY}</article>")
+
+
 def test_blocks_of_unseen_layouts_are_told_apart(model):
     pages, wanted = zip(*(layouts.compose(f"unseen {number}") for number in range(400)))
     found, true = (

@@ -1,7 +1,8 @@
 """Pages as trees whose inner nodes are block elements and whose leaves are blocks of text.
 
-Inline markup parts no text, and an element without text is left out. Any input gives a tree, in linear
-time: tags that are left open are closed much as a browser closes them, and stray ones are ignored.
+Inline markup parts no text. An element without text is left out, and so is a bare container around a single
+element. Any input gives a tree, in linear time: tags that are left open are closed much as a browser closes
+them, and stray ones are ignored.
 """
 
 import functools
@@ -11,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# What an element can be for, with the tags and the words in a class, id or role that say so.
+# What an element can be for, with the tags and the words in its names that say so.
 PURPOSES = {
     "article": ("article main", "article main content post entry story body text prose"),
     "menu": (
@@ -27,7 +28,7 @@ PURPOSES = {
     "extras": ("", "share sharing social tags byline meta author"),
 }
 
-# The block elements by their shape. Any other tag is inline, unless it has a hyphen like a custom element.
+# The block elements by their shape. Any other is inline, but for a custom element outside running text.
 SHAPES = {
     "container": "div section center details article main nav header footer aside dialog form fieldset",
     "paragraph": "p address",
@@ -45,15 +46,23 @@ SHAPES = {
 _UNREAD = (
     "script style title textarea noscript template iframe object svg canvas audio video select button"
 ).split()
+_NESTING = frozenset(("template", "object", "svg"))
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # The open elements that a tag closes, innermost first, beside an open paragraph.
 _CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
+# The attributes that name an element, beside the tag of a custom one.
+_NAMING = ("class", "id", "role", "itemprop", "data-testid", "data-component")
+
 _SHAPE_OF = {tag: at for at, tags in enumerate(SHAPES.values()) for tag in tags.split()}
+_HOLDS_PROSE = frozenset(tag for shape in ("paragraph", "title", "heading") for tag in SHAPES[shape].split())
 _BY_TAG = {tag: 1 << at for at, (tags, _) in enumerate(PURPOSES.values()) for tag in tags.split()}
 _BY_WORD = {word: 1 << at for at, (_, words) in enumerate(PURPOSES.values()) for word in words.split()}
 
+# The purposes common to all of a block's text while it has none: every bit is set.
+_NO_TEXT = -1
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
     r"""|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""",
@@ -61,6 +70,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
+# Names like "no-ads" and "tag-social" tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![A-Za-z])(?:no|has|with|without|tag|category)[-_]\S*+")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|(?<!-)visibility\s*+:\s*+hidden", re.IGNORECASE)
 _LONG_CODE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
@@ -90,7 +102,21 @@ def parse(page: str) -> list[Node]:
         elif tag:
             tree.open(tag, attributes)
     tree.end_block()
-    return tree.nodes
+    return _unwrapped(tree.nodes)
+
+
+def _unwrapped(nodes: list[Node]) -> list[Node]:
+    """The tree without the containers that only wrap one element, of which a site may have any number."""
+    n_children = Counter(node.parent for node in nodes)
+    kept, places = nodes[:1], [0]
+    for at, node in enumerate(nodes[1:], 1):
+        parent = places[node.parent]
+        if n_children[at] == 1 and not (node.shape or node.by_tag or node.by_name or nodes[at + 1].text):
+            places.append(parent)
+        else:
+            places.append(len(kept))
+            kept.append(Node(parent, kept[parent].depth + 1, *node[2:]))
+    return kept
 
 
 def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -101,8 +127,8 @@ def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
         yield page[done : markup.start()], closes, "" if tag in _UNREAD else tag, markup[3]
         done = markup.end()
         if tag in _UNREAD and not (closes or tag in never_closed or markup[3].endswith("/")):
-            if end := re.compile(rf"</{tag}[\s>]", re.IGNORECASE).search(page, done):
-                done = end.start()
+            if end := _end_of(tag, page, done):
+                done = end
             elif tag in _UNREAD[:2]:
                 return
             else:
@@ -110,15 +136,30 @@ def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[done:], False, "", ""
 
 
+def _end_of(tag: str, page: str, start: int) -> int | None:
+    """Where the unread element whose content begins at ``start`` is closed."""
+    depth = 1
+    for mark in re.compile(rf"<(/?){tag}(?=[\s>])([^<>]*+)", re.IGNORECASE).finditer(page, start):
+        depth += -1 if mark[1] else tag in _NESTING and not mark[2].endswith("/")
+        if depth == 0:
+            return mark.start()
+    return None
+
+
 @functools.lru_cache(4096)
-def _described(attributes: str) -> tuple[int, bool]:
-    """The purposes that an element's attributes name, and whether they hide it."""
+def _described(tag: str, attributes: str) -> tuple[int, bool]:
+    """The purposes that an element's names tell, and whether its attributes hide it."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    names = " ".join([tag if "-" in tag else "", *(values.get(name, "") for name in _NAMING)])
+    words = _NAME_PART.findall(_QUALIFIER.sub("", names))
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return sum({_BY_WORD.get(word.lower(), 0) for word in words}), is_hidden
 
 
+def _as_inline(tag: str) -> str:
+    return tag.replace("-", " ")
+
+
 class _Open(NamedTuple):
     """An open element, with what holds for the text inside it. ``n_blocks`` of the open ones are blocks."""
 
@@ -138,7 +179,7 @@ class _Builder:
         self._blocks: list[tuple[str, int]] = []
         self._path = [0]
         self._pieces: list[str] = []
-        self._n_linked, self._by_name = 0, -1
+        self._n_linked, self._by_name = 0, _NO_TEXT
 
     def write(self, text: str) -> None:
         if not (inner := self._open[-1]).is_hidden:
@@ -148,6 +189,8 @@ class _Builder:
                 self._by_name &= inner.by_name
 
     def open(self, tag: str, attributes: str) -> None:
+        if "-" in tag and self._is_in_prose():
+            tag = _as_inline(tag)
         is_block = tag in _SHAPE_OF or "-" in tag
         if is_block or tag in ("br", "hr"):
             self.end_block()
@@ -156,7 +199,7 @@ class _Builder:
         for implied in ("p", *_CLOSES.get(tag, "").split()) if is_block else ():
             if self._blocks and self._blocks[-1][0] == implied:
                 self.close(implied)
-        outer, (by_name, is_hidden) = self._open[-1], _described(attributes)
+        outer, (by_name, is_hidden) = self._open[-1], _described(tag, attributes)
         if is_block:
             self._blocks.append((tag, by_name))
         is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
@@ -165,6 +208,8 @@ class _Builder:
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
+        if "-" in tag and self._n_open[_as_inline(tag)]:
+            tag = _as_inline(tag)
         if tag in _SHAPE_OF or "-" in tag:
             self.end_block()
             while self._n_open[tag] and self._pop() != tag:
@@ -182,7 +227,10 @@ class _Builder:
             self._add(
                 self.nodes[self._path[-1]].shape, 0, self._by_name, text, min(self._n_linked, len(text))
             )
-        self._pieces, self._n_linked, self._by_name = [], 0, -1
+        self._pieces, self._n_linked, self._by_name = [], 0, _NO_TEXT
+
+    def _is_in_prose(self) -> bool:
+        return self._by_name != _NO_TEXT or bool(self._blocks) and self._blocks[-1][0] in _HOLDS_PROSE
 
     def _add(self, *traits: int | str) -> None:
         self.nodes.append(Node(self._path[-1], len(self._path), *traits))

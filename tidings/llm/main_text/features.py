@@ -36,7 +36,7 @@ def observe(pages: Sequence[Sequence[Node]]) -> Observed:
     totals = forest.gathered(np.column_stack([n_chars, n_chars - n_linked, is_block]))
     plain = totals[:, 1]
     share, has_title = plain / (plain[roots] + 1), forest.gathered(shapes == _TITLE, np.logical_or)
-    # The name of an element around the title and its text, like "has-sidebar", does not apply to its parts.
+    # The name of an element around the title and its text, like "sidebar-right", is not that of its parts.
     is_large = (share > 0.25) | (plain > _BANNER_CHARS)
     is_wrapper = np.where(has_title[roots], has_title & is_large, share > 0.9)
     around = forest.inherited(np.where(is_wrapper, _ARTICLE, -1) & (by_tag | by_name))

@@ -56,7 +56,7 @@ class _Site:
                 "{}{}",
                 "{}{}",
                 "<div>{}{}</div>",
-                '<div class="has-sidebar">{}{}</div>',
+                '<div class="sidebar-right">{}{}</div>',
                 "<table><tr><td>{}<td>{}</table>",
             ]
         )
@@ -102,6 +102,7 @@ class _Site:
             lambda: f"<table>{self._times(4, lambda: '<tr>' + self._kept('<td>{}', 1, 6, 4))}</table>",
             self._advert,
             lambda: self._some(self._teasers, self._form, self._notice),
+            self._callout,
         ]
         return self.dice.choice(makers)()
 
@@ -143,6 +144,14 @@ class _Site:
         listed = self._times(4, teaser) if self._chance(0.4) else self._links(9)
         return self._box("sidebar", f"<h3>{self._words(1, 3)}</h3>{listed}")
 
+    def _callout(self) -> str:
+        """Prose amid the article that only its markup sets apart."""
+        inner = f"<h3>{self._words(1, 5)}</h3>" * self._chance(0.6) + self._times(2, self._remark)
+        if self._chance(self.tagging):
+            return f"<aside>{inner}</aside>"
+        names = PURPOSES[self.dice.choice(["sidebar", "notice", "advert", "form"])][1].split()
+        return f'<div class="{self.dice.choice(names)}">{inner}</div>'
+
     def _notice(self) -> str:
         said = self._words(5, 45) + self.dice.choice([" cookies", ' cookies <a href="#">ok</a>', ""])
         return self._box("notice", self.dice.choice(["{}", "<p>{}</p>"]).format(said), "div", is_named=True)
