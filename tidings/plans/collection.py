@@ -12,6 +12,7 @@ from tidings.operators import (
     feed_reports,
     feeds,
     messages,
+    repeats,
     salvage,
     sketches,
     stories,
@@ -37,6 +38,11 @@ def salvage_and_sanitise_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage.salvage_entries(Catalog(spark, data_dir).fetches())
 
 
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed, how many of its documents and bytes had been served before and need no parsing."""
+    return repeats.repeats_by_feed(Catalog(spark, data_dir).fetches())
+
+
 def union_feed_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Already parsed entries and those of raw documents in one table, with their origin."""
     return feeds.union_sightings(

@@ -3,7 +3,7 @@
 import logging
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings import schemas, settings
-from tidings.operators import articles, feeds, messages
+from tidings.operators import articles, feeds, messages, repeats
 from tidings.operators.articles import Selection
 from tidings.sources.fetch import FetchPolicy, fetch_feeds
 from tidings.sources.tables import Table
@@ -101,7 +101,12 @@ class Collector(StreamJob):
         return self._table("poll_id bigint, n_published bigint", suffix="_polls")
 
     def start(self, snapshots: Stream, every: Cadence = settings.POLL_EVERY) -> StreamingQuery:
-        """Start on documents that arrive as whole polls, in order."""
+        """Start on documents that arrive as whole polls, in order.
+
+        Of stored polls, only the documents that have changed are parsed.
+        """
+        if isinstance(snapshots, CommitStream):
+            snapshots = replace(snapshots, compare=repeats.blank_repeats)
         return self._start_batches(snapshots.transform(self._sightings), self._publish, every)
 
     def poll_counts(self) -> DataFrame:

@@ -17,6 +17,7 @@ from tidings.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 Step = Callable[[DataFrame], DataFrame]
+Comparison = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 class _Batch(NamedTuple):
@@ -29,17 +30,27 @@ class _Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class CommitStream:
-    """The commits of an append-only table from ``first`` on, at most ``max_commits`` to a batch."""
+    """The commits of an append-only table from ``first`` on, at most ``max_commits`` to a batch.
+
+    ``compare`` may reduce a batch to what has changed, before any other step. It is also given the commit
+    before the batch, or None if that is not part of the stream or has been expired.
+    """
 
     table: Table
     first: int = 0
     max_commits: int = 60
     steps: tuple[Step, ...] = ()
+    compare: Comparison | None = None
 
     def transform(self, step: Step) -> "CommitStream":
         """The stream with a function applied to each batch, like ``DataFrame.transform``."""
         return replace(self, steps=(*self.steps, step))
 
+    def resumed(self, checkpoint: str) -> "CommitStream":
+        """The stream from where a job stopped. Its settings may be new, so it relies on no earlier commit."""
+        last_done = self._noted(storage.under(checkpoint, "done"))
+        return replace(self, first=last_done.end) if last_done else self
+
     def drain(self, checkpoint: str, handle: BatchHandler) -> None:
         """Hand the commits that are new to ``handle``, in batches numbered from 0.
 
@@ -52,11 +63,17 @@ class CommitStream:
         batch = last_begun if last_begun > last_done else self._following(last_done)
         while batch.first < batch.end:
             self._note(begun, batch)
-            rows = self.table.read_commits(*range(batch.first, batch.end))
-            handle(reduce(lambda so_far, step: step(so_far), self.steps, rows), batch.number)
+            handle(self._read(batch), batch.number)
             self._note(done, batch)
             batch = self._following(batch)
 
+    def _read(self, batch: _Batch) -> DataFrame:
+        rows, before = self.table.read_commits(*range(batch.first, batch.end)), batch.first - 1
+        if self.compare:
+            is_known = before >= self.first and self.table.commit(before)
+            rows = self.compare(rows, self.table.read_commits(before) if is_known else None)
+        return reduce(lambda so_far, step: step(so_far), self.steps, rows)
+
     def _following(self, batch: _Batch) -> _Batch:
         end = batch.end
         while end - batch.end < self.max_commits and self.table.commit(end):

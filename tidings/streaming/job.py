@@ -87,7 +87,8 @@ class StreamJob:
                 handle(batch, batch_id)
 
         if isinstance(rows, CommitStream):
-            return self._on_every_tick(lambda: rows.drain(self.checkpoint, handle_and_tidy), every)
+            commits = rows.resumed(self.checkpoint)
+            return self._on_every_tick(lambda: commits.drain(self.checkpoint, handle_and_tidy), every)
         return self._start(rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy), every)
 
     def _on_every_tick(self, act: Callable[[], object], every: Cadence) -> StreamingQuery:
