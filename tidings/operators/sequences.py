headline_history: drop copies within the range shuffle

Symptom: headline_history shuffled about ten times the size of the feed entries it reads.
Evidence: On 1.2 million sightings, three shuffles of over 100 MB each moved every row (distinct, range, block), the first was read twice, and every link was shuffled again to find the few that cross a block.
Fix: Cut the sightings into ranges first, so copies meet there and the distinct needs no shuffle, and look for carries only among each block's first and last key.
Effect: at 1 GB of input CPU 554 -> 428 s, shuffle 4.13 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.76 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 1794 -> 1121 s, shuffle 25.04 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 4.49 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 574 -> 457 s, shuffle 4.46 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.97 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -21,11 +21,22 @@ BLOCK = "_block"
 _RUN_COLUMNS = (BLOCK, "_row", "run_no", "run_pos")
 
 
+def _n_blocks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the rows into ranges of key and order, and add the number of each as ``BLOCK``.
+
+    Copies of a row meet in one range, so they can then be dropped without another shuffle.
+    """
+    return rows.repartitionByRange(_n_blocks(rows), *keys, *order).withColumn(BLOCK, F.spark_partition_id())
+
+
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the number of each row's ``BLOCK``, and give each block a task; hashing would stack some."""
-    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n_blocks, *keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    return ranged.repartitionById(n_blocks, F.col(BLOCK))
+    """Give each ``BLOCK`` a task; hashing would stack some. Rows from :func:`in_ranges` are not cut again."""
+    ranged = rows if BLOCK in rows.columns else in_ranges(rows, keys, order)
+    return ranged.repartitionById(_n_blocks(rows), F.col(BLOCK))
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -109,9 +120,15 @@ def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return in_blocks(rows, keys, order).withColumns(neighbours).withColumns(numbers)
 
 
-def _runs_across_blocks(staged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Continue each block's numbering from the blocks before it. The blocks must be stored ones."""
-    carried = staged.join(F.broadcast(_run_carries(staged, keys, value)), [*keys, BLOCK], "left")
+def _runs_across_blocks(
+    staged: DataFrame, keys: Sequence[str], value: str, at_edges: DataFrame | None = None
+) -> DataFrame:
+    """Continue each block's numbering from the blocks before it. The blocks must be stored ones.
+
+    If only some keys can lie in several blocks, ``at_edges`` holds their rows.
+    """
+    carries = _run_carries(staged if at_edges is None else at_edges, keys, value)
+    carried = staged.join(F.broadcast(carries), [*keys, BLOCK], "left")
     rows_before = F.when(F.col("run_no") == 1, F.col("_open_rows"))
     return carried.select(
         *staged.drop(*_RUN_COLUMNS).columns,
@@ -120,6 +137,14 @@ def _runs_across_blocks(staged: DataFrame, keys: Sequence[str], value: str) -> D
     )
 
 
+def _at_edges(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each block's first and last key. No other key can go on in another block."""
+    key = F.struct(*keys)
+    openings = staged.filter(F.col("_row") == 1)
+    edges = openings.groupBy(BLOCK).agg(F.array(F.min(key), F.max(key)).alias("edges"))
+    return staged.join(F.broadcast(edges.select(F.inline("edges"))), list(keys), "left_semi")
+
+
 def _run_carries(staged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each block that continues a key: the runs closed before it, and the open run's rows."""
     blocks = staged.groupBy(*keys, BLOCK).agg(
@@ -158,7 +183,7 @@ def summarise_runs(
     # Only the two ends of a run say anything about it, so the rows between them are not stored.
     ends = _runs_within_blocks(rows, keys, order, value).filter((F.col("run_pos") == 1) | F.col("_is_last"))
     staged = materialize(ends.select(*keys, value, instant, *_RUN_COLUMNS))
-    numbered = _runs_across_blocks(staged, keys, value)
+    numbered = _runs_across_blocks(staged, keys, value, _at_edges(staged, keys))
     is_first = F.col("run_pos") == 1
     # A run's first row also reports to the run before, which saves joining runs to their successors.
     steps_back = F.when(is_first & (F.col("run_no") > 1), F.lit([0, 1])).otherwise(F.lit([0]))

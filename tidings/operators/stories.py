@@ -38,11 +38,12 @@ def article_lifetimes(entries: DataFrame) -> DataFrame:
 
 def headline_history(entries: DataFrame) -> DataFrame:
     """The successive titles under which each source listed each link, and when each was valid."""
-    linked = entries.filter(F.col("link") != "")
+    keys = ["source", "link"]
+    linked = sequences.in_ranges(entries.filter(F.col("link") != ""), keys, schemas.POSITION)
     sightings = articles.once_each(
-        linked, "source", "link", text.or_empty("title").alias("title"), "fetched_at"
+        linked, *keys, text.or_empty("title").alias("title"), "fetched_at", sequences.BLOCK
     )
-    runs = sequences.summarise_runs(sightings, ["source", "link"], schemas.POSITION, "title", "fetched_at")
+    runs = sequences.summarise_runs(sightings, keys, schemas.POSITION, "title", "fetched_at")
     return runs.select(
         "source",
         "link",
