@@ -17,7 +17,15 @@ from tidings.sources.tables import Table
 
 # The index is written in small pages, since looking an id up reads a whole one.
 _IDS_PER_PAGE = 1000
-_BYTES_PER_PAGE = 40 * _IDS_PER_PAGE
+_BYTES_PER_ID = 40
+_BYTES_PER_PAGE = _BYTES_PER_ID * _IDS_PER_PAGE
+
+# A commit is split over the shuffle partitions only as far as each file gets about this much.
+_SMALLEST_FILE = 1 << 20
+
+# Parquet skips pages by single equalities, but by a long IN list only outside its least and greatest value.
+# Many more equalities than this are slow to plan and to compile.
+_MOST_EQUALITIES = 200
 
 
 @dataclass(frozen=True)
@@ -28,8 +36,9 @@ class SeenIndex:
     the ``n``-th batch and in as many before it as make up the lowest bit of ``n``. So a batch opens a
     few commits, an id is rewritten a few times, and both grow only with the logarithm of the history.
 
-    A batch of up to ``lookup_ids`` reads just the pages of a large index that could hold its ids. One of
-    up to ``broadcast_ids`` is sent to the index, which is then scanned in place. Larger ones are joined.
+    A batch of up to ``lookup_ids`` is looked up in the scan of a large index, and a very small one reads
+    just the pages that could hold its ids. One of up to ``broadcast_ids`` is sent to the index, which is
+    then scanned in place, and the ids found there are sent back. Larger ones are joined.
     """
 
     spark: SparkSession
@@ -46,7 +55,7 @@ class SeenIndex:
     def seed(self, ids: DataFrame) -> None:
         """Count a table's ``id``s as seen. It is read only if the index has never been written to."""
         if self.table.next_number() == 0:
-            self._write(ids.select("id").distinct(), 0)
+            self.table.append(_with_slots(ids.select("id").distinct()).orderBy("slot"), 0)
 
     def has(self, batch_id: int) -> bool:
         """Whether that batch has been admitted in full, so that a replay of it can be skipped."""
@@ -62,23 +71,28 @@ class SeenIndex:
         firsts = firsts_of(batch, order).persist()
         new = firsts
         try:
+            n_rows = firsts.count()
             if earlier := self._commits_before(batch_id):
-                new = firsts.join(self.known_among(firsts, earlier), "id", "left_anti").persist()
+                known = self.known_among(firsts, earlier, n_rows)
+                known = F.broadcast(known) if n_rows <= self.broadcast_ids else known
+                new = firsts.join(known, "id", "left_anti").persist()
             yield new.select(*batch.columns)
             number = batch_id + 1
-            merged = self.table.read_commits(*(one for one in earlier if one > _without_lowest_bit(number)))
-            self._write(new.select("id").union(merged.select("id")), number)
+            merged = [one for one in earlier if one > _without_lowest_bit(number)]
+            ids = new.select("id").union(self.table.read_commits(*merged).select("id"))
+            self._write(ids, number, n_rows * _BYTES_PER_ID + self._size_of(merged))
         finally:
             new.unpersist()
             firsts.unpersist()
 
-    def known_among(self, rows: DataFrame, commits: Sequence[int]) -> DataFrame:
-        """The ``id``s of some commits, as far as the rows could have them."""
-        known, n_rows = self.table.read_commits(*commits), rows.count()
-        size = sum(storage.size_of(self.spark, self.table.commit(number).path) for number in commits)
-        if 0 < n_rows <= min(self.lookup_ids, size // _BYTES_PER_PAGE):
+    def known_among(self, rows: DataFrame, commits: Sequence[int], n_rows: int | None = None) -> DataFrame:
+        """The ``id``s of some commits, as far as the rows could have them. ``n_rows`` saves a count."""
+        known, n_rows = self.table.read_commits(*commits), rows.count() if n_rows is None else n_rows
+        if 0 < n_rows <= min(self.lookup_ids, self._size_of(commits) // _BYTES_PER_PAGE):
             slots = rows.select(F.xxhash64("id")).toArrow()[0].to_pylist()
             known = known.filter(f"slot IN ({', '.join(f'{slot}L' for slot in slots)})")
+            if n_rows <= _MOST_EQUALITIES:
+                known = known.filter(" OR ".join(f"slot = {slot}L" for slot in slots))
         if n_rows <= self.broadcast_ids:
             known = known.join(F.broadcast(rows.select("id")), "id", "left_semi")
         return known.select("id")
@@ -90,8 +104,23 @@ class SeenIndex:
             number = _without_lowest_bit(number)
         return numbers
 
-    def _write(self, ids: DataFrame, number: int) -> None:
-        self.table.append(ids.dropna().select(F.xxhash64("id").alias("slot"), "id").orderBy("slot"), number)
+    def _size_of(self, commits: Sequence[int]) -> int:
+        return sum(storage.size_of(self.spark, self.table.commit(number).path) for number in commits)
+
+    def _write(self, ids: DataFrame, number: int, size: int) -> None:
+        """Store about ``size`` bytes of ids as files that each cover a range of slots.
+
+        Hashes spread evenly, so the ranges are equally wide. ``orderBy`` would read the ids to find them.
+        """
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_files = min(size // _SMALLEST_FILE + 1, n_partitions)
+        file = F.width_bucket("slot", F.lit(-(2.0**63)), F.lit(2.0**63), n_files) - 1
+        ranged = _with_slots(ids).repartitionById(n_files, file.cast("int"))
+        self.table.append(ranged.sortWithinPartitions("slot"), number)
+
+
+def _with_slots(ids: DataFrame) -> DataFrame:
+    return ids.dropna().select(F.xxhash64("id").alias("slot"), "id")
 
 
 def firsts_of(rows: DataFrame, order: Sequence[str]) -> DataFrame:
