@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings import schemas, settings
@@ -131,19 +131,21 @@ def text_choice_effect(
     """
     relevant = selection.relevant(entries)
     published = articles.first_per_id(relevant.select("id", *schemas.POSITION, "title", "summary"))
-    standard = selection.cut("summary")
-    summaries = {
-        "title_only": F.lit(None).cast("string"),
-        "uncut": F.col("summary"),
-        "no_markup": selection.cut(F.regexp_replace("summary", _TAG, " ")),
-    }
-    variants = F.array(
-        *(F.struct(F.lit(name).alias("variant"), value.alias("other")) for name, value in summaries.items())
-    )
-    scored = scorer.with_score(published, "standard", text.article_text(summary=standard))
-    expanded = scored.select("title", standard.alias("summary"), "standard", F.inline(variants))
-    differs = ~F.col("other").eqNullSafe(F.col("summary"))
-    rescored = scorer.with_score(expanded, "changed", F.when(differs, text.article_text(summary="other")))
+    summary, cut = F.col("summary"), F.col("cut")
+    texts = published.select("title", summary, selection.cut(summary).alias("cut"))
+    scored = scorer.with_score(texts, "standard", text.article_text(summary=cut))
+    stripped = selection.cut(F.regexp_replace(summary, _TAG, " "))
+    untagged = F.when(summary.contains("<"), stripped).otherwise(cut)
+    summaries = {"title_only": F.lit(None).cast("string"), "uncut": summary, "no_markup": F.col("untagged")}
+
+    def variant(name: str, other: Column) -> Column:
+        content = F.when(~other.eqNullSafe(cut), text.article_text(summary=other))
+        return F.struct(F.lit(name).alias("variant"), content.alias("content"))
+
+    variants = F.array(*(variant(name, other) for name, other in summaries.items()))
+    expanded = scored.withColumn("untagged", untagged).select("standard", F.inline(variants))
+    rescored = scorer.with_score(expanded, "changed", F.col("content"))
+    differs = F.col("content").isNotNull()
     label = scorer.thresholds.label
     return rescored.groupBy(
         "variant",
